@@ -7,65 +7,96 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow import schema
-from linkflow.linkage.pool import Pool
-from linkflow.linkage.tiers import STANDARD_TIERS, ExactTier, Tier
-from linkflow.operators.joins import stack
-from linkflow.runtime import materialise
+from linkflow.linkage.colocated import link_colocated
+from linkflow.linkage.exact import incomplete_key_pairs
+from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
+from linkflow.linkage.spread import link_spread
+from linkflow.linkage.tiers import STANDARD_TIERS, ExactTier, Tiers
+from linkflow.operators.joins import lookup, stack
+from linkflow.operators.sizes import oversized
+from linkflow.runtime import materialise, together
 
 
 @dataclass(frozen=True)
 class Linkage:
-    """A pool, the ``tiers`` that were applied to it and the ``links`` that they made."""
-
-    pool: Pool
-    one_to_one: bool = False
-    tiers: Sequence[Tier] = ()
-    links: DataFrame | None = None
-
-    def then(self, *tiers: Tier) -> "Linkage":
-        """Apply further tiers. The links of each are stored, since every later one reads them."""
-        linkage = self
-        for tier in tiers:
-            links = materialise(tier.link(linkage.left_over(), self.one_to_one))
-            if linkage.links is not None:
-                links = linkage.links.unionByName(links)
-            linkage = replace(linkage, tiers=(*linkage.tiers, tier), links=links)
-        return linkage
+    """The outcome of a cascade.
+
+    ``events`` has every row of the pool. A linked arrival has its ``encntr_id``, ``gap_us`` and
+    ``match_type``, and all rows of a linked encounter have that ``match_type`` too. Where the exact
+    tier kept several attendance rows for an arrival, it names the nearest and has their number in
+    ``pairs``, which is 1 otherwise.
+    """
+
+    events: DataFrame
+    scope: Sequence[str]
+    first_tier_us: int
+
+    def pool(self) -> Pool:
+        """All arrivals and attendances, without their links."""
+        return self._pool_of(self.events)
 
     def left_over(self) -> Pool:
         """The arrivals and attendances that no tier has linked."""
-        return self.pool if self.links is None else self.pool.without(self.links)
+        return self._pool_of(self.events.where("match_type IS NULL"))
+
+    def fanned_out(self) -> Pool:
+        """The arrivals with several pairs, and the attendances that these can be with."""
+        several = self._pool_of(self.events.where("pairs > 1")).arrivals
+        return replace(self.pool(), arrivals=several).with_incomplete_keys()
 
     def by_arrival(self) -> DataFrame:
-        """Every arrival once, with its link or as unmatched. ``pairs`` is its rows in :meth:`pairs`."""
-        linked = self.pool.arrivals.join(self.links.drop(*self.pool.scope), "row_id", "left")
-        return linked.fillna({"match_type": schema.UNMATCHED, "pairs": 1})
+        """Every arrival once, with its link or as unmatched."""
+        return self.events.where(IS_ARRIVAL).drop("by_service").fillna(schema.UNMATCHED, "match_type")
+
+    def used_attendances(self) -> DataFrame:
+        """All rows of the encounters that were linked."""
+        return self.events.where(f"{IS_ATTENDANCE} AND match_type IS NOT NULL")
+
+    def links(self) -> DataFrame:
+        """Every arrival once, in the columns of :meth:`pairs`."""
+        return self._shown(self.by_arrival())
 
     def pairs(self) -> DataFrame:
         """One row per kept pair, and one per unmatched arrival."""
-        parts = [self.by_arrival().where("pairs = 1")]
-        for tier, pool in self.fanned_out():
-            parts.append(tier.incomplete_pairs(pool).withColumn("match_type", F.lit(tier.label)))
-        columns = ["row_id", *self.pool.scope, "primary_key", "encntr_id", "match_type", "gap_us"]
-        return stack(part.select(*columns) for part in parts)
-
-    def fanned_out(self) -> list[tuple[ExactTier, Pool]]:
-        """Per exact tier, the arrivals it gave several pairs and the attendances that it saw."""
-        found = []
-        for index, tier in enumerate(self.tiers):
-            if isinstance(tier, ExactTier) and not self.one_to_one:
-                earlier = F.col("match_type").isin([before.label for before in self.tiers[:index]])
-                pool = self.pool.without(self.links.where(earlier)) if index else self.pool
-                several = self.links.where((F.col("match_type") == tier.label) & (F.col("pairs") > 1))
-                arrivals = self.pool.arrivals.join(several.select("row_id"), "row_id", "left_semi")
-                found.append((tier, replace(pool, arrivals=arrivals).with_incomplete_keys()))
-        return found
-
-
-def cascade(pool: Pool, tiers: Sequence[Tier] = STANDARD_TIERS, one_to_one: bool = False) -> Linkage:
-    """Link a pool through the tiers.
+        arrivals = self.by_arrival()
+        several = replace(self.pool(), arrivals=arrivals.where("pairs > 1").drop("encntr_id", "gap_us"))
+        listed = incomplete_key_pairs(several, self.first_tier_us)
+        return self._shown(arrivals.where("pairs = 1")).unionByName(self._shown(listed))
+
+    def _shown(self, rows: DataFrame) -> DataFrame:
+        return rows.select("row_id", *self.scope, "primary_key", "encntr_id", "match_type", "gap_us")
+
+    def _pool_of(self, events: DataFrame) -> Pool:
+        return Pool.from_events(events.drop("match_type", "gap_us", "pairs"), self.scope)
+
+
+def cascade(pool: Pool, tiers: Tiers = STANDARD_TIERS, one_to_one: bool = False) -> Linkage:
+    """Link a pool through the tiers, of which only the first may be an exact one.
 
     By default an attendance can end up with two arrivals, or the reverse, which the import's gates
     then report. With ``one_to_one`` the nearer pair wins and the losers go on to the next tier.
+
+    Sites are counted first. Those that fit in a task are linked in a single shuffle, and the others
+    by a longer plan that spreads each of them over the cluster. Both give the same links.
     """
-    return Linkage(pool.stored(), one_to_one).then(*tiers)
+    if not tiers or any(isinstance(tier, ExactTier) for tier in tiers[1:]):
+        raise ValueError("a cascade needs at least one tier, and only the first may be exact")
+
+    large_sites = oversized(pool.events(), pool.scope)
+    if large_sites.isEmpty():
+        events = materialise(link_colocated(pool, tiers, one_to_one))
+    else:
+        large_sites = materialise(large_sites)
+
+        def link(how: str, plan) -> DataFrame:
+            sites = pool.each_side(lambda rows: lookup(rows, large_sites, pool.scope, how))
+            return materialise(plan(sites, tiers, one_to_one))
+
+        events = stack(
+            together(
+                large_sites.sparkSession,
+                lambda: link("left_anti", link_colocated),
+                lambda: link("left_semi", link_spread),
+            )
+        )
+    return Linkage(events, pool.scope, tiers[0].window_us)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from linkflow import settings
 from linkflow.functions.times import MINUTE_US, floor_to
 from linkflow.linkage.cascade import Linkage, cascade
+from linkflow.linkage.exact import complete_key_pairs
 from linkflow.linkage.pool import Pool
-from linkflow.linkage.tiers import KEY_TIER, STANDARD_TIERS, TIME_TIER
+from linkflow.linkage.tiers import STANDARD_TIERS, TIME_TIER
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.timeline import AT, Timeline, count_distinct_within, nearest
 from linkflow.runtime import materialise, together
@@ -47,7 +48,7 @@ def lag_profile(pool: Pool, bucket_mins: int = 5) -> DataFrame:
     """Per hospital, a histogram of the time from arrival to check-in among complete-key pairs."""
     bucket = floor_to(F.col("lag_us"), bucket_mins * MINUTE_US) / MINUTE_US
     histogram = (
-        KEY_TIER.complete_pairs(pool)
+        complete_key_pairs(pool)
         .groupBy(*pool.scope, bucket.cast("int").alias("lag_from_mins"))
         .agg(F.count("*").alias("pairs"))
     )
@@ -66,10 +67,11 @@ def window_sensitivity(
     """
     exact, *looser = STANDARD_TIERS
     start = cascade(pool, [exact])
+    exactly_linked = start.by_arrival().dropna(subset="encntr_id")
 
     def trial(window_s: int) -> DataFrame:
-        linkage = start.then(*(replace(tier, window_s=window_s) for tier in looser))
-        return linkage.by_arrival().withColumn("window_s", F.lit(window_s))
+        rest = cascade(start.left_over(), [replace(tier, window_s=window_s) for tier in looser])
+        return stack([exactly_linked, rest.by_arrival()]).withColumn("window_s", F.lit(window_s))
 
     windows = sorted({*windows_s, usual_s})
     trials = together(pool.arrivals.sparkSession, *(partial(trial, window) for window in windows))
@@ -99,21 +101,15 @@ def accuracy_by_tier(linkage: Linkage, reviews: DataFrame) -> DataFrame:
     An arrival with several pairs has them counted and looked up, never listed.
     """
     pair = ["row_id", "encntr_id"]
-    arrivals, verdicts = together(
-        reviews.sparkSession,
-        lambda: materialise(linkage.by_arrival().select(*pair, "match_type", "pairs")),
-        lambda: materialise(latest_verdicts(reviews)),
-    )
-    single = arrivals.where("pairs = 1")
-    partners, linked = [single.select("row_id", F.col("pairs").alias("partners"))], [single]
-    for tier, pool in linkage.fanned_out():
-        keys, window_us = [*pool.scope, "primary_key"], tier.window_us
-        counted = count_distinct_within(pool.arrivals, pool.attendances, keys, window_us, "encntr_id")
-        partners.append(counted.select("row_id", "partners"))
-        judged = verdicts.join(pool.arrivals, "row_id")
-        linked.append(nearest(judged, pool.attendances, [*keys, "encntr_id"], window_us, AT, "left_semi"))
-
-    made = stack(rows.select(*pair, F.lit(True).alias("made")) for rows in linked)
+    arrivals, verdicts = linkage.by_arrival(), materialise(latest_verdicts(reviews))
+    single, several = arrivals.where("pairs = 1"), linkage.fanned_out()
+    keys, window_us = [*linkage.scope, "primary_key"], linkage.first_tier_us
+
+    counted = count_distinct_within(several.arrivals, several.attendances, keys, window_us, "encntr_id")
+    judged = verdicts.join(several.arrivals, "row_id")
+    among_pairs = nearest(judged, several.attendances, [*keys, "encntr_id"], window_us, AT, "left_semi")
+    made = stack(rows.select(*pair, F.lit(True).alias("made")) for rows in (single, among_pairs))
+
     is_match, is_made = F.col("is_match"), F.isnotnull("made")
     outcomes = (
         verdicts.join(made, pair, "left")
@@ -125,11 +121,11 @@ def accuracy_by_tier(linkage: Linkage, reviews: DataFrame) -> DataFrame:
         )
     )
     totals = (
-        arrivals.join(stack(partners), "row_id")
+        arrivals.join(counted.select("row_id", "partners"), "row_id", "left")
         .join(outcomes, "row_id", "left")
         .groupBy("match_type")
         .agg(
-            F.sum("partners").alias("links"),
+            F.sum(F.coalesce("partners", "pairs")).alias("links"),
             *(F.sum(name).alias(name) for name in ("confirmed", "refuted", "missed")),
         )
         .fillna(0)

@@ -35,7 +35,7 @@ def gate_report(linkage: Linkage) -> DataFrame:
     The lenient form of ``attendance_once`` counts the null id as one more encounter, so it lets one
     shared attendance through whenever an arrival is unmatched. The import uses the strict form.
     """
-    scope = list(linkage.pool.scope)
+    scope = list(linkage.scope)
     figures = (
         linkage.by_arrival()
         .dropna(subset=scope)
@@ -47,9 +47,9 @@ def gate_report(linkage: Linkage) -> DataFrame:
             F.count_if(F.isnull("encntr_id")).alias("unmatched"),
         )
     )
-    encounters = linkage.links.groupBy(*scope).agg(F.count_distinct("encntr_id").alias("encounters"))
+    encounters = linkage.used_attendances().groupBy(*scope).agg(F.count_distinct("encntr_id").alias("encounters"))
     claims = (
-        numbered_keys(linkage.pool)
+        numbered_keys(linkage.pool())
         .groupBy(*scope)
         .agg(F.count("*").alias("claims"), F.count_distinct("primary_key").alias("claimed_keys"))
     )
@@ -67,7 +67,7 @@ def gate_report(linkage: Linkage) -> DataFrame:
 
 def conflicts(linkage: Linkage) -> DataFrame:
     """The linked pairs whose arrival or attendance has more than one link."""
-    scope = linkage.pool.scope
+    scope = linkage.scope
     pair = ["row_id", "encntr_id", *scope, "primary_key", "match_type"]
     pairs = (
         linkage.pairs()
@@ -77,7 +77,7 @@ def conflicts(linkage: Linkage) -> DataFrame:
     )
     attendance = [*scope, "encntr_id"]
     per_attendance = pairs.groupBy(*attendance).agg(F.sum("copies").alias("attendance_links"))
-    per_arrival = linkage.links.select("row_id", F.col("pairs").alias("arrival_links"))
+    per_arrival = linkage.by_arrival().select("row_id", F.col("pairs").alias("arrival_links"))
     return (
         lookup(pairs.join(per_arrival, "row_id"), per_attendance, attendance)
         .where("arrival_links > 1 OR attendance_links > 1")

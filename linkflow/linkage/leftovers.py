@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from linkflow.functions.keys import MAX_CALL_DIGITS, is_complete, one_slip_apart, slip_keys
 from linkflow.functions.times import from_micros, wall_clock
 from linkflow.linkage.cascade import Linkage
+from linkflow.linkage.exact import sole_claims
 from linkflow.linkage.pool import Pool
-from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, TIME_TIER, sole_claims
+from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, TIME_TIER
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import best_per
 from linkflow.operators.running import running
@@ -24,7 +25,7 @@ def unlinked_attendances(linkage: Linkage, start: date, end: date) -> DataFrame:
         linkage.left_over()
         .of_service()
         .attendances.where((check_in >= wall_clock(start)) & (check_in < wall_clock(end)))
-        .groupBy(*linkage.pool.scope, "encntr_id")
+        .groupBy(*linkage.scope, "encntr_id")
         .agg(
             F.min(check_in).alias("check_in_date_time"),
             F.bool_or(F.coalesce("call", "vehicle").isNotNull()).alias("has_reference"),
@@ -34,13 +35,13 @@ def unlinked_attendances(linkage: Linkage, start: date, end: date) -> DataFrame:
 
 def diagnose_unmatched(linkage: Linkage, window_us: int = TIME_TIER.window_us) -> DataFrame:
     """For each unmatched arrival, a ``reason`` and the nearest attendance at any distance."""
-    scope = linkage.pool.scope
+    scope = linkage.scope
     at = F.col(AT)
     unmatched = linkage.left_over().arrivals
 
     # Complementing the id makes the greatest struct the latest instant's smallest id.
     service_at = F.when(F.col("by_service"), at)
-    marks = linkage.pool.attendances.select(
+    marks = linkage.pool().attendances.select(
         *scope,
         AT,
         F.struct(AT, F.bitwise_not("encntr_id").alias("id")).alias("last"),
@@ -133,7 +134,7 @@ def across_hospitals(linkage: Linkage, window_us: int = KEY_TIER.window_us) -> D
     One at their own hospital would have made an exact link, so whatever is found lies elsewhere.
     """
     arrivals = linkage.left_over().arrivals.where(is_complete("primary_key"))
-    claims = sole_claims(linkage.pool).withColumn("found", F.struct("encntr_id", "hospital_name"))
+    claims = sole_claims(linkage.pool()).withColumn("found", F.struct("encntr_id", "hospital_name"))
     return nearest(arrivals, claims, ["primary_key"], window_us, "found").select(
         "row_id",
         "hospital_name",

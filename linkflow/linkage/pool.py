@@ -1,6 +1,6 @@
 """The two sides of a linkage, cut down to the few columns that the rules compare."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from linkflow import settings
 from linkflow.functions.keys import is_complete
 from linkflow.functions.times import to_micros
-from linkflow.operators.joins import exclude
+from linkflow.operators.joins import stack
 from linkflow.operators.timeline import AT
 from linkflow.records.attendances import ambulance_attendances
 from linkflow.runtime import materialise, together
 
 BY_HOSPITAL = ("hospital_name",)
 
+IS_ARRIVAL = "row_id IS NOT NULL"
+IS_ATTENDANCE = "row_id IS NULL"
+
 
 def arrival_side(arrivals: DataFrame, scope: Sequence[str] = BY_HOSPITAL) -> DataFrame:
     """Typed arrivals as link input. ``row_id`` is unique, may have any type and breaks ties."""
@@ -65,6 +68,12 @@ class Pool:
         """The pool of typed arrivals and raw attendance rows."""
         return cls(arrival_side(arrivals, scope), attendance_side(attendances, scope, service), scope)
 
+    @classmethod
+    def from_events(cls, events: DataFrame, scope: Sequence[str] = BY_HOSPITAL) -> "Pool":
+        """The inverse of :meth:`events`."""
+        arrivals = events.where(IS_ARRIVAL).drop("encntr_id", "by_service")
+        return cls(arrivals, events.where(IS_ATTENDANCE).drop("row_id"), scope)
+
     def stored(self) -> "Pool":
         """The same pool computed once, for work that reads it more than once."""
         arrivals, attendances = together(
@@ -74,13 +83,13 @@ class Pool:
         )
         return replace(self, arrivals=arrivals, attendances=attendances)
 
-    def without(self, links: DataFrame) -> "Pool":
-        """What is left once the linked arrivals, and all rows of the linked encounters, are out."""
-        return replace(
-            self,
-            arrivals=self.arrivals.join(links.select("row_id"), "row_id", "left_anti"),
-            attendances=exclude(self.attendances, links, [*self.scope, "encntr_id"]),
-        )
+    def events(self) -> DataFrame:
+        """Both sides as one table, in which ``IS_ARRIVAL`` and ``IS_ATTENDANCE`` tell them apart."""
+        return stack([self.arrivals, self.attendances])
+
+    def each_side(self, change: Callable[[DataFrame], DataFrame]) -> "Pool":
+        """The pool with the same change made to both sides."""
+        return Pool(change(self.arrivals), change(self.attendances), self.scope)
 
     def of_service(self) -> "Pool":
         """The pool with only the attendances that name the ambulance service as their conveyor."""
@@ -88,5 +97,4 @@ class Pool:
 
     def with_incomplete_keys(self) -> "Pool":
         """The rows of both sides whose key lacks the call number or the callsign."""
-        incomplete = ~is_complete("primary_key")
-        return Pool(self.arrivals.where(incomplete), self.attendances.where(incomplete), self.scope)
+        return self.each_side(lambda rows: rows.where(~is_complete("primary_key")))

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkflow.linkage import evaluation, gates, leftovers, tiers, time_only
+from linkflow.linkage import evaluation, exact, gates, leftovers, tiers, time_only
 from linkflow.linkage.cascade import cascade
 from linkflow.linkage.clusters import clusters
 from linkflow.linkage.pool import Pool
+from linkflow.linkage.spread import nearest_links
 from linkflow.records.queries import clean_arrivals
 from linkflow.runtime import scratch_folder
 from linkflow.sources.datasets import read_table
@@ -33,31 +34,31 @@ def link_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_cascade_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade with conflicts settled by nearness, so that each arrival has exactly one row."""
-    return cascade(backlog_pool(spark, data_dir), one_to_one=True).pairs()
+    return cascade(backlog_pool(spark, data_dir), one_to_one=True).links()
 
 
 def link_exact_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair with the same call-and-callsign key within a day."""
     pool = backlog_pool(spark, data_dir).stored()
-    pairs = tiers.KEY_TIER.complete_pairs(pool).unionByName(tiers.KEY_TIER.incomplete_pairs(pool))
+    pairs = exact.complete_key_pairs(pool).unionByName(exact.incomplete_key_pairs(pool))
     return pairs.select("row_id", "hospital_name", "primary_key", "encntr_id", "gap_us")
 
 
 def link_vehicle_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each arrival, the nearest attendance that names the same vehicle."""
-    links = tiers.VEHICLE_TIER.link(backlog_pool(spark, data_dir))
+    links = nearest_links(backlog_pool(spark, data_dir), tiers.VEHICLE_TIER)
     return links.select("row_id", "hospital_name", "encntr_id", "gap_us")
 
 
 def link_call_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each call number, the closest pair of an arrival and an attendance that name it."""
-    kept = tiers.CALL_TIER.kept_pairs(backlog_pool(spark, data_dir))
+    kept = nearest_links(backlog_pool(spark, data_dir), tiers.CALL_TIER)
     return kept.selectExpr("hospital_name", "call AS call_number", "row_id", "encntr_id", "gap_us")
 
 
 def link_time_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals paired one to one with the service's attendances by time alone."""
-    links = tiers.TIME_TIER.link(backlog_pool(spark, data_dir))
+    links = nearest_links(backlog_pool(spark, data_dir), tiers.TIME_TIER)
     return links.select("row_id", "hospital_name", "encntr_id", "gap_us")
 
 
@@ -83,7 +84,7 @@ def unmatched_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_mistyped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed links for weakly matched arrivals whose call number was mistyped by one slip."""
-    return leftovers.mistyped_calls(_left_by_identifiers(spark, data_dir).stored())
+    return leftovers.mistyped_calls(_left_by_identifiers(spark, data_dir))
 
 
 def link_across_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def link_time_only_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_optimal_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the best possible time-only links, and show what they gain over the greedy ones."""
-    pool = time_only.linkable_by_time(_left_by_identifiers(spark, data_dir)).stored()
+    pool = _left_by_identifiers(spark, data_dir)
     assignment = StoredTable(spark, scratch_folder(spark, "assignment"))
     assignment.overwrite(time_only.link_optimally(pool))
     return time_only.gain_over_greedy(pool, assignment.read())

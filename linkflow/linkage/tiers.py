@@ -1,50 +1,44 @@
-"""The linking rules. Each turns a pool into links without forming all candidate pairs.
-
-Links have the scope columns, ``row_id``, ``encntr_id``, ``gap_us``, ``match_type`` and ``pairs``,
-and there is at most one per arrival. Where a rule keeps several attendance rows for an arrival,
-its link names the nearest and counts them in ``pairs``, and rows with a null ``row_id`` mark the
-encounters that are used up.
-"""
+"""The linking rules. A pair always needs the same scope (hospital) and a time on both sides."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 from linkflow import schema, settings
-from linkflow.functions.keys import is_complete
 from linkflow.functions.times import SECOND_US
-from linkflow.linkage.pool import Pool
-from linkflow.operators.joins import lookup, stack
-from linkflow.operators.ranking import best_per
-from linkflow.operators.timeline import AT, nearest, nearest_per_instant, pairs_within
 
 # Of two competing pairs, the better one is the first by these columns.
 BEST = ("gap_us", "encntr_id", "row_id")
 
 
-def sole_claims(pool: Pool) -> DataFrame:
-    """The attendances that alone have their complete key: scope, key, ``encntr_id``, ``at_us``."""
-    return (
-        pool.attendances.where(is_complete("primary_key"))
-        .groupBy(*pool.scope, "primary_key")
-        .agg(F.count("*").alias("n"), F.min("encntr_id").alias("encntr_id"), F.min(AT).alias(AT))
-        .where("n = 1")
-        .drop("n")
-    )
+@dataclass(frozen=True)
+class Tier:
+    """Gives each arrival its nearest attendance within the window that agrees in the ``on`` columns.
 
+    The pairs are then thinned to the best one per value of each ``best_per`` column in turn: first
+    any of ``on``, then ``encntr_id``. Losers get no second choice. With ``null_safe`` a missing
+    value agrees with a missing value, and with ``service_only`` an attendance has to name the
+    ambulance service as its conveyor.
+    """
+
+    label: str
+    on: Sequence[str] = ()
+    best_per: Sequence[str] = ()
+    window_s: int = settings.NEAR_WINDOW_S
+    service_only: bool = False
+    null_safe: bool = True
 
-def _contenders(pool: Pool, keys: Sequence[str], window_us: int) -> DataFrame:
-    """Each arrival's best pair, less those sure to lose to a lower row_id at the same instant."""
-    ids = ("row_id", "encntr_id")
-    picks = nearest_per_instant(pool.arrivals, pool.attendances, keys, window_us, ids)
-    return picks.withColumnsRenamed(dict(zip(("left_id", "right_id"), ids))).select(*keys, *BEST)
+    def __post_init__(self) -> None:
+        if unknown := set(self.best_per) - {*self.on, "encntr_id"}:
+            raise ValueError(f"tier {self.label!r} cannot keep a best pair per {sorted(unknown)}")
 
+    @property
+    def window_us(self) -> int:
+        return self.window_s * SECOND_US
 
-def _as_links(kept: DataFrame, pool: Pool, label: str, pairs: Column | None = None) -> DataFrame:
-    pairs = F.lit(1).cast("bigint") if pairs is None else pairs
-    return kept.select(*pool.scope, *BEST, F.lit(label).alias("match_type"), pairs.alias("pairs"))
+    def contests(self, one_to_one: bool) -> list[str]:
+        """The columns by which the pairs are thinned, in order."""
+        exclusive = one_to_one or "encntr_id" in self.best_per
+        return [name for name in self.best_per if name in self.on] + ["encntr_id"] * exclusive
 
 
 @dataclass(frozen=True)
@@ -62,89 +56,13 @@ class ExactTier:
     def window_us(self) -> int:
         return self.window_s * SECOND_US
 
-    def complete_pairs(self, pool: Pool) -> DataFrame:
-        """The arrivals that pair on a complete key, with ``encntr_id``, ``lag_us`` and ``gap_us``."""
-        keys = [*pool.scope, "primary_key"]
-        claims = sole_claims(pool).withColumnRenamed(AT, "check_in_us")
-        lag = F.col("check_in_us") - F.col(AT)
-        return (
-            lookup(pool.arrivals.where(is_complete("primary_key")), claims, keys, "inner")
-            .select(*pool.arrivals.columns, "encntr_id", lag.alias("lag_us"), F.abs(lag).alias("gap_us"))
-            .where(F.col("gap_us") <= self.window_us)
-        )
-
-    def incomplete_pairs(self, pool: Pool) -> DataFrame:
-        """The pairs on keys with a missing part, listed one by one in the same columns."""
-        pool = pool.with_incomplete_keys()
-        keys = [*pool.scope, "primary_key"]
-        return pairs_within(pool.arrivals, pool.attendances, keys, self.window_us, "encntr_id")
-
-    def link(self, pool: Pool, one_to_one: bool = False) -> DataFrame:
-        keys = [*pool.scope, "primary_key"]
-        complete, rest = self.complete_pairs(pool), pool.with_incomplete_keys()
-        if one_to_one:
-            picks = stack([complete, _contenders(rest, keys, self.window_us)])
-            kept = best_per(picks.select(*pool.scope, *BEST), [*pool.scope, "encntr_id"], BEST)
-            return _as_links(kept, pool, self.label)
-
-        shared = nearest(rest.arrivals, rest.attendances, keys, self.window_us, "encntr_id")
-        used = nearest(rest.attendances, rest.arrivals, keys, self.window_us, AT, "left_semi")
-        return stack(
-            [
-                _as_links(complete, pool, self.label),
-                _as_links(shared, pool, self.label, F.col("candidates")),
-                used.select(*pool.scope, "encntr_id", F.lit(self.label).alias("match_type")),
-            ]
-        )
-
-
-@dataclass(frozen=True)
-class NearestTier:
-    """Gives each arrival its nearest attendance within the window that agrees in the ``on`` columns.
-
-    The pairs are then thinned to the best one per value of each ``best_per`` column in turn, which
-    is ``encntr_id`` or one of ``on``; losers get no second choice. With ``null_safe``, a missing
-    value agrees with a missing value.
-    """
-
-    label: str
-    on: Sequence[str] = ()
-    best_per: Sequence[str] = ()
-    window_s: int = settings.NEAR_WINDOW_S
-    service_only: bool = False
-    null_safe: bool = True
-
-    @property
-    def window_us(self) -> int:
-        return self.window_s * SECOND_US
-
-    def kept_pairs(self, pool: Pool, one_to_one: bool = False) -> DataFrame:
-        """The scope and ``on`` columns, both ids and ``gap_us`` of the pairs that the rule keeps."""
-        keys = [*pool.scope, *self.on]
-        if self.service_only:
-            pool = pool.of_service()
-        if not self.null_safe:
-            pool = Pool(pool.arrivals.dropna(subset=keys), pool.attendances, pool.scope)
-
-        contests = dict.fromkeys([*self.best_per, *(["encntr_id"] if one_to_one else [])])
-        if not contests:
-            kept = nearest(pool.arrivals, pool.attendances, keys, self.window_us, "encntr_id")
-            return kept.select(*keys, *BEST)
-        kept = _contenders(pool, keys, self.window_us)
-        for column in contests:
-            kept = best_per(kept, [*pool.scope, column], BEST)
-        return kept
-
-    def link(self, pool: Pool, one_to_one: bool = False) -> DataFrame:
-        return _as_links(self.kept_pairs(pool, one_to_one), pool, self.label)
-
 
-Tier = ExactTier | NearestTier
+Tiers = Sequence[Tier | ExactTier]
 
 KEY_TIER = ExactTier()
-VEHICLE_TIER = NearestTier(schema.BY_VEHICLE, on=("vehicle",))
-CALL_TIER = NearestTier(schema.BY_CALL, on=("call",), best_per=("call",))
-TIME_TIER = NearestTier(schema.BY_TIME, best_per=("encntr_id",), service_only=True)
+VEHICLE_TIER = Tier(schema.BY_VEHICLE, on=("vehicle",))
+CALL_TIER = Tier(schema.BY_CALL, on=("call",), best_per=("call",))
+TIME_TIER = Tier(schema.BY_TIME, best_per=("encntr_id",), service_only=True)
 
 IDENTIFIER_TIERS = (KEY_TIER, VEHICLE_TIER, CALL_TIER)
 STANDARD_TIERS = (*IDENTIFIER_TIERS, TIME_TIER)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.linkage.pool import Pool
+from linkflow.linkage.spread import nearest_links
 from linkflow.linkage.tiers import TIME_TIER
 from linkflow.operators.assignment import best_assignment
 from linkflow.operators.bidding import match_by_bidding
@@ -42,6 +43,6 @@ def gain_over_greedy(pool: Pool, assignment: DataFrame) -> DataFrame:
     scope = list(pool.scope)
     rows = F.count("*")
     best = assignment.groupBy(*scope).agg(rows.alias("pairs"), F.sum("gap_us").alias("total_gap_us"))
-    greedy = TIME_TIER.link(pool).groupBy(*scope).agg(rows.alias("greedy_pairs"))
+    greedy = nearest_links(pool, TIME_TIER).groupBy(*scope).agg(rows.alias("greedy_pairs"))
     arrivals = pool.arrivals.groupBy(*scope).agg(rows.alias("arrivals"))
     return arrivals.join(best, scope, "left").join(greedy, scope, "left").fillna(0)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.operators.joins import lookup, stack
-from linkflow.operators.pieces import LEFT, PIECE_ROWS, RIGHT, Pieces, as_points
+from linkflow.operators.pieces import LEFT, RIGHT, Pieces, as_points
 from linkflow.operators.timeline import AT, Timeline
 from linkflow.runtime import ship_with_tasks
 
@@ -100,12 +100,7 @@ def _with_reach(
 
 
 def best_assignment(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    window_us: int,
-    ids: tuple[str, str],
-    piece_rows: int = PIECE_ROWS,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], window_us: int, ids: tuple[str, str]
 ) -> DataFrame:
     """The pairs (keys, both ids, ``gap_us``) of one best assignment. Ids are unique bigints."""
 
@@ -114,7 +109,7 @@ def best_assignment(
         onward = borders.select(*keys, (piece + 1).alias("piece"), "queues")
         return stack([onward, borders.select(*keys, (piece - 1).alias("piece"), "surplus")])
 
-    pieces = Pieces.cut(_with_reach(left, right, keys, window_us, ids), keys, piece_rows)
+    pieces = Pieces.cut(_with_reach(left, right, keys, window_us, ids), keys)
     results = pieces.settle(_assign_piece, _RESULT, route)
 
     rights_so_far = F.sum("rights").over(Window.partitionBy(*keys).orderBy("piece"))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.times import floor_to
 from linkflow.operators.joins import lookup, stack
-from linkflow.operators.pieces import LEFT, PIECE_ROWS, RIGHT, Pieces, as_points
+from linkflow.operators.pieces import LEFT, RIGHT, Pieces, as_points
 from linkflow.operators.ranking import best_per
+from linkflow.operators.sizes import oversized
 from linkflow.operators.timeline import AT, nearest_per_instant
 from linkflow.runtime import materialise, ship_with_tasks
 
@@ -110,24 +111,18 @@ def _bid_by_shuffles(points: DataFrame, keys: Sequence[str], window_us: int) ->
 
 
 def match_by_bidding(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    window_us: int,
-    ids: tuple[str, str],
-    piece_rows: int = PIECE_ROWS,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], window_us: int, ids: tuple[str, str]
 ) -> DataFrame:
     """The matched pairs: keys, both ids, ``gap_us`` and the ``round_no`` in which each was made.
 
     Ids are bigints, and a right id may be on several rows. Ties go to the smaller id on both sides.
     """
     points = as_points(left, right.select(*keys, AT, ids[1]).distinct(), keys, ids)
-    pieces = Pieces.cut(points, keys, piece_rows)
+    pieces = Pieces.cut(points, keys)
     visible, crowded = pieces.points, False
     if pieces.split:
         visible = materialise(_with_reachable_rights(pieces, window_us))
-        sizes = visible.groupBy(*keys, "piece").count()
-        crowded = not sizes.where(F.col("count") > _MAX_GROWTH * piece_rows).isEmpty()
+        crowded = not oversized(visible, [*keys, "piece"], _MAX_GROWTH).isEmpty()
 
     def route(bids: DataFrame) -> DataFrame:
         best = best_per(bids.drop("won"), [*keys, "right_id"], _BID)

@@ -17,13 +17,13 @@ from pyspark.sql.types import StructType
 
 from linkflow.operators.checks import differing_rows
 from linkflow.operators.joins import lookup, stack
-from linkflow.operators.ranking import with_position
+from linkflow.operators.ranking import position_by_ranges
+from linkflow.operators.sizes import oversized, task_rows
 from linkflow.operators.timeline import AT
 from linkflow.runtime import materialise
 
 LEFT = 1
 RIGHT = -1
-PIECE_ROWS = 250_000
 
 Solver = Callable[[pa.Table, pa.Table | None], pa.Table]
 
@@ -47,14 +47,13 @@ class Pieces:
     split: bool
 
     @classmethod
-    def cut(cls, points: DataFrame, keys: Sequence[str], piece_rows: int) -> "Pieces":
-        """Cut each key's points, ordered by time, side and id, into runs of ``piece_rows``."""
+    def cut(cls, points: DataFrame, keys: Sequence[str]) -> "Pieces":
+        """Cut each key's points, ordered by time, side and id, into runs that fit in a task."""
         points = materialise(points)
-        largest = points.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= piece_rows:
+        if oversized(points, keys).isEmpty():
             return cls(points.withColumn("piece", F.lit(0).cast("bigint")), keys, split=False)
-        piece = F.expr(f"(piece - 1) DIV {piece_rows}")
-        numbered = with_position(points, keys, [AT, "side", "id"], "piece")
+        piece = F.expr(f"(piece - 1) DIV {task_rows(points.sparkSession)}")
+        numbered = position_by_ranges(points, keys, [AT, "side", "id"], "piece")
         return cls(materialise(numbered.withColumn("piece", piece)), keys, split=True)
 
     def settle(

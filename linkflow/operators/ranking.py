@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.operators.joins import lookup
+from linkflow.operators.sizes import oversized
 from linkflow.runtime import materialise
 
 
@@ -29,12 +30,34 @@ def top_per(
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "position"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "position",
+    size: str | None = None,
+) -> DataFrame:
+    """Number the rows of each group from 1 and, if a ``size`` column is named, count them.
+
+    Rows that tie take successive numbers. ``rows`` is read more than once.
+    """
+    if oversized(rows, group).isEmpty():
+        whole = Window.partitionBy(*group)
+        numbered = rows.withColumn(name, F.row_number().over(whole.orderBy(*order)).cast("bigint"))
+        return numbered.withColumn(size, F.count("*").over(whole)) if size else numbered
+
+    numbered = position_by_ranges(rows, group, order, name)
+    if size:
+        return lookup(numbered, rows.groupBy(*group).agg(F.count("*").alias(size)), group)
+    return numbered
+
+
+def position_by_ranges(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number the rows of each group from 1, without sorting any group in one task.
 
     The rows are cut into ranges of even size and numbered within each; a group that spans several
-    ranges adds the rows it has in earlier ones. Rows that tie take successive numbers.
+    ranges adds the rows it has in earlier ones.
     """
     # Ranging by source partition last spreads even identical rows, the same way on a retry.
     ranged = materialise(

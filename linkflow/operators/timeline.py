@@ -11,7 +11,7 @@ Both inputs carry their time in the column ``at_us``, as microseconds; rows with
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkflow.functions.times import floor_to
@@ -39,6 +39,19 @@ def _slice_width(window_us: int) -> int:
     return max(_WINDOWS_PER_SLICE * window_us, 1)
 
 
+def sum_between(value: Column, in_order: WindowSpec, start_us: int, end_us: int) -> Column:
+    """The sum over the rows at these distances from the current one, both included.
+
+    This is a difference of two running sums, because Spark re-adds a sliding frame for every row.
+    """
+
+    def up_to(distance: int) -> Column:
+        frame = in_order.rangeBetween(Window.unboundedPreceding, distance)
+        return F.coalesce(F.sum(value).over(frame), F.lit(0))
+
+    return up_to(end_us) - up_to(start_us - 1)
+
+
 class Timeline:
     """Two event tables merged into ``instants``, with window expressions to look around them.
 
@@ -89,13 +102,7 @@ class Timeline:
 
     def rows_between(self, side: Side, start_us: int, end_us: int) -> Column:
         """The side's rows at these distances from the instant, both included."""
-
-        # A difference of two running sums is linear; Spark re-adds a sliding frame for every row.
-        def up_to(distance: int) -> Column:
-            frame = self.in_order.rangeBetween(Window.unboundedPreceding, distance)
-            return F.coalesce(F.sum(f"{side}_rows").over(frame), F.lit(0))
-
-        return up_to(end_us) - up_to(start_us - 1)
+        return sum_between(F.col(f"{side}_rows"), self.in_order, start_us, end_us)
 
 
 def nearest_per_instant(

@@ -53,7 +53,7 @@ def backfill(
         set_aside = judged.where("reason IS NOT NULL")
         kept = type_records(judged.where("reason IS NULL").drop("reason"))
         pool = Pool.of(kept, attendances, service=rules.service)
-        links = materialise(cascade(pool, rules.tiers, one_to_one=True).pairs())
+        links = cascade(pool, rules.tiers, one_to_one=True).links()
 
         linked = links.dropna(subset="encntr_id")
         together(

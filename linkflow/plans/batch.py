@@ -1,6 +1,6 @@
 """One import's batch: the records of its files, linked, and what the gates make of them."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from linkflow import schema, settings
 from linkflow.functions.times import wall_clock
-from linkflow.linkage.cascade import Linkage
+from linkflow.linkage.cascade import Linkage, cascade
 from linkflow.linkage.gates import numbered_keys
 from linkflow.linkage.pool import Pool
-from linkflow.linkage.tiers import STANDARD_TIERS, Tier
+from linkflow.linkage.tiers import STANDARD_TIERS, Tiers
 from linkflow.operators.joins import lookup
 from linkflow.operators.ranking import repeated
 from linkflow.records.arrivals import type_records
@@ -37,7 +37,7 @@ class ImportRules:
 
     service: str = settings.AMBULANCE_SERVICE
     min_attendances: int = settings.MIN_DAILY_ATTENDANCES
-    tiers: Sequence[Tier] = STANDARD_TIERS
+    tiers: Tiers = STANDARD_TIERS
     one_to_one: bool = False
 
 
@@ -83,14 +83,14 @@ class Batch:
         pool = Pool.of(records, window(attendances.where(wanted), days), site, rules.service).stored()
         linkage, _ = together(
             attendances.sparkSession,
-            lambda: Linkage(pool, rules.one_to_one).then(*rules.tiers),
+            lambda: cascade(pool, rules.tiers, rules.one_to_one),
             lambda: require_unique_keys(numbered_keys(pool), site, "primary_key"),
         )
         return cls(extracts, records, linkage)
 
     @property
     def site(self) -> list[str]:
-        return list(self.linkage.pool.scope)
+        return list(self.linkage.scope)
 
     def column_names(self) -> DataFrame:
         """The distinct ``column_name`` values of the accepted headers, per ``file_date``."""
@@ -108,7 +108,8 @@ class Batch:
         Keys hold no hospital, so one that repeats between two hospitals fails both.
         """
         key = [*self.site[:-1], "primary_key"]
-        arrivals = lookup(self.linkage.by_arrival(), repeated(self.linkage.pool.arrivals, key), key)
+        arrivals = self.linkage.by_arrival()
+        arrivals = lookup(arrivals, repeated(arrivals, key), key)
         outcome = (
             F.when(F.count("n") > 0, REPEATED_KEY)
             .when(F.sum("pairs") > F.count("*"), ROW_COUNT)

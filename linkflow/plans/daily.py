@@ -140,7 +140,7 @@ def preview_sites(
     elif not batch.has_full_width():
         shared_failure = F.lit(gates.WRONG_WIDTH)
 
-    known = batch.linkage.pool.arrivals.join(target.select("primary_key"), "primary_key", "left_semi")
+    known = batch.linkage.by_arrival().join(target.select("primary_key"), "primary_key", "left_semi")
     known = known.groupBy("hospital_name").agg(F.count("*").alias("known"))
     loads = (F.col("outcome") == gates.LOADED).cast("bigint")
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkflow import schema
 from linkflow.functions.keys import REPEAT_MARK, is_complete
-from linkflow.linkage.cascade import Linkage
+from linkflow.linkage.cascade import cascade
 from linkflow.linkage.pool import Pool
 from linkflow.operators.joins import exclude, lookup
 from linkflow.operators.ranking import repeated
@@ -50,7 +50,7 @@ def relink(
             Pool.of(unmatched, attendances, service=rules.service).stored,
         )
         pool = replace(pool, attendances=materialise(_free_attendances(pool, target)))
-        links = Linkage(pool, one_to_one=True).then(*rules.tiers).links
+        links = cascade(pool, rules.tiers, one_to_one=True).links().dropna(subset="encntr_id")
         store.stage.overwrite(handover_rows(unmatched, links, run_time))
     merged = store.merge_stage()
     run.note(run_log.FINISHED, outcome=LOADED, **merged._asdict())

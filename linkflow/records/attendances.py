@@ -9,8 +9,7 @@ from linkflow import schema
 from linkflow.functions.keys import REPEAT_MARK, composite_key, is_complete, split_identifier
 from linkflow.functions.times import week_of
 from linkflow.operators.checks import require_unique
-from linkflow.operators.joins import lookup
-from linkflow.operators.ranking import repeated, with_position
+from linkflow.operators.ranking import with_position
 from linkflow.runtime import materialise
 
 AMBULANCE_MODE = "Ambulance"
@@ -35,12 +34,11 @@ def ambulance_attendances(attendances: DataFrame) -> DataFrame:
     """
     identifier = F.col("ambulance_call_identifier")
     call, vehicle = split_identifier(identifier)
-    # A generator keeps filters on the results from repeating the regular expressions.
-    parts = F.inline(F.array(F.struct(call, vehicle))).alias("cleaned_call_id", "cleaned_vehicle_id")
+    named = {"cleaned_call_id": call, "cleaned_vehicle_id": vehicle}
     return (
         attendances.where(came_by_ambulance() | F.coalesce(*_CONVEYANCE_COLUMNS).isNotNull())
-        .select("*", identifier.alias("ambulance_id_original"), parts)
-        .withColumn("base_key", composite_key("cleaned_call_id", "cleaned_vehicle_id"))
+        .withColumns({"ambulance_id_original": identifier, **named})
+        .withColumn("base_key", composite_key(*named))
     )
 
 
@@ -53,11 +51,11 @@ def number_repeated_keys(
     are the very common ones, stay as they are and are never sorted. ``rows`` is read several times.
     """
     group = [*scope, key]
-    ambiguous = materialise(repeated(rows.where(is_complete(key)), group).drop("n"))
-    repeats = lookup(rows, ambiguous, group, "left_semi")
-    numbered = with_position(repeats, group, [F.asc_nulls_last(name) for name in order], "_repeat")
-    numbered = numbered.withColumn(key, F.concat(key, F.lit(REPEAT_MARK), "_repeat"))
-    return lookup(rows, ambiguous, group, "left_anti").unionByName(numbered.drop("_repeat"))
+    ranking = [F.asc_nulls_last(name) for name in order]
+    complete = with_position(rows.where(is_complete(key)), group, ranking, "_place", "_claims")
+    suffix = F.when(F.col("_claims") > 1, F.concat(F.lit(REPEAT_MARK), "_place")).otherwise("")
+    numbered = complete.withColumn(key, F.concat(key, suffix)).drop("_place", "_claims")
+    return numbered.unionByName(rows.where(~is_complete(key)))
 
 
 def require_unique_keys(numbered: DataFrame, scope: Sequence[str], key: str) -> None:

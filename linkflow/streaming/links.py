@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.keys import is_complete
 from linkflow.functions.times import from_micros
-from linkflow.linkage.cascade import Linkage
+from linkflow.linkage.cascade import cascade
 from linkflow.linkage.pool import Pool, arrival_side, attendance_side
-from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, STANDARD_TIERS, VEHICLE_TIER
+from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, VEHICLE_TIER
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.timeline import AT, nearest, pairs_within
 from linkflow.records.arrivals import type_records
@@ -25,13 +25,6 @@ from linkflow.streaming.job import StreamJob
 _ARRIVAL = {"row_id": "bigint", "hospital_name": "string", "primary_key": "string"}
 
 
-def _pool(events: DataFrame) -> Pool:
-    return Pool(
-        arrivals=events.where("row_id IS NOT NULL").drop("encntr_id", "by_service"),
-        attendances=events.where("encntr_id IS NOT NULL").drop("row_id"),
-    )
-
-
 def _near(batch: DataFrame, distance_us: int) -> Column:
     """Whether an event lies near the batch's span of time; a range that Parquet can prune by."""
     first, last = batch.agg(F.min(AT) - distance_us, F.max(AT) + distance_us).first()
@@ -65,7 +58,7 @@ class ExactLinks(_LinkJob):
 
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
         window_us = KEY_TIER.window_us
-        pool = _pool(seen.where(is_complete("primary_key") & _near(batch, window_us)))
+        pool = Pool.from_events(seen.where(is_complete("primary_key") & _near(batch, window_us)))
         sides = [
             (pool.arrivals.where("is_new"), pool.attendances),
             (pool.arrivals.where("NOT is_new"), pool.attendances.where("is_new")),
@@ -82,7 +75,7 @@ class MissingCheckIns(_LinkJob):
 
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
         tiers = (CALL_TIER, VEHICLE_TIER)
-        nearby = _pool(seen.where(_near(batch, max(tier.window_us for tier in tiers))))
+        nearby = Pool.from_events(seen.where(_near(batch, max(tier.window_us for tier in tiers))))
         listed = nearby.arrivals.join(self.result.read().select("row_id"), "row_id", "left_semi")
         in_question = materialise(
             nearby.arrivals.where("is_new AND hospital_name IS NOT NULL").unionByName(listed)
@@ -114,8 +107,8 @@ class CascadeLinks(_LinkJob):
     columns = {**_ARRIVAL, "encntr_id": "bigint", "match_type": "string", "gap_us": "bigint"}
 
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
-        hospitals = batch.select("hospital_name").distinct()
-        affected = materialise(lookup(seen, hospitals, hospitals.columns, "left_semi"))
-        links = Linkage(_pool(affected), one_to_one=True).then(*STANDARD_TIERS).pairs()
+        hospitals = materialise(batch.select("hospital_name").distinct())
+        affected = lookup(seen.drop("is_new"), hospitals, hospitals.columns, "left_semi")
+        links = cascade(Pool.from_events(affected), one_to_one=True).links()
         revised = materialise(lookup(links, self.result.read(), links.columns, "left_anti"))
         self.result.upsert(revised, ["row_id"], batch_id)
