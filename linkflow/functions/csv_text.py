@@ -44,28 +44,30 @@ def split_records(text: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The unquoted cells of one record, empty ones included."""
+    """The cells of one record, empty ones included, without their quotes and padding."""
 
     def unquote(cell: Column) -> Column:
-        bare = strip_padding(cell)
-        inner = F.replace(F.substring(bare, 2, F.length(bare) - 2), F.lit('""'), F.lit('"'))
-        return F.when(bare.like('"%"'), inner).otherwise(bare)
+        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.like('"%"'), _strip_padding(inner)).otherwise(cell)
 
-    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_cells, unquote)).otherwise(
-        F.split(record, ",")
-    )
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    quoted = F.transform(F.transform(cells, _strip_padding), unquote)
+    plain = F.transform(F.split(record, ","), _strip_padding)
+    return F.when(record.contains('"'), quoted).otherwise(plain)
 
 
-def strip_padding(cell: Column) -> Column:
-    """The cell without spaces and tabs at its ends."""
+def _strip_padding(cell: Column) -> Column:
     return F.btrim(cell, F.lit(" \t"))
 
 
-def cell_value(cell: Column) -> Column:
-    """The text of a cell without padding, or null if it stands for a missing value."""
-    text = strip_padding(cell)
-    return F.when(~text.isin(*NULL_CELLS), text)
+def pick_values(cells: Column, places: Column) -> Column:
+    """The cells at the given places, counted from 1; null where absent or marked as missing."""
+
+    def value(place: Column) -> Column:
+        cell = F.get(cells, place - 1)
+        return F.when(~cell.isin(*NULL_CELLS), cell)
+
+    return F.transform(places, value)
 
 
 def uniform_name(heading: Column) -> Column:

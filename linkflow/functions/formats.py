@@ -1,4 +1,4 @@
-"""Strict readers for the text formats of an extract.
+"""Strict readers for the text formats of an extract. Each takes the name of a text column.
 
 The whole text has to fit a format. Anything else, and any impossible value, gives null instead
 of an error, so that one bad cell never stops a job.
@@ -7,8 +7,6 @@ of an error, so that one bad cell never stops a job.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkflow.functions.times import at_clock
-
 _YEAR = r"(?!0000)\d{4}"
 
 # The day-first date formats that senders use, each with the shape of text that it applies to.
@@ -23,45 +21,57 @@ DATE_FORMATS = {
 _HOUR_MINUTE = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 
 
-def _fits(text: Column, shape: str) -> Column:
-    return text.rlike(rf"^{shape}\z")
+def _if_shaped(text: str, shape: str, value: str) -> str:
+    return rf"IF({text} RLIKE r'^{shape}\z', {value}, NULL)"
 
 
-def read_date(text: Column) -> Column:
-    """A date in any of the ``DATE_FORMATS``; two-digit years are this century's."""
-    readings = [
-        F.when(_fits(text, shape), F.try_to_date(text, pattern))
+def _date(text: str) -> str:
+    readings = (
+        _if_shaped(text, shape, f"try_to_date({text}, '{pattern}')")
         for pattern, shape in DATE_FORMATS.items()
-    ]
-    return F.coalesce(*readings)
+    )
+    return f"coalesce({', '.join(readings)})"
+
 
+def _seconds(clock: str) -> str:
+    return f"""
+        int(substring_index({clock}, ':', 1)) * 3600
+        + int(substr({clock}, instr({clock}, ':') + 1, 2)) * 60
+        + IF(length({clock}) > 5, int(substr({clock}, -2)), 0)
+    """
 
-def read_iso_date(text: Column) -> Column:
-    """A date written exactly as ``yyyy-MM-dd``."""
-    return F.when(_fits(text, rf"{_YEAR}-\d\d-\d\d"), text.try_cast("date"))
+
+def read_date(name: str) -> Column:
+    """A date in any of the ``DATE_FORMATS``; two-digit years are this century's."""
+    return F.expr(_date(name))
 
 
-def _seconds(clock: Column) -> Column:
-    parts = F.split(F.concat(clock, F.lit(":0")), ":").cast("array<int>")
-    return parts[0] * 3600 + parts[1] * 60 + parts[2]
+def read_leading_iso_date(name: str) -> Column:
+    """The date that a text starts with, written exactly as ``yyyy-MM-dd``."""
+    start = f"substr({name}, 1, 10)"
+    return F.expr(_if_shaped(start, rf"{_YEAR}-\d\d-\d\d", f"try_cast({start} AS date)"))
 
 
-def read_clock(text: Column) -> Column:
+def read_clock(name: str) -> Column:
     """``H:mm`` or ``H:mm:ss`` as seconds since midnight."""
-    return F.when(_fits(text, rf"{_HOUR_MINUTE}(?::[0-5]\d)?"), _seconds(text))
+    return F.expr(_if_shaped(name, rf"{_HOUR_MINUTE}(?::[0-5]\d)?", _seconds(name)))
 
 
-def read_date_time(text: Column) -> Column:
+def read_date_time(name: str) -> Column:
     """A date, one space and ``H:mm`` as a wall-clock timestamp."""
-    day, clock = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
-    return F.when(_fits(text, rf"[^ ]+ {_HOUR_MINUTE}"), at_clock(read_date(day), _seconds(clock)))
+    # The lambda also makes Spark generate one small method per column for a whole record. Fused
+    # into a single method, the 34 columns are more than the JVM compiles, and four times slower.
+    day = f"transform(array(substring_index({name}, ' ', 1)), text -> {_date('text')})[0]"
+    seconds = _seconds(f"substring_index({name}, ' ', -1)")
+    moment = f"timestampadd(SECOND, {seconds}, cast({day} AS timestamp_ntz))"
+    return F.expr(_if_shaped(name, rf"[^ ]+ {_HOUR_MINUTE}", moment))
 
 
-def read_decimal(text: Column) -> Column:
+def read_decimal(name: str) -> Column:
     """Digits with an optional minus and an optional fraction, as a double."""
-    return F.when(_fits(text, r"-?\d+(?:\.\d+)?"), text.cast("double"))
+    return F.expr(_if_shaped(name, r"-?\d+(?:\.\d+)?", f"double({name})"))
 
 
-def read_whole_number(text: Column) -> Column:
+def read_whole_number(name: str) -> Column:
     """One to nine digits with an optional minus, as an int."""
-    return F.when(_fits(text, r"-?\d{1,9}"), text.cast("int"))
+    return F.expr(_if_shaped(name, r"-?\d{1,9}", f"int({name})"))

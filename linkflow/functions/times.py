@@ -19,26 +19,12 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def wall_clock(moment: datetime | date) -> Column:
     """A timestamp literal; a date stands for the midnight that starts it."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def _length_us(interval: Column) -> Column:
-    return (interval.cast("decimal(20, 6)") * SECOND_US).cast("bigint")
-
-
-def to_micros(timestamp: str) -> Column:
-    """Microseconds from the start of 1970 to the named timestamp column."""
-    return _length_us(F.col(timestamp) - F.expr(_EPOCH))
-
-
-def from_micros(micros: Column) -> Column:
-    """The inverse of :func:`to_micros`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def micros_between(start: str, end: str) -> Column:
     """Signed microseconds between two timestamp columns."""
-    return _length_us(F.col(end) - F.col(start))
+    return F.expr(f"bigint(cast({end} - {start} AS decimal(20, 6)) * {SECOND_US})")
 
 
 def minutes_between(start: str, end: str) -> Column:
@@ -46,27 +32,37 @@ def minutes_between(start: str, end: str) -> Column:
     return micros_between(start, end) / MINUTE_US
 
 
-def floor_to(micros: Column, step: int) -> Column:
-    """The greatest multiple of ``step`` that is not above the value, also for negative values."""
-    return micros - F.pmod(micros, step)
+def to_micros(timestamp: str) -> Column:
+    """Microseconds from the start of 1970 to the named timestamp column."""
+    return micros_between(_EPOCH, timestamp)
+
+
+def from_micros(micros: Column | str) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
+def floor_to(micros: str, step: int) -> Column:
+    """The greatest multiple of ``step`` not above a column or SQL expression, also if negative."""
+    return F.expr(f"({micros}) - pmod({micros}, {step})")
 
 
 def at_clock(day: Column, seconds: Column) -> Column:
     """The timestamp that lies so many seconds after the start of a day."""
-    return day.cast("timestamp_ntz") + F.expr("INTERVAL 1 SECOND") * seconds
+    return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
 
 
-def next_at_clock(day: Column, anchor_seconds: Column, seconds: Column) -> Column:
-    """When the clock next shows ``seconds``, counting from ``anchor_seconds`` on ``day``.
+def next_at_clock(day: str, anchor: str, clock: str) -> Column:
+    """When the clock next shows ``clock``, counting from ``anchor`` (both in seconds) on ``day``.
 
-    A clock time before the anchor belongs to the next day. Null if any argument is null.
+    A clock time before the anchor belongs to the next day. Null if any of the columns is null.
     """
-    return at_clock(day, anchor_seconds + F.pmod(seconds - anchor_seconds, DAY_S))
+    return at_clock(F.col(day), F.expr(f"{anchor} + pmod({clock} - {anchor}, {DAY_S})"))
 
 
 def day_of(timestamp: str) -> Column:
     """The calendar day of the named timestamp column."""
-    return F.col(timestamp).cast("date")
+    return F.expr(f"date({timestamp})")
 
 
 def week_of(timestamp: str) -> Column:

@@ -32,7 +32,7 @@ def _recent_pressure(arrivals: DataFrame, keys: Sequence[str], overall: float, n
 
     That is known as soon as the limit has passed, so nothing from the hour itself or later is used.
     """
-    known_in = floor_to(F.col("at_us") + LONG_MINS * MINUTE_US, HOUR_US).alias("known_in")
+    known_in = floor_to(f"at_us + {LONG_MINS * MINUTE_US}", HOUR_US).alias("known_in")
     overran = F.count_if(~F.col("label").eqNullSafe(False)).alias("overran")
     hourly = arrivals.groupBy(*keys, known_in).agg(overran, F.count("*").alias("rows"))
     following = F.sequence(F.col("known_in") + HOUR_US, F.col("known_in") + _RECENT_HOURS * HOUR_US, F.lit(HOUR_US))
@@ -55,7 +55,7 @@ def predict_long(handovers: DataFrame, since: date) -> DataFrame:
         "hospital_name",
         F.col("call_category_gov_standard").alias("category"),
         to_micros(arrived).alias("at_us"),
-        floor_to(to_micros(arrived), HOUR_US).alias("hour"),
+        floor_to("at_us", HOUR_US).alias("hour"),
         (F.col(arrived) < wall_clock(since)).alias("is_past"),
         (wait_mins() > LONG_MINS).alias("label"),
     )

@@ -1,7 +1,7 @@
 """The cascade: linking rules applied in order, each to what the earlier ones left."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from linkflow.linkage.colocated import link_colocated
 from linkflow.linkage.exact import incomplete_key_pairs
 from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
 from linkflow.linkage.spread import link_spread
-from linkflow.linkage.tiers import STANDARD_TIERS, ExactTier, Tiers
+from linkflow.linkage.tiers import STANDARD_TIERS, ExactTier, Tier, Tiers
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.sizes import oversized
 from linkflow.runtime import materialise, together
@@ -29,24 +29,26 @@ class Linkage:
 
     events: DataFrame
     scope: Sequence[str]
-    first_tier_us: int
+    first_tier: Tier | ExactTier
 
     def pool(self) -> Pool:
         """All arrivals and attendances, without their links."""
-        return self._pool_of(self.events)
+        return Pool.from_events(self.events, self.scope)
 
     def left_over(self) -> Pool:
         """The arrivals and attendances that no tier has linked."""
-        return self._pool_of(self.events.where("match_type IS NULL"))
+        return Pool.from_events(self.events.where("match_type IS NULL"), self.scope)
 
     def fanned_out(self) -> Pool:
         """The arrivals with several pairs, and the attendances that these can be with."""
-        several = self._pool_of(self.events.where("pairs > 1")).arrivals
-        return replace(self.pool(), arrivals=several).with_incomplete_keys()
+        exactly_linked = self.events.where(F.col("match_type") == self.first_tier.label)
+        pool = Pool.from_events(exactly_linked.where(f"pairs > 1 OR {IS_ATTENDANCE}"), self.scope)
+        return pool.with_incomplete_keys()
 
     def by_arrival(self) -> DataFrame:
         """Every arrival once, with its link or as unmatched."""
-        return self.events.where(IS_ARRIVAL).drop("by_service").fillna(schema.UNMATCHED, "match_type")
+        arrivals = self.events.where(IS_ARRIVAL).drop("by_service")
+        return arrivals.fillna(schema.UNMATCHED, "match_type")
 
     def used_attendances(self) -> DataFrame:
         """All rows of the encounters that were linked."""
@@ -58,16 +60,13 @@ class Linkage:
 
     def pairs(self) -> DataFrame:
         """One row per kept pair, and one per unmatched arrival."""
-        arrivals = self.by_arrival()
-        several = replace(self.pool(), arrivals=arrivals.where("pairs > 1").drop("encntr_id", "gap_us"))
-        listed = incomplete_key_pairs(several, self.first_tier_us)
-        return self._shown(arrivals.where("pairs = 1")).unionByName(self._shown(listed))
+        several = incomplete_key_pairs(self.fanned_out(), self.first_tier.window_us)
+        several = several.withColumn("match_type", F.lit(self.first_tier.label))
+        return self._shown(self.by_arrival().where("pairs = 1")).unionByName(self._shown(several))
 
     def _shown(self, rows: DataFrame) -> DataFrame:
-        return rows.select("row_id", *self.scope, "primary_key", "encntr_id", "match_type", "gap_us")
-
-    def _pool_of(self, events: DataFrame) -> Pool:
-        return Pool.from_events(events.drop("match_type", "gap_us", "pairs"), self.scope)
+        link = ["encntr_id", "match_type", "gap_us"]
+        return rows.select("row_id", *self.scope, "primary_key", *link)
 
 
 def cascade(pool: Pool, tiers: Tiers = STANDARD_TIERS, one_to_one: bool = False) -> Linkage:
@@ -84,19 +83,14 @@ def cascade(pool: Pool, tiers: Tiers = STANDARD_TIERS, one_to_one: bool = False)
 
     large_sites = oversized(pool.events(), pool.scope)
     if large_sites.isEmpty():
-        events = materialise(link_colocated(pool, tiers, one_to_one))
-    else:
-        large_sites = materialise(large_sites)
-
-        def link(how: str, plan) -> DataFrame:
-            sites = pool.each_side(lambda rows: lookup(rows, large_sites, pool.scope, how))
-            return materialise(plan(sites, tiers, one_to_one))
-
-        events = stack(
-            together(
-                large_sites.sparkSession,
-                lambda: link("left_anti", link_colocated),
-                lambda: link("left_semi", link_spread),
-            )
-        )
-    return Linkage(events, pool.scope, tiers[0].window_us)
+        return Linkage(link_colocated(pool, tiers, one_to_one), pool.scope, tiers[0])
+
+    large_sites = materialise(large_sites)
+    small = pool.each_side(lambda rows: lookup(rows, large_sites, pool.scope, "left_anti"))
+    large = pool.each_side(lambda rows: lookup(rows, large_sites, pool.scope, "left_semi"))
+    events = together(
+        large_sites.sparkSession,
+        lambda: link_colocated(small, tiers, one_to_one),
+        lambda: link_spread(large, tiers, one_to_one),
+    )
+    return Linkage(stack(events), pool.scope, tiers[0])

@@ -2,7 +2,8 @@
 
 Arrivals and attendances travel as one table of events, partitioned by site. Every step is a window
 within a site, so Spark only sorts again and never exchanges rows. An arrival's ``bid`` is the pair
-that it wants in the current tier.
+that it wants in the current tier. Windows name the site last, because a sort is fastest when its
+first column tells most rows apart.
 """
 
 from collections.abc import Sequence
@@ -14,6 +15,7 @@ from linkflow.functions.keys import is_complete
 from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
 from linkflow.linkage.tiers import ExactTier, Tier, Tiers
 from linkflow.operators.timeline import AT, sum_between
+from linkflow.runtime import materialise
 
 _SEEKING = f"{IS_ARRIVAL} AND match_type IS NULL AND {AT} IS NOT NULL"
 _ON_OFFER = f"{IS_ATTENDANCE} AND match_type IS NULL AND {AT} IS NOT NULL"
@@ -26,33 +28,39 @@ def link_colocated(pool: Pool, tiers: Tiers, one_to_one: bool) -> DataFrame:
     for tier in tiers:
         step = _exact_tier if isinstance(tier, ExactTier) else _nearest_tier
         events = step(events, pool.scope, tier, one_to_one)
-    return events
+    return materialise(events)
 
 
-def _nearest_tier(events: DataFrame, scope: Sequence[str], tier: Tier, one_to_one: bool) -> DataFrame:
+def _nearest_tier(
+    events: DataFrame, scope: Sequence[str], tier: Tier, one_to_one: bool
+) -> DataFrame:
     offered = [_ON_OFFER]
     if tier.service_only:
         offered.append("by_service")
     if not tier.null_safe:
         offered.extend(f"{name} IS NOT NULL" for name in tier.on)
-    events = _with_bids(events, [*scope, *tier.on], " AND ".join(offered), tier.window_us)
+    events = _with_bids(events, [*tier.on, *scope], " AND ".join(offered), tier.window_us)
 
     contests = tier.contests(one_to_one)
     for name in contests:
         if name != "encntr_id":
-            bid, best = F.col("bid"), F.min("bid").over(Window.partitionBy(*scope, name))
+            bid, best = F.col("bid"), F.min("bid").over(Window.partitionBy(name, *scope))
             events = events.withColumn("bid", F.when(bid == best, bid))
     return _award(events, scope, tier.label, exclusive="encntr_id" in contests)
 
 
-def _exact_tier(events: DataFrame, scope: Sequence[str], tier: ExactTier, one_to_one: bool) -> DataFrame:
-    keys = [*scope, "primary_key"]
+def _exact_tier(
+    events: DataFrame, scope: Sequence[str], tier: ExactTier, one_to_one: bool
+) -> DataFrame:
+    keys = ["primary_key", *scope]
     in_order = Window.partitionBy(*keys).orderBy(AT)
     whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ambiguous = is_complete("primary_key") & (F.count_if(F.expr(IS_ATTENDANCE)).over(whole_key) > 1)
+    claims = F.count_if(F.expr(IS_ATTENDANCE)).over(whole_key)
+    ambiguous = is_complete("primary_key") & (claims > 1)
     events = _with_bids(events, keys, _ON_OFFER, tier.window_us)
     if one_to_one:
-        return _award(events.withColumn("bid", F.when(~ambiguous, F.col("bid"))), scope, tier.label, True)
+        events = events.withColumn("bid", F.when(~ambiguous, F.col("bid")))
+        return _award(events, scope, tier.label, exclusive=True)
 
     # All pairs stay, so an attendance with any arrival in reach is used up: it bids for itself.
     in_reach = {
@@ -79,16 +87,20 @@ def _with_bids(events: DataFrame, keys: Sequence[str], offered: str, window_us:
         "earlier": earlier.over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
         "later": later.over(in_order),
     }
-    bids = [
-        f"IF({_SEEKING} AND {gap} <= {window_us}, struct({gap} gap_us, {encounter} encntr_id, row_id), NULL)"
-        for gap, encounter in ((f"{AT} - earlier.{AT}", "~earlier.id"), (f"later.{AT} - {AT}", "later.id"))
-    ]
-    return events.withColumns(neighbours).withColumn("bid", F.least(*map(F.expr, bids))).drop(*neighbours)
+
+    def bid_for(encounter: str, gap: str) -> str:
+        pair = f"struct({gap} gap_us, {encounter} encntr_id, row_id)"
+        return f"IF({_SEEKING} AND {gap} <= {window_us}, {pair}, NULL)"
+
+    backward = bid_for("~earlier.id", f"{AT} - earlier.{AT}")
+    forward = bid_for("later.id", f"later.{AT} - {AT}")
+    bid = F.expr(f"least({backward}, {forward})")
+    return events.withColumns(neighbours).withColumn("bid", bid).drop(*neighbours)
 
 
 def _award(events: DataFrame, scope: Sequence[str], label: str, exclusive: bool) -> DataFrame:
     """Turn bids into links, only the best one per encounter if ``exclusive``, and mark its rows."""
-    best = F.min("bid").over(Window.partitionBy(*scope, F.expr("nvl(bid.encntr_id, encntr_id)")))
+    best = F.min("bid").over(Window.partitionBy(F.expr("nvl(bid.encntr_id, encntr_id)"), *scope))
     arrival_wins = "bid = best" if exclusive else "bid IS NOT NULL"
     won = f"{IS_ARRIVAL} AND {arrival_wins}"
     taken = f"{IS_ATTENDANCE} AND best IS NOT NULL"

@@ -46,7 +46,7 @@ def ambiguity(pool: Pool, window_us: int = TIME_TIER.window_us) -> DataFrame:
 
 def lag_profile(pool: Pool, bucket_mins: int = 5) -> DataFrame:
     """Per hospital, a histogram of the time from arrival to check-in among complete-key pairs."""
-    bucket = floor_to(F.col("lag_us"), bucket_mins * MINUTE_US) / MINUTE_US
+    bucket = floor_to("lag_us", bucket_mins * MINUTE_US) / MINUTE_US
     histogram = (
         complete_key_pairs(pool)
         .groupBy(*pool.scope, bucket.cast("int").alias("lag_from_mins"))

@@ -30,7 +30,7 @@ def complete_key_pairs(pool: Pool, window_us: int = KEY_TIER.window_us) -> DataF
     claims = sole_claims(pool).withColumnRenamed(AT, "check_in_us")
     lag = F.col("check_in_us") - F.col(AT)
     return (
-        lookup(arrivals, claims, [*pool.scope, "primary_key"], "inner")
+        lookup(arrivals, claims, ["primary_key", *pool.scope], "inner")
         .select(*arrivals.columns, "encntr_id", lag.alias("lag_us"), F.abs(lag).alias("gap_us"))
         .where(F.col("gap_us") <= window_us)
     )

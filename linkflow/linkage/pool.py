@@ -66,11 +66,13 @@ class Pool:
         service: str = settings.AMBULANCE_SERVICE,
     ) -> "Pool":
         """The pool of typed arrivals and raw attendance rows."""
-        return cls(arrival_side(arrivals, scope), attendance_side(attendances, scope, service), scope)
+        sides = arrival_side(arrivals, scope), attendance_side(attendances, scope, service)
+        return cls(*sides, scope)
 
     @classmethod
     def from_events(cls, events: DataFrame, scope: Sequence[str] = BY_HOSPITAL) -> "Pool":
-        """The inverse of :meth:`events`."""
+        """The inverse of :meth:`events`. The outcome of an earlier linkage is dropped."""
+        events = events.drop("match_type", "gap_us", "pairs")
         arrivals = events.where(IS_ARRIVAL).drop("encntr_id", "by_service")
         return cls(arrivals, events.where(IS_ATTENDANCE).drop("row_id"), scope)
 
@@ -84,7 +86,7 @@ class Pool:
         return replace(self, arrivals=arrivals, attendances=attendances)
 
     def events(self) -> DataFrame:
-        """Both sides as one table, in which ``IS_ARRIVAL`` and ``IS_ATTENDANCE`` tell them apart."""
+        """Both sides as one table; ``IS_ARRIVAL`` and ``IS_ATTENDANCE`` tell them apart."""
         return stack([self.arrivals, self.attendances])
 
     def each_side(self, change: Callable[[DataFrame], DataFrame]) -> "Pool":

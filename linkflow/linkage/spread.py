@@ -13,33 +13,35 @@ from pyspark.sql import functions as F
 from linkflow.linkage.exact import complete_key_pairs
 from linkflow.linkage.pool import Pool
 from linkflow.linkage.tiers import BEST, ExactTier, Tier, Tiers
-from linkflow.operators.joins import exclude, lookup, stack
+from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import best_per
 from linkflow.operators.timeline import AT, nearest, nearest_per_instant
 from linkflow.runtime import materialise
 
 
 def link_spread(pool: Pool, tiers: Tiers, one_to_one: bool) -> DataFrame:
-    """The pool's events with the outcome of the tiers, as described at ``Linkage``."""
-    encounter = [*pool.scope, "encntr_id"]
-    pool = free = pool.stored()
-    made = []
+    """The pool's events with the outcome of the tiers, as described at ``Linkage``.
+
+    Each tier stores its outcome, so the next one reads and shuffles only what is still free.
+    """
+    free, settled = pool.stored(), []
     for tier in tiers:
         step = _exact_links if isinstance(tier, ExactTier) else nearest_links
-        kept = step(free, tier, one_to_one)
-        pairs = "pairs" if "pairs" in kept.columns else "1L AS pairs"
-        kept = materialise(kept.selectExpr(*pool.scope, *BEST, pairs))
-        made.append(kept.withColumn("match_type", F.lit(tier.label)))
-        links = stack(made)
-        free = replace(
-            pool,
-            arrivals=pool.arrivals.join(links.select("row_id"), "row_id", "left_anti"),
-            attendances=exclude(pool.attendances, links, encounter),
-        )
+        outcome = materialise(_with_links(free, step(free, tier, one_to_one), tier.label))
+        settled.append(outcome.where("match_type IS NOT NULL"))
+        unlinked = outcome.where("match_type IS NULL")
+        free = Pool.from_events(unlinked, pool.scope)
+    return stack([*settled, unlinked])
+
 
+def _with_links(pool: Pool, links: DataFrame, label: str) -> DataFrame:
+    encounter = ["encntr_id", *pool.scope]
+    pairs = "pairs" if "pairs" in links.columns else "1L AS pairs"
+    links = materialise(links.selectExpr(*pool.scope, *BEST, pairs))
+    links = links.withColumn("match_type", F.lit(label))
     arrivals = pool.arrivals.join(links.drop(*pool.scope), "row_id", "left")
-    attendances = lookup(pool.attendances, links.select(*encounter, "match_type").distinct(), encounter)
-    return stack([arrivals, attendances]).fillna(1, "pairs")
+    taken = links.select(*encounter, "match_type").distinct()
+    return stack([arrivals, lookup(pool.attendances, taken, encounter)]).fillna(1, "pairs")
 
 
 def nearest_links(pool: Pool, tier: Tier, one_to_one: bool = False) -> DataFrame:
@@ -56,7 +58,7 @@ def nearest_links(pool: Pool, tier: Tier, one_to_one: bool = False) -> DataFrame
         return kept.select(*keys, *BEST)
     kept = _contenders(pool, keys, tier.window_us)
     for column in contests:
-        kept = best_per(kept, [*pool.scope, column], BEST)
+        kept = best_per(kept, [column, *pool.scope], BEST)
     return kept
 
 
@@ -66,7 +68,7 @@ def _exact_links(pool: Pool, tier: ExactTier, one_to_one: bool) -> DataFrame:
     rest = pool.with_incomplete_keys()
     if one_to_one:
         picks = complete.unionByName(_contenders(rest, keys, tier.window_us).select(*link))
-        return best_per(picks, [*pool.scope, "encntr_id"], BEST)
+        return best_per(picks, ["encntr_id", *pool.scope], BEST)
 
     shared = nearest(rest.arrivals, rest.attendances, keys, tier.window_us, "encntr_id")
     used = nearest(rest.attendances, rest.arrivals, keys, tier.window_us, AT, "left_semi")

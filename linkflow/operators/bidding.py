@@ -87,7 +87,7 @@ def _with_reachable_rights(pieces: Pieces, window_us: int) -> DataFrame:
     """Each piece's left events, and every right event that one of them might bid for."""
     keys, step = pieces.keys, max(window_us, 1)
     left, right = (pieces.points.where(F.col("side") == side) for side in (LEFT, RIGHT))
-    cell = floor_to(F.col(AT), step)
+    cell = floor_to(AT, step)
     nearby = F.explode(F.array(cell - step, cell, cell + step)).alias("cell")
     reach = left.select(*keys, "piece", nearby).distinct()
     shared = lookup(right.drop("piece").withColumn("cell", cell), reach, [*keys, "cell"], "inner")

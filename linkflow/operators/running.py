@@ -43,11 +43,11 @@ def running(
 
     timed = F.col(AT).isNotNull()
     instants = events.where(timed).groupBy(*keys, AT).agg(*totals)
-    instants = instants.withColumn("slice", floor_to(F.col(AT), slice_width))
+    instants = instants.withColumn("slice", floor_to(AT, slice_width))
     carried = instants.groupBy(*keys, "slice").agg(*totals).withColumns(scans(keys, "slice"))
     scanned = {
         f"{name}_{'before' if name in before else 'after'}": scan
-        for name, scan in scans([*keys, "slice"], AT).items()
+        for name, scan in scans(["slice", *keys], AT).items()
     }
     return stack([instants, carried]).withColumns(scanned).where(timed).drop("slice")
 
@@ -64,7 +64,7 @@ def totals_at(
     With +1 where an interval opens and -1 where it closes, that counts the intervals covering the
     instant. ``inclusive`` says whether changes at the very instant count.
     """
-    place = [*keys, AT]
+    place = [AT, *keys]
     values = [name for name in changes.columns if name not in place]
     events = stack([changes, probes.select(*place)])
     scanned = running(events, keys, dict.fromkeys(values, F.sum), slice_width=slice_width)

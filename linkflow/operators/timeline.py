@@ -5,7 +5,7 @@ sides are instead merged into one row per key and instant, and each instant look
 neighbours in time order. The timeline is cut into slices a few windows wide, so a task sorts at
 most the distinct instants of one slice, however many rows share a key or a time.
 
-Both inputs carry their time in the column ``at_us``, as microseconds; rows without one are ignored.
+Both inputs carry their time in ``at_us``, as microseconds; rows without one are ignored.
 """
 
 from collections.abc import Sequence
@@ -26,13 +26,9 @@ _WINDOWS_PER_SLICE = 4
 
 def _sliced(rows: DataFrame, width: int, reach: int) -> DataFrame:
     """Each timed row once for every ``slice`` that lies within ``reach`` of it."""
-    at = F.col(AT)
-    if reach:
-        span = F.sequence(floor_to(at - reach, width), floor_to(at + reach, width), F.lit(width))
-        slices = F.explode(span)
-    else:
-        slices = floor_to(at, width)
-    return rows.where(at.isNotNull()).withColumn("slice", slices)
+    first, last = floor_to(f"{AT} - {reach}", width), floor_to(f"{AT} + {reach}", width)
+    # A row without a time has no slices. Filtering it out instead would compute its time twice.
+    return rows.withColumn("slice", F.explode(F.sequence(first, last, F.lit(width))))
 
 
 def _slice_width(window_us: int) -> int:
@@ -86,8 +82,8 @@ class Timeline:
             F.min("right_id").alias("right_id"),
             F.count("right_id").alias("right_rows"),
         )
-        self.in_order = Window.partitionBy(*keys, "slice").orderBy(AT)
-        self.in_own_slice = F.col("slice") == floor_to(F.col(AT), width)
+        self.in_order = Window.partitionBy("slice", *keys).orderBy(AT)
+        self.in_own_slice = F.col("slice") == floor_to(AT, width)
 
     def neighbour(self, side: Side, step: int) -> Column:
         """A struct (``at_us``, ``id``, ``rows``) for the side's ``step``-th next instant.
@@ -148,7 +144,7 @@ def nearest(
     ``left_anti`` keeps only them.
     """
     found = nearest_per_instant(left, right, keys, window_us, (AT, right_id))
-    return lookup(left, found.drop("left_id"), [*keys, AT], how).withColumnRenamed(
+    return lookup(left, found.drop("left_id"), [AT, *keys], how).withColumnRenamed(
         "right_id", right_id
     )
 
@@ -181,7 +177,7 @@ def count_distinct_within(
     of the same id covers already. The count is then the number of covers open at the instant.
     """
     width = _slice_width(window_us)
-    lane = [*keys, "slice"]
+    lane = ["slice", *keys]
     at = F.col(AT)
     previous = F.lag(AT).over(Window.partitionBy(*lane, right_id).orderBy(AT))
     covers = (
@@ -192,11 +188,12 @@ def count_distinct_within(
         .select(*lane, interval_steps(F.col("opens"), at + window_us + 1, "step"))
     )
     probes = _sliced(left, width, 0)
+    open_covers = F.sum("step").over(Window.partitionBy(*lane).orderBy(AT))
     counts = (
         stack([covers, probes.select(*lane, AT, F.lit(0).alias("step"))])
         .groupBy(*lane, AT)
         .agg(F.sum("step").alias("step"))
-        .select(*lane, AT, F.sum("step").over(Window.partitionBy(*lane).orderBy(AT)).alias("partners"))
+        .select(*lane, AT, open_covers.alias("partners"))
     )
     return lookup(probes, counts, [*lane, AT]).drop("slice")
 
@@ -226,11 +223,12 @@ def stretches(
         return upcoming[AT] - line.neighbour(earlier, -1)[AT] <= window_us
 
     starts = F.when(bridged("left", "right") | bridged("right", "left"), None).otherwise(F.col(AT))
-    stretch = Window.partitionBy(*keys, "slice", "start")
+    stretch = Window.partitionBy("slice", *keys, "start")
+    members = {"hub": F.min("left_id").over(stretch), "tied": F.max("right_rows").over(stretch)}
     return (
         line.instants.withColumn("start", starts)
         .withColumn("start", F.max("start").over(line.in_order))
-        .withColumns({"hub": F.min("left_id").over(stretch), "tied": F.max("right_rows").over(stretch)})
+        .withColumns(members)
         .where("hub IS NOT NULL AND tied > 0")
         .select(*keys, AT, "hub")
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow import schema
-from linkflow.functions.times import wall_clock
 from linkflow.operators.checks import CheckFailed
 from linkflow.sources.run_log import LoggedRun, RunLog
 from linkflow.sources.stored_table import StoredTable
@@ -48,8 +47,7 @@ class ImportStore:
 
     def set_aside(self, table: str, rows: DataFrame, run: LoggedRun) -> None:
         """Append rows, which carry their ``reason``, to one of the quarantine's tables."""
-        stamped = rows.withColumns({"run_id": F.lit(run.run_id), "run_time": wall_clock(run.run_time)})
-        stamped.write.mode("append").parquet(f"{self.quarantine}/{table}")
+        rows.withColumns(run.stamp()).write.mode("append").parquet(f"{self.quarantine}/{table}")
 
     def quarantined(self, table: str) -> DataFrame:
         """What all runs have set aside in one of the quarantine's tables."""

@@ -17,7 +17,7 @@ _READER_BY_TYPE = {
     "int": formats.read_whole_number,
 }
 
-READERS: dict[str, Callable[[Column], Column]] = {
+READERS: dict[str, Callable[[str], Column]] = {
     name: formats.read_clock if name in schema.EVENT_CLOCKS.values() else _READER_BY_TYPE[kind]
     for name, kind in schema.EXTRACT.items()
     if kind != "string"
@@ -36,44 +36,46 @@ def type_records(records: DataFrame) -> DataFrame:
     times, so an event whose clock time is before the arrival's is put on the next day. That also
     moves a notice given just before arriving, and cannot express a wait of a day or more.
     """
-    typed = {name: read(F.col(name)) for name, read in READERS.items()}
-    day, arrived = F.col("date_at_hospital"), F.col("time_at_hospital")
-    events = [
-        next_at_clock(day, arrived, F.col(clock)).alias(event)
+    typed = {name: read(name) for name, read in READERS.items()}
+    events = {
+        event: next_at_clock("date_at_hospital", "time_at_hospital", clock)
         for event, clock in schema.EVENT_CLOCKS.items()
-    ]
-    others = [name for name in records.columns if name not in schema.EXTRACT]
-    return records.withColumns({**typed, "vehicle_callsign": F.upper("vehicle_callsign")}).select(
-        *others, primary_key(), *schema.EXTRACT, *events
+    }
+    others = [f"`{name}`" for name in records.columns if name not in schema.EXTRACT]
+    return (
+        records.withColumns({**typed, "vehicle_callsign": F.upper("vehicle_callsign")})
+        .withColumns({**events, "primary_key": primary_key()})
+        .selectExpr(*others, "primary_key", *schema.EXTRACT, *events)
     )
 
 
 def column_profile(records: DataFrame) -> DataFrame:
-    """Per hospital and typed column, how many values are missing, unreadable and readable."""
-
-    def verdict(name: str) -> Column:
-        text = F.col(name)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            text.isNull().alias("absent"),
-            F.when(READERS[name](text).isNull(), text).alias("bad_text"),
-        )
+    """Per hospital and typed column, how many values are missing, unreadable and readable.
 
-    # Counting equal verdicts first leaves the minimum of texts, which needs a sort, few rows.
-    verdicts = (
-        records.select("hospital_name", F.inline(F.array(*map(verdict, READERS))))
-        .groupBy("hospital_name", "column_name", "absent", "bad_text")
+    Equal texts are counted first, so each is parsed once per hospital and not once per record.
+    """
+    texts = (
+        records.unpivot("hospital_name", list(READERS), "column_name", "text")
+        .groupBy("hospital_name", "column_name", "text")
         .count()
     )
+    verdicts = []
+    for read in dict.fromkeys(READERS.values()):
+        its_columns = F.col("column_name").isin([name for name in READERS if READERS[name] is read])
+        verdicts.append(F.when(its_columns & F.isnull(read("text")), F.col("text")))
 
     def rows_where(condition: str) -> Column:
-        return F.sum(F.when(F.expr(condition), F.col("count")).otherwise(0))
+        return F.expr(f"sum(IF({condition}, count, 0))")
 
-    return verdicts.groupBy("hospital_name", "column_name").agg(
-        rows_where("absent").alias("missing"),
-        rows_where("bad_text IS NOT NULL").alias("unreadable"),
-        rows_where("NOT absent AND bad_text IS NULL").alias("readable"),
-        F.min("bad_text").alias("example"),
+    return (
+        texts.withColumn("bad_text", F.coalesce(*verdicts))
+        .groupBy("hospital_name", "column_name")
+        .agg(
+            rows_where("text IS NULL").alias("missing"),
+            rows_where("bad_text IS NOT NULL").alias("unreadable"),
+            rows_where("text IS NOT NULL AND bad_text IS NULL").alias("readable"),
+            F.min("bad_text").alias("example"),
+        )
     )
 
 
@@ -83,7 +85,7 @@ def repeated_keys(records: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.min("row_id").alias("first"), F.max("row_id").alias("last")
     )
     # Wrapping a value in a struct makes null count as one more distinct value.
-    day = F.struct(formats.read_date(F.col("date_at_hospital")))
+    day = F.struct(formats.read_date("date_at_hospital"))
     per_key = versions.groupBy(primary_key()).agg(
         F.sum("copies").alias("n"),
         F.count("*").alias("versions"),

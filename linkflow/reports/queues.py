@@ -25,7 +25,7 @@ def _waiting_spells(handovers: DataFrame) -> DataFrame:
 def hourly_queue(handovers: DataFrame) -> DataFrame:
     """Per hospital and clock hour: the ambulances that waited, the peak, and the minutes waited."""
     start, end, hour, step = F.col("start"), F.col("end"), F.col("hour"), F.col("step")
-    hours = F.sequence(floor_to(start, HOUR_US), floor_to(end - 1, HOUR_US), F.lit(HOUR_US))
+    hours = F.sequence(floor_to("start", HOUR_US), floor_to("end - 1", HOUR_US), F.lit(HOUR_US))
     steps = interval_steps(F.greatest(start, hour), F.least(end, hour + HOUR_US), "step")
     changes = (
         _waiting_spells(handovers)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkflow import schema, settings
 from linkflow.functions import csv_text
-from linkflow.functions.formats import read_iso_date
+from linkflow.functions.formats import read_leading_iso_date
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import with_position
 from linkflow.operators.running import totals_at
@@ -28,47 +28,45 @@ _LINES_PER_SLICE = 250_000
 
 def file_date() -> Column:
     """The day that a file covers, from the start of its name; null if that is no date."""
-    return read_iso_date(F.substring("file_name", 1, 10))
+    return read_leading_iso_date("file_name")
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so it is not copied into later filters or lambdas."""
+    """Add a costly column through a generator, so that later filters and lambdas share it."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """One row per file with what its header says, and the ``body`` below it.
 
-    ``status`` is ``ok`` if exactly one header line was found. Only then are there a ``header_line``,
-    its cells in ``headings``, their uniform ``names``, and in ``places`` the position of each
-    extract column among them (0 if the file lacks it).
+    ``status`` is ``ok`` if exactly one header line was found. Only then are there a
+    ``header_line``, its cells in ``headings``, their uniform ``names``, and in ``places`` the
+    position of each extract column among them (0 if the file lacks it).
     """
-    depth = settings.HEADER_SEARCH_LINES
-    text = F.col("text")
-    found = F.transform(
-        F.slice(F.split(text, csv_text.LINE_END, depth + 1), 1, depth),
-        lambda line, index: F.when(csv_text.starts_with_cells(line, settings.HEADER_START), index + 1),
-    )
+
+    def number_if_header(line: Column, index: Column) -> Column:
+        return F.when(csv_text.starts_with_cells(line, settings.HEADER_START), index + 1)
+
+    text, depth = F.col("text"), settings.HEADER_SEARCH_LINES
+    first_lines = F.slice(F.split(text, csv_text.LINE_END, depth + 1), 1, depth)
     rows = files.select("file_name", csv_text.drop_byte_order_mark(F.col("content")).alias("text"))
-    rows = _once(rows, "found", F.array_compact(found))
+    rows = _once(rows, "found", F.array_compact(F.transform(first_lines, number_if_header)))
 
-    count = F.size("found")
-    line = F.when(count == 1, F.get("found", 0))
+    line = F.expr("IF(size(found) = 1, found[0], NULL)")
     rows = _once(rows, "parts", F.split(text, csv_text.LINE_END, line + 1))
-    cells = csv_text.split_cells(F.get("parts", line - 1))
-    rows = _once(rows, "headings", F.transform(cells, csv_text.strip_padding))
+    rows = _once(rows, "headings", csv_text.split_cells(F.get("parts", line - 1)))
     rows = _once(rows, "spelled", F.transform("headings", csv_text.uniform_name))
     rows = _once(rows, "names", csv_text.number_repeated_names(F.col("spelled")))
-    expected = F.split(F.lit(",".join(schema.EXTRACT)), ",")
-    return rows.select(
+    expected = ", ".join(f"'{name}'" for name in schema.EXTRACT)
+    return rows.withColumn("header_line", line).selectExpr(
         "file_name",
-        count.alias("header_count"),
-        F.when(count == 1, OK).when(count == 0, NO_HEADER).otherwise(MANY_HEADERS).alias("status"),
-        line.alias("header_line"),
+        "size(found) AS header_count",
+        f"decode(size(found), 1, '{OK}', 0, '{NO_HEADER}', '{MANY_HEADERS}') AS status",
+        "header_line",
         "headings",
         "names",
-        F.transform(expected, lambda name: F.array_position("names", name).cast("int")).alias("places"),
-        F.get("parts", line).alias("body"),
+        f"transform(array({expected}), name -> int(array_position(names, name))) AS places",
+        "get(parts, header_line) AS body",
     )
 
 
@@ -108,34 +106,29 @@ def column_drift(files: DataFrame) -> DataFrame:
 
 def _name_cells(lines: DataFrame) -> DataFrame:
     """Turn each ``record`` text into the extract columns, by the ``places`` of its file."""
-    cells, places = F.col("cells"), F.col("places")
-    columns = [
-        csv_text.cell_value(F.get(cells, places[index] - 1)).alias(name)
-        for index, name in enumerate(schema.EXTRACT)
-    ]
-    return _once(lines, "cells", csv_text.split_cells(F.col("record"))).select(
+    rows = _once(lines, "cells", csv_text.split_cells(F.col("record")))
+    rows = _once(rows, "picked", csv_text.pick_values(F.col("cells"), F.col("places")))
+    return rows.selectExpr(
         "file_name",
         "record_no",
         "status",
-        F.when(F.col("record_no") == 0, F.col("names")).alias("names"),
-        F.array_size("names").alias("header_cells"),
-        F.array_size(cells).alias("cells"),
-        *columns,
+        "IF(record_no = 0, names, NULL) AS names",
+        "array_size(names) AS header_cells",
+        "array_size(cells) AS cells",
+        *(f"get(picked, {index}) AS {name}" for index, name in enumerate(schema.EXTRACT)),
     )
 
 
 def _join_lines(body: DataFrame) -> DataFrame:
-    """Numbered records from lines numbered in ``at_us``; a line inside quotes continues a record."""
+    """Numbered records from lines numbered in ``at_us``. A line inside quotes continues one."""
 
     def with_total(rows: DataFrame, value: Column, inclusive: bool) -> DataFrame:
         changes = rows.select("file_name", AT, value)
         return totals_at(rows, changes, ["file_name"], inclusive, _LINES_PER_SLICE)
 
-    quotes = F.regexp_count("line", F.lit('"')).alias("quotes")
     inside_quotes = F.col("quotes").bitwiseAND(1) == 1
-    lines = materialise(
-        with_total(body, quotes, inclusive=False).where(inside_quotes | ~F.col("line").isin("", "\r"))
-    )
+    lines = with_total(body, F.regexp_count("line", F.lit('"')).alias("quotes"), inclusive=False)
+    lines = materialise(lines.where(inside_quotes | ~F.col("line").isin("", "\r")))
     lines = with_total(lines, (~inside_quotes).cast("int").alias("record_no"), inclusive=True)
     return lines.groupBy("file_name", F.col("record_no").cast("int").alias("record_no")).agg(
         F.regexp_replace(_text_of_lines(), r"\r\z", "").alias("record")
@@ -159,13 +152,14 @@ class Extracts:
     def from_texts(cls, files: DataFrame) -> "Extracts":
         """Parse files that each fit in a row. This needs no shuffle."""
         records = F.coalesce(csv_text.split_records(F.col("body")), F.array())
-        numbered = F.posexplode(F.concat(F.array(F.lit(None)), records)).alias("record_no", "record")
+        after_header = F.concat(F.array(F.lit(None)), records)
+        numbered = F.posexplode(after_header).alias("record_no", "record")
         lines = read_headers(files).select("file_name", "status", "names", "places", numbered)
         return cls(_name_cells(lines))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Extracts":
-        """Parse files of any size from their lines: ``file_name``, a sortable ``order``, ``line``."""
+        """Parse files of any size from rows of ``file_name``, a sortable ``order`` and ``line``."""
         lines = materialise(with_position(lines, ["file_name"], ["order"], AT).drop("order"))
         heads = (
             lines.where(F.col(AT) <= settings.HEADER_SEARCH_LINES)
@@ -196,9 +190,9 @@ class Extracts:
     def ragged(self) -> DataFrame:
         """The records with fewer or more cells than their header."""
         problem = F.when(F.col("cells") < F.col("header_cells"), "short").otherwise("long")
-        return self.rows.where("cells <> header_cells").select(
-            "file_name", "record_no", "cells", "header_cells", problem.alias("problem"), "call_number"
-        )
+        counts = ["file_name", "record_no", "cells", "header_cells"]
+        uneven = self.rows.where("cells <> header_cells")
+        return uneven.select(*counts, problem.alias("problem"), "call_number")
 
     def rejected(self, listed: DataFrame) -> DataFrame:
         """``file_name`` and ``reason`` for each of the ``listed`` files without an accepted header.

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.times import wall_clock
@@ -64,18 +64,20 @@ class LoggedRun:
 
     def note(self, event: str, **figures: object) -> None:
         """Append one entry; the keyword arguments name columns of the log."""
-        values = [F.lit(value).alias(name) for name, value in {"event": event, **figures}.items()]
-        self.append(self.log.spark.range(1, numPartitions=1).select(*values))
+        values = {name: F.lit(value) for name, value in {"event": event, **figures}.items()}
+        self.append(self.log.spark.range(1, numPartitions=1).withColumns(values))
 
     def append(self, entries: DataFrame) -> None:
-        """Append summary rows, which need an ``event``. They share a file, so all appear at once."""
-        values = {
-            **{name: F.col(name) for name in entries.columns},
-            "run_id": F.lit(self.run_id),
-            "job": F.lit(self.job),
-            "run_time": wall_clock(self.run_time),
-            "logged_at": F.current_timestamp(),
-        }
-        absent = F.lit(None)
-        columns = [values.get(name, absent).cast(kind).alias(name) for name, kind in ENTRY.items()]
-        entries.select(*columns).coalesce(1).write.mode("append").parquet(self.log.path)
+        """Append summary rows, which need an ``event``. They share a file and appear at once."""
+        entries = entries.withColumns(
+            {**self.stamp(), "job": F.lit(self.job), "logged_at": F.current_timestamp()}
+        )
+        columns = [
+            f"cast({name if name in entries.columns else 'NULL'} AS {kind}) AS {name}"
+            for name, kind in ENTRY.items()
+        ]
+        entries.selectExpr(*columns).coalesce(1).write.mode("append").parquet(self.log.path)
+
+    def stamp(self) -> dict[str, Column]:
+        """The columns that tell which run wrote a row."""
+        return {"run_id": F.lit(self.run_id), "run_time": wall_clock(self.run_time)}

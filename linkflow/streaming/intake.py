@@ -4,16 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow import schema, settings
-from linkflow.functions.times import (
-    HOUR_US,
-    MINUTE_US,
-    at_clock,
-    day_of,
-    floor_to,
-    from_micros,
-    micros_between,
-    to_micros,
-)
+from linkflow.functions.times import MINUTE_US, at_clock, day_of, micros_between
 from linkflow.operators.joins import exclude, lookup, stack
 from linkflow.operators.ranking import top_per
 from linkflow.records.arrivals import type_records
@@ -107,7 +98,7 @@ class HourlyWaits(StreamJob):
 
     def plan(self, records: DataFrame) -> DataFrame:
         arrived = "date_time_at_hospital"
-        hour_start = from_micros(floor_to(to_micros(arrived), HOUR_US)).alias("hour_start")
+        hour_start = at_clock(day_of(arrived), F.hour(arrived) * 3600).alias("hour_start")
         wait_us = micros_between(arrived, "date_time_of_handover")
         return (
             type_records(records)
