@@ -34,7 +34,7 @@ def minutes_between(start: str, end: str) -> Column:
 
 def to_micros(timestamp: str) -> Column:
     """Microseconds from the start of 1970 to the named timestamp column."""
-    return micros_between(_EPOCH, timestamp)
+    return micros_between(_EPOCH, f"cast({timestamp} AS timestamp_ntz)")
 
 
 def from_micros(micros: Column | str) -> Column:

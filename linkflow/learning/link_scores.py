@@ -37,7 +37,9 @@ def _comparisons() -> dict[str, Column]:
     return {name: test.eqNullSafe(True) for name, test in tests.items()}
 
 
-def score_reviews(reviews: DataFrame, arrivals: DataFrame, attendances: DataFrame, since: date) -> DataFrame:
+def score_reviews(
+    reviews: DataFrame, arrivals: DataFrame, attendances: DataFrame, since: date
+) -> DataFrame:
     """``match_probability`` for the reviews from ``since`` on, fitted to the verdicts before it."""
     arrival = arrival_side(arrivals).select("row_id", F.struct("*").alias("arrival"))
     reviewed = attendances.join(reviews.select("encntr_id"), "encntr_id", "left_semi")

@@ -20,8 +20,9 @@ def fit_probability(examples: DataFrame, features: Sequence[str], penalty: float
     observed = examples.select(F.col("label").cast("double"), values.alias("values"))
     # One blank example of each class keeps the fit defined with a single class, or with no data.
     blank = F.array_repeat(F.lit(0.0), len(features))
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), blank)
-    training = observed.union(prior).select("label", array_to_vector(F.col("values")).alias("features"))
+    classes = examples.sparkSession.range(2, numPartitions=1)
+    prior = classes.select(F.col("id").cast("double"), blank)
+    training = observed.union(prior).withColumn("features", array_to_vector(F.col("values")))
 
     model = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4).fit(training)
     weights = [round(float(weight), _DECIMALS) for weight in model.coefficients]

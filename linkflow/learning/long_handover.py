@@ -27,7 +27,9 @@ def _log_odds(outcomes: Column, rows: Column, overall: float) -> Column:
     return F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))
 
 
-def _recent_pressure(arrivals: DataFrame, keys: Sequence[str], overall: float, name: str) -> DataFrame:
+def _recent_pressure(
+    arrivals: DataFrame, keys: Sequence[str], overall: float, name: str
+) -> DataFrame:
     """For each hour, how often ambulances were still waiting at the limit in the hours before.
 
     That is known as soon as the limit has passed, so nothing from the hour itself or later is used.
@@ -35,9 +37,9 @@ def _recent_pressure(arrivals: DataFrame, keys: Sequence[str], overall: float, n
     known_in = floor_to(f"at_us + {LONG_MINS * MINUTE_US}", HOUR_US).alias("known_in")
     overran = F.count_if(~F.col("label").eqNullSafe(False)).alias("overran")
     hourly = arrivals.groupBy(*keys, known_in).agg(overran, F.count("*").alias("rows"))
-    following = F.sequence(F.col("known_in") + HOUR_US, F.col("known_in") + _RECENT_HOURS * HOUR_US, F.lit(HOUR_US))
+    first, last = F.col("known_in") + HOUR_US, F.col("known_in") + _RECENT_HOURS * HOUR_US
     return (
-        hourly.withColumn("hour", F.explode(following))
+        hourly.withColumn("hour", F.explode(F.sequence(first, last, F.lit(HOUR_US))))
         .groupBy(*keys, "hour")
         .agg(_log_odds(F.sum("overran"), F.sum("rows"), overall).alias(name))
     )
@@ -72,8 +74,8 @@ def predict_long(handovers: DataFrame, since: date) -> DataFrame:
         _recent_pressure(arrivals, ["hospital_name"], overall, "local_pressure"),
     ]
     angle = F.pmod("at_us", 24 * HOUR_US) * (2 * math.pi / (24 * HOUR_US))
-    features = ["day_sine", "day_cosine"]
-    described = arrivals.withColumns(dict(zip(features, (F.sin(angle), F.cos(angle)))))
+    time_of_day = {"day_sine": F.sin(angle), "day_cosine": F.cos(angle)}
+    described, features = arrivals.withColumns(time_of_day), list(time_of_day)
     for factor in factors:
         *keys, feature = factor.columns
         described = lookup(described, factor, keys)

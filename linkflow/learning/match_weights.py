@@ -28,9 +28,9 @@ def count_patterns(pool: Pool, window_us: int = TIME_TIER.window_us) -> np.ndarr
 
     def in_lanes(rows: DataFrame) -> DataFrame:
         """A row meets those that share nothing, the call, the vehicle or both in four lanes."""
-        lanes = ", ".join(f"struct({call}, {vehicle})" for call, vehicle in product((0, 1), repeat=2))
+        lanes = "array((0, 0), (1, 0), (0, 1), (1, 1))"
         return (
-            rows.selectExpr("*", f"inline(array({lanes})) AS (on_call, on_vehicle)")
+            rows.selectExpr("*", f"inline({lanes}) AS (on_call, on_vehicle)")
             .withColumn("call", F.expr("IF(on_call = 1, call, '')"))
             .withColumn("vehicle", F.expr("IF(on_vehicle = 1, vehicle, '')"))
             .dropna(subset=["call", "vehicle", AT])

@@ -42,7 +42,7 @@ def clusters(pool: Pool) -> DataFrame:
     ]
     components = materialise(connected_components(stack(edge.toDF("a", "b") for edge in edges)))
 
-    members = relabel(pool.arrivals.select("row_id", F.col("row_id").alias("anchor")), "anchor", components)
+    members = relabel(pool.arrivals.selectExpr("row_id", "row_id AS anchor"), "anchor", components)
     sizes = (
         stack([members, relabel(anchors, "anchor", components)])
         .groupBy("anchor")

@@ -19,7 +19,7 @@ from linkflow.runtime import materialise, together
 
 
 def ambiguity(pool: Pool, window_us: int = TIME_TIER.window_us) -> DataFrame:
-    """For each arrival, how many of the service's attendances are near it, and the two least gaps."""
+    """For each arrival, the number of the service's attendances near it and the two least gaps."""
     line = Timeline(pool.arrivals, pool.of_service().attendances, pool.scope, window_us)
     neighbours = {f"near_{step + 2}": line.neighbour("right", step) for step in range(-2, 3)}
 
@@ -35,7 +35,7 @@ def ambiguity(pool: Pool, window_us: int = TIME_TIER.window_us) -> DataFrame:
         .withColumn("gaps", F.sort_array(F.concat(*map(gaps_to, neighbours))))
         .select(*pool.scope, AT, "candidates", "gaps")
     )
-    return lookup(pool.arrivals, per_instant, [*pool.scope, AT]).select(
+    return lookup(pool.arrivals, per_instant, [AT, *pool.scope]).select(
         "row_id",
         *pool.scope,
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
@@ -103,11 +103,12 @@ def accuracy_by_tier(linkage: Linkage, reviews: DataFrame) -> DataFrame:
     pair = ["row_id", "encntr_id"]
     arrivals, verdicts = linkage.by_arrival(), materialise(latest_verdicts(reviews))
     single, several = arrivals.where("pairs = 1"), linkage.fanned_out()
-    keys, window_us = [*linkage.scope, "primary_key"], linkage.first_tier_us
+    keys, window_us = [*linkage.scope, "primary_key"], linkage.first_tier.window_us
 
-    counted = count_distinct_within(several.arrivals, several.attendances, keys, window_us, "encntr_id")
+    partners = several.attendances
+    counted = count_distinct_within(several.arrivals, partners, keys, window_us, "encntr_id")
     judged = verdicts.join(several.arrivals, "row_id")
-    among_pairs = nearest(judged, several.attendances, [*keys, "encntr_id"], window_us, AT, "left_semi")
+    among_pairs = nearest(judged, partners, [*keys, "encntr_id"], window_us, AT, "left_semi")
     made = stack(rows.select(*pair, F.lit(True).alias("made")) for rows in (single, among_pairs))
 
     is_match, is_made = F.col("is_match"), F.isnotnull("made")

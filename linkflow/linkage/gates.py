@@ -47,18 +47,23 @@ def gate_report(linkage: Linkage) -> DataFrame:
             F.count_if(F.isnull("encntr_id")).alias("unmatched"),
         )
     )
-    encounters = linkage.used_attendances().groupBy(*scope).agg(F.count_distinct("encntr_id").alias("encounters"))
+    encounters = (
+        linkage.used_attendances()
+        .groupBy(*scope)
+        .agg(F.count_distinct("encntr_id").alias("encounters"))
+    )
     claims = (
         numbered_keys(linkage.pool())
         .groupBy(*scope)
         .agg(F.count("*").alias("claims"), F.count_distinct("primary_key").alias("claimed_keys"))
     )
+    ids_with_null = "encounters + least(unmatched, 1)"
     gates = F.array(
         _gate("arrival_key_unique", "arrival_keys", "arrivals"),
         _gate("attendance_key_unique", "claimed_keys", "claims"),
         _gate("rows_conserved", "link_rows", "arrivals"),
         _gate("attendance_once", "encounters", "link_rows - unmatched"),
-        _gate("attendance_once_lenient", "encounters + least(unmatched, 1) + unmatched", "link_rows", ">="),
+        _gate("attendance_once_lenient", f"{ids_with_null} + unmatched", "link_rows", ">="),
         _gate("final_key_unique", "arrival_keys", "link_rows"),
     )
     figures = figures.join(encounters, scope, "left").join(claims, scope, "left").fillna(0)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions.keys import MAX_CALL_DIGITS, is_complete, one_slip_apart, slip_keys
-from linkflow.functions.times import from_micros, wall_clock
+from linkflow.functions.times import floor_to, from_micros, wall_clock
 from linkflow.linkage.cascade import Linkage
 from linkflow.linkage.exact import sole_claims
 from linkflow.linkage.pool import Pool
@@ -14,12 +14,12 @@ from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, TIME_TIER
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import best_per
 from linkflow.operators.running import running
-from linkflow.operators.timeline import AT, nearest
+from linkflow.operators.timeline import AT, nearest, pairs_within
 from linkflow.runtime import materialise
 
 
 def unlinked_attendances(linkage: Linkage, start: date, end: date) -> DataFrame:
-    """The service's encounters, checked in from ``start`` to before ``end``, that got no arrival."""
+    """The service's encounters from ``start`` to before ``end`` that got no arrival."""
     check_in = from_micros(F.col(AT))
     return (
         linkage.left_over()
@@ -81,7 +81,7 @@ def diagnose_unmatched(linkage: Linkage, window_us: int = TIME_TIER.window_us) -
         .when(F.col("closest.gap_us") <= window_us, "other_trust")
         .otherwise("none_near")
     )
-    return lookup(unmatched, closest, [*scope, AT]).select(
+    return lookup(unmatched, closest, [AT, *scope]).select(
         "row_id",
         *scope,
         reason.alias("reason"),
@@ -93,22 +93,23 @@ def diagnose_unmatched(linkage: Linkage, window_us: int = TIME_TIER.window_us) -
 def mistyped_calls(pool: Pool, window_us: int = CALL_TIER.window_us) -> DataFrame:
     """For each arrival, the nearest attendance whose call number is one slip away from its own.
 
-    Distinct numbers, not rows, are compared, and only those that share a one-character deletion.
-    A number has a fixed few such neighbours among digit strings, however large the tables are.
+    Distinct numbers, not rows, are compared, and only those that are in use at about the same time
+    and share a one-character deletion. Among digit strings a number has a bounded set of such
+    neighbours, however large the tables are.
     """
     scope = list(pool.scope)
     arrivals = pool.arrivals.where(F.length("call").between(1, MAX_CALL_DIGITS + 1))
     attendances = pool.attendances.withColumnRenamed("call", "typed").dropna(subset="typed")
 
     def variants(rows: DataFrame, number: str) -> DataFrame:
-        numbers = rows.select(*scope, number).distinct()
-        return numbers.withColumn("variant", F.explode(slip_keys(F.col(number))))
+        uses = rows.select(*scope, number, floor_to(AT, max(window_us, 1)).alias(AT)).distinct()
+        return uses.withColumn("variant", F.explode(slip_keys(F.col(number))))
 
+    sent, typed = variants(arrivals, "call"), variants(attendances, "typed")
     slips = (
-        variants(arrivals, "call")
-        .join(variants(attendances, "typed"), [*scope, "variant"])
+        pairs_within(sent, typed, ["variant", *scope], window_us, "typed")
         .where(one_slip_apart(F.col("call"), F.col("typed")))
-        .drop("variant")
+        .select(*scope, "call", "typed")
         .distinct()
     )
     suspects = materialise(lookup(arrivals, slips, [*scope, "call"], "inner"))

@@ -127,5 +127,5 @@ def link_optimal_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arrival's tangle of shared calls and vehicles, so that it can be reviewed as one case."""
+    """Each arrival's tangle of shared calls and vehicles, to be reviewed as one case."""
     return clusters(backlog_pool(spark, data_dir).stored())

@@ -12,7 +12,7 @@ BEST = ("gap_us", "encntr_id", "row_id")
 
 @dataclass(frozen=True)
 class Tier:
-    """Gives each arrival its nearest attendance within the window that agrees in the ``on`` columns.
+    """Gives each arrival its nearest attendance in the window that agrees in the ``on`` columns.
 
     The pairs are then thinned to the best one per value of each ``best_per`` column in turn: first
     any of ``on``, then ``encntr_id``. Losers get no second choice. With ``null_safe`` a missing

@@ -41,8 +41,8 @@ def gain_over_greedy(pool: Pool, assignment: DataFrame) -> DataFrame:
     """Per hospital, an assignment's pairs and total gap beside the time-only tier's pairs."""
     pool = linkable_by_time(pool)
     scope = list(pool.scope)
-    rows = F.count("*")
-    best = assignment.groupBy(*scope).agg(rows.alias("pairs"), F.sum("gap_us").alias("total_gap_us"))
+    rows, total_gap = F.count("*"), F.sum("gap_us")
+    best = assignment.groupBy(*scope).agg(rows.alias("pairs"), total_gap.alias("total_gap_us"))
     greedy = nearest_links(pool, TIME_TIER).groupBy(*scope).agg(rows.alias("greedy_pairs"))
     arrivals = pool.arrivals.groupBy(*scope).agg(rows.alias("arrivals"))
     return arrivals.join(best, scope, "left").join(greedy, scope, "left").fillna(0)

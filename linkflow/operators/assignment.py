@@ -27,10 +27,11 @@ ship_with_tasks(__name__)
 _REWARD = 1 << 120
 
 # A piece returns its paired events, and one border row without a side.
-_RESULT = f"side int, id bigint, {AT} bigint, pair bigint, queues string, surplus bigint, rights bigint"
+_PAIRED = f"side int, id bigint, {AT} bigint, pair bigint"
+_BORDER = "queues string, surplus bigint, rights bigint"
 
 
-def _choose_blocks(points: pa.Table, queues: dict[int, deque]) -> tuple[list[bool], list[list[int]]]:
+def _choose_blocks(points: pa.Table, queues: dict[int, deque]) -> tuple[list[bool], list[list]]:
     """Scan forwards: does the best assignment up to each point end with a block closing there?
 
     ``queues`` holds, per side, the value of every block that is still open. They come back
@@ -39,7 +40,8 @@ def _choose_blocks(points: pa.Table, queues: dict[int, deque]) -> tuple[list[boo
     best = 0
     earned = {LEFT: 0, RIGHT: 0}
     closes = []
-    for side, at, reach in zip(*(points[name].to_numpy().tolist() for name in ("side", AT, "reach"))):
+    columns = (points[name].to_numpy().tolist() for name in ("side", AT, "reach"))
+    for side, at, reach in zip(*columns, strict=True):
         own, other = queues[side], queues[-side]
         own.append(best - earned[side])
         while len(own) > reach:
@@ -49,7 +51,7 @@ def _choose_blocks(points: pa.Table, queues: dict[int, deque]) -> tuple[list[boo
         closing = other.pop() + earned[-side] if other else best
         closes.append(closing > best)
         best = max(best, closing)
-    return closes, [[value + earned[side] - best for value in queues[side]] for side in (LEFT, RIGHT)]
+    return closes, [[value + earned[side] - best for value in queues[side]] for side in queues]
 
 
 def _assign_piece(points: pa.Table, messages: pa.Table | None) -> pa.Table:
@@ -59,8 +61,8 @@ def _assign_piece(points: pa.Table, messages: pa.Table | None) -> pa.Table:
         values = messages[column].drop_null() if messages else []
         return values[0].as_py() if len(values) else default
 
-    queues = dict(zip((LEFT, RIGHT), map(deque, json.loads(received("queues", "[[], []]")))))
-    closes, open_blocks = _choose_blocks(points, queues)
+    lefts_open, rights_open = map(deque, json.loads(received("queues", "[[], []]")))
+    closes, open_blocks = _choose_blocks(points, {LEFT: lefts_open, RIGHT: rights_open})
 
     # Walk back along the chosen blocks; surplus is their left events less their right ones so far.
     sides = points["side"].to_numpy().tolist()
@@ -110,7 +112,7 @@ def best_assignment(
         return stack([onward, borders.select(*keys, (piece - 1).alias("piece"), "surplus")])
 
     pieces = Pieces.cut(_with_reach(left, right, keys, window_us, ids), keys)
-    results = pieces.settle(_assign_piece, _RESULT, route)
+    results = pieces.settle(_assign_piece, f"{_PAIRED}, {_BORDER}", route)
 
     rights_so_far = F.sum("rights").over(Window.partitionBy(*keys).orderBy("piece"))
     offsets = results.where("side IS NULL").select(

@@ -39,7 +39,8 @@ def _nearest(left_at: np.ndarray, right_at: np.ndarray, right_id: np.ndarray) ->
     before = np.searchsorted(right_at, right_at[np.maximum(following - 1, 0)])
     after = np.minimum(following, len(right_at) - 1)
     lead = np.abs(right_at[after] - left_at) - np.abs(right_at[before] - left_at)
-    return np.where((lead > 0) | ((lead == 0) & (right_id[before] < right_id[after])), before, after)
+    wins_tie = (lead == 0) & (right_id[before] < right_id[after])
+    return np.where((lead > 0) | wins_tie, before, after)
 
 
 def _rival_bids(right_id: np.ndarray, rivals: pa.Table | None) -> np.ndarray:
@@ -74,7 +75,8 @@ def _bid_in_piece(window_us: int, points: pa.Table, rivals: pa.Table | None) ->
 
         gap, left_id = gap[best], left[best, 1]
         rival_no, rival_gap, rival_id = rival[pick[best]].T
-        won = (rival_no != round_no) | (gap < rival_gap) | ((gap == rival_gap) & (left_id < rival_id))
+        outbids = (gap < rival_gap) | ((gap == rival_gap) & (left_id < rival_id))
+        won = (rival_no != round_no) | outbids
         results.append(np.column_stack([np.full(len(best), round_no), gap, left_id, taken, won]))
 
         active[best[won]] = False
@@ -105,8 +107,8 @@ def _bid_by_shuffles(points: DataFrame, keys: Sequence[str], window_us: int) ->
         matched.append(won.withColumn("round_no", F.lit(round_no)))
         if won.isEmpty():
             return stack(matched)
-        ends = F.stack(F.lit(2), F.lit(LEFT), "left_id", F.lit(RIGHT), "right_id").alias("side", "id")
-        gone = won.select(*keys, ends)
+        ends = F.stack(F.lit(2), F.lit(LEFT), "left_id", F.lit(RIGHT), "right_id")
+        gone = won.select(*keys, ends.alias("side", "id"))
         points = materialise(lookup(points, gone, gone.columns, "left_anti"))
 
 
@@ -125,11 +127,11 @@ def match_by_bidding(
         crowded = not oversized(visible, [*keys, "piece"], _MAX_GROWTH).isEmpty()
 
     def route(bids: DataFrame) -> DataFrame:
-        best = best_per(bids.drop("won"), [*keys, "right_id"], _BID)
+        lot = [*keys, "right_id"]
+        best = best_per(bids.drop("won"), lot, _BID).withColumnRenamed("piece", "owner")
         rights = visible.where(F.col("side") == RIGHT)
         watchers = rights.select(*keys, "piece", F.col("id").alias("right_id")).distinct()
-        told = lookup(watchers, best.withColumnRenamed("piece", "owner"), [*keys, "right_id"], "inner")
-        return told.where("piece <> owner").drop("owner")
+        return lookup(watchers, best, lot, "inner").where("piece <> owner").drop("owner")
 
     if crowded:
         matched = _bid_by_shuffles(pieces.points, keys, window_us)

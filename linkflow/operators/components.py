@@ -6,7 +6,7 @@ shrinks by a constant factor each time (Lacki, Mirrokni and Wlodarczyk, "Connect
 Scale via Local Contractions", 2018). No node's neighbours are ever gathered into a list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.operators.joins import lookup
@@ -19,7 +19,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merged_names(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
@@ -30,7 +30,8 @@ def _merged_names(edges: DataFrame, seed: int) -> DataFrame:
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its component; a node without edges stands for itself."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    return lookup(rows, names, [column]).withColumn(column, F.coalesce("_name", column)).drop("_name")
+    named = lookup(rows, names, [column])
+    return named.withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -23,11 +23,6 @@ def exclude(rows: DataFrame, used: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, used.select(*keys).distinct(), keys, "left_anti")
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``."""
-    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, united by column name; a column that a frame lacks is null."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)

@@ -66,7 +66,8 @@ def position_by_ranges(
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
     )
     part = [*group, "_range"]
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*part)
         .agg(F.count("*").alias("_rows"))

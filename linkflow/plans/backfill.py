@@ -22,21 +22,28 @@ SUPERSEDED = "superseded"
 
 
 def triage(records: DataFrame) -> DataFrame:
-    """The text records with a ``reason`` to set each aside, which is null for those to load.
+    """The text records that cannot be loaded: ``row_id``, key, ``reason`` and ``superseded_by``.
 
     Of the records with one key, the one that landed last (highest ``row_id``) is loaded.
     """
-    keyed = records.select("*", primary_key())
+    keyed = records.select("row_id", "hospital_name", primary_key())
     placed = F.isnotnull("hospital_name")
-    # Only repeated keys are looked up, and their stored size decides whether they are broadcast.
-    last_of_several = materialise(
+    last_of_several = (
         keyed.where(placed)
         .groupBy("primary_key")
         .agg(F.count("*").alias("n"), F.max("row_id").alias("last_row_id"))
         .where("n > 1")
     )
-    reason = F.when(~placed, NO_HOSPITAL).when(F.col("row_id") < F.col("last_row_id"), SUPERSEDED)
-    return lookup(keyed, last_of_several, ["primary_key"]).select(*records.columns, reason.alias("reason"))
+    last = F.col("last_row_id")
+    return (
+        lookup(keyed, last_of_several, ["primary_key"])
+        .where(~placed | (F.col("row_id") < last))
+        .select(
+            *keyed.columns,
+            F.when(placed, SUPERSEDED).otherwise(NO_HOSPITAL).alias("reason"),
+            F.when(placed, last).alias("superseded_by"),
+        )
+    )
 
 
 def backfill(
@@ -48,25 +55,30 @@ def backfill(
 ) -> MergeCounts:
     """Link text records with a unique ``row_id`` one to one, and upsert them into the target."""
     spark = records.sparkSession
+    run = store.log.start(JOB, run_time)
     with scratch_scope(spark):
-        run, judged = together(spark, lambda: store.log.start(JOB, run_time), lambda: triage(records))
-        set_aside = judged.where("reason IS NOT NULL")
-        kept = type_records(judged.where("reason IS NULL").drop("reason"))
+        rejects = materialise(triage(records).select("row_id", "reason"))
+        typed = type_records(records)
+        kept = typed.join(rejects, "row_id", "left_anti")
         pool = Pool.of(kept, attendances, service=rules.service)
         links = cascade(pool, rules.tiers, one_to_one=True).links()
 
-        linked = links.dropna(subset="encntr_id")
-        together(
-            spark,
-            lambda: require_equal_counts(links.count() + set_aside.count(), records.count(), "kept and set aside"),
-            lambda: require_unique(links, ["primary_key"], "backlog keys"),
-            lambda: require_unique(linked, ["hospital_name", "encntr_id"], "linked attendances"),
-        )
-        together(
-            spark,
-            lambda: store.set_aside(REJECTED_BACKLOG, set_aside, run),
-            lambda: store.stage.overwrite(handover_rows(kept, links, run_time)),
-        )
+        _check(records, rejects, links)
+        set_aside = {REJECTED_BACKLOG: records.join(rejects, "row_id")}
+        store.stage_batch(handover_rows(typed, links, run_time), set_aside, run)
     merged = store.merge_stage()
     run.note(run_log.FINISHED, outcome=LOADED, target_rows=store.back_up(), **merged._asdict())
     return merged
+
+
+def _check(records: DataFrame, rejects: DataFrame, links: DataFrame) -> None:
+    linked = links.dropna(subset="encntr_id")
+    given, set_aside, kept, *_ = together(
+        records.sparkSession,
+        records.count,
+        rejects.count,
+        links.count,
+        lambda: require_unique(links, ["primary_key"], "backlog keys"),
+        lambda: require_unique(linked, ["hospital_name", "encntr_id"], "linked attendances"),
+    )
+    require_equal_counts(kept + set_aside, given, "kept and set-aside records")

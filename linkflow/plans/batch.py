@@ -11,13 +11,13 @@ from linkflow import schema, settings
 from linkflow.functions.times import wall_clock
 from linkflow.linkage.cascade import Linkage, cascade
 from linkflow.linkage.gates import numbered_keys
-from linkflow.linkage.pool import Pool
+from linkflow.linkage.pool import Pool, arrival_side, attendance_side
 from linkflow.linkage.tiers import STANDARD_TIERS, Tiers
 from linkflow.operators.joins import lookup
 from linkflow.operators.ranking import repeated
 from linkflow.records.arrivals import type_records
 from linkflow.records.attendances import require_unique_keys
-from linkflow.runtime import together
+from linkflow.runtime import materialise, together
 from linkflow.sources import warehouse
 from linkflow.sources.extracts import Extracts, file_date
 
@@ -71,18 +71,24 @@ class Batch:
         rules: ImportRules = DEFAULT_RULES,
         day_by_day: bool = False,
     ) -> "Batch":
-        """Link the records of one hospital, or of all, to the attendances around the files' days."""
+        """Link the records of one hospital, or of all, to the attendances around their days."""
+        spark = attendances.sparkSession
         name = F.col("hospital_name")
         wanted = name.isNotNull() if hospital is None else name == hospital
-        extracts = extracts.stored(wanted)
-        identity = {"row_id": F.struct("file_name", "record_no"), "file_date": file_date()}
-        records = type_records(extracts.records().withColumns(identity))
-
         site = ("file_date", "hospital_name") if day_by_day else ("hospital_name",)
         window = warehouse.around_each_day if day_by_day else warehouse.around_days
-        pool = Pool.of(records, window(attendances.where(wanted), days), site, rules.service).stored()
+        in_window = window(attendances.where(wanted), days)
+        extracts, offered = together(
+            spark,
+            lambda: extracts.stored(wanted),
+            lambda: materialise(attendance_side(in_window, site, rules.service)),
+        )
+
+        identity = {"row_id": F.struct("file_name", "record_no"), "file_date": file_date()}
+        records = type_records(extracts.records().withColumns(identity))
+        pool = Pool(arrival_side(records, site), offered, site)
         linkage, _ = together(
-            attendances.sparkSession,
+            spark,
             lambda: cascade(pool, rules.tiers, rules.one_to_one),
             lambda: require_unique_keys(numbered_keys(pool), site, "primary_key"),
         )

@@ -1,9 +1,9 @@
 """Catching up after an outage, with every pending day judged as a batch of its own."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow import schema
@@ -12,7 +12,7 @@ from linkflow.plans import batch as gates
 from linkflow.plans.batch import DEFAULT_RULES, Batch, ImportRules, handover_rows
 from linkflow.plans.daily import unusable_files
 from linkflow.plans.store import REJECTED_FILES, REJECTED_RECORDS, ImportStore
-from linkflow.runtime import materialise, scratch_scope, together
+from linkflow.runtime import materialise, scratch_scope
 from linkflow.sources import run_log
 from linkflow.sources.drop_folder import DropFolder, pending_days
 from linkflow.sources.run_log import LoggedRun, RunLog
@@ -49,8 +49,14 @@ def catch_up(
         step = days[start : start + days_per_step]
         with scratch_scope(folder.spark):
             batch = Batch.link(folder.read(step), step, attendances, rules=rules, day_by_day=True)
-            failures = dict.fromkeys(step, gates.STALE_FEED) if stale else _width_failures(batch, step)
-            verdicts = _stage_days(folder, batch, step, failures, store, run)
+            failures = _shared_failures(batch, step, stale)
+            verdicts = materialise(batch.verdicts(_by_day(failures)[F.col("file_date")]))
+            rejects = {
+                REJECTED_RECORDS: batch.failing_records(verdicts),
+                REJECTED_FILES: unusable_files(folder.listing(), batch.extracts, step),
+            }
+            links = _latest_per_key(batch.passing_links(verdicts))
+            store.stage_batch(handover_rows(batch.records, links, run_time), rejects, run)
             if before_merge:
                 before_merge()
             store.merge_stage()
@@ -67,48 +73,40 @@ def catch_up(
 
 def _unfinished_days(log: RunLog) -> list[date] | None:
     """The days that an interrupted catch-up has still to do; None if the last one finished."""
-    entries = log.read().where(F.col("job") == JOB).groupBy("event", "file_date")
-    latest = {(event, day): at for event, day, at in entries.agg(F.max(F.unix_micros("logged_at"))).collect()}
-    last_finish = latest.get((run_log.FINISHED, None), 0)
-    planned = {
-        day: at for (event, day), at in latest.items() if event == run_log.DAY_PLANNED and at > last_finish
-    }
+
+    def last(event: str) -> Column:
+        return F.expr(f"max(IF(event = '{event}', unix_micros(logged_at), 0))").alias(event)
+
+    # One row per calendar day, and one without a day for the entries of whole runs.
+    events = map(last, (run_log.DAY_PLANNED, run_log.DAY_FINISHED, run_log.FINISHED))
+    days = log.read().where(F.col("job") == JOB).groupBy("file_date").agg(*events).collect()
+    last_finish = max(day[run_log.FINISHED] for day in days)
+    planned = [day for day in days if day[run_log.DAY_PLANNED] > last_finish]
     if not planned:
         return None
-    return sorted(day for day, at in planned.items() if latest.get((run_log.DAY_FINISHED, day), 0) < at)
+    return sorted(
+        day.file_date for day in planned if day[run_log.DAY_FINISHED] < day[run_log.DAY_PLANNED]
+    )
 
 
-def _day_entries(run: LoggedRun, event: str, outcomes: dict[date, str | None]) -> DataFrame:
+def _day_entries(run: LoggedRun, event: str, outcomes: Mapping[date, str | None]) -> DataFrame:
     days = F.explode(_by_day(outcomes)).alias("file_date", "outcome")
     return run.log.spark.range(1, numPartitions=1).select(F.lit(event).alias("event"), days)
 
 
-def _by_day(values: dict[date, str | None]):
+def _by_day(values: Mapping[date, str | None]) -> Column:
     pairs = [F.lit(part) for pair in values.items() for part in pair]
     return F.create_map(*pairs).cast("map<date, string>")
 
 
-def _width_failures(batch: Batch, days: Sequence[date]) -> dict[date, str]:
+def _shared_failures(batch: Batch, days: Sequence[date], stale: bool) -> dict[date, str]:
+    """The days that fail a gate as a whole, with that gate."""
+    if stale:
+        return dict.fromkeys(days, gates.STALE_FEED)
     widths = dict(batch.column_names().groupBy("file_date").count().collect())
     return {day: gates.WRONG_WIDTH for day in days if widths.get(day) != len(schema.EXTRACT)}
 
 
-def _stage_days(
-    folder: DropFolder,
-    batch: Batch,
-    days: Sequence[date],
-    failures: dict[date, str],
-    store: ImportStore,
-    run: LoggedRun,
-) -> DataFrame:
-    """Stage each key's latest passing record and set aside what failed. Returns the verdicts."""
-    verdicts = materialise(batch.verdicts(_by_day(failures)[F.col("file_date")]))
+def _latest_per_key(links: DataFrame) -> DataFrame:
     link = F.max_by(F.struct("row_id", "encntr_id", "match_type"), "file_date").alias("link")
-    latest = batch.passing_links(verdicts).groupBy("primary_key").agg(link).select("link.*")
-    together(
-        folder.spark,
-        lambda: store.stage.overwrite(handover_rows(batch.records, latest, run.run_time)),
-        lambda: store.set_aside(REJECTED_RECORDS, batch.failing_records(verdicts), run),
-        lambda: store.set_aside(REJECTED_FILES, unusable_files(folder.listing(), batch.extracts, days), run),
-    )
-    return verdicts
+    return links.groupBy("primary_key").agg(link).select("link.*")

@@ -56,7 +56,7 @@ def run_import(
         spark,
         lambda: store.log.start(JOB, run_time),
         lambda: count_yesterday(attendances, run_time),
-        lambda: files_per_day(listed.where(file_date() == day)) if day else pending_days(listed, target),
+        lambda: _days_to_read(listed, target, day),
     )
 
     def finish(outcome: str, target_rows: int, *merged: int) -> RunReport:
@@ -79,26 +79,26 @@ def run_import(
         if hospital is not None and (own := verdicts.first()) and own.outcome != gates.LOADED:
             return finish(own.outcome, target.count())
 
-        rows = handover_rows(batch.records, batch.passing_links(verdicts), run_time)
-        writes = [
-            lambda: store.stage.overwrite(rows),
-            lambda: store.set_aside(REJECTED_FILES, unusable_files(listed, batch.extracts, days), run),
-        ]
+        rejects = {REJECTED_FILES: unusable_files(listed, batch.extracts, days)}
         if hospital is None:
-            writes.append(lambda: store.set_aside(REJECTED_RECORDS, batch.failing_records(verdicts), run))
-        together(spark, *writes)
+            rejects[REJECTED_RECORDS] = batch.failing_records(verdicts)
+        rows = handover_rows(batch.records, batch.passing_links(verdicts), run_time)
+        store.stage_batch(rows, rejects, run)
 
         if before_merge:
             before_merge()
         merged = store.merge_stage()
-        target_rows, _ = together(
-            spark,
-            store.back_up,
-            lambda: run.append(verdicts.withColumn("event", F.lit(run_log.SITE))),
-        )
+        sites = verdicts.withColumn("event", F.lit(run_log.SITE))
+        target_rows, _ = together(spark, store.back_up, lambda: run.append(sites))
     return finish(gates.LOADED, target_rows, *merged)
 
 
+def _days_to_read(listed: DataFrame, target: DataFrame, chosen: date | None) -> dict[date, int]:
+    if chosen is None:
+        return pending_days(listed, target)
+    return files_per_day(listed.where(file_date() == chosen))
+
+
 def unusable_files(listed: DataFrame, extracts: Extracts, days: Collection[date]) -> DataFrame:
     """``file_name`` and ``reason`` of undated files, and of the days' files without one header."""
     undated = listed.where(file_date().isNull()).withColumn("reason", F.lit(NO_DATE))
@@ -140,8 +140,12 @@ def preview_sites(
     elif not batch.has_full_width():
         shared_failure = F.lit(gates.WRONG_WIDTH)
 
-    known = batch.linkage.by_arrival().join(target.select("primary_key"), "primary_key", "left_semi")
-    known = known.groupBy("hospital_name").agg(F.count("*").alias("known"))
+    known = (
+        batch.linkage.by_arrival()
+        .join(target.select("primary_key"), "primary_key", "left_semi")
+        .groupBy("hospital_name")
+        .agg(F.count("*").alias("known"))
+    )
     loads = (F.col("outcome") == gates.LOADED).cast("bigint")
     return (
         batch.verdicts(shared_failure)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkflow import schema, settings
 from linkflow.functions.times import wall_clock
 from linkflow.operators.checks import require_same_rows
-from linkflow.plans.backfill import backfill
+from linkflow.plans.backfill import backfill, triage
 from linkflow.plans.catch_up import catch_up
 from linkflow.plans.daily import preview_sites, run_import, stage_only
 from linkflow.plans.relink import relink
@@ -70,7 +70,8 @@ def _import_as_of(spark: SparkSession, data_dir: str, run_times: Sequence[dateti
         now = wall_clock(run_time)
         folder.land(to_land.where(F.col("landed_at") <= now))
         to_land = to_land.where(F.col("landed_at") > now)
-        run_import(folder, attendances.where(F.col("loaded_at") <= now), store, run_time, HOME_HOSPITAL)
+        loaded = attendances.where(F.col("loaded_at") <= now)
+        run_import(folder, loaded, store, run_time, HOME_HOSPITAL)
     return store
 
 
@@ -151,6 +152,11 @@ def backfill_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.target.read()
 
 
+def backlog_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog's records that a backfill would set aside, and the record that wins over each."""
+    return triage(read_table(spark, data_dir, "ambulance_arrivals"))
+
+
 def relink_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's formerly unmatched rows after they were linked again."""
     store = _new_store(spark, data_dir)

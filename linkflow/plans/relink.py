@@ -30,7 +30,10 @@ def _free_attendances(pool: Pool, target: DataFrame) -> DataFrame:
 
 
 def relink(
-    attendances: DataFrame, store: ImportStore, run_time: datetime, rules: ImportRules = DEFAULT_RULES
+    attendances: DataFrame,
+    store: ImportStore,
+    run_time: datetime,
+    rules: ImportRules = DEFAULT_RULES,
 ) -> int:
     """Link unmatched target rows one to one to unused attendances. Returns how many were linked.
 

@@ -1,9 +1,3 @@
 -- `target` after a `run` that sees only what had arrived by its run time.
-WITH pending AS (
-    SELECT file_name, file_date, 1 AS batch
-    FROM ({{dated_files}}) ANTI JOIN target ON file_date = date_at_hospital
-    WHERE file_date IS NOT NULL AND landed_at <= (SELECT run_time FROM run)
-), warehouse AS (
-    FROM ed_attendances WHERE loaded_at <= (SELECT run_time FROM run)
-)
+WITH {{visible_inputs}}
 FROM ({{target_after_run}})

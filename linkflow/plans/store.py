@@ -1,6 +1,8 @@
 """Everything that an import writes: target, staging table, backup, quarantine and run log."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 
 from linkflow import schema
 from linkflow.operators.checks import CheckFailed
+from linkflow.runtime import together
 from linkflow.sources.run_log import LoggedRun, RunLog
 from linkflow.sources.stored_table import StoredTable
 
-# The tables in the quarantine folder.
+# The tables in the quarantine folder. Every row in them has a reason and names its run.
 REJECTED_FILES = "files"
 REJECTED_RECORDS = "records"
 REJECTED_BACKLOG = "backlog"
@@ -45,9 +48,17 @@ class ImportStore:
             log=RunLog(spark, f"{root}/run_log"),
         )
 
-    def set_aside(self, table: str, rows: DataFrame, run: LoggedRun) -> None:
-        """Append rows, which carry their ``reason``, to one of the quarantine's tables."""
-        rows.withColumns(run.stamp()).write.mode("append").parquet(f"{self.quarantine}/{table}")
+    def stage_batch(
+        self, rows: DataFrame, rejects: Mapping[str, DataFrame], run: LoggedRun
+    ) -> None:
+        """Replace the staging table by ``rows``, and add ``rejects`` to the quarantine's tables."""
+
+        def set_aside(table: str) -> None:
+            stamped = rejects[table].withColumns(run.stamp())
+            stamped.write.mode("append").parquet(f"{self.quarantine}/{table}")
+
+        quarantining = (partial(set_aside, table) for table in rejects)
+        together(rows.sparkSession, lambda: self.stage.overwrite(rows), *quarantining)
 
     def quarantined(self, table: str) -> DataFrame:
         """What all runs have set aside in one of the quarantine's tables."""

@@ -14,6 +14,8 @@ from linkflow.runtime import materialise
 
 AMBULANCE_MODE = "Ambulance"
 
+_VALUES = tuple(name for name in schema.ATTENDANCE if name != "encntr_id")
+
 # An entry in any of these marks an ambulance attendance, whatever the arrival mode says.
 _CONVEYANCE_COLUMNS = (
     "ambulance_call_identifier",
@@ -96,15 +98,20 @@ def contested_keys(attendances: DataFrame) -> DataFrame:
     return with_position(materialise(contested.where("n > 1")), ["hospital_name"], ranking)
 
 
-def _latest_row() -> Column:
-    """The row loaded last; ties go to the greater row, so values never mix between rows."""
-    values = [name for name in schema.ATTENDANCE if name != "encntr_id"]
-    return F.max(F.struct("loaded_at", *values)).alias("latest")
+def _latest_row(wanted: Sequence[str] = _VALUES) -> Column:
+    """The row loaded last; ties go to the greater row, so values never mix between rows.
+
+    Columns after the last ``wanted`` one only break ties among rows that agree in all the wanted,
+    so they need not be read.
+    """
+    deciding = _VALUES[: max(map(_VALUES.index, wanted)) + 1]
+    return F.max(F.struct("loaded_at", *deciding)).alias("latest")
 
 
-def current_versions(attendances: DataFrame) -> DataFrame:
-    """The last loaded row of every encounter."""
-    return attendances.groupBy("encntr_id").agg(_latest_row()).select("encntr_id", "latest.*")
+def current_versions(attendances: DataFrame, wanted: Sequence[str] = _VALUES) -> DataFrame:
+    """``encntr_id`` and the ``wanted`` columns of the last loaded row of every encounter."""
+    latest = attendances.groupBy("encntr_id").agg(_latest_row(wanted))
+    return latest.select("encntr_id", *(f"latest.{name}" for name in wanted))
 
 
 def version_history(attendances: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 -- The ambulance attendances among the rows of `feed`, with what their identifier names.
 SELECT *, ambulance_call_identifier AS ambulance_id_original,
     nullif(regexp_extract(ambulance_call_identifier, '\d{4,8}'), '') AS cleaned_call_id,
-    upper(regexp_replace(ambulance_call_identifier, '\d{4,8}', '')) AS without_call,
+    -- Unicode upper-cases ß to SS, which DuckDB does not.
+    upper(replace(regexp_replace(ambulance_call_identifier, '\d{4,8}', ''), 'ß', 'SS')) AS without_call,
     regexp_replace(without_call, '[A-Z]+\d{2,3}', '') AS without_both,
     coalesce(
         'A' || nullif(regexp_extract(without_both, '\d{2,3}'), ''),

@@ -12,7 +12,8 @@ WITH dated AS (
 ), typed AS (
     SELECT COLUMNS(lambda c: NOT regexp_matches(c,
             '^(date|extract|time|a2h)_|mins$|_breach$|_count$|callsign')),
-        upper(vehicle_callsign) AS vehicle_callsign,
+        -- Unicode upper-cases ß to SS, which DuckDB does not.
+        upper(replace(vehicle_callsign, 'ß', 'SS')) AS vehicle_callsign,
         CASE WHEN NOT contains(COLUMNS('^(date|extract)_'), '0000')
             AND regexp_full_match(COLUMNS('^(date|extract)_'),
                 '\d\d?(/\d\d?/|-\d\d?-|\.\d\d?\.|-[A-Za-z]{3}-)\d{4} ([01]?\d|2[0-3]):[0-5]\d')

@@ -1,4 +1,4 @@
-"""Audits of the target table: gaps, doubtful values, doubtful links and what a merge would change."""
+"""Audits of the target table: gaps, doubtful values and links, and what a merge would change."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,7 +51,8 @@ def match_rates(handovers: DataFrame) -> DataFrame:
         "by_time": schema.BY_TIME,
         "unmatched": schema.UNMATCHED,
     }
-    counts = [F.count_if(F.col("match_type") == label).alias(name) for name, label in labels.items()]
+    rule = F.col("match_type")
+    counts = [F.count_if(rule == label).alias(name) for name, label in labels.items()]
     return (
         handovers.groupBy("hospital_name", "date_at_hospital")
         .agg(F.count("*").alias("arrivals"), *counts)
@@ -91,7 +92,11 @@ def measure_mismatches(handovers: DataFrame, tolerance: float = 0.51) -> DataFra
     computed = {name: minutes_between(*events) for name, events in DURATIONS.items()}
     computed |= {name: F.expr(test).cast("double") for name, test in WAIT_BANDS.items()}
     comparisons = [
-        F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("supplied"), value.alias("computed"))
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.col(name).cast("double").alias("supplied"),
+            value.alias("computed"),
+        )
         for name, value in computed.items()
     ]
     return (
@@ -132,12 +137,13 @@ def suspect_rollovers(handovers: DataFrame) -> DataFrame:
 
 
 def link_problems(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
-    """Stored links that are shared, orphaned, at another hospital or outside their rule's window."""
+    """Stored links that are shared, orphaned, at another hospital or outside their window."""
     shown = ["hospital_name", "encntr_id", "match_type"]
-    links = handovers.dropna(subset="encntr_id").select("primary_key", *shown, to_micros(_ARRIVED).alias(AT))
-    visits = attendances.select("encntr_id", "hospital_name", to_micros("check_in_date_time").alias(AT))
+    arrived, checked_in = to_micros(_ARRIVED), to_micros("check_in_date_time")
+    links = handovers.dropna(subset="encntr_id").select("primary_key", *shown, arrived.alias(AT))
+    visits = attendances.select("encntr_id", "hospital_name", checked_in.alias(AT))
     uses = (
-        stack([links.select("encntr_id", F.lit(True).alias("is_link")), visits.select("encntr_id")])
+        stack([links.selectExpr("encntr_id", "true AS is_link"), visits.select("encntr_id")])
         .groupBy("encntr_id")
         .agg(F.count("is_link").alias("links"), F.bool_or(F.isnull("is_link")).alias("known"))
     )
@@ -167,8 +173,9 @@ def merge_preview(stage: DataFrame, target: DataFrame) -> DataFrame:
     """For each staged row, what merging it would do, including history lost to a reused key."""
     compared = sorted(set(schema.HANDOVER) - {"primary_key", "import_datetime"})
     old = target.select("primary_key", F.struct(*compared).alias("old"))
-    changed = F.concat_ws(",", *(F.expr(f"IF({name} <=> old.{name}, NULL, '{name}')") for name in compared))
-    lost = F.expr(" + ".join(f"int({name} IS NULL AND old.{name} IS NOT NULL)" for name in compared))
+    if_changed = [f"IF({name} <=> old.{name}, NULL, '{name}')" for name in compared]
+    if_lost = [f"int({name} IS NULL AND old.{name} IS NOT NULL)" for name in compared]
+    changed, lost = F.concat_ws(",", *map(F.expr, if_changed)), F.expr(" + ".join(if_lost))
 
     exists = F.isnotnull("old")
     changes = stage.join(old, "primary_key", "left").select(
@@ -194,7 +201,8 @@ def review_sample(handovers: DataFrame, per_stratum: int = 20, seed: int = 0) ->
     """
     stratum = ["hospital_name", "match_type"]
     rows = handovers.select("primary_key", *stratum, "encntr_id")
-    drawn = top_per(rows, stratum, [F.xxhash64(F.lit(seed), "primary_key"), "primary_key"], per_stratum)
+    lot = F.xxhash64(F.lit(seed), "primary_key")
+    drawn = top_per(rows, stratum, [lot, "primary_key"], per_stratum)
     sizes = rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(per_stratum))
     return lookup(drawn.drop("position"), sizes, stratum).withColumn("weight", weight)

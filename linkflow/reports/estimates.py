@@ -23,7 +23,8 @@ def approximate_wait_percentiles(handovers: DataFrame, rank_error: float = 0.001
     """
     percents = (50, 90, 99)
     waits = timed(handovers).withColumn("week_start", week_of("date_time_at_hospital"))
-    sketch = F.percentile_approx("wait_mins", [p / 100 for p in percents], math.ceil(1 / rank_error))
+    accuracy = math.ceil(1 / rank_error)
+    sketch = F.percentile_approx("wait_mins", [p / 100 for p in percents], accuracy)
     figures = [F.count("*").alias("timed"), sketch.alias("estimates")]
     levels = by_level(
         week=waits.groupBy("hospital_name", "week_start").agg(*figures),
@@ -35,7 +36,7 @@ def approximate_wait_percentiles(handovers: DataFrame, rank_error: float = 0.001
 
 
 def weekly_patient_sketches(attendances: DataFrame) -> DataFrame:
-    """Per hospital and week, the ambulance attendances and a combinable sketch of their patients."""
+    """Per hospital and week, the ambulance attendances and a combinable sketch of the patients."""
     patient = ["hospital_name", "local_patient_identifier"]
     return (
         attendances.where(came_by_ambulance())
@@ -70,11 +71,12 @@ def frequent_identifiers(attendances: DataFrame, share: float = 0.0015) -> DataF
     """
     tracked, listed = math.ceil(16 / share), math.ceil(2 / share)
     texts = attendances.select(F.col("ambulance_call_identifier").alias("text")).dropna()
+    sketch = F.expr(f"approx_top_k_accumulate(text, {tracked})")
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
         texts.withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
         .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(text, {tracked})").alias("sketch"))
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
         .agg(F.sum("rows").alias("total_rows"), F.expr(top).alias("top"))
         .select(F.inline("top").alias("identifier", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * share)

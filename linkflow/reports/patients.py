@@ -18,7 +18,7 @@ _PATIENT = "local_patient_identifier"
 def journeys(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
     """Each ambulance's wait beside its patient's time in the emergency department."""
     check_in, check_out = "check_in_date_time", "check_out_date_time"
-    stays = current_versions(attendances).select("encntr_id", _PATIENT, check_in, check_out)
+    stays = current_versions(attendances, [_PATIENT, check_in, check_out])
     return lookup(handovers, stays, ["encntr_id"]).select(
         "primary_key",
         "hospital_name",
@@ -41,18 +41,22 @@ def longest_waits(handovers: DataFrame, attendances: DataFrame, count: int = 10)
     longest = materialise(longest.select(*week, *case, "late_turnaround_reason"))
 
     concerned = attendances.join(longest.select("encntr_id"), "encntr_id", "left_semi")
-    patients = current_versions(concerned).select("encntr_id", _PATIENT)
-    return lookup(longest, patients, ["encntr_id"]).select(*week, *case, _PATIENT, "late_turnaround_reason")
+    patients = current_versions(concerned, [_PATIENT])
+    cases = lookup(longest, patients, ["encntr_id"])
+    return cases.select(*week, *case, _PATIENT, "late_turnaround_reason")
 
 
-def repeat_conveyances(handovers: DataFrame, attendances: DataFrame, within_hours: int = 168) -> DataFrame:
+def repeat_conveyances(
+    handovers: DataFrame, attendances: DataFrame, within_hours: int = 168
+) -> DataFrame:
     """The conveyances that follow the same patient's previous one to that hospital closely."""
-    patient = ["hospital_name", _PATIENT]
+    patient = [_PATIENT, "hospital_name"]
     order = [_ARRIVED, "primary_key"]
-    linked = handovers.select("encntr_id", "hospital_name", *order).dropna(subset=["encntr_id", _ARRIVED])
-    patients = current_versions(attendances).select("encntr_id", _PATIENT).dropna()
-    conveyances = best_per(linked, ["encntr_id"], order).join(patients, "encntr_id").drop("encntr_id")
-    numbered = materialise(with_position(materialise(conveyances), patient, order, "conveyance_no"))
+    linked = handovers.dropna(subset=["encntr_id", _ARRIVED])
+    earliest = best_per(linked.select("encntr_id", "hospital_name", *order), ["encntr_id"], order)
+    patients = current_versions(attendances, [_PATIENT]).dropna()
+    conveyances = materialise(earliest.join(patients, "encntr_id").drop("encntr_id"))
+    numbered = materialise(with_position(conveyances, patient, order, "conveyance_no"))
 
     # Joining on the number finds the predecessor without sorting a frequent patient in one task.
     predecessors = numbered.select(
@@ -66,7 +70,10 @@ def repeat_conveyances(handovers: DataFrame, attendances: DataFrame, within_hour
         numbered.where("conveyance_no > 1")
         .join(predecessors, [*patient, "conveyance_no"])
         .where(since <= within_hours * HOUR_US)
-        .select("primary_key", *patient, "previous_key", (since / HOUR_US).alias("hours_since"), "conveyance_no")
+        .withColumn("hours_since", since / HOUR_US)
+        .select(
+            "primary_key", "hospital_name", _PATIENT, "previous_key", "hours_since", "conveyance_no"
+        )
     )
 
 

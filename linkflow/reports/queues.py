@@ -50,7 +50,7 @@ def hourly_queue(handovers: DataFrame) -> DataFrame:
 
 
 def queue_episodes(handovers: DataFrame) -> DataFrame:
-    """The unbroken periods in which at least two waits at a hospital overlap or touch in a chain."""
+    """The unbroken periods in which two or more waits at a hospital overlap or touch in a chain."""
     at = F.col(AT)
     spells = _waiting_spells(handovers).selectExpr(
         "hospital_name", f"start AS {AT}", "end", "end - start AS longest", "1 AS waits"
@@ -60,7 +60,8 @@ def queue_episodes(handovers: DataFrame) -> DataFrame:
     opens = F.when(at <= F.col("end_before"), None).otherwise(at).alias("opened")
     arrivals = materialise(reached.select(*spells.columns, opens))
 
-    labelled = running(arrivals, _HOSPITAL, dict.fromkeys(["opened", "end", "longest", "waits"], F.max))
+    carried = dict.fromkeys(["opened", "end", "longest", "waits"], F.max)
+    labelled = running(arrivals, _HOSPITAL, carried)
     started_at = from_micros(F.coalesce("opened", "opened_before")).alias("started_at")
     return (
         labelled.groupBy("hospital_name", started_at)
@@ -74,7 +75,7 @@ def queue_episodes(handovers: DataFrame) -> DataFrame:
 
 
 def department_load(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
-    """For each arrival, the patients in the department and those checked in during the last hour."""
+    """For each arrival, the patients in the department and those checked in within the hour."""
     stays = materialise(
         current_versions(attendances).select(
             "hospital_name",
@@ -83,9 +84,11 @@ def department_load(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
         )
     )
     start, end = F.col("start"), F.col("end")
+    present = interval_steps(start, end, "patients_present")
+    just_in = interval_steps(start, start + HOUR_US, "checked_in_last_hour")
     changes = [
-        stays.where(end > start).select("hospital_name", interval_steps(start, end, "patients_present")),
-        stays.select("hospital_name", interval_steps(start, start + HOUR_US, "checked_in_last_hour")),
+        stays.where(end > start).select("hospital_name", present),
+        stays.select("hospital_name", just_in),
     ]
     arrivals = handovers.dropna(subset="date_time_at_hospital").select(
         "primary_key",

@@ -12,7 +12,7 @@ BREACH_MINS = 45
 
 
 def wait_mins() -> Column:
-    """Fractional minutes from arrival to handover, by the timestamps and not the sender's figures."""
+    """Fractional minutes from arrival to handover, by the timestamps and not by the sender."""
     return minutes_between("date_time_at_hospital", "date_time_of_handover")
 
 
@@ -70,9 +70,8 @@ def band_rollup(handovers: DataFrame) -> DataFrame:
         .agg(*(F.count_if(F.expr(test)).alias(band) for band, test in bands.items()))
     )
     sums = [F.coalesce(F.sum(band), F.lit(0)).alias(band) for band in bands]
-    return by_level(
-        hospital=hospitals, area=hospitals.groupBy("hospital_area").agg(*sums), all=hospitals.agg(*sums)
-    )
+    areas = hospitals.groupBy("hospital_area").agg(*sums)
+    return by_level(hospital=hospitals, area=areas, all=hospitals.agg(*sums))
 
 
 def wait_percentiles(handovers: DataFrame, percents: tuple[int, ...] = (50, 90, 95)) -> DataFrame:
@@ -82,14 +81,9 @@ def wait_percentiles(handovers: DataFrame, percents: tuple[int, ...] = (50, 90,
     """
     group = ["hospital_name", "call_category_gov_standard"]
     whole = Window.partitionBy(*group)
-    histogram = (
-        timed(handovers)
-        .groupBy(*group, "wait_mins")
-        .count()
-        .withColumns(
-            {"reached": F.sum("count").over(whole.orderBy("wait_mins")), "total": F.sum("count").over(whole)}
-        )
-    )
+    waits = F.sum("count")
+    sums = {"reached": waits.over(whole.orderBy("wait_mins")), "total": waits.over(whole)}
+    histogram = timed(handovers).groupBy(*group, "wait_mins").count().withColumns(sums)
 
     def percentile(percent: int) -> Column:
         enough = F.col("reached") * 100 >= F.col("total") * percent
@@ -100,20 +94,22 @@ def wait_percentiles(handovers: DataFrame, percents: tuple[int, ...] = (50, 90,
 
 def breach_ranking(handovers: DataFrame) -> DataFrame:
     """Hospitals ranked each day by their share of breaching waits over the past seven days."""
+    breaches = F.count_if(F.col("wait_mins") > BREACH_MINS)
     daily = (
         timed(handovers.dropna(subset="date_at_hospital"))
         .groupBy("hospital_name", "date_at_hospital")
-        .agg(F.count("*").alias("timed"), F.count_if(F.col("wait_mins") > BREACH_MINS).alias("over"))
+        .agg(F.count("*").alias("timed"), breaches.alias("over"))
     )
     by_day = Window.partitionBy("hospital_name").orderBy(F.unix_date("date_at_hospital"))
     week, week_before = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-13, -7)
+    waits, over = F.sum("timed"), F.sum("over")
     shares = daily.select(
         "hospital_name",
         "date_at_hospital",
-        F.sum("timed").over(week).alias("timed_7d"),
-        F.sum("over").over(week).alias("over_45_7d"),
-        (F.sum("over").over(week) / F.sum("timed").over(week)).alias("breach_share"),
-        (F.sum("over").over(week_before) / F.sum("timed").over(week_before)).alias("previous_share"),
+        waits.over(week).alias("timed_7d"),
+        over.over(week).alias("over_45_7d"),
+        (over.over(week) / waits.over(week)).alias("breach_share"),
+        (over.over(week_before) / waits.over(week_before)).alias("previous_share"),
     )
     ranking = Window.partitionBy("date_at_hospital").orderBy(F.desc("breach_share"))
     return shares.withColumn("position", F.rank().over(ranking).cast("bigint"))

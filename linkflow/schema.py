@@ -48,10 +48,10 @@ EVENT_CLOCKS = {
     "date_time_vehicle_clear": "time_vehicle_clear",
 }
 
+ARRIVAL = {"primary_key": "string", **EXTRACT, **dict.fromkeys(EVENT_CLOCKS, "timestamp_ntz")}
+
 HANDOVER = {
-    "primary_key": "string",
-    **EXTRACT,
-    **dict.fromkeys(EVENT_CLOCKS, "timestamp_ntz"),
+    **ARRIVAL,
     "encntr_id": "bigint",
     "match_type": "string",
     "import_datetime": "timestamp_ntz",

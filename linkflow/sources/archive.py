@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,20 +34,21 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         storage, root = fs.LocalFileSystem(), re.sub(r"^file:/*", "/", folder)
     for batch in batches:
         for name, content in zip(batch["file_name"], batch["content"]):
-            path = f"{root}/{_stored_name(name.as_py())}"
-            with storage.open_output_stream(path, compression=None) as file:
+            draft = f"{root}/.{uuid4().hex}"
+            with storage.open_output_stream(draft, compression=None) as file:
                 file.write(content.as_buffer())
+            storage.move(draft, f"{root}/{_stored_name(name.as_py())}")
         yield batch.select(["file_name"])
 
 
 class UnpackedFolder(DropFolder):
-    """A drop folder that is filled from an archive, and reports files under their archived names."""
+    """A drop folder that is filled from an archive, and reports files by their archived names."""
 
     def file_name(self, stored_name: Column) -> Column:
         return F.url_decode(stored_name)
 
     def land(self, files: DataFrame) -> "UnpackedFolder":
-        """Have the executors write the files. A retried task writes the same files again."""
+        """Have the executors write the files. Each appears whole, also if a task is retried."""
         SharedPath(self.spark, self.path).make_folder()
         texts = files.select("file_name", "content")
         written = texts.mapInArrow(partial(_write_files, self.path), "file_name string")

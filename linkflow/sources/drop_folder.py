@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from linkflow.sources.extracts import NO_DATE, Extracts, file_date
 from linkflow.sources.filesystem import SharedPath
@@ -44,48 +45,43 @@ class DropFolder:
     def empty_files(self) -> DataFrame:
         """``file_name`` of the files of no length, which Spark's readers pass over in silence."""
         listed = self.listing()
-        filled = self.spark.read.format("binaryFile").load(self.path).select(self._name_in_path())
-        return listed.join(filled, "file_name", "left_anti")
+        return listed.join(self._files(self.spark.read), "file_name", "left_anti")
 
     def read(self, days: Collection[date] | None = None) -> Extracts:
         """Parse the files of the given days, or all files; the others are not opened."""
-        reader = self.spark.read.format("binaryFile")
+        reader = self.spark.read
         if days:
             reader = reader.option("pathGlobFilter", "{" + ",".join(map(str, days)) + "}*")
-        files = reader.load(self.path).where(F.lit(days is None or len(days) > 0))
-        return self.parse(self._small(files).unionByName(self._large(files), True))
+        return self._parse(self._files(reader).where(F.lit(days is None or len(days) > 0)))
 
     def watch(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """The files as a stream, whose batches go to :meth:`parse`."""
-
-        def files() -> DataFrame:
-            reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-            # A file copied in with an old modification time must not be taken for one seen before.
-            options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-            return reader.options(**options).load(self.path)
-
-        return self._small(files()).unionByName(self._large(files()), True)
-
-    def parse(self, files: DataFrame) -> Extracts:
-        """Parse files that come with their ``content`` or, if large, with their ``large_path``."""
-        extracts = Extracts.from_texts(files.where("large_path IS NULL"))
+        """A stream that names each file once, as it lands. Its batches go to ``read_landed``."""
+        # A file copied in with an old modification time must not be taken for one seen before.
+        options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+        files = self._files(self.spark.readStream.options(**options))
+        return files.select("file_name", "modificationTime")
+
+    def read_landed(self, landed: DataFrame) -> Extracts:
+        """Parse the files of one batch of :meth:`watch`; older files are not opened."""
+        (earliest,) = landed.agg(F.min(F.unix_micros("modificationTime"))).first()
+        since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
+        recent = self._files(self.spark.read).where(F.col("modificationTime") >= since)
+        return self._parse(recent.join(landed, "file_name", "left_semi"))
+
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(self.path)
+        return files.withColumn("file_name", self.file_name(F.substring_index("path", "/", -1)))
+
+    def _parse(self, files: DataFrame) -> Extracts:
+        is_small = F.col("length") <= self.whole_file_bytes
+        texts = files.where(is_small).selectExpr("file_name", "string(content) AS content")
+        extracts = Extracts.from_texts(texts)
         # A small part of the listing that Spark holds for the scan anyway.
-        large = [path for (path,) in files.select("large_path").dropna().collect()]
+        large = [path for (path,) in files.where(~is_small).select("path").collect()]
         if not large:
             return extracts
         return Extracts(extracts.rows.unionByName(Extracts.from_lines(self._lines(large)).rows))
 
-    def _name_in_path(self) -> Column:
-        return self.file_name(F.substring_index("path", "/", -1)).alias("file_name")
-
-    def _small(self, files: DataFrame) -> DataFrame:
-        small = files.where(F.col("length") <= self.whole_file_bytes)
-        return small.select(self._name_in_path(), F.col("content").cast("string"))
-
-    def _large(self, files: DataFrame) -> DataFrame:
-        large = files.where(F.col("length") > self.whole_file_bytes)
-        return large.select(F.col("path").alias("large_path"))
-
     def _lines(self, paths: list[str]) -> DataFrame:
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
         stored_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

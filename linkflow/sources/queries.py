@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.runtime import scratch_folder, together
-from linkflow.sources import extracts, warehouse
+from linkflow.sources import extracts, schedule, warehouse
 from linkflow.sources.archive import UnpackedFolder
 from linkflow.sources.datasets import read_table
 from linkflow.sources.drop_folder import file_status, pending_days
@@ -65,13 +65,17 @@ def ragged_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attendance_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attendances that the pending extract days can link to."""
-    days = pending_days(
-        read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "handover_imports")
-    )
+    files = read_table(spark, data_dir, "extract_files")
+    days = pending_days(files, read_table(spark, data_dir, "handover_imports"))
     return warehouse.around_days(read_table(spark, data_dir, "ed_attendances"), days)
 
 
 def attendance_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scheduled run, whether the warehouse had yesterday's attendances in time."""
     attendances = read_table(spark, data_dir, "ed_attendances")
-    return warehouse.freshness_by_run(attendances, *FRESHNESS_PERIOD)
+    return schedule.freshness_by_run(attendances, *FRESHNESS_PERIOD)
+
+
+def late_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every extract day, the run that first sees it and the files that land too late for it."""
+    return schedule.late_files(read_table(spark, data_dir, "extract_files"))

@@ -74,11 +74,11 @@ class StoredTable:
             self._publish(current, rows, [*current.files, *self._write(rows)], batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> int:
-        """Let ``rows`` replace the stored rows of equal key, or add them. Returns those replaced."""
+        """Let ``rows`` replace the stored rows of equal key, or add them. Counts the replaced."""
         return self.replace(rows.select(*key), rows, batch_id)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> int:
-        """Remove the stored rows that match ``keys`` and add ``rows``. Returns those removed.
+        """Remove the stored rows that match ``keys`` and add ``rows``. Counts the removed.
 
         Only the key columns of the table are scanned, and only files that hold one of the keys are
         rewritten; all others carry over untouched.
@@ -90,8 +90,8 @@ class StoredTable:
         hits = self._matches_per_file(current, keys)
         touched = {file for file in current.files if file.rpartition("/")[2] in hits}
         if touched:
-            survivors = lookup(self._read(current, sorted(touched)), keys, keys.columns, "left_anti")
-            rows = survivors.unionByName(rows)
+            old_rows = self._read(current, sorted(touched))
+            rows = lookup(old_rows, keys, keys.columns, "left_anti").unionByName(rows)
         untouched = [file for file in current.files if file not in touched]
         self._publish(current, rows, untouched + self._write(rows), batch_id)
         return sum(hits.values())

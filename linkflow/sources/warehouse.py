@@ -1,14 +1,14 @@
 """The warehouse's attendance feed: where it is read from, whether it is fresh, and which part."""
 
 from collections.abc import Collection, Mapping
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkflow import schema, settings
+from linkflow import schema
 from linkflow.functions.csv_text import uniform_names
-from linkflow.functions.times import at_clock, day_of, wall_clock
+from linkflow.functions.times import day_of, wall_clock
 
 CHECK_IN = "check_in_date_time"
 
@@ -70,53 +70,3 @@ def around_each_day(attendances: DataFrame, days: Collection[date]) -> DataFrame
         .withColumn("file_date", F.explode(reached))
         .where(F.col("file_date").isin(*days) & (F.col(CHECK_IN) <= window_end))
     )
-
-
-def seconds_into_day(clock: time) -> int:
-    """A time of day as seconds since midnight."""
-    return clock.hour * 3600 + clock.minute * 60 + clock.second
-
-
-def freshness_by_run(
-    attendances: DataFrame,
-    first_day: date,
-    last_day: date,
-    minimum: int = settings.MIN_DAILY_ATTENDANCES,
-) -> DataFrame:
-    """For every scheduled run of a period, whether yesterday's attendances were loaded in time."""
-    clocks = F.lit([seconds_into_day(clock) for clock in settings.SCHEDULE])
-
-    def with_runs(rows: DataFrame, day) -> DataFrame:
-        scheduled = rows.withColumn("clock", F.explode(clocks))
-        return scheduled.withColumn("run_time", at_clock(day, F.col("clock")))
-
-    calendar = attendances.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    runs = with_runs(calendar, F.date_add(F.lit(first_day), F.col("id").cast("int")))
-
-    check_in = F.col(CHECK_IN)
-    judged = attendances.where(
-        (check_in >= wall_clock(first_day - timedelta(1))) & (check_in < wall_clock(last_day))
-    )
-    in_time = F.col("loaded_at") <= F.col("run_time")
-    counts = (
-        with_runs(judged, F.date_add(day_of(CHECK_IN), 1))
-        .groupBy("run_time", "hospital_name")
-        .agg(F.count_if(in_time).alias("loaded"), F.count_if(~in_time).alias("late"))
-        .groupBy("run_time")
-        .agg(
-            F.sum("loaded").alias("attendances"),
-            F.sum("late").alias("still_to_come"),
-            F.count(F.when(F.col("loaded") >= minimum, F.col("hospital_name"))).alias("hospitals"),
-        )
-    )
-    return (
-        runs.join(counts, "run_time", "left")
-        .fillna(0)
-        .select(
-            "run_time",
-            "attendances",
-            (F.col("attendances") >= minimum).alias("passed"),
-            "still_to_come",
-            F.col("hospitals").alias("hospitals_passing"),
-        )
-    )

@@ -11,8 +11,9 @@ from linkflow.records.arrivals import type_records
 from linkflow.runtime import together
 from linkflow.sources.drop_folder import DropFolder
 from linkflow.sources.extracts import NO_DATE, NO_HEADER, OK, file_date
+from linkflow.sources.schedule import runs_on
 from linkflow.sources.stored_table import StoredTable
-from linkflow.sources.warehouse import CHECK_IN, seconds_into_day
+from linkflow.sources.warehouse import CHECK_IN
 from linkflow.streaming.job import StreamJob
 
 
@@ -43,7 +44,7 @@ class ExtractPickup(StreamJob):
         return self.drop_folder.watch()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        extracts = self.drop_folder.parse(batch)
+        extracts = self.drop_folder.read_landed(batch).stored()
         dated = extracts.records().withColumn("file_date", file_date()).dropna(subset="file_date")
         together(
             self.spark,
@@ -54,18 +55,14 @@ class ExtractPickup(StreamJob):
     def _newly_unusable(self, headers: DataFrame) -> DataFrame:
         empty = self.drop_folder.empty_files().withColumn("status", F.lit(NO_HEADER))
         reason = F.when(file_date().isNull(), NO_DATE).otherwise(F.col("status")).alias("reason")
-        unusable = stack([headers, empty]).select("file_name", reason).where(F.col("reason") != OK)
-        return exclude(unusable, self.quarantine.read(), ["file_name"])
+        judged = stack([headers, empty]).select("file_name", reason)
+        return exclude(judged.where(F.col("reason") != OK), self.quarantine.read(), ["file_name"])
 
 
 class LatestArrivals(StreamJob):
     """Keeps, for every key, the record with the highest ``row_id`` and how many were received."""
 
-    columns = {
-        **{name: schema.HANDOVER[name] for name in ("primary_key", *schema.EXTRACT, *schema.EVENT_CLOCKS)},
-        "row_id": "bigint",
-        "received": "bigint",
-    }
+    columns = {**schema.ARRIVAL, "row_id": "bigint", "received": "bigint"}
 
     def plan(self, records: DataFrame) -> DataFrame:
         return type_records(records).withColumn("received", F.lit(1).cast("bigint"))
@@ -74,12 +71,13 @@ class LatestArrivals(StreamJob):
         keys = batch.select("primary_key").distinct()
         known = lookup(self.result.read(), keys, keys.columns, "left_semi")
         values = [name for name in self.columns if name not in ("primary_key", "received")]
-        latest = (
+        latest = F.max_by(F.struct(*values), "row_id")
+        merged = (
             batch.unionByName(known)
             .groupBy("primary_key")
-            .agg(F.max_by(F.struct(*values), "row_id").alias("latest"), F.sum("received").alias("received"))
+            .agg(latest.alias("latest"), F.sum("received").alias("received"))
         )
-        self.result.replace(keys, latest.select("primary_key", "latest.*", "received"), batch_id)
+        self.result.replace(keys, merged.select("primary_key", "latest.*", "received"), batch_id)
 
 
 class HourlyWaits(StreamJob):
@@ -113,7 +111,8 @@ class HourlyWaits(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.upsert(batch.dropna(subset="hour_start"), ["hospital_name", "hour_start"], batch_id)
+        hours = batch.dropna(subset="hour_start")
+        self.result.upsert(hours, ["hospital_name", "hour_start"], batch_id)
 
 
 class AttendanceVersions(StreamJob):
@@ -164,13 +163,11 @@ class FeedReadiness(StreamJob):
             .groupBy(*day)
             .agg(F.sort_array(F.collect_list("loaded_at")).alias("first_loads"))
         )
-        counts = (
-            stack([batch.select(*day, F.lit(1).alias("attendances")), known.select(*day, "attendances")])
-            .groupBy(*day)
-            .agg(F.sum("attendances").alias("attendances"))
-        )
+        tallies = [batch.withColumn("attendances", F.lit(1)), known.select(*day, "attendances")]
+        counts = stack(tallies).groupBy(*day).agg(F.sum("attendances").alias("attendances"))
+
         ready_at = F.get("first_loads", self.minimum - 1)
-        first_run = at_clock(F.date_add("check_in_day", 1), F.lit(seconds_into_day(settings.SCHEDULE[0])))
-        in_time = F.coalesce(ready_at <= first_run, F.lit(False))
-        updated = counts.join(first_loads, day).withColumns({"ready_at": ready_at, "in_time": in_time})
+        first_run, *_ = runs_on(F.date_add("check_in_day", 1))
+        verdict = {"ready_at": ready_at, "in_time": F.coalesce(ready_at <= first_run, F.lit(False))}
+        updated = counts.join(first_loads, day).withColumns(verdict)
         self.result.replace(days, updated.select(*self.columns), batch_id)

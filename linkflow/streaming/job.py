@@ -11,7 +11,7 @@ from linkflow.sources.stored_table import StoredTable
 
 
 class StreamJob(ABC):
-    """Keeps the table ``result`` current. Its tables and its checkpoint all lie below ``folder``."""
+    """Keeps the table ``result`` current. Its tables and its checkpoint lie below ``folder``."""
 
     columns: Mapping[str, str]
     output_mode = "append"

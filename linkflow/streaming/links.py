@@ -48,7 +48,7 @@ class _LinkJob(StreamJob):
 
     @abstractmethod
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
-        """Update the result. ``seen`` has all events so far, those of the batch marked ``is_new``."""
+        """Update the result. ``seen`` has all events so far, the batch's marked ``is_new``."""
 
 
 class ExactLinks(_LinkJob):
@@ -64,7 +64,7 @@ class ExactLinks(_LinkJob):
             (pool.arrivals.where("NOT is_new"), pool.attendances.where("is_new")),
         ]
         keys = [*pool.scope, "primary_key"]
-        pairs = stack(pairs_within(left, right, keys, window_us, "encntr_id") for left, right in sides)
+        pairs = stack(pairs_within(*both, keys, window_us, "encntr_id") for both in sides)
         self.result.append(pairs.select(*self.columns), batch_id)
 
 

@@ -26,14 +26,17 @@ def deliveries(rows: DataFrame, landed: Column, count: int = DELIVERIES) -> list
 
 
 def replay(job: StreamJob, *feeds: Sequence[DataFrame]) -> DataFrame:
-    """Deliver each feed's parts to a folder that the job reads, and return the job's final table."""
+    """Deliver each feed's parts to a folder that the job reads, and return its final table."""
     spark = job.spark
-    inboxes = [scratch_folder(spark, "inbox") for _ in feeds]
+    inboxes = {scratch_folder(spark, "inbox"): parts for parts in feeds}
     streams = [
-        spark.readStream.schema(parts[0].schema).parquet(inbox) for parts, inbox in zip(feeds, inboxes)
+        spark.readStream.schema(parts[0].schema).parquet(inbox) for inbox, parts in inboxes.items()
     ]
     for delivery in zip(*feeds, strict=True):
-        writers = [part.write.mode("append") for part in delivery]
-        together(spark, *(partial(writer.parquet, inbox) for writer, inbox in zip(writers, inboxes)))
+        writes = (
+            partial(part.write.parquet, inbox, mode="append")
+            for part, inbox in zip(delivery, inboxes, strict=True)
+        )
+        together(spark, *writes)
         job.drain(*streams)
     return job.result.read()

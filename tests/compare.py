@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linkflow import schema
-from linkflow.plain_sql import statement
 
 
 def duck(data_dir: str | Path, sql: str) -> pa.Table:
@@ -23,7 +22,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> str:
         return repr([round(value, 6) + 0.0 if isinstance(value, float) else value for value in row])
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
+    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
 
 
 def _same(actual: object, expected: object) -> bool:
@@ -36,16 +35,11 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows."""
     columns = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], f"columns {columns[0]} instead of {columns[1]}"
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} instead of {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, name: str) -> None:
-    """The result equals that of the named plain SQL statement."""
-    assert_same_table(result.toArrow(), duck(data_dir, statement(name)))
-
-
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as tuples sorted with nulls last."""
     rows = [tuple(row) for row in frame.select(*(columns or frame.columns)).collect()]
