@@ -19,6 +19,10 @@ _QUOTED = r'[ \t]*+"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!{LINE_END}|\z){_CELL}(?:,{_CELL})*+"
 
+# Most records have no padding and nothing inside quotes that needs them, and simply split.
+_BARE = r'(?![ \t])[^",]*+(?<![ \t])'
+_TIDY_RECORD = rf'^(?:"{_BARE}"|{_BARE})(?:,(?:"{_BARE}"|{_BARE}))*+\z'
+
 # Applied in order before lower-casing: ARRVtoNTFYmins becomes arr_vto_ntf_ymins.
 _NAME_RULES = (
     (r"(?<=[A-Z])(?=[A-Z][a-z])|(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+", "_"),
@@ -51,9 +55,9 @@ def split_cells(record: Column) -> Column:
         return F.when(cell.like('"%"'), _strip_padding(inner)).otherwise(cell)
 
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    quoted = F.transform(F.transform(cells, _strip_padding), unquote)
-    plain = F.transform(F.split(record, ","), _strip_padding)
-    return F.when(record.contains('"'), quoted).otherwise(plain)
+    one_by_one = F.transform(F.transform(cells, _strip_padding), unquote)
+    at_commas = F.split(F.replace(record, F.lit('"')), ",")
+    return F.when(record.rlike(_TIDY_RECORD), at_commas).otherwise(one_by_one)
 
 
 def _strip_padding(cell: Column) -> Column:

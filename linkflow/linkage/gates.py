@@ -7,7 +7,7 @@ from linkflow.functions.keys import is_complete
 from linkflow.linkage.cascade import Linkage
 from linkflow.linkage.pool import Pool
 from linkflow.operators.joins import lookup
-from linkflow.operators.timeline import AT
+from linkflow.operators.timeline import AT, pairs_within
 from linkflow.records.attendances import number_repeated_keys
 
 
@@ -70,21 +70,31 @@ def gate_report(linkage: Linkage) -> DataFrame:
     return figures.select(*scope, F.inline(gates))
 
 
+def _distinct_pairs(linkage: Linkage) -> DataFrame:
+    """Each linked ``row_id`` and ``encntr_id`` once, with its least gap and its ``copies``."""
+    single = linkage.by_arrival().where("pairs = 1 AND encntr_id IS NOT NULL")
+    several, keys = linkage.fanned_out(), [*linkage.scope, "primary_key"]
+    # Repeats of an attendance row are counted first, so that they do not multiply the pairs.
+    partners = several.attendances.groupBy(*keys, AT, "encntr_id").agg(
+        F.struct("encntr_id", F.count("*").alias("copies")).alias("partner")
+    )
+    return (
+        pairs_within(several.arrivals, partners, keys, linkage.first_tier.window_us, "partner")
+        .groupBy("row_id", "partner.encntr_id")
+        .agg(F.min("gap_us").alias("gap_us"), F.sum("partner.copies").alias("copies"))
+        .unionByName(single.selectExpr("row_id", "encntr_id", "gap_us", "pairs AS copies"))
+    )
+
+
 def conflicts(linkage: Linkage) -> DataFrame:
     """The linked pairs whose arrival or attendance has more than one link."""
-    scope = linkage.scope
-    pair = ["row_id", "encntr_id", *scope, "primary_key", "match_type"]
-    pairs = (
-        linkage.pairs()
-        .dropna(subset="encntr_id")
-        .groupBy(*pair)
-        .agg(F.min("gap_us").alias("gap_us"), F.count("*").alias("copies"))
-    )
-    attendance = [*scope, "encntr_id"]
+    described = [*linkage.scope, "primary_key", "match_type"]
+    arrivals = linkage.by_arrival().selectExpr("row_id", *described, "pairs AS arrival_links")
+    pairs = _distinct_pairs(linkage).join(arrivals, "row_id")
+    attendance = ["encntr_id", *linkage.scope]
     per_attendance = pairs.groupBy(*attendance).agg(F.sum("copies").alias("attendance_links"))
-    per_arrival = linkage.by_arrival().select("row_id", F.col("pairs").alias("arrival_links"))
     return (
-        lookup(pairs.join(per_arrival, "row_id"), per_attendance, attendance)
+        lookup(pairs, per_attendance, attendance)
         .where("arrival_links > 1 OR attendance_links > 1")
-        .select(*pair, "gap_us", "arrival_links", "attendance_links")
+        .select("row_id", "encntr_id", *described, "gap_us", "arrival_links", "attendance_links")
     )

@@ -77,6 +77,8 @@ def frequent_identifiers(attendances: DataFrame, share: float = 0.0015) -> DataF
         texts.withColumn("merge_group", F.pmod(F.spark_partition_id(), _MERGE_GROUPS))
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Spark cannot combine no sketches at all, which a global aggregate asks of an empty task.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_rows"), F.expr(top).alias("top"))
         .select(F.inline("top").alias("identifier", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * share)

@@ -4,9 +4,10 @@ import math
 
 import pytest
 
-from linkflow.reports import audits, queries
+from linkflow.reports import audits, estimates, queries
 from linkflow.sources.datasets import read_table
 from tests.compare import duck, rows_of
+from tests.samples import attendance, feed
 
 LEVELS = """
     SELECT ['week', 'hospital', NULL, 'all'][grouping(hospital_name, week_start) + 1],
@@ -38,9 +39,9 @@ def test_estimated_percentiles_are_within_one_percent_in_rank(spark, folder):
     found = by_group(rows_of(queries.approx_wait_percentiles(spark, folder)))
     assert found.keys() == expected.keys()
     for group, (ordered,) in expected.items():
-        timed, *estimates = found[group]
+        timed, *percentiles = found[group]
         assert timed == len(ordered)
-        for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
+        for share, estimate in zip((0.5, 0.9, 0.99), percentiles, strict=True):
             lowest = max(math.floor((share - 0.01) * timed), 1)
             highest = min(math.ceil((share + 0.01) * timed), timed)
             assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
@@ -72,6 +73,10 @@ def test_frequent_identifiers_are_all_found_and_rare_ones_are_not(spark, folder)
         assert abs(estimated_rows - counts[text]) <= 0.001 * total <= counts[text]
 
 
+def test_a_feed_without_identifiers_has_no_frequent_ones(spark):
+    assert rows_of(estimates.frequent_identifiers(feed(spark, [attendance(1, None, None)]))) == []
+
+
 def test_review_sample_is_complete_unbiased_and_independent_of_storage_order(spark, folder):
     sql = """
         SELECT primary_key, count(*) OVER stratum, row_number() OVER (stratum ORDER BY primary_key)
