@@ -20,6 +20,7 @@ from linkflow.plans.relink import relink
 from linkflow.plans.store import ImportStore
 from linkflow.session import build_session
 from linkflow.sources.drop_folder import DropFolder
+from linkflow.sources.extracts import Layout
 from linkflow.sources.warehouse import open_feed
 
 _SUCCESSFUL = {LOADED, NO_NEW_FILES}
@@ -41,14 +42,15 @@ class Commands:
 
     @property
     def _folder(self) -> DropFolder:
-        return DropFolder(self._spark, self.args.folder)
+        layout = Layout(self.args.header_start.split(","), dict(self.args.heading))
+        return DropFolder(self._spark, self.args.folder, layout)
 
     @property
     def _job(self) -> dict:
         """The arguments that every linking job takes."""
         args = self.args
-        hospital = getattr(args, "hospital", None)
-        feed = open_feed(self._spark, args.feed, args.feed_format, dict(args.feed_option), hospital)
+        options = dict(args.feed_option)
+        feed = open_feed(self._spark, args.feed, args.feed_format, options, args.hospital)
         return {
             "attendances": feed,
             "store": self._store,
@@ -107,6 +109,10 @@ class Commands:
         """Show or write out the target, the staging table, the backup or the run log."""
         self._deliver(getattr(self._store, self.args.table).read())
 
+    def compact(self) -> None:
+        """Rewrite the target into few files, each holding a range of arrival days."""
+        self._store.target.compact("date_at_hospital", "primary_key")
+
     def superseded(self) -> None:
         """List the data files that no table uses any more, for a retention job to remove."""
         for table in (self._store.target, self._store.stage, self._store.backup):
@@ -140,6 +146,7 @@ def _store_options(parser: argparse.ArgumentParser) -> None:
 
 def _job_options(parser: argparse.ArgumentParser) -> None:
     _store_options(parser)
+    parser.set_defaults(hospital=None)
     add = parser.add_argument
     add("--feed", required=True, help="path or table name of the attendances")
     add("--feed-format", default="parquet", help="a Spark file format, 'table' or 'jdbc'")
@@ -152,7 +159,10 @@ def _job_options(parser: argparse.ArgumentParser) -> None:
 
 def _import_options(parser: argparse.ArgumentParser) -> None:
     _job_options(parser)
-    parser.add_argument("--folder", required=True, help="the drop folder of extract files")
+    add = parser.add_argument
+    add("--folder", required=True, help="the drop folder of extract files")
+    add("--header-start", default=",".join(settings.HEADER_START), help="the header's first cells")
+    add("--heading", help="a column and the sender's own heading for it", **_REPEATABLE)
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:
@@ -188,6 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.restore, _store_options)
     export = command(Commands.export, _store_options, _output_options)
     export.add_argument("table", choices=("target", "stage", "backup", "log"))
+    command(Commands.compact, _store_options)
     command(Commands.superseded, _store_options)
     query = command(Commands.query, _output_options)
     query.add_argument("name", choices=catalogue.all_queries(), metavar="NAME")

@@ -29,9 +29,10 @@ def is_complete(key: str, missing: str = MISSING) -> Column:
     return ~F.col(key).contains(missing)
 
 
-def take_first(text: Column, pattern: str) -> tuple[Column, Column]:
-    """The leftmost match (null if there is none) and the text with only that match cut out."""
-    return F.regexp_substr(text, F.lit(pattern)), F.regexp_replace(text, f"(?s){pattern}(.*)", "$1")
+def _take_first(text: Column, pattern: str) -> tuple[Column, Column]:
+    """The leftmost match (empty if there is none) and the text with only that match cut out."""
+    match = F.regexp_extract(text, pattern, 0)
+    return match, F.overlay(text, F.lit(""), F.instr(text, match), F.length(match))
 
 
 def split_identifier(identifier: Column) -> tuple[Column, Column]:
@@ -40,11 +41,12 @@ def split_identifier(identifier: Column) -> tuple[Column, Column]:
     Digits left over once both are cut out are read as a callsign without its letter, and take
     precedence: ``A123 45 12345678`` names vehicle A45.
     """
-    call, rest = take_first(identifier, CALL_PATTERN)
+    call, rest = _take_first(identifier, CALL_PATTERN)
     # Starting only where a run of letters starts keeps the search linear on long notes.
-    lettered, rest = take_first(F.upper(rest), f"(?<![A-Z]){CALLSIGN_PATTERN}")
-    bare = F.regexp_substr(rest, F.lit(BARE_CALLSIGN_PATTERN))
-    return call, F.coalesce(F.concat(F.lit(BARE_CALLSIGN_LETTER), bare), lettered)
+    lettered, rest = _take_first(F.upper(rest), f"(?<![A-Z]){CALLSIGN_PATTERN}")
+    bare = F.regexp_extract(rest, BARE_CALLSIGN_PATTERN, 0)
+    completed = F.concat(F.lit(BARE_CALLSIGN_LETTER), bare)
+    return F.when(call != "", call), F.when(bare != "", completed).when(lettered != "", lettered)
 
 
 def _places(text: Column) -> Column:

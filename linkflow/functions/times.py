@@ -24,7 +24,7 @@ def wall_clock(moment: datetime | date) -> Column:
 
 def micros_between(start: str, end: str) -> Column:
     """Signed microseconds between two timestamp columns."""
-    return F.expr(f"bigint(cast({end} - {start} AS decimal(20, 6)) * {SECOND_US})")
+    return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")
 
 
 def minutes_between(start: str, end: str) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linkflow.functions.keys import is_complete
 from linkflow.linkage.pool import Pool
 from linkflow.linkage.tiers import KEY_TIER
+from linkflow.operators.columns import computed_once
 from linkflow.operators.joins import lookup
 from linkflow.operators.timeline import AT, pairs_within
 
@@ -16,7 +17,8 @@ from linkflow.operators.timeline import AT, pairs_within
 def sole_claims(pool: Pool) -> DataFrame:
     """The attendances that alone have their complete key: scope, key, ``encntr_id``, ``at_us``."""
     return (
-        pool.attendances.where(is_complete("primary_key"))
+        computed_once(pool.attendances, "primary_key")
+        .where(is_complete("primary_key"))
         .groupBy(*pool.scope, "primary_key")
         .agg(F.count("*").alias("n"), F.min("encntr_id").alias("encntr_id"), F.min(AT).alias(AT))
         .where("n = 1")

@@ -9,6 +9,7 @@ from linkflow import schema
 from linkflow.functions.keys import REPEAT_MARK, composite_key, is_complete, split_identifier
 from linkflow.functions.times import week_of
 from linkflow.operators.checks import require_unique
+from linkflow.operators.columns import computed_once
 from linkflow.operators.ranking import with_position
 from linkflow.runtime import materialise
 
@@ -52,7 +53,7 @@ def number_repeated_keys(
     No arrival has such a key, so an ambiguous key cannot make an exact link. Incomplete keys, which
     are the very common ones, stay as they are and are never sorted. ``rows`` is read several times.
     """
-    group = [*scope, key]
+    group = [key, *scope]
     ranking = [F.asc_nulls_last(name) for name in order]
     complete = with_position(rows.where(is_complete(key)), group, ranking, "_place", "_claims")
     suffix = F.when(F.col("_claims") > 1, F.concat(F.lit(REPEAT_MARK), "_place")).otherwise("")
@@ -88,7 +89,8 @@ def keyed_attendances(attendances: DataFrame) -> DataFrame:
 def contested_keys(attendances: DataFrame) -> DataFrame:
     """The complete keys that several rows of one hospital claim, ranked within the hospital."""
     group = ["hospital_name", "base_key"]
-    claims = ambulance_attendances(attendances).where(is_complete("base_key"))
+    keyed = computed_once(ambulance_attendances(attendances), "base_key")
+    claims = keyed.where(is_complete("base_key"))
     contested = claims.groupBy(*group).agg(
         F.count("*").alias("n"),
         F.count_distinct("encntr_id").alias("encounters"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from linkflow.sources.extracts import NO_DATE, Extracts, file_date
+from linkflow.sources.extracts import NO_DATE, STANDARD_LAYOUT, Extracts, Layout, file_date
 from linkflow.sources.filesystem import SharedPath
 
 LOADED = "loaded"
@@ -30,6 +30,7 @@ class DropFolder:
 
     spark: SparkSession
     path: str
+    layout: Layout = STANDARD_LAYOUT
     whole_file_bytes: int = 32 * 1024 * 1024
 
     def file_name(self, stored_name: Column) -> Column:
@@ -75,12 +76,13 @@ class DropFolder:
     def _parse(self, files: DataFrame) -> Extracts:
         is_small = F.col("length") <= self.whole_file_bytes
         texts = files.where(is_small).selectExpr("file_name", "string(content) AS content")
-        extracts = Extracts.from_texts(texts)
+        extracts = Extracts.from_texts(texts, self.layout)
         # A small part of the listing that Spark holds for the scan anyway.
         large = [path for (path,) in files.where(~is_small).select("path").collect()]
         if not large:
             return extracts
-        return Extracts(extracts.rows.unionByName(Extracts.from_lines(self._lines(large)).rows))
+        by_line = Extracts.from_lines(self._lines(large), self.layout)
+        return Extracts(extracts.rows.unionByName(by_line.rows))
 
     def _lines(self, paths: list[str]) -> DataFrame:
         literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

@@ -4,7 +4,8 @@ An extract starts with any number of report lines, then has a header whose spell
 order vary from file to file. ``files`` below is a frame of ``file_name`` and ``content``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from linkflow import schema, settings
 from linkflow.functions import csv_text
 from linkflow.functions.formats import read_leading_iso_date
+from linkflow.operators.columns import computed_once
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import with_position
 from linkflow.operators.running import totals_at
@@ -23,20 +25,36 @@ NO_HEADER = "no_header"
 MANY_HEADERS = "many_headers"
 NO_DATE = "no_date"
 
+_HEADER_FACTS = ("file_name", "status", "names", "places")
 _LINES_PER_SLICE = 250_000
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a sender writes its header: its first cells, and ``headings`` of its own for columns."""
+
+    header_start: Sequence[str] = settings.HEADER_START
+    headings: Mapping[str, str] = field(default_factory=dict)
+    search_lines: int = settings.HEADER_SEARCH_LINES
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.headings) - set(schema.EXTRACT):
+            raise ValueError(f"an extract has no columns {sorted(unknown)}")
+
+    def names(self) -> list[str]:
+        """The uniform names under which the extract columns are sent, in their standard order."""
+        return csv_text.uniform_names([self.headings.get(name, name) for name in schema.EXTRACT])
+
+
+STANDARD_LAYOUT = Layout()
+
+
 def file_date() -> Column:
     """The day that a file covers, from the start of its name; null if that is no date."""
     return read_leading_iso_date("file_name")
 
 
-def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters and lambdas share it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def read_headers(files: DataFrame) -> DataFrame:
+def read_headers(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """One row per file with what its header says, and the ``body`` below it.
 
     ``status`` is ``ok`` if exactly one header line was found. Only then are there a
@@ -45,19 +63,19 @@ def read_headers(files: DataFrame) -> DataFrame:
     """
 
     def number_if_header(line: Column, index: Column) -> Column:
-        return F.when(csv_text.starts_with_cells(line, settings.HEADER_START), index + 1)
+        return F.when(csv_text.starts_with_cells(line, layout.header_start), index + 1)
 
-    text, depth = F.col("text"), settings.HEADER_SEARCH_LINES
+    text, depth = F.col("text"), layout.search_lines
     first_lines = F.slice(F.split(text, csv_text.LINE_END, depth + 1), 1, depth)
     rows = files.select("file_name", csv_text.drop_byte_order_mark(F.col("content")).alias("text"))
-    rows = _once(rows, "found", F.array_compact(F.transform(first_lines, number_if_header)))
+    rows = computed_once(rows, "found", F.array_compact(F.transform(first_lines, number_if_header)))
 
     line = F.expr("IF(size(found) = 1, found[0], NULL)")
-    rows = _once(rows, "parts", F.split(text, csv_text.LINE_END, line + 1))
-    rows = _once(rows, "headings", csv_text.split_cells(F.get("parts", line - 1)))
-    rows = _once(rows, "spelled", F.transform("headings", csv_text.uniform_name))
-    rows = _once(rows, "names", csv_text.number_repeated_names(F.col("spelled")))
-    expected = ", ".join(f"'{name}'" for name in schema.EXTRACT)
+    rows = computed_once(rows, "parts", F.split(text, csv_text.LINE_END, line + 1))
+    rows = computed_once(rows, "headings", csv_text.split_cells(F.get("parts", line - 1)))
+    rows = computed_once(rows, "spelled", F.transform("headings", csv_text.uniform_name))
+    rows = computed_once(rows, "names", csv_text.number_repeated_names(F.col("spelled")))
+    expected = ", ".join(f"'{name}'" for name in layout.names())
     return rows.withColumn("header_line", line).selectExpr(
         "file_name",
         "size(found) AS header_count",
@@ -70,11 +88,11 @@ def read_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def header_cells(files: DataFrame) -> DataFrame:
+def header_cells(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """One row per cell of every accepted header, as written and under its uniform name."""
     cells = F.posexplode(F.arrays_zip("headings", "names")).alias("index", "cell")
     return (
-        read_headers(files)
+        read_headers(files, layout)
         .select("file_name", cells)
         .select(
             "file_name",
@@ -85,13 +103,13 @@ def header_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def column_drift(files: DataFrame) -> DataFrame:
+def column_drift(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """For every file with an accepted header, how its columns differ from the expected ones."""
-    expected = F.lit(list(schema.EXTRACT))
+    expected = F.lit(layout.names())
     missing, extra = F.array_except(expected, "names"), F.array_except("names", expected)
     present = F.array_remove("places", 0)
     return (
-        read_headers(files)
+        read_headers(files, layout)
         .where(F.col("status") == OK)
         .select(
             "file_name",
@@ -106,8 +124,8 @@ def column_drift(files: DataFrame) -> DataFrame:
 
 def _name_cells(lines: DataFrame) -> DataFrame:
     """Turn each ``record`` text into the extract columns, by the ``places`` of its file."""
-    rows = _once(lines, "cells", csv_text.split_cells(F.col("record")))
-    rows = _once(rows, "picked", csv_text.pick_values(F.col("cells"), F.col("places")))
+    rows = computed_once(lines, "cells", csv_text.split_cells(F.col("record")))
+    rows = computed_once(rows, "picked", csv_text.pick_values(F.col("cells"), F.col("places")))
     return rows.selectExpr(
         "file_name",
         "record_no",
@@ -149,26 +167,23 @@ class Extracts:
     rows: DataFrame
 
     @classmethod
-    def from_texts(cls, files: DataFrame) -> "Extracts":
+    def from_texts(cls, files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> "Extracts":
         """Parse files that each fit in a row. This needs no shuffle."""
         records = F.coalesce(csv_text.split_records(F.col("body")), F.array())
         after_header = F.concat(F.array(F.lit(None)), records)
         numbered = F.posexplode(after_header).alias("record_no", "record")
-        lines = read_headers(files).select("file_name", "status", "names", "places", numbered)
-        return cls(_name_cells(lines))
+        return cls(_name_cells(read_headers(files, layout).select(*_HEADER_FACTS, numbered)))
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "Extracts":
+    def from_lines(cls, lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> "Extracts":
         """Parse files of any size from rows of ``file_name``, a sortable ``order`` and ``line``."""
         lines = materialise(with_position(lines, ["file_name"], ["order"], AT).drop("order"))
         heads = (
-            lines.where(F.col(AT) <= settings.HEADER_SEARCH_LINES)
+            lines.where(F.col(AT) <= layout.search_lines)
             .groupBy("file_name")
             .agg(F.concat(_text_of_lines(), F.lit("\n")).alias("content"))
         )
-        headers = materialise(
-            read_headers(heads).select("file_name", "header_line", "status", "names", "places")
-        )
+        headers = materialise(read_headers(heads, layout).select(*_HEADER_FACTS, "header_line"))
         body = lookup(lines, headers.select("file_name", "header_line"), ["file_name"], "inner")
         records = _join_lines(body.where(F.col(AT) > F.col("header_line")))
         parts = [headers.withColumn("record_no", F.lit(0)), lookup(records, headers, ["file_name"])]

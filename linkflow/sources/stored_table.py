@@ -96,6 +96,10 @@ class StoredTable:
         self._publish(current, rows, untouched + self._write(rows), batch_id)
         return sum(hits.values())
 
+    def compact(self, *order: str) -> None:
+        """Rewrite the many small files that frequent writes leave, as ranges of the ``order``."""
+        self.overwrite(self.read().repartitionByRange(*order))
+
     def superseded_files(self) -> list[str]:
         """The table's own files that it no longer uses, for a retention job to remove."""
         data = SharedPath(self.spark, f"{self.path}/{_DATA}")

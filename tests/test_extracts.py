@@ -9,6 +9,7 @@ import pytest
 from linkflow import schema
 from linkflow.sources.archive import UnpackedFolder
 from linkflow.sources.drop_folder import DropFolder, pending_days
+from linkflow.sources.extracts import Layout
 from tests.compare import rows_of
 from tests.samples import extract_text, frame
 
@@ -107,6 +108,15 @@ def test_only_the_files_of_days_missing_from_the_target_are_read(spark, path):
     assert folder.read([]).rows.isEmpty()
 
 
+def test_a_sender_may_use_headings_of_its_own(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("SITE,Incident No,CALL_NUMBER\nH,0123,unrelated\n")
+    layout = Layout(["SITE"], {"hospital_name": "SITE", "call_number": "Incident No"})
+    records = DropFolder(spark, str(tmp_path), layout).read().records()
+    assert rows_of(records, "hospital_name", "call_number") == [("H", "0123")]
+    with pytest.raises(ValueError, match="no columns"):
+        Layout(headings={"incident": "Incident No"})
+
+
 def test_archived_names_survive_unpacking_and_stay_inside_the_folder(spark, tmp_path):
     names = sorted(["../up.csv", ".hidden", "_x", "a b+c%20:é*[1].csv", "x._COPYING_", "a,b=c"])
     files = frame(spark, [(name, PLAIN) for name in names], file_name="string", content="string")

@@ -2,13 +2,14 @@
 
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkflow import schema
-from linkflow.runtime import materialise, scratch_scope
+from linkflow.runtime import materialise, scratch_folder, scratch_scope
 from linkflow.sources import warehouse
 from linkflow.sources.stored_table import StoredTable
 from tests.compare import rows_of
@@ -62,9 +63,11 @@ def test_rows_with_other_columns_are_refused(table, rows):
         table.upsert(rows(("a", 2)).withColumn("value", F.lit("text")), ["key"])
 
 
-def test_a_batch_delivered_again_is_ignored(table, rows):
+def test_a_batch_delivered_again_is_ignored_even_after_compaction(table, rows):
     for batch_id in (0, 1, 1):
         table.append(rows(("a", batch_id)), batch_id)
+    table.compact("key")
+    assert len(table.read().inputFiles()) == 1
     table.upsert(rows(("a", 9)), ["key"], batch_id=1)
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
@@ -79,6 +82,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spa
     assert kept.count() == 3
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="every executor can reach"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
 def test_a_single_hospital_feed_is_renamed_and_typed(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(
         "ENCNTR_ID,LocalPatientIdentifier,CheckInDateTime,CheckOutDateTime,Arrival Mode Mnemonic,"
