@@ -12,7 +12,7 @@ from linkflow.linkage.exact import incomplete_key_pairs
 from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
 from linkflow.linkage.spread import link_spread
 from linkflow.linkage.tiers import STANDARD_TIERS, ExactTier, Tier, Tiers
-from linkflow.operators.joins import lookup, stack
+from linkflow.operators.joins import separate, stack
 from linkflow.operators.sizes import oversized
 from linkflow.runtime import materialise, together
 
@@ -86,8 +86,8 @@ def cascade(pool: Pool, tiers: Tiers = STANDARD_TIERS, one_to_one: bool = False)
         return Linkage(link_colocated(pool, tiers, one_to_one), pool.scope, tiers[0])
 
     large_sites = materialise(large_sites)
-    small = pool.each_side(lambda rows: lookup(rows, large_sites, pool.scope, "left_anti"))
-    large = pool.each_side(lambda rows: lookup(rows, large_sites, pool.scope, "left_semi"))
+    sides = separate(pool.arrivals, large_sites), separate(pool.attendances, large_sites)
+    large, small = (Pool(*part, pool.scope) for part in zip(*sides, strict=True))
     events = together(
         large_sites.sparkSession,
         lambda: link_colocated(small, tiers, one_to_one),

@@ -23,6 +23,12 @@ def exclude(rows: DataFrame, used: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, used.select(*keys).distinct(), keys, "left_anti")
 
 
+def separate(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that agree with a row of ``keys`` in its columns, and the others."""
+    names = keys.columns
+    return lookup(rows, keys, names, "left_semi"), lookup(rows, keys, names, "left_anti")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, united by column name; a column that a frame lacks is null."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)

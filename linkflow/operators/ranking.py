@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.operators.joins import lookup
+from linkflow.operators.joins import lookup, separate
 from linkflow.operators.sizes import oversized
 from linkflow.runtime import materialise
 
@@ -40,15 +40,23 @@ def with_position(
 
     Rows that tie take successive numbers. ``rows`` is read more than once.
     """
-    if oversized(rows, group).isEmpty():
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
         whole = Window.partitionBy(*group)
         numbered = rows.withColumn(name, F.row_number().over(whole.orderBy(*order)).cast("bigint"))
         return numbered.withColumn(size, F.count("*").over(whole)) if size else numbered
 
-    numbered = position_by_ranges(rows, group, order, name)
-    if size:
-        return lookup(numbered, rows.groupBy(*group).agg(F.count("*").alias(size)), group)
-    return numbered
+    def by_ranges(rows: DataFrame) -> DataFrame:
+        numbered = position_by_ranges(rows, group, order, name)
+        if size:
+            return lookup(numbered, rows.groupBy(*group).agg(F.count("*").alias(size)), group)
+        return numbered
+
+    large_groups = oversized(rows, group)
+    if large_groups.isEmpty():
+        return in_one_task(rows)
+    large, small = separate(rows, materialise(large_groups))
+    return in_one_task(small).unionByName(by_ranges(large))
 
 
 def position_by_ranges(

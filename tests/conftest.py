@@ -7,20 +7,31 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from linkflow.operators.sizes import TASK_ROWS_SETTING
+from linkflow.operators.sizes import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from linkflow.session import build_session
 from tests.odd_data import write_odd_data
 
+# On a handful of rows, compiling and re-planning a query take far longer than running it.
+FOR_FEW_ROWS = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+}
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def tuned_spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    """A session that plans and compiles queries as in production."""
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
             # Many short jobs: the quick compiler and a small young generation suit them best.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn400m"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+                " -XX:+UseParallelGC -XX:-UseAdaptiveSizePolicy -Xms1g -Xmn300m"
             ),
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
@@ -39,15 +50,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def with_task_rows(spark: SparkSession) -> Callable[[int], SparkSession]:
+def with_task_rows(tuned_spark: SparkSession) -> Callable[[int], SparkSession]:
     """Makes a session in which groups of more than so many rows count as too large for a task."""
 
-    def session(rows: int) -> SparkSession:
-        limited = spark.newSession()
-        limited.conf.set(TASK_ROWS_SETTING, rows)
-        return limited
+    def new_session(rows: int) -> SparkSession:
+        session = tuned_spark.newSession()
+        for name, value in {**FOR_FEW_ROWS, TASK_ROWS_SETTING: rows}.items():
+            session.conf.set(name, value)
+        return session
+
+    return new_session
 
-    return session
+
+@pytest.fixture(scope="session")
+def spark(with_task_rows: Callable[[int], SparkSession]) -> SparkSession:
+    return with_task_rows(DEFAULT_TASK_ROWS)
 
 
 @pytest.fixture(scope="session")

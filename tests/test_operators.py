@@ -74,7 +74,7 @@ def test_totals_carry_over_from_slice_to_slice(left, right, inclusive):
     assert rows_of(found, "number", "other") == expected
 
 
-@pytest.mark.parametrize("task_rows", [10, 1000])
+@pytest.mark.parametrize("task_rows", [10, 60, 1000])
 def test_positions_do_not_depend_on_whether_a_group_is_split(with_task_rows, task_rows):
     rows = frame(with_task_rows(task_rows), RIGHT, key="string", at_us="bigint", other="bigint")
     found = ranking.with_position(rows, ["key"], [F.desc("other")], size="rows")

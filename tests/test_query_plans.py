@@ -8,9 +8,9 @@ from linkflow.catalogue import all_queries
 
 
 @pytest.fixture
-def plan(spark, odd_dir, capsys):
+def plan(tuned_spark, odd_dir, capsys):
     def explain(name: str) -> str:
-        all_queries()[name](spark, odd_dir).explain("formatted")
+        all_queries()[name](tuned_spark, odd_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain

@@ -19,13 +19,13 @@ COLUMNS = {"key": "string", "value": "int"}
 
 
 @pytest.fixture
-def rows(spark):
-    return lambda *values: frame(spark, values, **COLUMNS).coalesce(1)
+def rows(tuned_spark):
+    return lambda *values: frame(tuned_spark, values, **COLUMNS).coalesce(1)
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a table"), COLUMNS)
+def table(tuned_spark, tmp_path):
+    return StoredTable(tuned_spark, str(tmp_path / "a table"), COLUMNS)
 
 
 def test_upsert_replaces_whole_rows_and_can_be_repeated(table, rows):
