@@ -86,10 +86,10 @@ def number_repeated_names(names: Column) -> Column:
 
     def numbered(name: Column, index: Column) -> Column:
         occurrence = index + 1 - F.size(F.array_remove(F.slice(names, 1, index), name))
-        first = F.array_position(names, name) == index + 1
-        return F.when(first, name).otherwise(F.concat_ws("_", name, occurrence))
+        return F.concat_ws("_", name, F.when(occurrence > 1, occurrence))
 
-    return F.transform(names, numbered)
+    all_differ = F.array_size(F.array_distinct(names)) == F.array_size(names)
+    return F.when(all_differ, names).otherwise(F.transform(names, numbered))
 
 
 def uniform_names(headings: Sequence[str]) -> list[str]:

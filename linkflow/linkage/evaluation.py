@@ -68,9 +68,10 @@ def window_sensitivity(
     exact, *looser = STANDARD_TIERS
     start = cascade(pool, [exact])
     exactly_linked = start.by_arrival().dropna(subset="encntr_id")
+    left_over = start.left_over().stored()
 
     def trial(window_s: int) -> DataFrame:
-        rest = cascade(start.left_over(), [replace(tier, window_s=window_s) for tier in looser])
+        rest = cascade(left_over, [replace(tier, window_s=window_s) for tier in looser])
         return stack([exactly_linked, rest.by_arrival()]).withColumn("window_s", F.lit(window_s))
 
     windows = sorted({*windows_s, usual_s})

@@ -26,16 +26,18 @@ def sole_claims(pool: Pool) -> DataFrame:
     )
 
 
-def complete_key_pairs(pool: Pool, window_us: int = KEY_TIER.window_us) -> DataFrame:
-    """The pairs on a complete key, of which an arrival can have only one."""
+def with_sole_claim(pool: Pool) -> DataFrame:
+    """The arrivals with a complete key, each with that key's sole claim at any distance, if any."""
     arrivals = pool.arrivals.where(is_complete("primary_key"))
     claims = sole_claims(pool).withColumnRenamed(AT, "check_in_us")
     lag = F.col("check_in_us") - F.col(AT)
-    return (
-        lookup(arrivals, claims, ["primary_key", *pool.scope], "inner")
-        .select(*arrivals.columns, "encntr_id", lag.alias("lag_us"), F.abs(lag).alias("gap_us"))
-        .where(F.col("gap_us") <= window_us)
-    )
+    claimed = lookup(arrivals, claims, ["primary_key", *pool.scope])
+    return claimed.withColumns({"lag_us": lag, "gap_us": F.abs(lag)}).drop("check_in_us")
+
+
+def complete_key_pairs(pool: Pool, window_us: int = KEY_TIER.window_us) -> DataFrame:
+    """The pairs on a complete key, of which an arrival can have only one."""
+    return with_sole_claim(pool).where(F.col("gap_us") <= window_us)
 
 
 def incomplete_key_pairs(pool: Pool, window_us: int = KEY_TIER.window_us) -> DataFrame:

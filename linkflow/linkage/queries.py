@@ -84,7 +84,7 @@ def unmatched_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_mistyped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed links for weakly matched arrivals whose call number was mistyped by one slip."""
-    return leftovers.mistyped_calls(_left_by_identifiers(spark, data_dir))
+    return leftovers.mistyped_calls(_left_by_identifiers(spark, data_dir).stored())
 
 
 def link_across_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def link_time_only_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_optimal_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the best possible time-only links, and show what they gain over the greedy ones."""
-    pool = _left_by_identifiers(spark, data_dir)
+    pool = _left_by_identifiers(spark, data_dir).of_service().stored()
     assignment = StoredTable(spark, scratch_folder(spark, "assignment"))
     assignment.overwrite(time_only.link_optimally(pool))
     return time_only.gain_over_greedy(pool, assignment.read())

@@ -1,7 +1,7 @@
 """The cascade for sites of any size: every step is spread by key and time, or pre-aggregated.
 
-A tier's links have the scope columns, ``row_id``, ``encntr_id``, ``gap_us`` and ``pairs``, at most
-one per arrival. Rows without a ``row_id`` only mark further encounters that the tier used up.
+A tier's *outcome* is the arrivals that were free before it, each with the ``encntr_id`` and
+``gap_us`` of its link or with nulls.
 """
 
 from collections.abc import Sequence
@@ -10,74 +10,98 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.linkage.exact import complete_key_pairs
+from linkflow.linkage.exact import complete_key_pairs, with_sole_claim
 from linkflow.linkage.pool import Pool
 from linkflow.linkage.tiers import BEST, ExactTier, Tier, Tiers
-from linkflow.operators.joins import lookup, stack
+from linkflow.operators.joins import exclude, lookup, stack
 from linkflow.operators.ranking import best_per
 from linkflow.operators.timeline import AT, nearest, nearest_per_instant
-from linkflow.runtime import materialise
+from linkflow.runtime import materialise, together
 
 
 def link_spread(pool: Pool, tiers: Tiers, one_to_one: bool) -> DataFrame:
     """The pool's events with the outcome of the tiers, as described at ``Linkage``.
 
-    Each tier stores its outcome, so the next one reads and shuffles only what is still free.
+    Each outcome is stored, so the next tier reads and shuffles only the arrivals still free.
     """
-    free, settled = pool.stored(), []
-    for tier in tiers:
-        step = _exact_links if isinstance(tier, ExactTier) else nearest_links
-        outcome = materialise(_with_links(free, step(free, tier, one_to_one), tier.label))
-        settled.append(outcome.where("match_type IS NOT NULL"))
-        unlinked = outcome.where("match_type IS NULL")
-        free = Pool.from_events(unlinked, pool.scope)
-    return stack([*settled, unlinked])
-
-
-def _with_links(pool: Pool, links: DataFrame, label: str) -> DataFrame:
     encounter = ["encntr_id", *pool.scope]
-    pairs = "pairs" if "pairs" in links.columns else "1L AS pairs"
-    links = materialise(links.selectExpr(*pool.scope, *BEST, pairs))
-    links = links.withColumn("match_type", F.lit(label))
-    arrivals = pool.arrivals.join(links.drop(*pool.scope), "row_id", "left")
-    taken = links.select(*encounter, "match_type").distinct()
-    return stack([arrivals, lookup(pool.attendances, taken, encounter)]).fillna(1, "pairs")
+    pool = free = pool.stored()
+    linked, taken = [], []
+    for tier in tiers:
+        if isinstance(tier, ExactTier) and not one_to_one:
+            outcome, used = _all_exact_pairs(free, tier)
+        else:
+            outcome = used = materialise(_best_pairs(free, tier, one_to_one))
+        label = F.lit(tier.label).alias("match_type")
+        linked.append(outcome.where("encntr_id IS NOT NULL").select("*", label))
+        taken.append(used.where("encntr_id IS NOT NULL").select(*encounter, label))
+        free = replace(
+            pool,
+            arrivals=outcome.where("encntr_id IS NULL").drop("encntr_id", "gap_us", "pairs"),
+            attendances=exclude(pool.attendances, stack(taken), encounter),
+        )
+
+    attendances = lookup(pool.attendances, stack(taken).distinct(), encounter)
+    events = stack([*linked, free.arrivals, attendances.selectExpr("*", "1L AS pairs")])
+    return events.fillna(1, "pairs")
 
 
 def nearest_links(pool: Pool, tier: Tier, one_to_one: bool = False) -> DataFrame:
     """The pairs that one tier keeps: its scope and ``on`` columns, both ids and ``gap_us``."""
-    keys = [*pool.scope, *tier.on]
-    if tier.service_only:
-        pool = pool.of_service()
-    if not tier.null_safe:
-        pool = replace(pool, arrivals=pool.arrivals.dropna(subset=keys))
-
+    pool, keys = _eligible(pool, tier), [*pool.scope, *tier.on]
     contests = tier.contests(one_to_one)
     if not contests:
-        kept = nearest(pool.arrivals, pool.attendances, keys, tier.window_us, "encntr_id")
-        return kept.select(*keys, *BEST)
+        return _with_nearest(pool, keys, tier.window_us, "inner").select(*keys, *BEST)
     kept = _contenders(pool, keys, tier.window_us)
     for column in contests:
         kept = best_per(kept, [column, *pool.scope], BEST)
     return kept
 
 
-def _exact_links(pool: Pool, tier: ExactTier, one_to_one: bool) -> DataFrame:
-    keys, link = [*pool.scope, "primary_key"], [*pool.scope, *BEST]
-    complete = complete_key_pairs(pool, tier.window_us).select(*link)
-    rest = pool.with_incomplete_keys()
-    if one_to_one:
-        picks = complete.unionByName(_contenders(rest, keys, tier.window_us).select(*link))
-        return best_per(picks, ["encntr_id", *pool.scope], BEST)
+def _best_pairs(pool: Pool, tier: Tier | ExactTier, one_to_one: bool) -> DataFrame:
+    """The outcome of a tier that keeps at most one pair per arrival."""
+    if isinstance(tier, ExactTier):
+        keys = [*pool.scope, "primary_key"]
+        incomplete = _contenders(pool.with_incomplete_keys(), keys, tier.window_us)
+        picks = stack([complete_key_pairs(pool, tier.window_us), incomplete])
+        kept = best_per(picks.select(*pool.scope, *BEST), ["encntr_id", *pool.scope], BEST)
+    elif tier.contests(one_to_one):
+        kept = nearest_links(pool, tier, one_to_one)
+    else:
+        keys = [*pool.scope, *tier.on]
+        return _with_nearest(_eligible(pool, tier), keys, tier.window_us).drop("candidates")
+    return pool.arrivals.join(kept.select(*BEST), "row_id", "left")
+
+
+def _all_exact_pairs(pool: Pool, tier: ExactTier) -> tuple[DataFrame, DataFrame]:
+    """The stored outcome, with each arrival's ``pairs`` counted, and the encounters used up."""
+    in_reach = F.col("gap_us") <= tier.window_us
+    link = {name: F.when(in_reach, F.col(name)) for name in ("encntr_id", "gap_us")}
+    complete = with_sole_claim(pool).drop("lag_us").withColumns(link)
+
+    rest, keys = pool.with_incomplete_keys(), [*pool.scope, "primary_key"]
+    incomplete = _with_nearest(rest, keys, tier.window_us).withColumnRenamed("candidates", "pairs")
+    reached = nearest(rest.attendances, rest.arrivals, keys, tier.window_us, AT, "left_semi")
+    outcome, also_used = together(
+        pool.arrivals.sparkSession,
+        lambda: materialise(stack([complete, incomplete])),
+        lambda: materialise(reached.select(*pool.scope, "encntr_id")),
+    )
+    return outcome, stack([outcome, also_used])
+
+
+def _eligible(pool: Pool, tier: Tier) -> Pool:
+    if not tier.null_safe:
+        pool = replace(pool, attendances=pool.attendances.dropna(subset=list(tier.on)))
+    return pool.of_service() if tier.service_only else pool
+
 
-    shared = nearest(rest.arrivals, rest.attendances, keys, tier.window_us, "encntr_id")
-    used = nearest(rest.attendances, rest.arrivals, keys, tier.window_us, AT, "left_semi")
-    counted = shared.select(*link, F.col("candidates").alias("pairs"))
-    return stack([complete, counted, used.select(*pool.scope, "encntr_id")])
+def _with_nearest(pool: Pool, keys: Sequence[str], window_us: int, how: str = "left") -> DataFrame:
+    return nearest(pool.arrivals, pool.attendances, keys, window_us, "encntr_id", how)
 
 
 def _contenders(pool: Pool, keys: Sequence[str], window_us: int) -> DataFrame:
     """Each arrival's best pair, less those sure to lose to a lower row_id at the same instant."""
     ids = ("row_id", "encntr_id")
     picks = nearest_per_instant(pool.arrivals, pool.attendances, keys, window_us, ids)
-    return picks.withColumnsRenamed(dict(zip(("left_id", "right_id"), ids))).select(*keys, *BEST)
+    return picks.withColumnsRenamed({"left_id": ids[0], "right_id": ids[1]}).select(*keys, *BEST)

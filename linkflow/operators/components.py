@@ -3,7 +3,9 @@
 In each pass every node takes the name of the lowest-ranked node among itself and its neighbours,
 and nodes of one name merge. Ranks are hashes that change from pass to pass, so even a long chain
 shrinks by a constant factor each time (Lacki, Mirrokni and Wlodarczyk, "Connected Components at
-Scale via Local Contractions", 2018). No node's neighbours are ever gathered into a list.
+Scale via Local Contractions", 2018). Only the first pass ranks by the node itself, which at once
+collapses every group that is tied to its smallest member. No node's neighbours are ever gathered
+into a list.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +20,9 @@ def _simple(edges: DataFrame) -> DataFrame:
     return materialise(edges.where("a <> b").select(*ends).distinct())
 
 
-def _merged_names(edges: DataFrame, seed: int) -> DataFrame:
+def _merged_names(edges: DataFrame, pass_no: int) -> DataFrame:
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(pass_no), node) if pass_no else F.col(node)
 
     lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("component"))
@@ -42,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple(edges)
     passes = []
     while not passes or not edges.isEmpty():
-        names = materialise(_merged_names(edges, seed=len(passes)))
+        names = materialise(_merged_names(edges, len(passes)))
         passes.append(names)
         edges = _simple(relabel(relabel(edges, "a", names), "b", names))
 

@@ -124,14 +124,15 @@ def column_drift(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
 
 def _name_cells(lines: DataFrame) -> DataFrame:
     """Turn each ``record`` text into the extract columns, by the ``places`` of its file."""
-    rows = computed_once(lines, "cells", csv_text.split_cells(F.col("record")))
+    header = {"names": F.expr("IF(record_no = 0, names, NULL)"), "width": F.array_size("names")}
+    rows = computed_once(lines.withColumns(header), "cells", csv_text.split_cells(F.col("record")))
     rows = computed_once(rows, "picked", csv_text.pick_values(F.col("cells"), F.col("places")))
     return rows.selectExpr(
         "file_name",
         "record_no",
         "status",
-        "IF(record_no = 0, names, NULL) AS names",
-        "array_size(names) AS header_cells",
+        "names",
+        "width AS header_cells",
         "array_size(cells) AS cells",
         *(f"get(picked, {index}) AS {name}" for index, name in enumerate(schema.EXTRACT)),
     )

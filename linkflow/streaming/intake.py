@@ -23,15 +23,7 @@ class ExtractPickup(StreamJob):
     Files are tracked one by one and not by day, so a late file for a known day is read too.
     """
 
-    columns = {
-        "file_name": "string",
-        "record_no": "int",
-        "file_date": "date",
-        "hospital_name": "string",
-        "primary_key": "string",
-        "date_time_at_hospital": "timestamp_ntz",
-        "date_time_of_handover": "timestamp_ntz",
-    }
+    columns = {"file_name": "string", "record_no": "int", "file_date": "date", **schema.ARRIVAL}
 
     def __init__(self, spark: SparkSession, folder: str, drop_folder: DropFolder) -> None:
         super().__init__(spark, folder)
@@ -48,7 +40,7 @@ class ExtractPickup(StreamJob):
         dated = extracts.records().withColumn("file_date", file_date()).dropna(subset="file_date")
         together(
             self.spark,
-            lambda: self.result.append(type_records(dated).select(*self.columns), batch_id),
+            lambda: self.result.append(type_records(dated), batch_id),
             lambda: self.quarantine.append(self._newly_unusable(extracts.headers()), batch_id),
         )
 

@@ -26,7 +26,15 @@ def stream_extract_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     for files in deliveries(read_table(spark, data_dir, "extract_files"), to_micros("landed_at")):
         folder.land(files)
         job.drain()
-    return job.result.read()
+    return job.result.read().select(
+        "file_name",
+        "record_no",
+        "file_date",
+        "hospital_name",
+        "primary_key",
+        "date_time_at_hospital",
+        "date_time_of_handover",
+    )
 
 
 def stream_arrival_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
