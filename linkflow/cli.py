@@ -98,8 +98,9 @@ class Commands:
         print(json.dumps({"linked": relink(**self._job)}))
 
     def adopt(self) -> None:
-        """Start the target from an existing Parquet table of linked handovers."""
-        self._store.target.adopt(self._spark.read.parquet(self.args.table))
+        """Start the target from existing Parquet files that hold all of its columns."""
+        files = self._spark.read.parquet(self.args.table, recursiveFileLookup=True)
+        self._store.target.adopt(files)
 
     def restore(self) -> None:
         """Put the backup in the place of the target."""

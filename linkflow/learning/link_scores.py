@@ -9,7 +9,7 @@ from linkflow.functions.keys import one_slip_apart
 from linkflow.functions.times import MINUTE_US
 from linkflow.learning.logistic import fit_probability
 from linkflow.linkage.pool import arrival_side, attendance_side
-from linkflow.operators.joins import lookup
+from linkflow.operators.joins import lookup, restrict
 from linkflow.records.attendances import current_versions
 from linkflow.runtime import materialise
 
@@ -42,7 +42,7 @@ def score_reviews(
 ) -> DataFrame:
     """``match_probability`` for the reviews from ``since`` on, fitted to the verdicts before it."""
     arrival = arrival_side(arrivals).select("row_id", F.struct("*").alias("arrival"))
-    reviewed = attendances.join(reviews.select("encntr_id"), "encntr_id", "left_semi")
+    reviewed = restrict(attendances, reviews, ["encntr_id"])
     attendance = attendance_side(current_versions(reviewed))
     attendance = attendance.select("encntr_id", F.struct("*").alias("attendance"))
 

@@ -8,7 +8,7 @@ from linkflow.learning.demand import forecast_week
 from linkflow.learning.link_scores import score_reviews
 from linkflow.learning.long_handover import predict_long
 from linkflow.learning.match_weights import fit_weights
-from linkflow.linkage.queries import backlog_pool
+from linkflow.linkage.queries import nearby_pool
 from linkflow.records.queries import clean_arrivals
 from linkflow.sources.datasets import read_table
 
@@ -29,7 +29,7 @@ def learn_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement on call, vehicle and time speaks for a link, without labels."""
-    return fit_weights(backlog_pool(spark, data_dir))
+    return fit_weights(nearby_pool(spark, data_dir))
 
 
 def predict_long_handover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkflow import settings
 from linkflow.functions.keys import is_complete
-from linkflow.functions.times import to_micros
+from linkflow.functions.times import from_micros, to_micros
 from linkflow.operators.joins import stack
 from linkflow.operators.timeline import AT
 from linkflow.records.attendances import ambulance_attendances
@@ -49,6 +49,17 @@ def attendance_side(
     )
 
 
+def within_reach(attendances: DataFrame, arrivals: DataFrame, window_us: int) -> DataFrame:
+    """The feed rows checked in near the arrivals' span of time, by a range that Parquet can prune.
+
+    This suits any rule but the exact one, for which a distant row can make a key ambiguous.
+    """
+    arrived = to_micros("date_time_at_hospital")
+    span = arrivals.agg(F.min(arrived) - window_us, F.max(arrived) + window_us).first()
+    first, last = (from_micros(F.lit(end).cast("bigint")) for end in span)
+    return attendances.where(F.col("check_in_date_time").between(first, last))
+
+
 @dataclass(frozen=True)
 class Pool:
     """Arrivals and attendances that are free to be linked, within equal values of ``scope``."""

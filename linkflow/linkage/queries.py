@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkflow.linkage import evaluation, exact, gates, leftovers, tiers, time_only
 from linkflow.linkage.cascade import cascade
 from linkflow.linkage.clusters import clusters
-from linkflow.linkage.pool import Pool
+from linkflow.linkage.pool import Pool, within_reach
 from linkflow.linkage.spread import nearest_links
 from linkflow.records.queries import clean_arrivals
 from linkflow.runtime import scratch_folder
@@ -23,6 +23,12 @@ def backlog_pool(spark: SparkSession, data_dir: str) -> Pool:
     return Pool.of(clean_arrivals(spark, data_dir), read_table(spark, data_dir, "ed_attendances"))
 
 
+def nearby_pool(spark: SparkSession, data_dir: str) -> Pool:
+    """All arrivals of the data set, and the attendances that can be within a day of one."""
+    arrivals, feed = clean_arrivals(spark, data_dir), read_table(spark, data_dir, "ed_attendances")
+    return Pool.of(arrivals, within_reach(feed, arrivals, tiers.KEY_TIER.window_us))
+
+
 def _left_by_identifiers(spark: SparkSession, data_dir: str) -> Pool:
     return cascade(backlog_pool(spark, data_dir), tiers.IDENTIFIER_TIERS).left_over()
 
@@ -46,19 +52,19 @@ def link_exact_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_vehicle_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each arrival, the nearest attendance that names the same vehicle."""
-    links = nearest_links(backlog_pool(spark, data_dir), tiers.VEHICLE_TIER)
+    links = nearest_links(nearby_pool(spark, data_dir), tiers.VEHICLE_TIER)
     return links.select("row_id", "hospital_name", "encntr_id", "gap_us")
 
 
 def link_call_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each call number, the closest pair of an arrival and an attendance that name it."""
-    kept = nearest_links(backlog_pool(spark, data_dir), tiers.CALL_TIER)
+    kept = nearest_links(nearby_pool(spark, data_dir), tiers.CALL_TIER)
     return kept.selectExpr("hospital_name", "call AS call_number", "row_id", "encntr_id", "gap_us")
 
 
 def link_time_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals paired one to one with the service's attendances by time alone."""
-    links = nearest_links(backlog_pool(spark, data_dir), tiers.TIME_TIER)
+    links = nearest_links(nearby_pool(spark, data_dir), tiers.TIME_TIER)
     return links.select("row_id", "hospital_name", "encntr_id", "gap_us")
 
 
@@ -94,7 +100,7 @@ def link_across_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each arrival, how many attendances time alone could link it to."""
-    return evaluation.ambiguity(backlog_pool(spark, data_dir))
+    return evaluation.ambiguity(nearby_pool(spark, data_dir))
 
 
 def checkin_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +134,4 @@ def link_optimal_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival's tangle of shared calls and vehicles, to be reviewed as one case."""
-    return clusters(backlog_pool(spark, data_dir).stored())
+    return clusters(nearby_pool(spark, data_dir).stored())

@@ -23,6 +23,11 @@ def exclude(rows: DataFrame, used: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, used.select(*keys).distinct(), keys, "left_anti")
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, however often."""
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def separate(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that agree with a row of ``keys`` in its columns, and the others."""
     names = keys.columns

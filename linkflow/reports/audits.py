@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from linkflow import schema, settings
 from linkflow.functions.times import SECOND_US, day_of, minutes_between, to_micros
-from linkflow.operators.joins import lookup, stack
+from linkflow.operators.joins import lookup, restrict, stack
 from linkflow.operators.ranking import top_per
 from linkflow.operators.timeline import AT, nearest
 from linkflow.reports.waits import with_wait
+from linkflow.runtime import materialise
 
 _ARRIVED, _NOTIFIED, _HANDED_OVER, _CLEAR = schema.EVENT_CLOCKS
 
@@ -141,7 +142,8 @@ def link_problems(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
     shown = ["hospital_name", "encntr_id", "match_type"]
     arrived, checked_in = to_micros(_ARRIVED), to_micros("check_in_date_time")
     links = handovers.dropna(subset="encntr_id").select("primary_key", *shown, arrived.alias(AT))
-    visits = attendances.select("encntr_id", "hospital_name", checked_in.alias(AT))
+    concerned = restrict(attendances, links, ["encntr_id"])
+    visits = materialise(concerned.select("encntr_id", "hospital_name", checked_in.alias(AT)))
     uses = (
         stack([links.selectExpr("encntr_id", "true AS is_link"), visits.select("encntr_id")])
         .groupBy("encntr_id")

@@ -76,26 +76,28 @@ def queue_episodes(handovers: DataFrame) -> DataFrame:
 
 def department_load(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
     """For each arrival, the patients in the department and those checked in within the hour."""
-    stays = materialise(
-        current_versions(attendances).select(
-            "hospital_name",
-            to_micros("check_in_date_time").alias("start"),
-            to_micros("check_out_date_time").alias("end"),
-        )
+    arrivals = handovers.dropna(subset="date_time_at_hospital").select(
+        "primary_key",
+        "hospital_name",
+        to_micros("date_time_at_hospital").alias(AT),
+        wait_mins().alias("wait_mins"),
+    )
+    first, last = map(F.lit, arrivals.agg(F.min(AT), F.max(AT)).first())
+    stays = current_versions(attendances).select(
+        "hospital_name",
+        to_micros("check_in_date_time").alias("start"),
+        to_micros("check_out_date_time").alias("end"),
     )
+    # A stay that counts only before the first arrival, or after the last, changes no figure.
     start, end = F.col("start"), F.col("end")
+    stays = materialise(stays.where((start <= last) & (F.greatest(end, start + HOUR_US) > first)))
+
     present = interval_steps(start, end, "patients_present")
     just_in = interval_steps(start, start + HOUR_US, "checked_in_last_hour")
     changes = [
         stays.where(end > start).select("hospital_name", present),
         stays.select("hospital_name", just_in),
     ]
-    arrivals = handovers.dropna(subset="date_time_at_hospital").select(
-        "primary_key",
-        "hospital_name",
-        to_micros("date_time_at_hospital").alias(AT),
-        wait_mins().alias("wait_mins"),
-    )
     return totals_at(arrivals, stack(changes), _HOSPITAL).select(
         "primary_key", "hospital_name", "patients_present", "checked_in_last_hour", "wait_mins"
     )

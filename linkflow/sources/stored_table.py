@@ -28,6 +28,9 @@ class _Version:
     files: Sequence[str] = ()
     batch_id: int = -1
 
+    def holds(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.batch_id
+
 
 class StoredTable:
     """The table at ``path``. Given its ``columns``, it reads as empty until it is first written.
@@ -46,6 +49,10 @@ class StoredTable:
     def exists(self) -> bool:
         return self._current().number > 0
 
+    def holds(self, batch_id: int) -> bool:
+        """Whether this batch of a stream has been written."""
+        return self._current().holds(batch_id)
+
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not change the returned frame."""
         current = self._current()
@@ -60,6 +67,8 @@ class StoredTable:
         """Start the table from the files behind a plain Parquet read, without copying them."""
         if self.exists():
             raise FileExistsError(self.path)
+        if self.columns:
+            self._require_columns(parquet, self.columns)
         self._publish(_Version(), parquet, [unquote(uri) for uri in parquet.inputFiles()], None)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -69,7 +78,7 @@ class StoredTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
         current = self._current()
-        if batch_id is None or batch_id > current.batch_id:
+        if not current.holds(batch_id):
             rows = self._conform(rows, current)
             self._publish(current, rows, [*current.files, *self._write(rows)], batch_id)
 
@@ -84,7 +93,7 @@ class StoredTable:
         rewritten; all others carry over untouched.
         """
         current = self._current()
-        if batch_id is not None and batch_id <= current.batch_id:
+        if current.holds(batch_id):
             return 0
         rows = self._conform(rows, current)
         hits = self._matches_per_file(current, keys)
@@ -151,11 +160,13 @@ class StoredTable:
         if not version.number:
             return rows
         stored = StructType.fromJson(version.schema)
-        expected = {(field.name, field.dataType.simpleString()) for field in stored}
-        if differing := expected ^ set(rows.dtypes):
-            raise ValueError(f"columns differ from those of {self.path}: {sorted(differing)}")
+        self._require_columns(rows, {field.name: field.dataType.simpleString() for field in stored})
         return rows if rows.columns == stored.names else rows.select(*stored.names)
 
+    def _require_columns(self, rows: DataFrame, expected: Mapping[str, str]) -> None:
+        if differing := set(expected.items()) ^ set(rows.dtypes):
+            raise ValueError(f"columns differ from those of {self.path}: {sorted(differing)}")
+
     def _matches_per_file(self, version: _Version, keys: DataFrame) -> dict[str, int]:
         if not version.files:
             return {}

@@ -36,7 +36,7 @@ class ExtractPickup(StreamJob):
         return self.drop_folder.watch()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        extracts = self.drop_folder.read_landed(batch).stored()
+        extracts = self.drop_folder.read_landed(self.stored(batch)).stored()
         dated = extracts.records().withColumn("file_date", file_date()).dropna(subset="file_date")
         together(
             self.spark,
@@ -60,6 +60,7 @@ class LatestArrivals(StreamJob):
         return type_records(records).withColumn("received", F.lit(1).cast("bigint"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = self.stored(batch)
         keys = batch.select("primary_key").distinct()
         known = lookup(self.result.read(), keys, keys.columns, "left_semi")
         values = [name for name in self.columns if name not in ("primary_key", "received")]
@@ -103,7 +104,7 @@ class HourlyWaits(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hours = batch.dropna(subset="hour_start")
+        hours = self.stored(batch).dropna(subset="hour_start")
         self.result.upsert(hours, ["hospital_name", "hour_start"], batch_id)
 
 
@@ -118,7 +119,11 @@ class AttendanceVersions(StreamJob):
         return attendances.select(*self.columns, digest).dropDuplicates(["digest"]).drop("digest")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.result.append(batch, batch_id)
+        if self.result.holds(batch_id):
+            # The rows are stored already, but the state has yet to see them.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.result.append(batch, batch_id)
 
 
 class FeedReadiness(StreamJob):
@@ -146,7 +151,7 @@ class FeedReadiness(StreamJob):
         return checked_in.select(day_of(CHECK_IN).alias("check_in_day"), "loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        day = ["check_in_day"]
+        batch, day = self.stored(batch), ["check_in_day"]
         days = batch.select(*day).distinct()
         known = lookup(self.result.read(), days, day, "left_semi")
         loads = batch.unionByName(known.select(*day, F.explode("first_loads").alias("loaded_at")))

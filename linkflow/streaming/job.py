@@ -45,8 +45,14 @@ class StreamJob(ABC):
         """Process everything that has arrived, then stop."""
         self.start(*sources).awaitTermination()
 
+    def stored(self, batch: DataFrame) -> DataFrame:
+        """The batch computed once, for work that reads it several times.
+
+        That runs its stateful operators exactly once, and moves the rest of the work to the job's
+        own session, where adaptive execution can split hot keys.
+        """
+        return materialise(batch, self.spark)
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful operators exactly once, and moves the rest of the work
-        # to the job's own session, where adaptive execution can split hot keys.
         with scratch_scope(self.spark):
-            self.apply(materialise(batch, self.spark), batch_id)
+            self.apply(batch, batch_id)

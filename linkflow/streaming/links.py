@@ -44,7 +44,7 @@ class _LinkJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
         seen = self.history.read().withColumn("is_new", F.col("batch_id") == batch_id)
-        self.update(batch, seen.drop("batch_id"), batch_id)
+        self.update(seen.where("is_new"), seen.drop("batch_id"), batch_id)
 
     @abstractmethod
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:

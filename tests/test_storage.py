@@ -58,6 +58,8 @@ def test_readers_never_see_a_write_that_is_under_way_or_failed(table, rows):
 
 
 def test_rows_with_other_columns_are_refused(table, rows):
+    with pytest.raises(ValueError, match="columns differ"):
+        table.adopt(materialise(rows(("a", 1)).drop("value")))
     table.overwrite(rows(("a", 1)))
     with pytest.raises(ValueError, match="columns differ"):
         table.upsert(rows(("a", 2)).withColumn("value", F.lit("text")), ["key"])

@@ -66,6 +66,18 @@ def test_a_batch_delivered_again_is_counted_once(spark, tmp_path, feeds, monkeyp
     assert rows_of(job.result.read(), "row_id", "date_at_hospital", "received") == [(2, None, 2)]
 
 
+def test_versions_of_a_batch_delivered_again_are_remembered(spark, tmp_path, feeds, monkeypatch):
+    job = intake.AttendanceVersions(spark, f"{tmp_path}/job")
+    first = attendance(901, None, NOON)
+    feeds.send(attendances=[first])
+    drain_twice(job, feeds.streams()[1:], monkeypatch)
+
+    years_later = {**first, "loaded_at": datetime(2030, 1, 1)}
+    feeds.send(attendances=[years_later, attendance(901, "", NOON)])
+    job.drain(*feeds.streams()[1:])
+    assert rows_of(job.result.read(), "ambulance_call_identifier") == [("",), (None,)]
+
+
 def test_pairs_are_made_once_whichever_side_comes_first(spark, tmp_path, feeds, monkeypatch):
     job = links.ExactLinks(spark, f"{tmp_path}/job")
     feeds.send([ARRIVAL], [attendance(902, "1002 A12", NOON)])
