@@ -175,15 +175,17 @@ def merge_preview(stage: DataFrame, target: DataFrame) -> DataFrame:
     """For each staged row, what merging it would do, including history lost to a reused key."""
     compared = sorted(set(schema.HANDOVER) - {"primary_key", "import_datetime"})
     old = target.select("primary_key", F.struct(*compared).alias("old"))
-    if_changed = [f"IF({name} <=> old.{name}, NULL, '{name}')" for name in compared]
-    if_lost = [f"int({name} IS NULL AND old.{name} IS NOT NULL)" for name in compared]
-    changed, lost = F.concat_ws(",", *map(F.expr, if_changed)), F.expr(" + ".join(if_lost))
+    cells = ", ".join(
+        f"struct('{name}' AS name, {name} <=> old.{name} AS same, {name} IS NULL AS blank)"
+        for name in compared
+    )
+    changed = F.expr(f"IF(old IS NULL, NULL, filter(array({cells}), cell -> NOT cell.same))")
 
-    exists = F.isnotnull("old")
-    changes = stage.join(old, "primary_key", "left").select(
+    side_by_side = stage.join(old, "primary_key", "left").withColumn("changed", changed)
+    changes = side_by_side.select(
         "primary_key",
-        F.when(exists, changed).alias("changed_columns"),
-        F.when(exists, lost).alias("values_lost"),
+        F.array_join("changed.name", ",").alias("changed_columns"),
+        F.array_size(F.array_remove("changed.blank", False)).alias("values_lost"),
         F.col("old.date_at_hospital").alias("old_date"),
         F.col("date_at_hospital").alias("new_date"),
     )
