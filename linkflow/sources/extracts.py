@@ -4,7 +4,7 @@ An extract starts with any number of report lines, then has a header whose spell
 order vary from file to file. ``files`` below is a frame of ``file_name`` and ``content``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -54,6 +54,26 @@ def file_date() -> Column:
     return read_leading_iso_date("file_name")
 
 
+def _header_lines(content: Column, layout: Layout) -> Column:
+    """The header lines of a text, each with its ``number``, ``headings`` and uniform ``names``."""
+
+    def with_field(lines: Column, name: str, value: Callable[[Column], Column]) -> Column:
+        return F.transform(lines, lambda line: line.withField(name, value(line)))
+
+    def numbered(text: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("number"), text.alias("text"))
+
+    depth = layout.search_lines
+    head = csv_text.drop_byte_order_mark(F.substring_index(content, "\n", depth + 1))
+    lines = F.transform(F.slice(F.split(head, csv_text.LINE_END), 1, depth), numbered)
+    found = F.filter(lines, lambda line: csv_text.starts_with_cells(line.text, layout.header_start))
+    found = with_field(found, "headings", lambda line: csv_text.split_cells(line.text))
+    found = with_field(
+        found, "names", lambda line: F.transform(line.headings, csv_text.uniform_name)
+    )
+    return with_field(found, "names", lambda line: csv_text.number_repeated_names(line.names))
+
+
 def read_headers(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """One row per file with what its header says, and the ``body`` below it.
 
@@ -61,30 +81,21 @@ def read_headers(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     ``header_line``, its cells in ``headings``, their uniform ``names``, and in ``places`` the
     position of each extract column among them (0 if the file lacks it).
     """
-
-    def number_if_header(line: Column, index: Column) -> Column:
-        return F.when(csv_text.starts_with_cells(line, layout.header_start), index + 1)
-
-    text, depth = F.col("text"), layout.search_lines
-    first_lines = F.slice(F.split(text, csv_text.LINE_END, depth + 1), 1, depth)
-    rows = files.select("file_name", csv_text.drop_byte_order_mark(F.col("content")).alias("text"))
-    rows = computed_once(rows, "found", F.array_compact(F.transform(first_lines, number_if_header)))
-
-    line = F.expr("IF(size(found) = 1, found[0], NULL)")
-    rows = computed_once(rows, "parts", F.split(text, csv_text.LINE_END, line + 1))
-    rows = computed_once(rows, "headings", csv_text.split_cells(F.get("parts", line - 1)))
-    rows = computed_once(rows, "spelled", F.transform("headings", csv_text.uniform_name))
-    rows = computed_once(rows, "names", csv_text.number_repeated_names(F.col("spelled")))
     expected = ", ".join(f"'{name}'" for name in layout.names())
-    return rows.withColumn("header_line", line).selectExpr(
-        "file_name",
-        "size(found) AS header_count",
-        f"decode(size(found), 1, '{OK}', 0, '{NO_HEADER}', '{MANY_HEADERS}') AS status",
-        "header_line",
-        "headings",
-        "names",
-        f"transform(array({expected}), name -> int(array_position(names, name))) AS places",
-        "get(parts, header_line) AS body",
+    body_start = "octet_length(substring_index(content, chr(10), header.number)) + 2"
+    return (
+        computed_once(files, "found", _header_lines(F.col("content"), layout))
+        .withColumn("header", F.expr("IF(size(found) = 1, found[0], NULL)"))
+        .selectExpr(
+            "file_name",
+            "size(found) AS header_count",
+            f"decode(size(found), 1, '{OK}', 0, '{NO_HEADER}', '{MANY_HEADERS}') AS status",
+            "header.number AS header_line",
+            "header.headings",
+            "header.names",
+            f"transform(array({expected}), n -> int(array_position(header.names, n))) AS places",
+            f"string(substr(binary(content), {body_start})) AS body",
+        )
     )
 
 
