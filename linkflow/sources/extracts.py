@@ -133,10 +133,15 @@ def column_drift(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     )
 
 
+def _names_once(lines: DataFrame) -> DataFrame:
+    """Keep a file's column ``names`` on its record 0 only, and their number in ``width``."""
+    names = F.expr("IF(record_no = 0, names, NULL)")
+    return lines.withColumns({"names": names, "width": F.array_size("names")})
+
+
 def _name_cells(lines: DataFrame) -> DataFrame:
     """Turn each ``record`` text into the extract columns, by the ``places`` of its file."""
-    header = {"names": F.expr("IF(record_no = 0, names, NULL)"), "width": F.array_size("names")}
-    rows = computed_once(lines.withColumns(header), "cells", csv_text.split_cells(F.col("record")))
+    rows = computed_once(lines, "cells", csv_text.split_cells(F.col("record")))
     rows = computed_once(rows, "picked", csv_text.pick_values(F.col("cells"), F.col("places")))
     return rows.selectExpr(
         "file_name",
@@ -180,11 +185,16 @@ class Extracts:
 
     @classmethod
     def from_texts(cls, files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> "Extracts":
-        """Parse files that each fit in a row. This needs no shuffle."""
+        """Parse files that each fit in a row.
+
+        Records are dealt out before they are split into cells, which is most of the work. So one
+        long file keeps many tasks busy, and many short ones do not each leave an output file.
+        """
         records = F.coalesce(csv_text.split_records(F.col("body")), F.array())
         after_header = F.concat(F.array(F.lit(None)), records)
         numbered = F.posexplode(after_header).alias("record_no", "record")
-        return cls(_name_cells(read_headers(files, layout).select(*_HEADER_FACTS, numbered)))
+        lines = read_headers(files, layout).select(*_HEADER_FACTS, numbered)
+        return cls(_name_cells(_names_once(lines).repartition("file_name", "record_no")))
 
     @classmethod
     def from_lines(cls, lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> "Extracts":
@@ -199,12 +209,12 @@ class Extracts:
         body = lookup(lines, headers.select("file_name", "header_line"), ["file_name"], "inner")
         records = _join_lines(body.where(F.col(AT) > F.col("header_line")))
         parts = [headers.withColumn("record_no", F.lit(0)), lookup(records, headers, ["file_name"])]
-        return cls(_name_cells(stack(parts)))
+        return cls(_name_cells(_names_once(stack(parts))))
 
     def stored(self, wanted: Column | None = None) -> "Extracts":
         """Read the files now, keeping all headers and the ``wanted`` records."""
         rows = self.rows if wanted is None else self.rows.where((F.col("record_no") == 0) | wanted)
-        return Extracts(materialise(rows.hint("rebalance")))
+        return Extracts(materialise(rows))
 
     def headers(self) -> DataFrame:
         """``file_name``, ``status`` and column ``names`` of every file that was read."""

@@ -21,11 +21,18 @@ def test_contested_tiers_need_no_join_and_so_form_no_pairs(plan, name):
     assert not re.search("Join|Cartesian", plan(name))
 
 
-@pytest.mark.parametrize("name", ["clean_arrivals", "extract_references", "ragged_records"])
+@pytest.mark.parametrize("name", ["clean_arrivals", "extract_references", "schema_drift"])
 def test_parsing_needs_neither_python_nor_a_shuffle(plan, name):
     assert not re.search("Python|Arrow|Exchange", plan(name))
 
 
+def test_the_records_of_one_file_are_spread_by_a_single_shuffle(plan):
+    text = plan("ragged_records")
+    assert len(re.findall(r"\) Exchange", text)) == 1
+    assert re.search(r"hashpartitioning\(file_name#\d+, record_no#", text)
+    assert not re.search("Python|Arrow", text)
+
+
 def test_the_attendance_window_is_pushed_into_the_scan(plan):
     pushed = re.search(r"PushedFilters: (.*)", plan("attendance_window"))[1]
     assert "GreaterThanOrEqual(check_in_date_time" in pushed
