@@ -15,7 +15,8 @@ LINE_END = r"\r?\n"
 NULL_CELLS = ("", "NA")
 
 # Possessive repeats keep the regex engine from recursing, however long a cell is.
-_QUOTED = r'[ \t]*+"(?:[^"]++|"")*+"'
+_OPENED = r'[ \t]*+"(?:[^"]++|"")*+'
+_QUOTED = rf'{_OPENED}"'
 _CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!{LINE_END}|\z){_CELL}(?:,{_CELL})*+"
 
@@ -47,6 +48,11 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record's first line leaves a quoted cell open. A quote within a cell opens none."""
+    return line.rlike(rf'^(?:(?:{_QUOTED}|(?![ \t]*+"))[^,]*+,)*+{_OPENED}\z')
+
+
 def split_cells(record: Column) -> Column:
     """The cells of one record, empty ones included, without their quotes and padding."""
 

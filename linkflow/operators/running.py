@@ -53,24 +53,16 @@ def running(
 
 
 def totals_at(
-    probes: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[str],
-    inclusive: bool = True,
-    slice_width: int = _SLICE_US,
+    probes: DataFrame, changes: DataFrame, keys: Sequence[str], slice_width: int = _SLICE_US
 ) -> DataFrame:
-    """Add to each probe row the sum of every value column of ``changes`` up to its instant.
+    """Add to each probe row the sum of every value column of ``changes`` up to and at its instant.
 
     With +1 where an interval opens and -1 where it closes, that counts the intervals covering the
-    instant. ``inclusive`` says whether changes at the very instant count.
+    instant.
     """
     place = [AT, *keys]
     values = [name for name in changes.columns if name not in place]
     events = stack([changes, probes.select(*place)])
     scanned = running(events, keys, dict.fromkeys(values, F.sum), slice_width=slice_width)
-
-    def total(name: str) -> Column:
-        earlier = F.coalesce(f"{name}_before", F.lit(0))
-        return earlier + F.coalesce(name, F.lit(0)) if inclusive else earlier
-
-    return lookup(probes, scanned.select(*place, *(total(v).alias(v) for v in values)), place)
+    totals = [f"nvl({name}_before, 0) + nvl({name}, 0) AS {name}" for name in values]
+    return lookup(probes, scanned.selectExpr(*place, *totals), place)

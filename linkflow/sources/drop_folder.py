@@ -23,9 +23,9 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 class DropFolder:
     """A flat folder of extracts.
 
-    Files up to ``whole_file_bytes`` are parsed as one value each, without a shuffle. Larger ones
-    are split over many tasks, and must have no stray quote in an unquoted cell. As everywhere in
-    Spark, names that start with a dot or an underscore mark uploads in progress and are ignored.
+    Files up to ``whole_file_bytes`` are read as one value each, by one task. Larger ones
+    are read by many tasks. As everywhere in Spark, names that start with a dot or an underscore
+    mark uploads in progress and are ignored.
     """
 
     spark: SparkSession

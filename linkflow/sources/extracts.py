@@ -16,9 +16,9 @@ from linkflow.functions.formats import read_leading_iso_date
 from linkflow.operators.columns import computed_once
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import with_position
-from linkflow.operators.running import totals_at
 from linkflow.operators.timeline import AT
 from linkflow.runtime import materialise
+from linkflow.sources.lines import join_into_records, text_of_lines
 
 OK = "ok"
 NO_HEADER = "no_header"
@@ -26,7 +26,6 @@ MANY_HEADERS = "many_headers"
 NO_DATE = "no_date"
 
 _HEADER_FACTS = ("file_name", "status", "names", "places")
-_LINES_PER_SLICE = 250_000
 
 
 @dataclass(frozen=True)
@@ -154,26 +153,6 @@ def _name_cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_lines(body: DataFrame) -> DataFrame:
-    """Numbered records from lines numbered in ``at_us``. A line inside quotes continues one."""
-
-    def with_total(rows: DataFrame, value: Column, inclusive: bool) -> DataFrame:
-        changes = rows.select("file_name", AT, value)
-        return totals_at(rows, changes, ["file_name"], inclusive, _LINES_PER_SLICE)
-
-    inside_quotes = F.col("quotes").bitwiseAND(1) == 1
-    lines = with_total(body, F.regexp_count("line", F.lit('"')).alias("quotes"), inclusive=False)
-    lines = materialise(lines.where(inside_quotes | ~F.col("line").isin("", "\r")))
-    lines = with_total(lines, (~inside_quotes).cast("int").alias("record_no"), inclusive=True)
-    return lines.groupBy("file_name", F.col("record_no").cast("int").alias("record_no")).agg(
-        F.regexp_replace(_text_of_lines(), r"\r\z", "").alias("record")
-    )
-
-
-def _text_of_lines() -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(AT, "line")))["line"], "\n")
-
-
 @dataclass(frozen=True)
 class Extracts:
     """Parsed files. ``rows`` holds each file's records and, as its record 0, its header.
@@ -203,11 +182,11 @@ class Extracts:
         heads = (
             lines.where(F.col(AT) <= layout.search_lines)
             .groupBy("file_name")
-            .agg(F.concat(_text_of_lines(), F.lit("\n")).alias("content"))
+            .agg(F.concat(text_of_lines(), F.lit("\n")).alias("content"))
         )
         headers = materialise(read_headers(heads, layout).select(*_HEADER_FACTS, "header_line"))
         body = lookup(lines, headers.select("file_name", "header_line"), ["file_name"], "inner")
-        records = _join_lines(body.where(F.col(AT) > F.col("header_line")))
+        records = join_into_records(body.where(F.col(AT) > F.col("header_line")))
         parts = [headers.withColumn("record_no", F.lit(0)), lookup(records, headers, ["file_name"])]
         return cls(_name_cells(_names_once(stack(parts))))
 

@@ -38,6 +38,7 @@ FILES = {
     "2025-11-02 lower case.csv": PLAIN.lower(),
     "2025-11-03 empty.csv": "",
     "ragged.csv": FIVE_CELLS + ' H , NA ,"0123", "A1" ,B2\r\n\r\nH\r\nH,,,,,\r\n',
+    "stray.csv": FIVE_CELLS + '5" cut,,1,,\n"a\n\nb",2",2,"\n",\nc,6",3,"d,\n""e",\nf,,4,,\n',
     "random.csv": extract_text(random_records(), COLUMNS[:3] + COLUMNS[:2:-1]),
     "random quoted.csv": extract_text(random_records(), quoting=csv.QUOTE_ALL),
 }
@@ -87,6 +88,15 @@ def test_short_and_long_records_are_read_and_reported(extracts):
     assert ragged == [(2, 1, 5, "short"), (3, 6, 5, "long")]
 
 
+def test_a_quote_within_a_cell_does_not_swallow_the_next_records(extracts):
+    assert records_in(extracts, "stray.csv", *COLUMNS[:3], "vehicle_callsign") == [
+        (1, '5" cut', None, "1", None),
+        (2, "a\n\nb", '2"', "2", "\n"),
+        (3, "c", '6"', "3", 'd,\n"e'),
+        (4, "f", None, "4", None),
+    ]
+
+
 @pytest.mark.parametrize("name", ["random.csv", "random quoted.csv"])
 def test_written_records_are_read_back_exactly(extracts, name):
     def value(cell: str) -> str | None:

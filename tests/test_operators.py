@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkflow.operators import checks, joins, ranking, timeline
 from linkflow.operators.components import connected_components
-from linkflow.operators.running import totals_at
+from linkflow.operators.running import running, totals_at
 from tests.compare import rows_of
 from tests.samples import frame
 
@@ -62,18 +62,24 @@ def test_count_distinct_within_counts_an_id_once(left, right):
     assert rows_of(found, "number", "partners") == expected
 
 
-@pytest.mark.parametrize("inclusive", [True, False])
-def test_totals_carry_over_from_slice_to_slice(left, right, inclusive):
-    found = totals_at(left.dropna(subset="at_us"), right, ["key"], inclusive, slice_width=7)
+def test_totals_carry_over_from_slice_to_slice(left, right):
+    found = totals_at(left.dropna(subset="at_us"), right, ["key"], slice_width=7)
     timed = [row for row in RIGHT if row[1] is not None]
     expected = [
-        (n, sum(row[2] for row in timed if row[0] == key and row[1] < at + inclusive))
+        (n, sum(row[2] for row in timed if row[0] == key and row[1] <= at))
         for key, at, n in LEFT
         if at is not None
     ]
     assert rows_of(found, "number", "other") == expected
 
 
+def test_running_aggregates_leave_out_the_instant_itself(right):
+    found = running(right, ["key"], {"other": F.max}, slice_width=7).where("key = 'hot'")
+    hot = [row[1:] for row in RIGHT if row[0] == "hot" and row[1] is not None]
+    expected = {(at, max((n for time, n in hot if time < at), default=None)) for at, _ in hot}
+    assert rows_of(found, "at_us", "other_before") == sorted(expected)
+
+
 @pytest.mark.parametrize("task_rows", [10, 60, 1000])
 def test_positions_do_not_depend_on_whether_a_group_is_split(with_task_rows, task_rows):
     rows = frame(with_task_rows(task_rows), RIGHT, key="string", at_us="bigint", other="bigint")
