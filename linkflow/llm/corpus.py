@@ -1,5 +1,6 @@
 """What the operators on a table of documents (``doc_id``, ``text``) have in common."""
 
+from collections.abc import Callable, Iterable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[str]], *names: str) -> DataFrame:
+    """A few constant rows as a table, which executors read without starting Python."""
+    structs = [F.struct(*(F.lit(value) for value in row)) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs))).toDF(*names)
+
+
 def text_of(column: str | Column = "text") -> Column:
     """The column as a string, with null read as the empty text."""
     value = F.col(column) if isinstance(column, str) else column
@@ -43,3 +50,8 @@ def same_document(docs: DataFrame, listed: DataFrame) -> Column:
 def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
     """Mark stored rows for broadcast if they are few enough; more are joined by a shuffle."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if ``use`` refers to it within a loop."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]

@@ -102,32 +102,6 @@ class QualityClassifier:
 
     model: AdditiveModel
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        label: str = "quality",
-        max_rows: int = MAX_TRAINING_ROWS,
-        boosting: Boosting = Boosting(),
-    ) -> "QualityClassifier":
-        """Learn from at most ``max_rows`` labelled documents that are not held out.
-
-        With no usable label every score is 0.5, and with one class only it is a constant.
-        """
-
-        @F.arrow_udf("array<double>")
-        def measured(texts: pa.Array) -> pa.Array:
-            return pa.array(list(measure(texts)), pa.list_(pa.float64()))
-
-        sample = labelled_sample(docs, labels, label, max_rows)
-        table = sample.select("label", measured("text").alias("measures")).toArrow()
-        rows = pc.list_flatten(table["measures"]).to_numpy().reshape(-1, len(MEASURES))
-        classes = table["label"].to_numpy()
-        # A fixed order keeps the sums, and so the model, independent of the partitioning.
-        order = np.lexsort([classes, *rows.T])
-        return cls(fit_additive(rows[order], classes[order], boosting))
-
     def score(self, text: str | Column = "text") -> Column:
         """The chance, from 0 to 1, that the text is of good quality."""
 
@@ -140,3 +114,28 @@ class QualityClassifier:
     def accepted(self, docs: DataFrame, threshold: float = KEEP_FROM) -> DataFrame:
         """The rows, with all their columns, whose ``text`` scores at least the threshold."""
         return docs.where(self.score() >= threshold)
+
+
+def fit_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_rows: int = MAX_TRAINING_ROWS,
+    boosting: Boosting = Boosting(),
+) -> QualityClassifier:
+    """Learn from at most ``max_rows`` labelled documents that are not held out.
+
+    With no usable label every score is 0.5, and with one class only it is a constant.
+    """
+
+    @F.arrow_udf("array<double>")
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.array(list(measure(texts)), pa.list_(pa.float64()))
+
+    sample = labelled_sample(docs, labels, label, max_rows)
+    table = sample.select("label", measured("text").alias("measures")).toArrow()
+    rows = pc.list_flatten(table["measures"]).to_numpy().reshape(-1, len(MEASURES))
+    classes = table["label"].to_numpy()
+    # A fixed order keeps the sums, and so the model, independent of the partitioning.
+    order = np.lexsort([classes, *rows.T])
+    return QualityClassifier(fit_additive(rows[order], classes[order], boosting))

@@ -15,6 +15,8 @@ from linkflow.llm.batches import mixed, ranges, run_starts
 # Words are compared with the landmarks this many at a time, which the sort keys below rely on.
 WORDS_AT_ONCE = 512
 _GAP_BITS, _SUBSEQUENCE_BITS = 4, 48
+# Kernel values up to this one count as zero.
+NEGLIGIBLE = 0.002
 
 
 @dataclass(frozen=True)
@@ -24,9 +26,9 @@ class Kernel:
     The cosine of two words' subsequence weights is raised to ``degree``.
     """
 
-    decay: float = 0.7
+    decay: float = 0.5
     max_gap: int = 3
-    degree: int = 3
+    degree: int = 4
 
     def subsequences(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words as sparse unit vectors: word number, subsequence and weight."""
@@ -52,63 +54,97 @@ class Kernel:
         return word, keys & (1 << _SUBSEQUENCE_BITS) - 1, weight / norm[word]
 
 
+@dataclass(frozen=True)
+class Similarities:
+    """The kernel between words and landmarks: each word has ``count`` entries, in word order."""
+
+    count: np.ndarray
+    landmark: np.ndarray
+    value: np.ndarray
+
+    def weigh(self, weights: np.ndarray) -> np.ndarray:
+        """Each word's similarities, summed with the landmarks' weights."""
+        word = np.repeat(np.arange(len(self.count)), self.count)
+        return np.bincount(word, self.value * weights[self.landmark], len(self.count))
+
+    def summed(self, words: np.ndarray, lengths: np.ndarray, landmarks: int) -> np.ndarray:
+        """A dense row for each run of ``lengths`` word numbers: the sum of those words' rows."""
+        count = self.count[words]
+        entries = ranges((np.cumsum(self.count) - self.count)[words], count)
+        row = np.repeat(np.repeat(np.arange(len(lengths)), lengths), count)
+        cell = row * landmarks + self.landmark[entries]
+        sums = np.bincount(cell, self.value[entries], len(lengths) * landmarks)
+        return sums.reshape(-1, landmarks)
+
+
 class Landmarks:
     """The words that span the Nyström approximation, indexed by their subsequences."""
 
     def __init__(self, words: Sequence[str], kernel: Kernel) -> None:
         self.words, self.kernel = list(words), kernel
-        word, subsequence, weight = kernel.subsequences(self.words)
+        blocks = [(at, *kernel.subsequences(block)) for at, block in _blocks(self.words)]
+        word = np.concatenate([at + word for at, word, _, _ in blocks])
+        subsequence, weight = (np.concatenate([block[n] for block in blocks]) for n in (2, 3))
         order = np.argsort(subsequence, kind="stable")
         self._word, self._weight = word[order], weight[order]
         self._known, self._start, self._count = np.unique(
             subsequence[order], return_index=True, return_counts=True
         )
 
-    def similarities(self, words: Sequence[str]) -> Iterator[np.ndarray]:
-        """The kernel between the words and the landmarks, in blocks of rows."""
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            block = words[at : at + WORDS_AT_ONCE]
-            word, subsequence, weight = self.kernel.subsequences(block)
-            place = np.searchsorted(self._known[:-1], subsequence)
-            shared = self._known[place] == subsequence
-            count = self._count[place[shared]]
-            postings = ranges(self._start[place[shared]], count)
-            cosine = np.bincount(
-                np.repeat(word[shared] * len(self.words), count) + self._word[postings],
-                np.repeat(weight[shared], count) * self._weight[postings],
-                len(block) * len(self.words),
-            ).reshape(len(block), -1)
-            powered = cosine.astype(float)
-            for _ in range(self.kernel.degree - 1):
-                powered *= cosine
-            yield powered
-
-    def weigh(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
-        """Each word's similarities to the landmarks, summed with the given weights."""
-        sums = [np.einsum("wl,l->w", block, weights) for block in self.similarities(words)]
-        return np.concatenate([np.empty(0), *sums])
+    def _cosines(self, block: Sequence[str]) -> np.ndarray:
+        word, subsequence, weight = self.kernel.subsequences(block)
+        place = np.searchsorted(self._known[:-1], subsequence)
+        shared = self._known[place] == subsequence
+        count = self._count[place[shared]]
+        postings = ranges(self._start[place[shared]], count)
+        return np.bincount(
+            np.repeat(word[shared] * len(self.words), count) + self._word[postings],
+            np.repeat(weight[shared], count) * self._weight[postings],
+            len(block) * len(self.words),
+        )
+
+    def compare(self, words: Sequence[str]) -> Similarities:
+        """The kernel between the words and the landmarks, without its negligible values."""
+        cells, values = [np.empty(0, int)], [np.empty(0)]
+        for at, block in _blocks(words):
+            cosines = self._cosines(block)
+            alike = np.flatnonzero(cosines > NEGLIGIBLE ** (1 / self.kernel.degree))
+            cells.append(at * len(self.words) + alike)
+            values.append(cosines[alike] ** self.kernel.degree)
+        word, landmark = np.divmod(np.concatenate(cells), len(self.words))
+        count = np.bincount(word, minlength=len(words))
+        return Similarities(count, landmark, np.concatenate(values))
 
     def projection(self) -> np.ndarray:
         """Takes similarities to coordinates whose inner product approximates the kernel."""
-        values, vectors = np.linalg.eigh(np.vstack(list(self.similarities(self.words))))
-        solid = values > 1e-6
+        cosines = np.concatenate([self._cosines(block) for _, block in _blocks(self.words)])
+        values, vectors = np.linalg.eigh(cosines.reshape(len(self.words), -1) ** self.kernel.degree)
+        solid = values > NEGLIGIBLE
         return vectors[:, solid] / np.sqrt(values[solid])
 
 
+def _blocks(words: Sequence[str]) -> Iterator[tuple[int, Sequence[str]]]:
+    return ((at, words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE))
+
+
 def fit_svm(rows: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise ``|w|^2 / 2 + sum(cost * hinge^2) / 2``, by Newton steps."""
-    signed = np.column_stack([rows, np.ones(len(rows))])
+    signed = np.column_stack([rows, np.ones(len(rows), rows.dtype)])
     signed *= signs[:, None]
-    ridge = np.append(np.ones(rows.shape[1]), 1e-6)
+    ridge = np.append(np.ones(rows.shape[1]), 0.01)
+
+    def margins(plane: np.ndarray) -> np.ndarray:
+        return signed @ plane.astype(rows.dtype)
 
     def loss(plane: np.ndarray) -> float:
-        return ridge @ plane**2 + costs @ np.maximum(1 - signed @ plane, 0) ** 2
+        return ridge @ plane**2 + costs @ np.maximum(1 - margins(plane), 0) ** 2
 
     plane = np.zeros(signed.shape[1])
     while True:
-        inside = signed @ plane < 1
-        root = np.sqrt(costs[inside])
-        support = signed[inside] * root[:, None]
+        inside = margins(plane) < 1
+        root = np.sqrt(costs[inside]).astype(rows.dtype)
+        support = signed[inside]
+        support *= root[:, None]
         step = np.linalg.solve(np.diag(ridge) + support.T @ support, support.T @ root) - plane
         best = min((plane + step / 2**halvings for halvings in range(8)), key=loss)
         if loss(best) >= loss(plane) * (1 - 1e-4):

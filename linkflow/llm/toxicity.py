@@ -2,24 +2,25 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words, so an
 insult still counts with letters inserted, doubled or spaced out. With Nyström landmarks the
-machine's margin is a sum of one weight per word, which a task works out once for each new word. A
-text is as toxic as its worst sentence. Scoring is one scan without a shuffle.
+machine's margin is a sum of one weight per word, which a worker finds once for each new word. A
+text is as toxic as its few worst sentences on average. Scoring is one scan without a shuffle.
 
 A labelled text may be a single sentence or many. All sentences of a clean text are clean examples,
-and a toxic text contributes the one that the machine so far finds worst (Andrews, Tsochantaridis
+and a toxic text contributes those that the machine so far finds worst (Andrews, Tsochantaridis
 and Hofmann, "Support Vector Machines for Multiple-Instance Learning", 2002).
 
 A text that is null or has no words scores 0. Texts of any length are read whole, equal texts get
 equal scores, and no column but the text is read.
 """
 
-from collections.abc import Iterator
+from collections import Counter
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.batches import chunks, flags, ranges, run_starts, sigmoid, words_of
@@ -34,20 +35,25 @@ MAX_TRAINING_BYTES = 16 << 20
 
 # A longer run of words without a full stop is read as several sentences.
 SENTENCE_WORDS = 16
-# A task starts its memory of word weights afresh when it holds this many.
-REMEMBERED_WORDS = 1_000_000
+# A text is judged by its worst sentence, and by one more from each of these numbers of words.
+WORDS_FOR_ONE_MORE = (25, 200, 300)
+# A worker starts its memory of word weights afresh when it holds this many.
+REMEMBERED_WORDS = 600_000
+# A word with this margin by itself is an insult. Training also shows so many of them in disguise.
+INSULT_MARGIN, DISGUISED_INSULTS = 0.8, 200
 # The log-odds that a margin of one stands for.
 MARGIN_LOG_ODDS = 4.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """``cost`` of a margin violation, and the ``passes`` that each add the hardest sentences."""
+    """The costs of a margin violation, and the ``passes`` that each add the hardest sentences."""
 
     kernel: Kernel = Kernel()
     landmarks: int = 512
-    cost: float = 10.0
-    passes: int = 4
+    toxic_cost: float = 2.0
+    clean_cost: float = 0.4
+    passes: int = 3
 
 
 @dataclass(frozen=True)
@@ -63,14 +69,20 @@ class Sentences:
     def start(self) -> np.ndarray:
         return np.cumsum(self.length) - self.length
 
+    def words(self, chosen: np.ndarray) -> np.ndarray:
+        """The codes of the chosen sentences' words."""
+        return self.code[ranges(self.start[chosen], self.length[chosen])]
+
     def sums(self, word_weights: np.ndarray) -> np.ndarray:
         """The total weight of each sentence's words."""
         return np.add.reduceat(word_weights[self.code], self.start)
 
     def worst(self, sums: np.ndarray) -> np.ndarray:
-        """The number of the sentence with the highest sum, for each text that has a sentence."""
+        """The numbers of the sentences that the texts are judged by: text by text, worst first."""
         order = np.lexsort([-sums, self.text])
-        return order[run_starts(self.text[order])]
+        count = np.bincount(self.text)
+        more = np.searchsorted(WORDS_FOR_ONE_MORE, np.bincount(self.text, self.length), "right")
+        return order[ranges(np.zeros_like(count), count) <= more[self.text]]
 
 
 def _sentences_of_chunk(texts: pa.Array) -> Sentences:
@@ -132,24 +144,20 @@ def _choose_landmarks(
     """Half are the words most typical of toxic texts, half the harmless ones most like them."""
     typical = np.argsort(-odds, kind="stable")[: max(training.landmarks // 2, 1)]
     suspects = Landmarks([vocabulary[word] for word in typical], training.kernel)
-    confusable = suspects.weigh(vocabulary, odds[typical]) * np.log1p(clean_texts)
+    confusable = suspects.compare(vocabulary).weigh(odds[typical]) * np.log1p(clean_texts)
     ranked = np.argsort(-confusable, kind="stable")
     harmless = ranked[~np.isin(ranked, typical)][: training.landmarks - len(typical)]
     return Landmarks(suspects.words + [vocabulary[word] for word in harmless], training.kernel)
 
 
-def _similarities(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
-    """The kernel between the chosen sentences and the landmarks."""
-    length = sentences.length[chosen]
-    words = sentences.vocabulary.take(sentences.code[ranges(sentences.start[chosen], length)])
-    row = np.repeat(np.arange(len(chosen)), length)
-    sums, done = np.zeros((len(chosen), len(landmarks.words))), 0
-    for block in landmarks.similarities(words.to_pylist()):
-        rows = row[done : done + len(block)]
-        starts = np.flatnonzero(run_starts(rows))
-        sums[rows[starts]] += np.add.reduceat(block, starts)
-        done += len(block)
-    return sums
+def _disguises(insults: Counter) -> tuple[list[str], np.ndarray]:
+    """The commonest insults with a character inserted at each place, and their shares of uses."""
+    spellings, shares = [], []
+    for word, uses in insults.most_common(DISGUISED_INSULTS):
+        places = range(1, len(word), 1 + len(word) // 16)
+        spellings += [f"{word[:at]}*{word[at:]}" for at in places]
+        shares += [uses / len(places) for _ in places]
+    return spellings, np.array(shares)
 
 
 def _within_bytes(sample: DataFrame, max_bytes: int) -> pa.Table:
@@ -169,83 +177,96 @@ class ToxicityClassifier:
     weights: np.ndarray
     bias: float
 
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        label: str = "toxic",
-        max_rows: int = MAX_TRAINING_ROWS,
-        max_bytes: int = MAX_TRAINING_BYTES,
-        training: Training = Training(),
-    ) -> "ToxicityClassifier":
-        """Learn from labelled texts that are not held out, at most ``max_rows`` and ``max_bytes``.
-
-        Unless both classes have a text with words, all texts with words get the same score, which
-        is above 0.5 only if all examples are toxic.
-        """
-        sample = labelled_sample(docs, labels, label, max_rows, balanced=True)
-        table = _within_bytes(sample, max_bytes)
-        return cls.learn(table["text"].combine_chunks(), table["label"].to_numpy() == 1, training)
-
-    @classmethod
-    def learn(cls, texts: pa.Array, toxic: np.ndarray, training: Training) -> "ToxicityClassifier":
-        """Fit the machine to collected examples."""
-        sentences = sentences_of(texts if len(texts) else pa.array([""]))
-        guilty = toxic[sentences.text]
-        if guilty.all() or not guilty.any():
-            return cls(Landmarks(["-"], training.kernel), np.zeros(1), 2.0 * guilty.any() - 1)
-
-        vocabulary = sentences.vocabulary.to_pylist()
-        odds, clean_texts = _association(sentences, toxic)
-        landmarks = _choose_landmarks(vocabulary, odds, clean_texts, training)
-        projection = landmarks.projection()
-
-        def coordinates(chosen: np.ndarray) -> np.ndarray:
-            return _similarities(sentences, chosen, landmarks) @ projection
-
-        word_weights = np.exp(odds)
-        clean, clean_rows = np.empty(0, int), np.empty((0, projection.shape[1]))
-        bias = 0.0
-        for _ in range(training.passes):
-            sums = sentences.sums(word_weights)
-            worst = sentences.worst(sums)
-            witnesses = worst[guilty[worst]]
-            hard = np.setdiff1d(worst[~guilty[worst] & (sums[worst] + bias > -1)], clean)
-            clean, clean_rows = np.append(clean, hard), np.vstack([clean_rows, coordinates(hard)])
-            signs = np.repeat([1.0, -1.0], [len(witnesses), len(clean)])
-            rows = np.vstack([coordinates(witnesses), clean_rows])
-            plane, bias = fit_svm(rows, signs, np.full(len(signs), training.cost))
-            weights = projection @ plane
-            word_weights = landmarks.weigh(vocabulary, weights)
-        return cls(landmarks, weights, bias)
-
-    def probabilities(self, batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-        """The scores of batches of texts. The kernel is evaluated only for words not seen yet."""
-        known, known_weights = pa.array([], pa.string()), np.empty(0)
-        for texts in batches:
-            margins, done = np.full(len(texts), -np.inf), 0
-            for chunk in chunks(texts):
-                if len(known) > REMEMBERED_WORDS:
-                    known, known_weights = known[:0], known_weights[:0]
-                sentences = _sentences_of_chunk(chunk)
-                place = pc.index_in(sentences.vocabulary, known).fill_null(-1).to_numpy().copy()
-                new = sentences.vocabulary.filter(place < 0)
-                place[place < 0] = len(known) + np.arange(len(new))
-                known = pa.concat_arrays([known, new])
-                new_weights = self.landmarks.weigh(new.to_pylist(), self.weights)
-                known_weights = np.append(known_weights, new_weights)
-                sums = sentences.sums(known_weights[place])
-                np.maximum.at(margins, sentences.text + done, sums + self.bias)
-                done += len(chunk)
-            yield sigmoid(MARGIN_LOG_ODDS * margins)
-
-    def score(self, text: str | Column = "text") -> Column:
-        """From 0 to 1, and at least 0.5 if a sentence lies on the toxic side of the boundary."""
+    def _weigh(self, words: list[str], memory: dict[str, float]) -> np.ndarray:
+        if len(memory) > REMEMBERED_WORDS:
+            memory.clear()
+        weights = np.fromiter(map(memory.get, words, repeat(np.nan)), float, len(words))
+        unknown = np.flatnonzero(np.isnan(weights))
+        new = [words[place] for place in unknown]
+        weights[unknown] = self.landmarks.compare(new).weigh(self.weights)
+        memory.update(zip(new, weights[unknown].tolist()))
+        return weights
+
+    def _margins(self, texts: pa.Array, memory: dict[str, float]) -> np.ndarray:
+        sentences = _sentences_of_chunk(texts)
+        sums = sentences.sums(self._weigh(sentences.vocabulary.to_pylist(), memory))
+        worst = sentences.worst(sums)
+        count = np.bincount(sentences.text[worst], minlength=len(texts))
+        mean = np.bincount(sentences.text[worst], sums[worst], len(texts)) / np.maximum(count, 1)
+        return np.where(count > 0, mean + self.bias, -np.inf)
+
+    def probabilities(self, texts: pa.Array, memory: dict[str, float]) -> np.ndarray:
+        """Each text's score. The kernel is evaluated only for words that ``memory`` lacks."""
+        margins = [self._margins(chunk, memory) for chunk in chunks(texts)]
+        return sigmoid(MARGIN_LOG_ODDS * np.concatenate([np.empty(0), *margins]))
+
+    def score(self, spark: SparkSession, text: str | Column = "text") -> Column:
+        """From 0 to 1: at least 0.5 if the worst sentences are on the toxic side on average."""
+        # A worker keeps a broadcast from task to task, and with it the words it has weighed.
+        memory = spark.sparkContext.broadcast({})
 
         @F.arrow_udf("double")
-        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for scores in self.probabilities(batches):
-                yield pa.array(scores)
+        def toxicity(texts: pa.Array) -> pa.Array:
+            return pa.array(self.probabilities(texts, memory.value))
 
         return toxicity(text_of(text))
+
+
+def learn(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityClassifier:
+    """Fit the machine to collected examples."""
+    sentences = sentences_of(texts if len(texts) else pa.array([""]))
+    guilty = toxic[sentences.text]
+    if guilty.all() or not guilty.any():
+        margin = 1.0 if guilty.any() else -1.0
+        return ToxicityClassifier(Landmarks(["-"], training.kernel), np.zeros(1), margin)
+
+    vocabulary = sentences.vocabulary.to_pylist()
+    odds, clean_texts = _association(sentences, toxic)
+    landmarks = _choose_landmarks(vocabulary, odds, clean_texts, training)
+    similarities, projection = landmarks.compare(vocabulary), landmarks.projection()
+
+    def coordinates(chosen: np.ndarray) -> np.ndarray:
+        words, length = sentences.words(chosen), sentences.length[chosen]
+        rows = similarities.summed(words, length, len(projection)) @ projection
+        return rows.astype(np.float32)
+
+    def disguised(insults: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spellings, shares = _disguises(Counter(vocabulary[word] for word in insults))
+        each = np.arange(len(spellings))
+        rows = landmarks.compare(spellings).summed(each, np.ones_like(each), len(projection))
+        return (rows @ projection).astype(np.float32), shares * training.toxic_cost
+
+    word_weights, bias, clean = np.exp(odds), -np.inf, np.empty(0, int)
+    for _ in range(training.passes):
+        worst = sentences.worst(sentences.sums(word_weights))
+        witnesses = worst[guilty[worst]]
+        clean = np.union1d(clean, worst[~guilty[worst] & run_starts(sentences.text[worst])])
+        said = sentences.words(witnesses)
+        examples = [
+            (coordinates(clean), np.full(len(clean), -training.clean_cost)),
+            (coordinates(witnesses), np.full(len(witnesses), training.toxic_cost)),
+            disguised(said[word_weights[said] + bias > INSULT_MARGIN]),
+        ]
+        rows, signed_costs = map(np.concatenate, zip(*examples))
+        plane, bias = fit_svm(rows, np.sign(signed_costs), np.abs(signed_costs))
+        weights = projection @ plane
+        word_weights = similarities.weigh(weights)
+    return ToxicityClassifier(landmarks, weights, bias)
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    max_rows: int = MAX_TRAINING_ROWS,
+    max_bytes: int = MAX_TRAINING_BYTES,
+    training: Training = Training(),
+) -> ToxicityClassifier:
+    """Learn from labelled texts that are not held out, at most ``max_rows`` and ``max_bytes``.
+
+    Unless both classes have a text with words, all texts with words get the same score, which
+    is above 0.5 only if all examples are toxic.
+    """
+    sample = labelled_sample(docs, labels, label, max_rows, balanced=True)
+    table = _within_bytes(sample, max_bytes)
+    return learn(table["text"].combine_chunks(), table["label"].to_numpy() == 1, training)

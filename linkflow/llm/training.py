@@ -48,6 +48,6 @@ def labelled_sample(
 
 
 def score_report(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
-    """For every row: ``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from the threshold)."""
+    """Per row: ``doc_id``, ``held_out``, ``score`` and, by the threshold, ``predicted``."""
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
