@@ -39,8 +39,8 @@ SENTENCE_WORDS = 16
 WORDS_FOR_ONE_MORE = (25, 200, 300)
 # A worker starts its memory of word weights afresh when it holds this many.
 REMEMBERED_WORDS = 600_000
-# A word with this margin by itself is an insult. Training also shows so many of them in disguise.
-INSULT_MARGIN, DISGUISED_INSULTS = 0.8, 200
+# An insult has this margin by itself, and so many uses. Training also shows some in disguise.
+INSULT_MARGIN, INSULT_USES, DISGUISED_INSULTS = 0.5, 6, 200
 # The log-odds that a margin of one stands for.
 MARGIN_LOG_ODDS = 4.0
 
@@ -53,7 +53,8 @@ class Training:
     landmarks: int = 512
     toxic_cost: float = 2.0
     clean_cost: float = 0.4
-    passes: int = 3
+    disguised_cost: float = 0.3
+    passes: int = 6
 
 
 @dataclass(frozen=True)
@@ -154,6 +155,8 @@ def _disguises(insults: Counter) -> tuple[list[str], np.ndarray]:
     """The commonest insults with a character inserted at each place, and their shares of uses."""
     spellings, shares = [], []
     for word, uses in insults.most_common(DISGUISED_INSULTS):
+        if uses < INSULT_USES:
+            break
         places = range(1, len(word), 1 + len(word) // 16)
         spellings += [f"{word[:at]}*{word[at:]}" for at in places]
         shares += [uses / len(places) for _ in places]
@@ -234,7 +237,7 @@ def learn(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityCla
         spellings, shares = _disguises(Counter(vocabulary[word] for word in insults))
         each = np.arange(len(spellings))
         rows = landmarks.compare(spellings).summed(each, np.ones_like(each), len(projection))
-        return (rows @ projection).astype(np.float32), shares * training.toxic_cost
+        return (rows @ projection).astype(np.float32), shares * training.disguised_cost
 
     word_weights, bias, clean = np.exp(odds), -np.inf, np.empty(0, int)
     for _ in range(training.passes):
@@ -242,10 +245,11 @@ def learn(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityCla
         witnesses = worst[guilty[worst]]
         clean = np.union1d(clean, worst[~guilty[worst] & run_starts(sentences.text[worst])])
         said = sentences.words(witnesses)
+        is_insult = (word_weights + bias > INSULT_MARGIN) & (clean_texts == 0)
         examples = [
             (coordinates(clean), np.full(len(clean), -training.clean_cost)),
             (coordinates(witnesses), np.full(len(witnesses), training.toxic_cost)),
-            disguised(said[word_weights[said] + bias > INSULT_MARGIN]),
+            disguised(said[is_insult[said]]),
         ]
         rows, signed_costs = map(np.concatenate, zip(*examples))
         plane, bias = fit_svm(rows, np.sign(signed_costs), np.abs(signed_costs))
