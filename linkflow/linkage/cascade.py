@@ -13,7 +13,7 @@ from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
 from linkflow.linkage.spread import link_spread
 from linkflow.linkage.tiers import STANDARD_TIERS, ExactTier, Tier, Tiers
 from linkflow.operators.joins import separate, stack
-from linkflow.operators.sizes import oversized
+from linkflow.operators.sizes import fit_in_task, oversized
 from linkflow.runtime import materialise, together
 
 
@@ -82,7 +82,7 @@ def cascade(pool: Pool, tiers: Tiers = STANDARD_TIERS, one_to_one: bool = False)
         raise ValueError("a cascade needs at least one tier, and only the first may be exact")
 
     large_sites = oversized(pool.events(), pool.scope)
-    if large_sites.isEmpty():
+    if fit_in_task(large_sites.sparkSession, pool.at_most) or large_sites.isEmpty():
         return Linkage(link_colocated(pool, tiers, one_to_one), pool.scope, tiers[0])
 
     large_sites = materialise(large_sites)

@@ -15,9 +15,8 @@ def numbered_keys(pool: Pool) -> DataFrame:
     """The pool's complete attendance keys (``primary_key``), with repeats numbered."""
     order = [AT, "encntr_id"]
     claims = pool.attendances.where(is_complete("primary_key"))
-    return number_repeated_keys(
-        claims.select(*pool.scope, "primary_key", *order), pool.scope, "primary_key", order
-    )
+    claims = claims.select(*pool.scope, "primary_key", *order)
+    return number_repeated_keys(claims, pool.scope, "primary_key", order, pool.at_most)
 
 
 def _gate(name: str, observed: str, expected: str, passes_if: str = "=") -> Column:

@@ -62,11 +62,15 @@ def within_reach(attendances: DataFrame, arrivals: DataFrame, window_us: int) ->
 
 @dataclass(frozen=True)
 class Pool:
-    """Arrivals and attendances that are free to be linked, within equal values of ``scope``."""
+    """Arrivals and attendances that are free to be linked, within equal values of ``scope``.
+
+    ``at_most`` bounds their number where it is known, which can spare a job that measures them.
+    """
 
     arrivals: DataFrame
     attendances: DataFrame
     scope: Sequence[str] = BY_HOSPITAL
+    at_most: int | None = None
 
     @classmethod
     def of(

@@ -5,19 +5,26 @@ and nodes of one name merge. Ranks are hashes that change from pass to pass, so
 shrinks by a constant factor each time (Lacki, Mirrokni and Wlodarczyk, "Connected Components at
 Scale via Local Contractions", 2018). Only the first pass ranks by the node itself, which at once
 collapses every group that is tied to its smallest member. No node's neighbours are ever gathered
-into a list.
+into a list. Once the edges that remain are counted to fit in a task, that task finishes them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.operators.joins import lookup
-from linkflow.runtime import materialise
+from linkflow.operators.sizes import fit_in_task
+from linkflow.runtime import counting, materialise, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return materialise(edges.where("a <> b").select(*ends).distinct())
+    return edges.where("a <> b").select(*ends).distinct()
 
 
 def _merged_names(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -29,6 +36,19 @@ def _merged_names(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("component", rank("component")).alias("component"))
 
 
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook every edge's greater root to its lesser, and shorten all paths, until none differ."""
+    pairs = [np.column_stack(batch.columns) for batch in batches]
+    nodes, ends = np.unique(np.vstack([np.empty((0, 2), np.int64), *pairs]), return_inverse=True)
+    root, ends = np.arange(len(nodes)), ends.reshape(-1, 2)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    yield pa.record_batch([nodes, nodes[root]], ["node", "component"])
+
+
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its component; a node without edges stands for itself."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("_name"))
@@ -41,14 +61,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    edges = _simple(edges)
+    edges, remaining = counting(materialise, edges.select("a", "b").where("a <> b"))
     passes = []
-    while not passes or not edges.isEmpty():
+    while not fit_in_task(edges.sparkSession, remaining):
         names = materialise(_merged_names(edges, len(passes)))
         passes.append(names)
-        edges = _simple(relabel(relabel(edges, "a", names), "b", names))
+        contracted = relabel(relabel(edges, "a", names), "b", names)
+        edges, remaining = counting(materialise, _simple(contracted))
 
-    components = passes.pop()
+    components = materialise(edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint"))
     for names in reversed(passes):
         components = relabel(names, "component", components)
     return components

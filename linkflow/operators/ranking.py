@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.operators.joins import lookup, separate
-from linkflow.operators.sizes import oversized
+from linkflow.operators.sizes import fit_in_task, oversized
 from linkflow.runtime import materialise
 
 
@@ -35,10 +35,12 @@ def with_position(
     order: Sequence[Column | str],
     name: str = "position",
     size: str | None = None,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 and, if a ``size`` column is named, count them.
 
-    Rows that tie take successive numbers. ``rows`` is read more than once.
+    Rows that tie take successive numbers. ``rows`` is read more than once, unless ``at_most``
+    tells that all of them fit in a task.
     """
 
     def in_one_task(rows: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def with_position(
         return numbered
 
     large_groups = oversized(rows, group)
-    if large_groups.isEmpty():
+    if fit_in_task(rows.sparkSession, at_most) or large_groups.isEmpty():
         return in_one_task(rows)
     large, small = separate(rows, materialise(large_groups))
     return in_one_task(small).unionByName(by_ranges(large))

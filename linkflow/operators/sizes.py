@@ -14,6 +14,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def fit_in_task(spark: SparkSession, rows: int | None) -> bool:
+    """Whether a number of rows is known, and so small that no group of them needs measuring."""
+    return rows is not None and rows <= task_rows(spark)
+
+
 def oversized(rows: DataFrame, group: Sequence[str], factor: int = 1) -> DataFrame:
     """The groups that have to be split, having more than ``factor`` times a task's rows."""
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))

@@ -46,7 +46,11 @@ def ambulance_attendances(attendances: DataFrame) -> DataFrame:
 
 
 def number_repeated_keys(
-    rows: DataFrame, scope: Sequence[str], key: str, order: Sequence[str]
+    rows: DataFrame,
+    scope: Sequence[str],
+    key: str,
+    order: Sequence[str],
+    at_most: int | None = None,
 ) -> DataFrame:
     """Give each row of a complete key that repeats within the scope the suffix ``- dupe n``.
 
@@ -55,7 +59,8 @@ def number_repeated_keys(
     """
     group = [key, *scope]
     ranking = [F.asc_nulls_last(name) for name in order]
-    complete = with_position(rows.where(is_complete(key)), group, ranking, "_place", "_claims")
+    complete = rows.where(is_complete(key))
+    complete = with_position(complete, group, ranking, "_place", "_claims", at_most)
     suffix = F.when(F.col("_claims") > 1, F.concat(F.lit(REPEAT_MARK), "_place")).otherwise("")
     numbered = complete.withColumn(key, F.concat(key, suffix)).drop("_place", "_claims")
     return numbered.unionByName(rows.where(~is_complete(key)))

@@ -14,7 +14,8 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from linkflow.sources.filesystem import SharedPath
 
@@ -63,6 +64,15 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def counting(
+    write: Callable[[DataFrame], Any], rows: DataFrame, which: Column | None = None
+) -> tuple[Any, int]:
+    """The result of writing ``rows``, and how many were written, which takes no job of its own."""
+    tally = Observation()
+    count = F.count("*") if which is None else F.count_if(which)
+    return write(rows.observe(tally, count.alias("rows"))), tally.get["rows"]
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
