@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 LINE_END = r"\r?\n"
 NULL_CELLS = ("", "NA")
 
+# A quoted cell runs on past the end of a line only if its closing quote ends a cell, and comes
+# within this many lines. Otherwise its opening quote is text, and swallows no later record.
+MAX_CELL_LINES = 10_000
+
 # Possessive repeats keep the regex engine from recursing, however long a cell is.
-_OPENED = r'[ \t]*+"(?:[^"]++|"")*+'
-_QUOTED = rf'{_OPENED}"'
-_CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!{LINE_END}|\z){_CELL}(?:,{_CELL})*+"
+_INSIDE = r'(?:[^"\n]++|"")*+'
+_OPENED = rf'[ \t]*+"{_INSIDE}'
+_CLOSING = r'"(?=[ \t]*+(?:,|\r?\n|\r?\z))'
+_QUOTED = rf'{_OPENED}(?:"|(?:\n{_INSIDE}){{1,{MAX_CELL_LINES}}}+{_CLOSING})'
+_CELL = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n|\z))*+"
+_RECORD = rf"(?!{LINE_END}|\r?\z){_CELL}(?:,{_CELL})*+"
 
 # Most records have no padding and nothing inside quotes that needs them, and simply split.
 _BARE = r'(?![ \t])[^",]*+(?<![ \t])'
@@ -50,7 +56,12 @@ def split_records(text: Column) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a record's first line leaves a quoted cell open. A quote within a cell opens none."""
-    return line.rlike(rf'^(?:(?:{_QUOTED}|(?![ \t]*+"))[^,]*+,)*+{_OPENED}\z')
+    return line.rlike(rf'^(?:(?:{_OPENED}"|(?![ \t]*+"))[^,]*+,)*+{_OPENED}\z')
+
+
+def closes_cell(line: Column) -> Column:
+    """Whether a line's first undoubled quote can end a cell opened above; null if it has none."""
+    return F.when(line.rlike(f'^{_INSIDE}"'), line.rlike(f"^{_INSIDE}{_CLOSING}"))
 
 
 def split_cells(record: Column) -> Column:

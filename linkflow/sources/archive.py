@@ -6,7 +6,6 @@ This is how past mornings are replayed: the import then reads the folder as it d
 import re
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -20,11 +19,22 @@ from linkflow.sources.filesystem import SharedPath
 
 ship_with_tasks(__name__)
 
+# File systems allow 255, of which the name of a checksum file takes five more.
+_MAX_NAME_BYTES = 250
+
 
 def _stored_name(file_name: str) -> str:
-    """Percent-encode whatever could leave the folder, hide the file or upset a file system."""
-    encoded = quote(file_name, safe=" ()")
-    return re.sub(r"^[._]|_$", lambda mark: f"%{ord(mark[0]):02X}", encoded)
+    """Percent-encode whatever could leave the folder, hide the file or upset a file system.
+
+    Where the name then still fits, so is everything beyond ASCII, which suits every locale.
+    """
+
+    def encoded(mark: re.Match) -> str:
+        return "".join(f"%{byte:02X}" for byte in mark[0].encode())
+
+    safe = re.sub(r"[\x00-\x1f/\\:]|%(?=[0-9A-F]{2})|^[._]|_\Z", encoded, file_name)
+    portable = re.sub(r"[^\x00-\x7f]", encoded, safe)
+    return portable if len(portable) <= _MAX_NAME_BYTES else safe
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +55,8 @@ class UnpackedFolder(DropFolder):
     """A drop folder that is filled from an archive, and reports files by their archived names."""
 
     def file_name(self, stored_name: Column) -> Column:
-        return F.url_decode(stored_name)
+        literal = F.regexp_replace(stored_name, "%(?![0-9A-F]{2})", "%25")
+        return F.url_decode(F.replace(literal, F.lit("+"), F.lit("%2B")))
 
     def land(self, files: DataFrame) -> "UnpackedFolder":
         """Have the executors write the files. Each appears whole, also if a task is retried."""

@@ -1,6 +1,5 @@
 """The folder into which the ambulance service drops its extract files."""
 
-import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -11,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from linkflow.sources.extracts import NO_DATE, STANDARD_LAYOUT, Extracts, Layout, file_date
-from linkflow.sources.filesystem import SharedPath
+from linkflow.sources.filesystem import SharedPath, literally
 
 LOADED = "loaded"
 PENDING = "pending"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TASK_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ class DropFolder:
     """A flat folder of extracts.
 
     Files up to ``whole_file_bytes`` are read as one value each, by one task. Larger ones
-    are read by many tasks. As everywhere in Spark, names that start with a dot or an underscore
-    mark uploads in progress and are ignored.
+    are read by many tasks, to the same records. As everywhere in Spark, names that start with a
+    dot or an underscore mark uploads in progress and are ignored.
     """
 
     spark: SparkSession
@@ -60,35 +60,38 @@ class DropFolder:
         # A file copied in with an old modification time must not be taken for one seen before.
         options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
         files = self._files(self.spark.readStream.options(**options))
-        return files.select("file_name", "modificationTime")
+        return files.select("path")
 
     def read_landed(self, landed: DataFrame) -> Extracts:
-        """Parse the files of one batch of :meth:`watch`; older files are not opened."""
-        (earliest,) = landed.agg(F.min(F.unix_micros("modificationTime"))).first()
-        since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        recent = self._files(self.spark.read).where(F.col("modificationTime") >= since)
-        return self._parse(recent.join(landed, "file_name", "left_semi"))
-
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(self.path)
+        """Parse the files of one batch of :meth:`watch`; no other file is listed or opened."""
+        paths = [path for (path,) in landed.collect()]
+        return self._parse(self._files(self.spark.read, paths)) if paths else self.read([])
+
+    def _files(
+        self, reader: DataFrameReader | DataStreamReader, paths: list[str] | None = None
+    ) -> DataFrame:
+        source = list(map(literally, paths)) if paths else self.path
+        files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(source)
         return files.withColumn("file_name", self.file_name(F.substring_index("path", "/", -1)))
 
     def _parse(self, files: DataFrame) -> Extracts:
         is_small = F.col("length") <= self.whole_file_bytes
+        # The large files' paths are a small part of the listing that Spark holds for the scan.
+        small_bytes, large = files.agg(
+            F.sum(F.when(is_small, F.col("length"))), F.collect_list(F.when(~is_small, files.path))
+        ).first()
+        # Many short files share a task, so that they do not each leave an output file.
+        tasks = max(self.spark.sparkContext.defaultParallelism, (small_bytes or 0) // _TASK_BYTES)
         texts = files.where(is_small).selectExpr("file_name", "string(content) AS content")
-        extracts = Extracts.from_texts(texts, self.layout)
-        # A small part of the listing that Spark holds for the scan anyway.
-        large = [path for (path,) in files.where(~is_small).select("path").collect()]
-        if not large:
-            return extracts
-        by_line = Extracts.from_lines(self._lines(large), self.layout)
-        return Extracts(extracts.rows.unionByName(by_line.rows))
+        extracts = Extracts.from_texts(texts.coalesce(tasks), self.layout, deal_out=False)
+        if large:
+            extracts += Extracts.from_lines(self._lines(large), self.layout)
+        return extracts
 
     def _lines(self, paths: list[str]) -> DataFrame:
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
         stored_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-        return self.spark.read.text(literal_paths, lineSep="\n").select(
+        return self.spark.read.text(list(map(literally, paths)), lineSep="\n").select(
             self.file_name(stored_name).alias("file_name"),
             order.alias("order"),
             F.col("value").alias("line"),

@@ -17,7 +17,7 @@ from linkflow.operators.columns import computed_once
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import with_position
 from linkflow.operators.timeline import AT
-from linkflow.runtime import materialise
+from linkflow.runtime import counting, materialise
 from linkflow.sources.lines import join_into_records, text_of_lines
 
 OK = "ok"
@@ -132,6 +132,35 @@ def column_drift(files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFram
     )
 
 
+def joint_columns(headers: DataFrame, batch: Column, layout: Layout) -> DataFrame:
+    """Every accepted header held against all those that have the same value of ``batch``.
+
+    ``width`` counts the batch's column names. ``missing`` lists the expected ones that none of its
+    files has, and ``extra`` the unexpected. ``own_missing`` and ``own_extra`` say the same of the
+    file alone, which ``is_bad`` if it has its part in either.
+    """
+    expected = F.lit(layout.names())
+
+    def listed(names: Column) -> Column:
+        return F.array_join(F.sort_array(names), ",")
+
+    accepted = headers.where(F.col("status") == OK).withColumn("batch", batch)
+    names = accepted.select("batch", F.explode("names").alias("name")).groupBy("batch")
+    joint = names.agg(F.collect_set("name").alias("joint")).select(
+        "batch",
+        F.size("joint").alias("width"),
+        listed(F.array_except(expected, "joint")).alias("missing"),
+        listed(F.array_except("joint", expected)).alias("extra"),
+    )
+    return (
+        lookup(accepted, joint, ["batch"])
+        .withColumn("own_missing", listed(F.array_except(expected, "names")))
+        .withColumn("own_extra", listed(F.array_except("names", expected)))
+        .withColumn("is_bad", F.concat("missing", "own_extra") != "")
+        .drop("status", "names")
+    )
+
+
 def _names_once(lines: DataFrame) -> DataFrame:
     """Keep a file's column ``names`` on its record 0 only, and their number in ``width``."""
     names = F.expr("IF(record_no = 0, names, NULL)")
@@ -157,23 +186,31 @@ def _name_cells(lines: DataFrame) -> DataFrame:
 class Extracts:
     """Parsed files. ``rows`` holds each file's records and, as its record 0, its header.
 
-    Keeping both in one frame lets a job get records, column names and rejects from a single read.
+    Keeping both in one frame lets a job store records, column names and rejects in a single read.
+    ``files`` has the headers alone, which are found without splitting any record.
     """
 
     rows: DataFrame
+    files: DataFrame
+    stored_records: int | None = None
 
     @classmethod
-    def from_texts(cls, files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> "Extracts":
+    def from_texts(
+        cls, files: DataFrame, layout: Layout = STANDARD_LAYOUT, deal_out: bool = True
+    ) -> "Extracts":
         """Parse files that each fit in a row.
 
-        Records are dealt out before they are split into cells, which is most of the work. So one
-        long file keeps many tasks busy, and many short ones do not each leave an output file.
+        With ``deal_out`` records are shuffled before they are split into cells, which is most of
+        the work, so that one long file keeps many tasks busy.
         """
         records = F.coalesce(csv_text.split_records(F.col("body")), F.array())
         after_header = F.concat(F.array(F.lit(None)), records)
         numbered = F.posexplode(after_header).alias("record_no", "record")
-        lines = read_headers(files, layout).select(*_HEADER_FACTS, numbered)
-        return cls(_name_cells(_names_once(lines).repartition("file_name", "record_no")))
+        headers = read_headers(files, layout)
+        lines = _names_once(headers.select(*_HEADER_FACTS, numbered))
+        if deal_out:
+            lines = lines.repartition("file_name", "record_no")
+        return cls(_name_cells(lines), headers)
 
     @classmethod
     def from_lines(cls, lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> "Extracts":
@@ -188,16 +225,20 @@ class Extracts:
         body = lookup(lines, headers.select("file_name", "header_line"), ["file_name"], "inner")
         records = join_into_records(body.where(F.col(AT) > F.col("header_line")))
         parts = [headers.withColumn("record_no", F.lit(0)), lookup(records, headers, ["file_name"])]
-        return cls(_name_cells(_names_once(stack(parts))))
+        return cls(_name_cells(_names_once(stack(parts))), headers)
 
     def stored(self, wanted: Column | None = None) -> "Extracts":
         """Read the files now, keeping all headers and the ``wanted`` records."""
         rows = self.rows if wanted is None else self.rows.where((F.col("record_no") == 0) | wanted)
-        return Extracts(materialise(rows))
+        rows, records = counting(materialise, rows, F.col("record_no") > 0)
+        return Extracts(rows, rows.where("record_no = 0"), records)
+
+    def __add__(self, other: "Extracts") -> "Extracts":
+        return Extracts(stack([self.rows, other.rows]), stack([self.headers(), other.headers()]))
 
     def headers(self) -> DataFrame:
         """``file_name``, ``status`` and column ``names`` of every file that was read."""
-        return self.rows.where("record_no = 0").select("file_name", "status", "names")
+        return self.files.select("file_name", "status", "names")
 
     def records(self) -> DataFrame:
         """``file_name``, ``record_no`` and the extract columns, as text."""

@@ -1,11 +1,17 @@
 """Small file operations on whatever storage the Spark session can reach (HDFS, S3, local)."""
 
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """The path with every character escaped that Spark would take for part of a pattern."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class SharedPath:
     """A file or folder, accessed with the session's own Hadoop configuration and credentials."""
 
@@ -21,24 +27,33 @@ class SharedPath:
     def __truediv__(self, name: str) -> "SharedPath":
         return SharedPath(self.spark, f"{self.path}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same in every session."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def claim(self) -> Callable[[], None]:
+        """Take this path, which must be unused. The function returned removes what is put there."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        return lambda: self._files.delete(self._path, True)
+
     def make_temporary(self) -> Callable[[], None]:
         """Create this folder, which must be new, and have it removed when the application ends.
 
         The function returned removes it sooner.
         """
-        if self.exists():
-            raise FileExistsError(self.path)
+        remove = self.claim()
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
         def release() -> None:
-            self._files.delete(self._path, True)
+            remove()
             self._files.cancelDeleteOnExit(self._path)
 
         return release

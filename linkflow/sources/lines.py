@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.functions.csv_text import ends_inside_quotes
+from linkflow.functions.csv_text import MAX_CELL_LINES, closes_cell, ends_inside_quotes
 from linkflow.operators.running import Aggregate, running
 from linkflow.operators.timeline import AT
 from linkflow.runtime import materialise
@@ -25,15 +25,17 @@ def join_into_records(lines: DataFrame) -> DataFrame:
 
     Whether a line ends inside quotes can depend on whether it starts inside them, so both cases are
     worked out. A line then passes that state on, flips it, or fixes it regardless. The state before
-    a line follows from the last one that fixed it and the number of flips since.
+    a line follows from the last one that fixed it and the number of flips since. No line ends
+    inside quotes unless the next quote closes a cell soon enough, which bounds every record.
     """
     line = F.col("line")
     effects = {
         "opens": ends_inside_quotes(line),
         "stays_open": ends_inside_quotes(F.concat(F.lit('"'), line)),
+        "closes": closes_cell(line),
         "blank": line.isin("", "\r"),
     }
-    facts = lines.withColumns(effects).select(*_PLACE, *effects)
+    facts = _open_only_if_closed(lines.withColumns(effects).select(*_PLACE, *effects))
     facts = _with_earlier(facts, "flips", F.sum, "int(opens AND NOT stays_open)")
     # The line number ranks these marks, and the lowest bit holds the state net of earlier flips.
     mark = f"IF(opens = stays_open, {AT} * 2 + ((int(opens) + flips) & 1), 0)"
@@ -48,6 +50,18 @@ def join_into_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def _open_only_if_closed(facts: DataFrame) -> DataFrame:
+    facts = materialise(facts)
+    quotes = facts.selectExpr(*_PLACE, f"IF(closes IS NULL, NULL, struct({AT}, closes)) AS quote")
+    ahead = running(quotes, ["file_name"], {}, {"quote": F.min}, _LINES_PER_SLICE)
+    closed = f"nvl(quote_after.closes AND quote_after.{AT} - {AT} <= {MAX_CELL_LINES}, false)"
+    return (
+        facts.join(ahead.select(*_PLACE, "quote_after"), _PLACE)
+        .withColumns({name: F.expr(f"{name} AND {closed}") for name in ("opens", "stays_open")})
+        .drop("closes", "quote_after")
+    )
+
+
 def _with_earlier(facts: DataFrame, name: str, aggregate: Aggregate, value: str) -> DataFrame:
     """Add the aggregate of a SQL expression over the file's earlier lines; 0 if there are none."""
     facts = materialise(facts)

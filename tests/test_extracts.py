@@ -2,11 +2,13 @@
 
 import csv
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from linkflow import schema
+from linkflow.functions.csv_text import MAX_CELL_LINES
 from linkflow.sources.archive import UnpackedFolder
 from linkflow.sources.drop_folder import DropFolder, pending_days
 from linkflow.sources.extracts import Layout
@@ -109,6 +111,28 @@ def test_written_records_are_read_back_exactly(extracts, name):
     assert records_in(extracts, name, *COLUMNS) == expected
 
 
+def test_broken_quoting_loses_no_record_whatever_the_size_of_the_file(spark, tmp_path):
+    def with_open_quote(at: int, count: int, last: str = '"a, b"') -> str:
+        cells = {count - 1: last, at: '"no bed'}
+        return "".join(f"H,,{n},A1,{cells.get(n, '')}\n" for n in range(count))
+
+    rng, parts = random.Random(7), ["a", ",", ",", '"', '"', "\n", "\r\n", "\r", " "]
+    bodies = {f"at {at}": with_open_quote(at, 100) for at in (0, 50, 99)}
+    bodies["closed in time"] = with_open_quote(0, MAX_CELL_LINES + 1, '5"')
+    bodies["closed too late"] = with_open_quote(0, MAX_CELL_LINES + 2, '5"')
+    bodies |= {f"noise {n}": "".join(rng.choices(parts, k=60)) for n in range(30)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes((FIVE_CELLS + body).encode())
+
+    whole, by_line = (
+        rows_of(DropFolder(spark, str(tmp_path), whole_file_bytes=limit).read().records())
+        for limit in (10**6, 0)
+    )
+    assert whole == by_line
+    counts = Counter(name for name, *_ in whole)
+    assert [counts[name] for name in list(bodies)[:5]] == [100, 100, 100, 1, MAX_CELL_LINES + 2]
+
+
 def test_only_the_files_of_days_missing_from_the_target_are_read(spark, path):
     folder = DropFolder(spark, path)
     target = frame(spark, [(date(2025, 11, 2),), (None,)], date_at_hospital="date")
@@ -129,6 +153,7 @@ def test_a_sender_may_use_headings_of_its_own(spark, tmp_path):
 
 def test_archived_names_survive_unpacking_and_stay_inside_the_folder(spark, tmp_path):
     names = sorted(["../up.csv", ".hidden", "_x", "a b+c%20:é*[1].csv", "x._COPYING_", "a,b=c"])
+    names = sorted([*names, "é" * 110 + ".csv", "%" * 200, "%C3%A9"])
     files = frame(spark, [(name, PLAIN) for name in names], file_name="string", content="string")
     folder = UnpackedFolder(spark, str(tmp_path / "drop")).land(files)
     assert [entry.name for entry in tmp_path.iterdir()] == ["drop"]
