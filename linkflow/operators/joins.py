@@ -1,4 +1,4 @@
-"""Joins in which null is a key like any other."""
+"""Joins that say what becomes of null keys."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -18,6 +18,12 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def attach(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Left-join ``facts`` on a key in which null matches nothing, and so is not shuffled at all."""
+    joined = rows.where(F.isnotnull(key)).join(facts, key, "left")
+    return stack([rows.where(F.isnull(key)), joined])
+
+
 def exclude(rows: DataFrame, used: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``used``. Unlike ``NOT IN``, a null hides only nulls."""
     return lookup(rows, used.select(*keys).distinct(), keys, "left_anti")

@@ -9,19 +9,26 @@ Both inputs carry their time in ``at_us``, as microseconds; rows without one are
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkflow.functions.times import floor_to
+from linkflow.functions.times import DAY_S, SECOND_US, floor_to
 from linkflow.operators.joins import lookup, stack
+from linkflow.operators.tiles import join_in_tiles
 
 AT = "at_us"
 
 Side = Literal["left", "right"]
 
 _WINDOWS_PER_SLICE = 4
+_DAY_US = DAY_S * SECOND_US
+_MAX_DAY_RANGES = 32
 
 
 def _sliced(rows: DataFrame, width: int, reach: int) -> DataFrame:
@@ -35,6 +42,28 @@ def _slice_width(window_us: int) -> int:
     return max(_WINDOWS_PER_SLICE * window_us, 1)
 
 
+def near_days_of(rows: DataFrame, distance_us: int) -> Column:
+    """Whether an event lies near the day of one of ``rows``, in ranges that Parquet can prune.
+
+    A stray row adds its own day and not all those between. Should the days be too scattered for
+    one filter, the ranges with the shortest breaks are read as one.
+    """
+    days = rows.select(floor_to(AT, _DAY_US)).dropna().distinct().collect()
+    days = sorted(day for (day,) in days)
+    if not days:
+        return F.lit(False)
+    breaks = [(later - day, day, later) for day, later in pairwise(days) if later - day > _DAY_US]
+    kept = sorted(bounds for _, *bounds in nlargest(_MAX_DAY_RANGES - 1, breaks))
+    edges = [days[0], *(day for bounds in kept for day in bounds), days[-1]]
+    return reduce(
+        or_,
+        (
+            F.col(AT).between(first - distance_us, last + _DAY_US + distance_us)
+            for first, last in zip(edges[::2], edges[1::2], strict=True)
+        ),
+    )
+
+
 def sum_between(value: Column, in_order: WindowSpec, start_us: int, end_us: int) -> Column:
     """The sum over the rows at these distances from the current one, both included.
 
@@ -155,14 +184,14 @@ def pairs_within(
     """Every pair with equal non-null keys within the window, for results that list the pairs.
 
     Adds ``right_id``, ``lag_us`` (right minus left) and ``gap_us`` to the left columns. The time
-    slice is part of the join key, so a busy key is spread and distant rows never meet.
+    slice is part of the join key, so distant rows never meet, and a busy slice is cut into tiles.
+    Both sides are read more than once.
     """
     width = _slice_width(window_us)
     partners = _sliced(right, width, 0).select(*keys, "slice", right_id, F.col(AT).alias("_other"))
     lag = F.col("_other") - F.col(AT)
     return (
-        _sliced(left, width, window_us)
-        .join(partners, [*keys, "slice"])
+        join_in_tiles(_sliced(left, width, window_us), partners, [*keys, "slice"])
         .select(*left.columns, right_id, lag.alias("lag_us"), F.abs(lag).alias("gap_us"))
         .where(F.col("gap_us") <= window_us)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkflow.operators import checks, joins, ranking, timeline
 from linkflow.operators.components import connected_components
+from linkflow.operators.inversions import count_inversions
 from linkflow.operators.running import running, totals_at
 from tests.compare import rows_of
 from tests.samples import frame
@@ -97,7 +98,9 @@ def test_a_null_among_the_used_keys_hides_only_nulls(spark):
     assert rows_of(joins.exclude(rows, rows.where("NOT key <=> 1"), ["key"])) == [(1,)]
 
 
-def test_components_span_long_chains_and_stars(spark):
+@pytest.mark.parametrize("task_rows", [1_000, 5], ids=["in one task", "by contraction"])
+def test_components_span_long_chains_and_stars(with_task_rows, task_rows):
+    spark = with_task_rows(task_rows)
     chain = [(node, node + 1) for node in range(60)]
     star = [(100, node) for node in range(101, 160)] * 2
     edges = frame(spark, [*chain, *star, (200, 200), (-1, -2)], a="bigint", b="bigint")
@@ -106,6 +109,30 @@ def test_components_span_long_chains_and_stars(spark):
     assert found == [[-2, -1], list(range(61)), list(range(100, 160))]
 
 
+def test_the_pairs_of_one_key_at_one_instant_are_spread_over_many_tasks(with_task_rows):
+    rows = [("hot", 0, number) for number in range(60)] + [("cold", 0, 60), (None, 0, 61)]
+    left = frame(with_task_rows(100), rows, key="string", at_us="bigint", left_id="bigint")
+    right = left.withColumnRenamed("left_id", "right_id")
+    pairs = timeline.pairs_within(left, right, ["key"], WINDOW, "right_id")
+    found = rows_of(pairs, "left_id", "right_id", F.spark_partition_id())
+    assert [row[:2] for row in found] == [(a, b) for a in range(60) for b in range(60)] + [(60, 60)]
+    assert max(Counter(row[2] for row in found).values()) < 600
+
+
+@pytest.mark.parametrize("task_rows", [1_000, 9], ids=["whole", "in strips"])
+def test_inversions_equal_comparing_all_pairs(with_task_rows, task_rows):
+    rng = random.Random(3)
+    places = {(rng.choice("aaab"), rng.randrange(15), rng.randrange(15)) for _ in range(120)}
+    points = [(*place, rng.randrange(4)) for place in sorted(places)]
+
+    def weight(key: str, x: int, y: int, way: int) -> int:
+        return sum(w for k, a, b, w in points if k == key and way * (a - x) > 0 > way * (b - y))
+
+    rows = frame(with_task_rows(task_rows), points, key="string", x="int", y="int", w="bigint")
+    expected = [(*point[:3], weight(*point[:3], -1), weight(*point[:3], 1)) for point in points]
+    assert rows_of(count_inversions(rows, ["key"], "x", "y", ["w"])) == expected
+
+
 def test_checks_notice_repeated_and_differing_rows(spark):
     rows = frame(spark, [(1,), (None,), (None,)], key="int")
     checks.require_same_rows(rows, rows.repartition(2), "copy")
