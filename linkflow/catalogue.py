@@ -24,6 +24,11 @@ def queries_of(package: str) -> dict[str, Query]:
     }
 
 
+def stores_tables(query: Query) -> bool:
+    """Whether the query takes a ``store`` folder in which to keep the tables that it writes."""
+    return "store" in inspect.signature(query).parameters
+
+
 def all_queries() -> dict[str, Query]:
     """The queries of all packages."""
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}

@@ -1,6 +1,7 @@
 """Import ambulance handover extracts, link them to emergency attendances and report on them.
 
-The exit status is 0 when a job did its work or had none to do, and 1 when a gate stopped it.
+The exit status is 0 when a job did its work or had none to do, and 1 when a gate stopped it or
+held back every hospital.
 """
 
 import argparse
@@ -12,8 +13,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from linkflow import catalogue, settings
+from linkflow.plans.alerts import judge_days
 from linkflow.plans.backfill import backfill
-from linkflow.plans.batch import LOADED, NO_NEW_FILES, ImportRules
+from linkflow.plans.batch import SUCCESSFUL, ImportRules
 from linkflow.plans.catch_up import catch_up
 from linkflow.plans.daily import run_import, stage_only
 from linkflow.plans.relink import relink
@@ -23,8 +25,6 @@ from linkflow.sources.drop_folder import DropFolder
 from linkflow.sources.extracts import Layout
 from linkflow.sources.warehouse import open_feed
 
-_SUCCESSFUL = {LOADED, NO_NEW_FILES}
-
 
 class Commands:
     """One public method per command. Those that a gate can stop return the exit status."""
@@ -38,7 +38,8 @@ class Commands:
 
     @property
     def _store(self) -> ImportStore:
-        return ImportStore.under(self._spark, self.args.store, self.args.backup)
+        args = self.args
+        return ImportStore.under(self._spark, args.store, args.backup, args.quarantine)
 
     @property
     def _folder(self) -> DropFolder:
@@ -71,7 +72,7 @@ class Commands:
             self._folder, hospital=self.args.hospital, day=self.args.day, **self._job
         )
         print(json.dumps(asdict(report)))
-        return int(report.outcome not in _SUCCESSFUL)
+        return int(report.outcome not in SUCCESSFUL)
 
     def stage(self) -> None:
         """Write the pending batch to the staging table, ungated, and leave the target alone."""
@@ -86,7 +87,14 @@ class Commands:
         """Import each pending day as a batch of its own, for all hospitals."""
         outcomes = catch_up(self._folder, **self._job)
         print(json.dumps({str(day): outcome for day, outcome in outcomes.items()}))
-        return int(not _SUCCESSFUL.issuperset(outcomes.values()))
+        return int(any(outcome not in SUCCESSFUL for outcome in outcomes.values()))
+
+    def alerts(self) -> int:
+        """Judge every extract day without importing it, and fail if any day would."""
+        job = self._job
+        days = judge_days(self._folder, log=job.pop("store").log, **job)
+        self._deliver(days.orderBy("file_date"))
+        return int(not days.where("failed").isEmpty())
 
     def backfill(self) -> None:
         """Load a Parquet table of text records, setting bad ones aside."""
@@ -107,8 +115,13 @@ class Commands:
         self._store.restore(self._store.target)
 
     def export(self) -> None:
-        """Show or write out the target, the staging table, the backup or the run log."""
-        self._deliver(getattr(self._store, self.args.table).read())
+        """Show or write out the target, the staging table, the backup, the log or the rejects."""
+        store, table = self._store, self.args.table
+        self._deliver(store.rejects() if table == "quarantine" else getattr(store, table).read())
+
+    def publish(self) -> None:
+        """Give the target and the staging table names in the catalog, for plain SQL to read."""
+        self._store.publish(self.args.name, self.args.stage_name or f"{self.args.name}_stage")
 
     def compact(self) -> None:
         """Rewrite the target into few files, each holding a range of arrival days."""
@@ -122,7 +135,10 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query over a data set."""
-        self._deliver(catalogue.all_queries()[self.args.name](self._spark, self.args.data))
+        query, store = catalogue.all_queries()[self.args.name], self.args.store
+        if store and not catalogue.stores_tables(query):
+            raise SystemExit(f"{self.args.name} stores no tables, so it takes no --store")
+        self._deliver(query(self._spark, self.args.data, **({"store": store} if store else {})))
 
     def queries(self) -> None:
         """List the ready-made queries."""
@@ -143,6 +159,7 @@ _REPEATABLE = {"type": _key_value, "action": "append", "default": [], "metavar":
 def _store_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="folder of the target and the other tables")
     parser.add_argument("--backup", help="folder of the backup (default: inside the store)")
+    parser.add_argument("--quarantine", help="folder of the rejects (default: inside the store)")
 
 
 def _job_options(parser: argparse.ArgumentParser) -> None:
@@ -193,17 +210,22 @@ def build_parser() -> argparse.ArgumentParser:
         batch_command.add_argument("--hospital", help="the one hospital to import (default: all)")
     command(Commands.merge, _store_options)
     command(Commands.catch_up, _import_options)
+    command(Commands.alerts, _import_options, _output_options)
     command(Commands.backfill, _job_options).add_argument("records")
     command(Commands.relink, _job_options)
     command(Commands.adopt, _store_options).add_argument("table")
     command(Commands.restore, _store_options)
     export = command(Commands.export, _store_options, _output_options)
-    export.add_argument("table", choices=("target", "stage", "backup", "log"))
+    export.add_argument("table", choices=("target", "stage", "backup", "log", "quarantine"))
+    publish = command(Commands.publish, _store_options)
+    publish.add_argument("name", help="the target's name, with or without a database")
+    publish.add_argument("--stage-name", help="the staging table's name (default: NAME_stage)")
     command(Commands.compact, _store_options)
     command(Commands.superseded, _store_options)
     query = command(Commands.query, _output_options)
     query.add_argument("name", choices=catalogue.all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of the data set")
+    query.add_argument("--store", help="a folder in which to keep the tables that the query stores")
     command(Commands.queries)
     return parser
 

@@ -9,7 +9,7 @@ from linkflow.linkage.cascade import cascade
 from linkflow.linkage.pool import Pool
 from linkflow.operators.checks import require_equal_counts, require_unique
 from linkflow.operators.joins import lookup
-from linkflow.plans.batch import DEFAULT_RULES, LOADED, ImportRules, handover_rows
+from linkflow.plans.batch import DEFAULT_RULES, LOADED, NO_HOSPITAL, ImportRules, handover_rows
 from linkflow.plans.store import REJECTED_BACKLOG, ImportStore, MergeCounts
 from linkflow.records.arrivals import primary_key, type_records
 from linkflow.runtime import materialise, scratch_scope, together
@@ -17,7 +17,6 @@ from linkflow.sources import run_log
 
 JOB = "backfill"
 
-NO_HOSPITAL = "no_hospital"
 SUPERSEDED = "superseded"
 
 
@@ -46,6 +45,22 @@ def triage(records: DataFrame) -> DataFrame:
     )
 
 
+def link_backlog(
+    records: DataFrame,
+    attendances: DataFrame,
+    run_time: datetime,
+    rules: ImportRules = DEFAULT_RULES,
+) -> tuple[DataFrame, DataFrame]:
+    """The loadable text records as linked rows of the target, and the others with a ``reason``."""
+    rejects = materialise(triage(records).select("row_id", "reason"))
+    typed = type_records(records)
+    kept = typed.join(rejects, "row_id", "left_anti")
+    pool = Pool.of(kept, attendances, service=rules.service)
+    links = cascade(pool, rules.tiers, one_to_one=True).links()
+    _check(records, rejects, links)
+    return handover_rows(typed, links, run_time), records.join(rejects, "row_id")
+
+
 def backfill(
     records: DataFrame,
     attendances: DataFrame,
@@ -54,18 +69,10 @@ def backfill(
     rules: ImportRules = DEFAULT_RULES,
 ) -> MergeCounts:
     """Link text records with a unique ``row_id`` one to one, and upsert them into the target."""
-    spark = records.sparkSession
     run = store.log.start(JOB, run_time)
-    with scratch_scope(spark):
-        rejects = materialise(triage(records).select("row_id", "reason"))
-        typed = type_records(records)
-        kept = typed.join(rejects, "row_id", "left_anti")
-        pool = Pool.of(kept, attendances, service=rules.service)
-        links = cascade(pool, rules.tiers, one_to_one=True).links()
-
-        _check(records, rejects, links)
-        set_aside = {REJECTED_BACKLOG: records.join(rejects, "row_id")}
-        store.stage_batch(handover_rows(typed, links, run_time), set_aside, run)
+    with scratch_scope(records.sparkSession):
+        rows, set_aside = link_backlog(records, attendances, run_time, rules)
+        store.stage_batch(rows, {REJECTED_BACKLOG: set_aside}, run)
     merged = store.merge_stage()
     run.note(run_log.FINISHED, outcome=LOADED, target_rows=store.back_up(), **merged._asdict())
     return merged

@@ -15,10 +15,10 @@ from linkflow.linkage.pool import Pool, arrival_side, attendance_side
 from linkflow.linkage.tiers import STANDARD_TIERS, Tiers
 from linkflow.operators.joins import lookup
 from linkflow.operators.ranking import repeated
-from linkflow.records.arrivals import type_records
+from linkflow.records.arrivals import primary_key, type_records
 from linkflow.records.attendances import require_unique_keys
-from linkflow.runtime import materialise, together
-from linkflow.sources import warehouse
+from linkflow.runtime import counting, materialise, together
+from linkflow.sources import run_log, warehouse
 from linkflow.sources.extracts import Extracts, file_date
 
 # The outcomes of an import: its gates in the order in which they are judged, and success.
@@ -30,6 +30,14 @@ ROW_COUNT = "row_count"
 SHARED_ATTENDANCE = "shared_attendance"
 LOADED = "loaded"
 
+# An import of all hospitals may also end with every one of them, or only some, set aside.
+NOTHING_LOADED = "nothing_loaded"
+PARTLY_LOADED = "partly_loaded"
+SUCCESSFUL = (LOADED, PARTLY_LOADED, NO_NEW_FILES)
+
+# Why a record is set aside before any gate.
+NO_HOSPITAL = "no_hospital"
+
 
 @dataclass(frozen=True)
 class ImportRules:
@@ -44,6 +52,25 @@ class ImportRules:
 DEFAULT_RULES = ImportRules()
 
 
+def overall_outcome() -> Column:
+    """An aggregate over the verdicts of sites: whether none, some or all of them are loaded."""
+    sites, passing = F.count("*"), F.count_if(F.col("outcome") == LOADED)
+    some = F.when(passing > 0, PARTLY_LOADED).otherwise(NOTHING_LOADED)
+    return F.when(passing == sites, LOADED).otherwise(some)
+
+
+def bad_file_entries(columns: DataFrame) -> DataFrame:
+    """Log entries for the files to blame in each batch of ``joint_columns`` of the wrong width."""
+    return columns.where(F.col("is_bad") & (F.col("width") != len(schema.EXTRACT))).select(
+        F.lit(run_log.BAD_FILE).alias("event"),
+        F.lit(WRONG_WIDTH).alias("outcome"),
+        file_date().alias("file_date"),
+        "file_name",
+        F.col("own_missing").alias("missing"),
+        F.col("own_extra").alias("extra"),
+    )
+
+
 def handover_rows(records: DataFrame, links: DataFrame, run_time: datetime) -> DataFrame:
     """Typed records with their links (by ``row_id``), in the columns of the target."""
     linked = records.join(links.select("row_id", "encntr_id", "match_type"), "row_id")
@@ -78,15 +105,15 @@ class Batch:
         site = ("file_date", "hospital_name") if day_by_day else ("hospital_name",)
         window = warehouse.around_each_day if day_by_day else warehouse.around_days
         in_window = window(attendances.where(wanted), days)
-        extracts, offered = together(
+        extracts, (offered, offers) = together(
             spark,
-            lambda: extracts.stored(wanted),
-            lambda: materialise(attendance_side(in_window, site, rules.service)),
+            lambda: extracts.stored(None if hospital is None else wanted),
+            lambda: counting(materialise, attendance_side(in_window, site, rules.service)),
         )
 
         identity = {"row_id": F.struct("file_name", "record_no"), "file_date": file_date()}
-        records = type_records(extracts.records().withColumns(identity))
-        pool = Pool(arrival_side(records, site), offered, site)
+        records = type_records(extracts.records().where(wanted).withColumns(identity))
+        pool = Pool(arrival_side(records, site), offered, site, extracts.stored_records + offers)
         linkage, _ = together(
             spark,
             lambda: cascade(pool, rules.tiers, rules.one_to_one),
@@ -137,8 +164,10 @@ class Batch:
         return lookup(self.linkage.by_arrival(), passed, self.site, "left_semi")
 
     def failing_records(self, verdicts: DataFrame) -> DataFrame:
-        """The records of the other sites as they were sent, with the failed gate as ``reason``."""
+        """All other records as they were sent, with their key and the ``reason`` they fail for."""
         outcome = F.col("outcome")
         failed = verdicts.where(outcome != LOADED).select(*self.site, outcome.alias("reason"))
         sent = self.extracts.records().withColumn("file_date", file_date())
-        return lookup(sent, failed, self.site, "inner")
+        sent, placed = sent.select("*", primary_key()), F.isnotnull("hospital_name")
+        homeless = sent.where(~placed).withColumn("reason", F.lit(NO_HOSPITAL))
+        return lookup(sent.where(placed), failed, self.site, "inner").unionByName(homeless)

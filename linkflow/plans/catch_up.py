@@ -15,6 +15,7 @@ from linkflow.plans.store import REJECTED_FILES, REJECTED_RECORDS, ImportStore
 from linkflow.runtime import materialise, scratch_scope
 from linkflow.sources import run_log
 from linkflow.sources.drop_folder import DropFolder, pending_days
+from linkflow.sources.extracts import file_date, joint_columns
 from linkflow.sources.run_log import LoggedRun, RunLog
 from linkflow.sources.warehouse import count_yesterday
 
@@ -35,21 +36,27 @@ def catch_up(
     Every day has its own attendance window and its own gates, so a bad day or hospital holds back
     nothing else, and of two days that carry one key the later wins. Up to ``days_per_step`` days
     share their Spark jobs and one merge. The days are fixed in the run log at the start and ticked
-    off there, so after a stop the next call goes on with the first unfinished day.
+    off there, so after a stop the next call goes on with the first unfinished day. A stale feed is
+    such a stop: no file is read, and nothing but the log is written.
     """
     run = store.log.start(JOB, run_time)
     days = _unfinished_days(store.log)
-    if days is None:
+    if starts_afresh := days is None:
         days = list(pending_days(folder.listing(), store.target.read()))
+    if count_yesterday(attendances, run_time) < rules.min_attendances:
+        run.note(run_log.FINISHED, outcome=gates.STALE_FEED)
+        return dict.fromkeys(days, gates.STALE_FEED)
+    if starts_afresh:
         run.append(_day_entries(run, run_log.DAY_PLANNED, dict.fromkeys(days)))
 
-    stale = count_yesterday(attendances, run_time) < rules.min_attendances
     outcomes = {}
     for start in range(0, len(days), days_per_step):
         step = days[start : start + days_per_step]
         with scratch_scope(folder.spark):
             batch = Batch.link(folder.read(step), step, attendances, rules=rules, day_by_day=True)
-            failures = _shared_failures(batch, step, stale)
+            columns = joint_columns(batch.extracts.headers(), file_date(), folder.layout)
+            if failures := _days_of_wrong_width(columns, step):
+                run.append(gates.bad_file_entries(columns))
             verdicts = materialise(batch.verdicts(_by_day(failures)[F.col("file_date")]))
             rejects = {
                 REJECTED_RECORDS: batch.failing_records(verdicts),
@@ -61,16 +68,23 @@ def catch_up(
                 before_merge()
             store.merge_stage()
 
-            done = {day: failures.get(day, gates.LOADED) for day in step}
+            judged = dict(verdicts.groupBy("file_date").agg(gates.overall_outcome()).collect())
+            done = dict.fromkeys(step, gates.LOADED) | judged | failures
             sites = verdicts.withColumn("event", F.lit(run_log.SITE))
             run.append(stack([sites, _day_entries(run, run_log.DAY_FINISHED, done)]))
         outcomes.update(done)
 
-    outcome = gates.STALE_FEED if stale else gates.LOADED if days else gates.NO_NEW_FILES
-    run.note(run_log.FINISHED, outcome=outcome, target_rows=store.back_up())
+    run.note(run_log.FINISHED, outcome=_summed_up(outcomes), target_rows=store.back_up())
     return outcomes
 
 
+def _summed_up(outcomes: Mapping[date, str]) -> str:
+    seen = set(outcomes.values())
+    if seen <= {gates.LOADED}:
+        return gates.LOADED if seen else gates.NO_NEW_FILES
+    return gates.NOTHING_LOADED if seen.isdisjoint(gates.SUCCESSFUL) else gates.PARTLY_LOADED
+
+
 def _unfinished_days(log: RunLog) -> list[date] | None:
     """The days that an interrupted catch-up has still to do; None if the last one finished."""
 
@@ -79,7 +93,8 @@ def _unfinished_days(log: RunLog) -> list[date] | None:
 
     # One row per calendar day, and one without a day for the entries of whole runs.
     events = map(last, (run_log.DAY_PLANNED, run_log.DAY_FINISHED, run_log.FINISHED))
-    days = log.read().where(F.col("job") == JOB).groupBy("file_date").agg(*events).collect()
+    own = log.read().where((F.col("job") == JOB) & ~F.col("outcome").eqNullSafe(gates.STALE_FEED))
+    days = own.groupBy("file_date").agg(*events).collect()
     last_finish = max(day[run_log.FINISHED] for day in days)
     planned = [day for day in days if day[run_log.DAY_PLANNED] > last_finish]
     if not planned:
@@ -99,11 +114,8 @@ def _by_day(values: Mapping[date, str | None]) -> Column:
     return F.create_map(*pairs).cast("map<date, string>")
 
 
-def _shared_failures(batch: Batch, days: Sequence[date], stale: bool) -> dict[date, str]:
-    """The days that fail a gate as a whole, with that gate."""
-    if stale:
-        return dict.fromkeys(days, gates.STALE_FEED)
-    widths = dict(batch.column_names().groupBy("file_date").count().collect())
+def _days_of_wrong_width(columns: DataFrame, days: Sequence[date]) -> dict[date, str]:
+    widths = dict(columns.select("batch", "width").distinct().collect())
     return {day: gates.WRONG_WIDTH for day in days if widths.get(day) != len(schema.EXTRACT)}
 
 

@@ -7,13 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkflow.operators.checks import require_equal_counts
 from linkflow.plans import batch as gates
 from linkflow.plans.batch import DEFAULT_RULES, Batch, ImportRules, handover_rows
 from linkflow.plans.store import REJECTED_FILES, REJECTED_RECORDS, ImportStore
 from linkflow.runtime import materialise, scratch_scope, together
 from linkflow.sources import run_log
 from linkflow.sources.drop_folder import DropFolder, files_per_day, pending_days
-from linkflow.sources.extracts import NO_DATE, Extracts, file_date
+from linkflow.sources.extracts import NO_DATE, Extracts, Layout, file_date, joint_columns
+from linkflow.sources.run_log import LoggedRun
 from linkflow.sources.warehouse import count_yesterday
 
 JOB = "daily_import"
@@ -21,7 +23,11 @@ JOB = "daily_import"
 
 @dataclass(frozen=True)
 class RunReport:
-    """How a run ended: ``loaded``, or the first gate that failed."""
+    """How a run ended: how much was loaded, or the first gate that failed.
+
+    For ``wrong_width`` it has the ``missing`` and ``extra`` columns, and the first ``file_name`` to
+    blame. The run log names all such files.
+    """
 
     outcome: str
     attendances: int
@@ -29,6 +35,9 @@ class RunReport:
     target_rows: int
     inserted: int = 0
     updated: int = 0
+    missing: str | None = None
+    extra: str | None = None
+    file_name: str | None = None
 
 
 def run_import(
@@ -44,7 +53,8 @@ def run_import(
     """Import the files of every day that the target lacks, or those of one chosen ``day`` again.
 
     For one ``hospital`` any failing gate stops the run, which then writes nothing but the log.
-    Without one, all hospitals are imported and those that fail a gate are set aside.
+    Without one, all hospitals are imported and those that fail a gate are set aside, as are
+    records that name none. The run is then ``partly_loaded``, or ``nothing_loaded`` if all fail.
 
     ``before_merge`` is called once the batch is staged, for a last check of the caller's own. If it
     raises, or the run dies at any point before the merge is published, the target is unchanged and
@@ -59,8 +69,8 @@ def run_import(
         lambda: _days_to_read(listed, target, day),
     )
 
-    def finish(outcome: str, target_rows: int, *merged: int) -> RunReport:
-        report = RunReport(outcome, fresh, sum(days.values()), target_rows, *merged)
+    def finish(outcome: str, target_rows: int, *merged: int, **columns: str) -> RunReport:
+        report = RunReport(outcome, fresh, sum(days.values()), target_rows, *merged, **columns)
         run.note(run_log.FINISHED, **asdict(report))
         return report
 
@@ -75,7 +85,8 @@ def run_import(
             spark, batch.has_full_width, lambda: materialise(batch.verdicts())
         )
         if not full_width:
-            return finish(gates.WRONG_WIDTH, target.count())
+            blame = _log_bad_files(batch.extracts, folder.layout, run)
+            return finish(gates.WRONG_WIDTH, target.count(), **blame)
         if hospital is not None and (own := verdicts.first()) and own.outcome != gates.LOADED:
             return finish(own.outcome, target.count())
 
@@ -83,14 +94,24 @@ def run_import(
         if hospital is None:
             rejects[REJECTED_RECORDS] = batch.failing_records(verdicts)
         rows = handover_rows(batch.records, batch.passing_links(verdicts), run_time)
-        store.stage_batch(rows, rejects, run)
+        staged, set_aside = store.stage_batch(rows, rejects, run)
+        handled = staged + set_aside.get(REJECTED_RECORDS, 0)
+        require_equal_counts(handled, batch.extracts.stored_records, "staged and set-aside records")
 
         if before_merge:
             before_merge()
-        merged = store.merge_stage()
+        merged = store.merge_stage(staged)
         sites = verdicts.withColumn("event", F.lit(run_log.SITE))
         target_rows, _ = together(spark, store.back_up, lambda: run.append(sites))
-    return finish(gates.LOADED, target_rows, *merged)
+        outcome = gates.LOADED if hospital else verdicts.agg(gates.overall_outcome()).first()[0]
+    return finish(outcome, target_rows, *merged)
+
+
+def _log_bad_files(extracts: Extracts, layout: Layout, run: LoggedRun) -> dict[str, str]:
+    columns = joint_columns(extracts.headers(), F.lit(0), layout)
+    run.append(gates.bad_file_entries(columns))
+    blame = (F.min(name).alias(name) for name in ("missing", "extra", "file_name"))
+    return columns.where("is_bad").agg(*blame).first().asDict()
 
 
 def _days_to_read(listed: DataFrame, target: DataFrame, chosen: date | None) -> dict[date, int]:

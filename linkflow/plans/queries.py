@@ -2,12 +2,13 @@
 
 Each one unpacks the data set's extract files into a drop folder, starts a scratch store from its
 target table, runs the job exactly as in production and returns what is stored afterwards. The data
-set itself is never changed.
+set itself is never changed. Where a query takes a ``store``, it keeps its tables in that folder.
 """
 
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from linkflow import schema, settings
 from linkflow.functions.times import wall_clock
 from linkflow.operators.checks import require_same_rows
-from linkflow.plans.backfill import backfill, triage
+from linkflow.operators.joins import attach
+from linkflow.plans.alerts import judge_days
+from linkflow.plans.backfill import backfill, link_backlog, triage
 from linkflow.plans.catch_up import catch_up
 from linkflow.plans.daily import preview_sites, run_import, stage_only
+from linkflow.plans.history import HandoverHistory
 from linkflow.plans.relink import relink
 from linkflow.plans.store import ImportStore
 from linkflow.reports.audits import daily_inventory
-from linkflow.runtime import scratch_folder
+from linkflow.runtime import materialise, scratch_folder, together
 from linkflow.settings import HOME_HOSPITAL
 from linkflow.sources import run_log
 from linkflow.sources.archive import UnpackedFolder
@@ -30,6 +34,8 @@ from linkflow.sources.drop_folder import pending_days
 from linkflow.sources.extracts import Extracts, file_date
 from linkflow.sources.queries import unpack_files
 from linkflow.sources.stored_table import StoredTable
+from linkflow.sources.views import point_view
+from linkflow.sources.warehouse import open_feed
 
 
 def _scheduled_runs(day: date) -> list[datetime]:
@@ -45,19 +51,24 @@ class _Interrupted(Exception):
     """Ends a rehearsed run before its merge."""
 
 
-def _new_store(spark: SparkSession, data_dir: str, with_stage: bool = False) -> ImportStore:
-    store = ImportStore.under(spark, scratch_folder(spark, "store"))
+def _new_store(
+    spark: SparkSession, data_dir: str, root: str | None = None, with_stage: bool = False
+) -> ImportStore:
+    store = ImportStore.under(spark, root or scratch_folder(spark, "store"))
     store.target.adopt(read_table(spark, data_dir, "handover_imports"))
     if with_stage:
         store.stage.adopt(read_table(spark, data_dir, "handover_stage"))
     return store
 
 
-def _import_once(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    store = _new_store(spark, data_dir)
-    attendances = read_table(spark, data_dir, "ed_attendances")
-    run_import(unpack_files(spark, data_dir), attendances, store, SECOND_RUN, **options)
-    return store.target.read()
+def _import_once(
+    spark: SparkSession, data_dir: str, root: str | None = None, **options
+) -> ImportStore:
+    folder, store = together(
+        spark, lambda: unpack_files(spark, data_dir), lambda: _new_store(spark, data_dir, root)
+    )
+    run_import(folder, read_table(spark, data_dir, "ed_attendances"), store, SECOND_RUN, **options)
+    return store
 
 
 def _import_as_of(spark: SparkSession, data_dir: str, run_times: Sequence[datetime]) -> ImportStore:
@@ -77,17 +88,29 @@ def _import_as_of(spark: SparkSession, data_dir: str, run_times: Sequence[dateti
 
 def daily_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after one daily import for the home hospital."""
-    return _import_once(spark, data_dir, hospital=HOME_HOSPITAL)
+    return _import_once(spark, data_dir, hospital=HOME_HOSPITAL).target.read()
 
 
 def daily_import_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after one daily import for every hospital that passes its gates."""
-    return _import_once(spark, data_dir)
+    return _import_once(spark, data_dir).target.read()
+
+
+def import_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The files and records that an import of all hospitals sets aside, each with its reason."""
+    return _import_once(spark, data_dir, store).rejects().drop("run_id", "run_time")
+
+
+def import_alerts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """For every extract day, whether importing it would fail, and which files are to blame."""
+    log = ImportStore.under(spark, store or scratch_folder(spark, "store")).log
+    attendances = read_table(spark, data_dir, "ed_attendances")
+    return judge_days(unpack_files(spark, data_dir), attendances, log, SECOND_RUN)
 
 
 def reimport_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after the re-issued extracts of one loaded day were imported again."""
-    return _import_once(spark, data_dir, hospital=HOME_HOSPITAL, day=REISSUED_DAY)
+    return _import_once(spark, data_dir, hospital=HOME_HOSPITAL, day=REISSUED_DAY).target.read()
 
 
 def daily_import_twice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +199,43 @@ def merge_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.target.read()
 
 
+def publish_target(
+    spark: SparkSession, data_dir: str, store: str | None = None, name: str | None = None
+) -> DataFrame:
+    """The target as plain SQL reads it under one name, before and after a merge."""
+    name = name or f"handovers_{uuid4().hex}"
+    tables = _new_store(spark, data_dir, store, with_stage=True)
+    tables.publish(name, f"{name}_stage")
+    point_view(spark, f"{name}_feed", schema.ATTENDANCE, [f"{data_dir}/ed_attendances.parquet"])
+
+    def reading(label: str) -> DataFrame:
+        return spark.sql(
+            """SELECT :label AS reading, primary_key, hospital_name, date_at_hospital,
+                date_time_of_handover, date_time_vehicle_clear, encntr_id, match_type,
+                import_datetime
+            FROM IDENTIFIER(:name)""",
+            {"label": label, "name": name},
+        )
+
+    before = materialise(reading("before"))
+    tables.merge_stage()
+    feed = open_feed(spark, f"{name}_feed", "table")
+    counts = feed.groupBy("encntr_id").agg(F.count("*").alias("attendance_rows"))
+    readings = attach(before.unionByName(reading("after")), counts, "encntr_id")
+    return readings.fillna(0, "attendance_rows")
+
+
+def handover_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Every version of every row after loading the target, the staging table and the backlog."""
+    history = HandoverHistory(spark, store or scratch_folder(spark, "history"))
+    history.apply(1, read_table(spark, data_dir, "handover_imports"))
+    history.apply(2, read_table(spark, data_dir, "handover_stage"))
+    records = read_table(spark, data_dir, "ambulance_arrivals")
+    linked, _ = link_backlog(records, read_table(spark, data_dir, "ed_attendances"), SECOND_RUN)
+    history.apply(3, linked)
+    return history.read()
+
+
 def backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a copy restored from the backup taken after a merge holds, per hospital and day."""
     store = _new_store(spark, data_dir, with_stage=True)

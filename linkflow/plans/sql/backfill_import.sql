@@ -1,15 +1,2 @@
-WITH arrivals AS (
-    FROM ({{clean_arrivals}})
-    WHERE hospital_name IS NOT NULL
-    QUALIFY row_id = max(row_id) OVER (PARTITION BY primary_key)
-), attendances AS (
-    {{clean_attendances}}
-), rules AS (
-    SELECT 1800 AS window_s, true AS one_to_one
-), stage AS (
-    SELECT a.* EXCLUDE (row_id), encntr_id, match_type, TIMESTAMP '2025-11-10 09:45:00' AS import_datetime
-    FROM arrivals a JOIN ({{tiered_links}}) USING (row_id)
-), target AS (
-    FROM handover_imports
-)
+WITH stage AS ({{linked_backlog}}), target AS (FROM handover_imports)
 {{merged_target}}

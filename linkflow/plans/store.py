@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linkflow import schema
 from linkflow.operators.checks import CheckFailed
-from linkflow.runtime import together
+from linkflow.runtime import counting, together
+from linkflow.sources.filesystem import SharedPath
 from linkflow.sources.run_log import LoggedRun, RunLog
 from linkflow.sources.stored_table import StoredTable
 
@@ -19,6 +20,17 @@ REJECTED_FILES = "files"
 REJECTED_RECORDS = "records"
 REJECTED_BACKLOG = "backlog"
 
+# What tells a rejected file or record; a file has no record, hospital or key.
+REJECT = {
+    "file_name": "string",
+    "record_no": "int",
+    "reason": "string",
+    "hospital_name": "string",
+    "primary_key": "string",
+    "run_id": "string",
+    "run_time": "timestamp_ntz",
+}
+
 
 class MergeCounts(NamedTuple):
     """How many staged rows had a key that was new to the target, and how many replaced a row."""
@@ -38,48 +50,78 @@ class ImportStore:
     log: RunLog
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, backup: str | None = None) -> "ImportStore":
-        """The usual layout below one folder. The backup may be kept somewhere else."""
+    def under(
+        cls,
+        spark: SparkSession,
+        root: str,
+        backup: str | None = None,
+        quarantine: str | None = None,
+    ) -> "ImportStore":
+        """The usual layout below one folder. Backup and quarantine may be kept somewhere else."""
         return cls(
             target=StoredTable(spark, f"{root}/target", schema.HANDOVER),
-            stage=StoredTable(spark, f"{root}/stage"),
+            stage=StoredTable(spark, f"{root}/stage", schema.HANDOVER),
             backup=StoredTable(spark, backup or f"{root}/backup"),
-            quarantine=f"{root}/quarantine",
+            quarantine=quarantine or f"{root}/quarantine",
             log=RunLog(spark, f"{root}/run_log"),
         )
 
     def stage_batch(
         self, rows: DataFrame, rejects: Mapping[str, DataFrame], run: LoggedRun
-    ) -> None:
-        """Replace the staging table by ``rows``, and add ``rejects`` to the quarantine's tables."""
+    ) -> tuple[int, dict[str, int]]:
+        """Replace the staging table by ``rows``, and add ``rejects`` to the quarantine's tables.
+
+        Returns the number of rows staged, and that set aside in each table.
+        """
 
-        def set_aside(table: str) -> None:
-            stamped = rejects[table].withColumns(run.stamp())
-            stamped.write.mode("append").parquet(f"{self.quarantine}/{table}")
+        def set_aside(table: str, rows: DataFrame) -> None:
+            rows.withColumns(run.stamp()).write.mode("append").parquet(f"{self.quarantine}/{table}")
 
-        quarantining = (partial(set_aside, table) for table in rejects)
-        together(rows.sparkSession, lambda: self.stage.overwrite(rows), *quarantining)
+        writes = [(self.stage.overwrite, rows)]
+        writes += [(partial(set_aside, table), rejects[table]) for table in rejects]
+        done = together(rows.sparkSession, *(partial(counting, *write) for write in writes))
+        staged, *rejected = (count for _, count in done)
+        return staged, dict(zip(rejects, rejected, strict=True))
 
     def quarantined(self, table: str) -> DataFrame:
-        """What all runs have set aside in one of the quarantine's tables."""
+        """What all runs have set aside in one of the quarantine's tables, as it was sent."""
         return self.target.spark.read.parquet(f"{self.quarantine}/{table}")
 
-    def merge_stage(self) -> MergeCounts:
+    def rejects(self) -> DataFrame:
+        """Every file and record in the quarantine, with its reason and its run."""
+        spark = self.target.spark
+        folders = [f"{self.quarantine}/{table}" for table in (REJECTED_FILES, REJECTED_RECORDS)]
+        written = [folder for folder in folders if SharedPath(spark, folder).exists()]
+        return spark.read.schema(schema.ddl(REJECT)).parquet(*written)
+
+    def publish(self, target_name: str, stage_name: str) -> None:
+        """Show the target and the staging table under names that every write keeps current."""
+        self.target.publish_as(target_name)
+        self.stage.publish_as(stage_name)
+
+    def merge_stage(self, gated_rows: int | None = None) -> MergeCounts:
         """Let every staged row replace the target row of its key in all columns, or add it.
 
-        Fails without a change if staged keys repeat or the two tables differ in their columns.
+        Fails without a change if staged keys repeat or the two tables differ in their columns. A
+        job whose gates have just found the keys unique passes its count, and saves that check.
         """
-        staged = self.stage.read()
-        rows, keys = staged.agg(F.count("*"), F.count_distinct("primary_key")).first()
-        if rows != keys:
-            raise CheckFailed(f"staged keys must be unique, but {rows} rows have {keys} keys")
+        staged, rows = self.stage.read(), gated_rows
+        if rows is None:
+            rows, keys = staged.agg(F.count("*"), F.count_distinct("primary_key")).first()
+            if rows != keys:
+                raise CheckFailed(f"staged keys must be unique, but {rows} rows have {keys} keys")
         updated = self.target.upsert(staged, ["primary_key"])
         return MergeCounts(rows - updated, updated)
 
     def back_up(self) -> int:
-        """Make a full copy of the target the current backup. Returns its number of rows."""
-        self.backup.overwrite(self.target.read())
-        return self.backup.read().count()
+        """Make a full copy of the target the current backup. Returns its number of rows.
+
+        Copies that this same store object made before are removed. Those of earlier runs are not
+        this run's to delete, and are listed by ``backup.superseded_files()``.
+        """
+        _, rows = counting(self.backup.overwrite, self.target.read())
+        self.backup.release_own_files()
+        return rows
 
     def restore(self, destination: StoredTable) -> None:
         """Fill a table, which may be the target itself, from the backup alone."""

@@ -14,8 +14,10 @@ from linkflow.schema import ddl
 STARTED = "started"
 FINISHED = "finished"
 SITE = "site"
+BAD_FILE = "bad_file"
 DAY_PLANNED = "day_planned"
 DAY_FINISHED = "day_finished"
+DAY_JUDGED = "day_judged"
 
 ENTRY = {
     "run_id": "string",
@@ -33,6 +35,9 @@ ENTRY = {
     "inserted": "bigint",
     "updated": "bigint",
     "target_rows": "bigint",
+    "file_name": "string",
+    "missing": "string",
+    "extra": "string",
 }
 
 

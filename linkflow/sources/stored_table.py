@@ -3,12 +3,13 @@
 Every write puts its rows in a new folder and then publishes a numbered pointer file that lists the
 table's Parquet files. Readers follow the newest pointer, so they see the table before or after a
 write and never during it, and a job that dies leaves the table as it was. One writer at a time is
-assumed. Nothing is ever deleted; :meth:`StoredTable.superseded_files` tells what may be.
+assumed. No file of an earlier run is ever deleted; :meth:`StoredTable.superseded_files` tells which
+may be. For other tools, a view in the catalog can follow the pointer.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from linkflow.operators.joins import lookup
 from linkflow.sources.filesystem import SharedPath
+from linkflow.sources.views import point_view
 
 _DATA = "data"
 
@@ -27,6 +29,7 @@ class _Version:
     schema: dict | None = None
     files: Sequence[str] = ()
     batch_id: int = -1
+    view: str | None = None
 
     def holds(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.batch_id
@@ -45,6 +48,7 @@ class StoredTable:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.columns = columns
+        self._own_folders: dict[str, Callable[[], None]] = {}
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -109,6 +113,19 @@ class StoredTable:
         """Rewrite the many small files that frequent writes leave, as ranges of the ``order``."""
         self.overwrite(self.read().repartitionByRange(*order))
 
+    def publish_as(self, name: str) -> None:
+        """Show the rows under a name in the catalog, which every later write keeps current."""
+        if not self.exists():
+            self.overwrite(self.read())
+        current = self._current()
+        self._publish(replace(current, view=name), self.read(), list(current.files), None)
+
+    def release_own_files(self) -> None:
+        """Remove the earlier writes of this very object that the table no longer uses."""
+        used = {file.rpartition("/")[0] for file in self._current().files}
+        for folder in self._own_folders.keys() - used:
+            self._own_folders.pop(folder)()
+
     def superseded_files(self) -> list[str]:
         """The table's own files that it no longer uses, for a retention job to remove."""
         data = SharedPath(self.spark, f"{self.path}/{_DATA}")
@@ -136,9 +153,12 @@ class StoredTable:
             schema=rows.schema.jsonValue(),
             files=files,
             batch_id=current.batch_id if batch_id is None else batch_id,
+            view=current.view,
         )
         pointer = self._versions() / f"{version.number:012d}.json"
         pointer.publish_text(json.dumps(asdict(version)))
+        if version.view:
+            point_view(self.spark, version.view, dict(rows.dtypes), map(self._locate, files))
 
     def _locate(self, file: str) -> str:
         return f"{self.path}/{file}" if file.startswith(f"{_DATA}/") else file
@@ -149,6 +169,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{_DATA}/{uuid4().hex}"
+        self._own_folders[folder] = SharedPath(self.spark, f"{self.path}/{folder}").claim()
         rows.write.parquet(f"{self.path}/{folder}")
         return self._files_in(folder)
 

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from linkflow.cli import main
+from linkflow.sources.stored_table import StoredTable
 from tests.compare import rows_of
 from tests.samples import attendance, extract_text, feed, record
 
@@ -32,6 +33,34 @@ def test_first_import_into_an_empty_store(spark, tmp_path, capsys):
     assert f"{tmp_path}/store/target/data/" in capsys.readouterr().out
 
 
+def test_an_import_in_which_no_hospital_passes_fails_and_shows_why(spark, tmp_path, capsys):
+    drop, store = tmp_path / "drop", [f"--store={tmp_path}/store", f"--quarantine={tmp_path}/aside"]
+    drop.mkdir()
+    (drop / "2025-11-09.csv").write_text(extract_text([record("1001", "A11", NOON)] * 2))
+    feed(spark, [attendance(901, None, NOON)]).write.parquet(f"{tmp_path}/feed")
+    job = [*store, f"--folder={drop}", f"--feed={tmp_path}/feed", "--run-time=2025-11-10"]
+
+    for command in ("alerts", "catch-up", "daily"):
+        assert main([command, *job, "--min-attendances=1"]) == 1
+        assert "nothing_loaded" in capsys.readouterr().out
+    assert main(["export", "quarantine", *store]) == 0
+    assert capsys.readouterr().out.count("repeated_key") == 4
+    assert (tmp_path / "aside").exists()
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "columns"),
+    [
+        ("read_extract_files", "rejected_files", ["file_name", "reason"]),
+        ("link_optimal_assignment", "", ["hospital_name", "row_id", "encntr_id", "gap_us"]),
+        ("approx_distinct_patients", "", ["hospital_name", "week_start", "attendance_rows"]),
+    ],
+)
+def test_a_query_keeps_its_tables_where_it_is_told(spark, odd_dir, tmp_path, name, table, columns):
+    assert main(["query", name, f"--data={odd_dir}", f"--store={tmp_path}"]) == 0
+    assert rows_of(StoredTable(spark, f"{tmp_path}/{table}").read(), *columns)
+
+
 @pytest.mark.usefixtures("spark")
 def test_queries_are_listed_and_run_by_name(odd_dir, capsys):
     assert main(["queries"]) == 0

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from linkflow import schema
 from linkflow.operators.checks import CheckFailed
+from linkflow.plans.alerts import judge_days
 from linkflow.plans.backfill import backfill
 from linkflow.plans.batch import ImportRules
 from linkflow.plans.catch_up import catch_up
 from linkflow.plans.daily import RunReport, run_import
+from linkflow.plans.history import HandoverHistory
 from linkflow.plans.relink import relink
 from linkflow.plans.store import REJECTED_BACKLOG, REJECTED_FILES, REJECTED_RECORDS, ImportStore
 from linkflow.settings import HOME_HOSPITAL
@@ -53,8 +55,8 @@ class Site:
         inputs = self.folder, self.attendances, self.store
         return run_import(*inputs, RUN_TIME, hospital, rules=rules, **options)
 
-    def catch_up(self, **options) -> dict[date, str]:
-        return catch_up(self.folder, self.attendances, self.store, RUN_TIME, RULES, **options)
+    def catch_up(self, rules=RULES, **options) -> dict[date, str]:
+        return catch_up(self.folder, self.attendances, self.store, RUN_TIME, rules, **options)
 
     def links(self) -> list[tuple]:
         return rows_of(self.store.target.read(), "primary_key", "encntr_id")
@@ -135,7 +137,7 @@ def test_hospitals_are_judged_one_by_one_and_the_failing_ones_set_aside(spark, s
     rows = [{**row, "hospital_name": name} for name in sent for row in sent[name]]
     site.drop("2025-11-09.csv", extract_text(rows))
 
-    site.run(hospital=None)
+    assert site.run(hospital=None).outcome == "partly_loaded"
     failures = [
         ("Fans out", "row_count"),
         ("Repeats", "repeated_key"),
@@ -144,10 +146,78 @@ def test_hospitals_are_judged_one_by_one_and_the_failing_ones_set_aside(spark, s
     ]
     assert site.links() == [(OLD_KEY, None), (NEW_KEY, 901)]
     set_aside = rows_of(site.store.quarantined(REJECTED_RECORDS), "hospital_name", "reason")
-    assert set_aside == [*failures, failures[-1]]
+    assert set_aside == [*failures, failures[-1], (None, "no_hospital")]
     assert {*failures, (HOME_HOSPITAL, "loaded")} < set(site.logged("hospital_name", "outcome"))
 
 
+def test_a_wrong_width_names_the_files_and_columns_to_blame(site):
+    site.drop("2025-11-09 a.csv", extract_text([], list(schema.EXTRACT)[:-1]))
+    site.drop("2025-11-09 b.csv", extract_text([], [*schema.EXTRACT, "ward"]))
+    site.drop("2025-11-09 c.csv", extract_text([], [*list(schema.EXTRACT)[:-1], "bay"]))
+    report = site.run()
+    assert (report.missing, report.extra, report.file_name) == ("", "bay,ward", "2025-11-09 b.csv")
+    assert site.logged("event", "file_name", "missing", "extra")[1:3] == [
+        ("bad_file", "2025-11-09 b.csv", "", "ward"),
+        ("bad_file", "2025-11-09 c.csv", "late_turnaround_reason", "bay"),
+    ]
+
+
+def test_alerts_judge_every_day_and_write_only_the_log(site):
+    elsewhere = [{**record("5", "A55", NOON[8]), "hospital_name": "Far"}]
+    site.drop("2025-11-01.csv", extract_text([]))
+    site.drop("2025-11-05.csv", "")
+    site.drop("2025-11-06.csv", extract_text([NEW_RECORD], [*schema.EXTRACT, "ward"]))
+    site.drop("2025-11-07.csv", extract_text([NEW_RECORD] * 2))
+    site.drop("2025-11-08.csv", extract_text([NEW_RECORD] * 2 + elsewhere))
+    files = site.files()
+
+    judged = judge_days(site.folder, site.attendances, site.store.log, RUN_TIME, RULES)
+    assert [(day.day, *rest) for day, *rest in rows_of(judged)] == [
+        (1, 0, 0, "loaded", False, "", "", 0, None),
+        (5, 0, 0, "wrong_width", True, ",".join(sorted(schema.EXTRACT)), "", 0, None),
+        (6, 1, 0, "wrong_width", True, "", "ward", 1, "2025-11-06.csv"),
+        (7, 1, 0, "nothing_loaded", True, "", "", 0, None),
+        (8, 2, 1, "partly_loaded", False, "", "", 0, None),
+    ]
+    assert {file.parts[0] for file in site.files() ^ files} == {"run_log"}
+    assert ("bad_file", "2025-11-06.csv", "ward") in site.logged("event", "file_name", "extra")
+
+
+def test_a_new_backup_removes_only_a_copy_that_the_same_store_made(spark, site):
+    site.store.back_up()
+    site.store.back_up()
+    assert site.store.backup.superseded_files() == []
+    earlier = site.store.backup.read()
+    assert ImportStore.under(spark, str(site.root)).back_up() == earlier.count() == 1
+
+
+def test_the_history_keeps_what_a_merge_overwrites(spark, tmp_path):
+    history = HandoverHistory(spark, str(tmp_path))
+    first = [handover(key, NOON[1]) for key in "abcd"]
+    second = [
+        handover("a", NOON[1], import_datetime=RUN_TIME),
+        handover("b", NOON[2]),
+        handover("c", None),
+        handover("d", NOON[1], hospital_name="Far"),
+    ]
+    for load, rows in [(1, first), (2, second), (2, second), (3, first[1:2])]:
+        history.apply(load, frame(spark, rows, **schema.HANDOVER))
+
+    story = ["primary_key", "version", "from_load", "to_load", "ended_by"]
+    assert rows_of(history.read(), *story) == [
+        ("a", 1, 1, None, None),
+        ("b", 1, 1, 2, "key_reuse"),
+        ("b", 2, 2, 3, "key_reuse"),
+        ("b", 3, 3, None, None),
+        ("c", 1, 1, 2, "correction"),
+        ("c", 2, 2, None, None),
+        ("d", 1, 1, 2, "key_reuse"),
+        ("d", 2, 2, None, None),
+    ]
+    then = frame(spark, first[:1] + second[1:], **schema.HANDOVER)
+    assert rows_of(history.as_of(2)) == rows_of(then)
+
+
 def test_a_run_cut_off_after_staging_leaves_the_target_whole_for_the_next(site):
     site.drop("2025-11-09.csv", extract_text(SAME_VEHICLE_TWICE))
     settling = replace(RULES, one_to_one=True)
@@ -172,6 +242,10 @@ def test_catch_up_passes_over_a_bad_day_and_resumes_with_the_first_unfinished_on
         site.catch_up(days_per_step=2, before_merge=lambda: next(merges)())
     assert site.links() == [(OLD_KEY, None), ("1008 - A18", None)]
 
+    files = site.files()
+    assert site.catch_up(ImportRules(min_attendances=2)) == {date(2025, 11, 9): "stale_feed"}
+    assert {file.parts[0] for file in site.files() ^ files} == {"run_log"}
+
     assert site.catch_up() == {date(2025, 11, 9): "loaded"}
     assert site.links() == [(OLD_KEY, None), (NEW_KEY, 901), ("1008 - A18", None)]
     assert site.store.backup.read().count() == 3

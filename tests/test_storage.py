@@ -74,6 +74,26 @@ def test_a_batch_delivered_again_is_ignored_even_after_compaction(table, rows):
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
 
 
+def test_a_published_name_follows_every_write_for_any_session(table, rows):
+    reader = table.spark.newSession()
+    table.publish_as("published_rows")
+    assert rows_of(reader.sql("SELECT * FROM published_rows")) == []
+    table.append(rows(("a", 1)))
+    table.append(rows(("b", 1)))
+
+    StoredTable(table.spark, table.path).upsert(rows(("b", None)), ["key"])
+    table.publish_as("published_rows")
+    assert rows_of(reader.sql("SELECT * FROM published_rows")) == [("a", 1), ("b", None)]
+    assert dict(reader.table("published_rows").dtypes) == COLUMNS
+
+
+def test_the_feed_can_be_a_named_table(spark):
+    rows = feed(spark, [attendance(7, "0123 a12", None)])
+    rows.withColumnRenamed("encntr_id", "ENCNTR_ID").createOrReplaceTempView("named_feed")
+    opened = warehouse.open_feed(spark, "named_feed", "table")
+    assert rows_of(opened) == rows_of(rows, *schema.ATTENDANCE)
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialise(spark.range(3))
