@@ -6,8 +6,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Broadcasting this many ids takes a few tens of megabytes.
-MAX_BROADCAST_IDS = 1_000_000
+DOCUMENT = ["doc_id", "text_hash"]
+# Broadcasting this many identities takes a few tens of megabytes.
+MAX_BROADCAST_IDS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,13 +33,14 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def identity() -> list[Column]:
+    """``doc_id``, and the ``text_hash`` that tells apart rows of one id or of none."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")]
+
+
 def identified(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and the ``text_hash`` that tells apart rows of one id, or of none."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text_of()).alias("text_hash"),
-        text_of().alias("text"),
-    )
+    """The documents' :func:`identity` and ``text``."""
+    return docs.select(*identity(), text_of().alias("text"))
 
 
 def same_document(docs: DataFrame, listed: DataFrame) -> Column:

@@ -22,7 +22,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.llm.corpus import bound, identified, same_document, text_of
+from linkflow.llm.corpus import DOCUMENT, bound, identified, same_document, text_of
 from linkflow.operators.columns import computed_once
 from linkflow.operators.joins import lookup, restrict
 from linkflow.runtime import materialise
@@ -47,7 +47,6 @@ UNIT_WORDS = """% percent mm cm m km ft millimeters centimeters meter meters met
     months year years cent cents dollar dollars euro euros degree degrees mph kph""".split()
 CURRENCY_SIGNS = ["$", "£", "¥", "€", "₹"]
 
-DOCUMENT = ["doc_id", "text_hash"]
 ITEM = ["item_id", "item_hash", "item_words"]
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.llm.batches import chunks, hashed, run_starts, words_of
-from linkflow.llm.corpus import text_of
+from linkflow.llm.corpus import DOCUMENT, identity, text_of
 from linkflow.runtime import materialise
 
 TOPICS = 8
@@ -165,13 +165,13 @@ class Mixture:
         table = table.append_column("probability", pa.array(rates, pa.float64()))
         return cls(values, rows.sparkSession.createDataFrame(table))
 
-    def draw(self, rows: DataFrame, identity: Sequence[str | Column], seed: int = 0) -> DataFrame:
+    def draw(self, rows: DataFrame, keys: Sequence[str | Column], seed: int = 0) -> DataFrame:
         """Add, or replace, each row's ``probability`` and whether it is ``selected``."""
         cells = self.cells.select(F.col("cell").alias("_cell"), "probability")
         rows = rows.drop("probability", "selected")
         rated = rows.join(F.broadcast(cells), _cell(self.values) == cells["_cell"], "left")
         chance = F.coalesce(cells.probability, F.lit(0.0))
-        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(1 << 53)
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
         drawn = rated.withColumns({"probability": chance, "selected": uniform < chance})
         return drawn.drop(cells["_cell"])
 
@@ -186,8 +186,7 @@ def _cell(values: Mapping[str, list[str]]) -> Column:
 
 
 def _profiled(docs: DataFrame, *carried: Column) -> DataFrame:
-    identity = ["doc_id", F.xxhash64(text_of()).alias("text_hash")]
-    rows = docs.select(*identity, "source", "lang", profile(F.col("text")).alias("is"), *carried)
+    rows = docs.select(*identity(), "source", "lang", profile(F.col("text")).alias("is"), *carried)
     return rows.select("*", "is.*").drop("is")
 
 
@@ -202,7 +201,7 @@ def mixing_plan(
     Tokens and topics come from :func:`profile`. For your own, use :class:`Mixture` directly.
     """
     rows = materialise(_profiled(docs))
-    drawn = Mixture.fit(rows, targets, budget).draw(rows, ["doc_id", "text_hash"], seed)
+    drawn = Mixture.fit(rows, targets, budget).draw(rows, DOCUMENT, seed)
     return drawn.drop("text_hash")
 
 
@@ -215,4 +214,4 @@ def mix(
     """The rows, with all their columns, that :func:`mixing_plan` selects: two scans, no shuffle."""
     mixture = Mixture.fit(_profiled(docs), targets, budget)
     rows = _profiled(docs, F.struct("*").alias("row"))
-    return mixture.draw(rows, ["doc_id", "text_hash"], seed).where("selected").select("row.*")
+    return mixture.draw(rows, DOCUMENT, seed).where("selected").select("row.*")

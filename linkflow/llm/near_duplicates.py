@@ -2,7 +2,7 @@
 
 1. One scan gives each document a fingerprint and a bucket per band. Equal sets become one
    representative, so exact copies cost nothing further.
-2. A bucket's smallest id is its centre, and each other member gets one edge to it. A centre with
+2. A bucket's first member is its centre, and each other member gets one edge to it. A centre with
    the members of all its buckets is a *star*. Edges grow with the documents, not with their pairs.
 3. A task confirms a star's edges on the full shingle sets. A member that fails against the centre
    may still be like another member, so it becomes a centre in turn. Only links that join two
@@ -15,8 +15,8 @@
 No link is false. A link is missed only if its documents share no bucket: see :class:`Banding`.
 
 A null text or one without words has an empty set and is linked with nothing. Long texts are read
-whole. Rows of one id are one document, represented by the text whose hash is least. Rows without
-an id take no part. Columns other than the id and the text are ignored.
+whole. Every row is a document, even if its id is repeated, and a null id counts as greater than
+any other. Columns other than the id and the text are ignored.
 """
 
 from collections.abc import Iterator
@@ -28,12 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.llm.batches import chunks, ranges
-from linkflow.llm.corpus import MAX_BROADCAST_IDS, broadcast_if_few, identified, text_of
+from linkflow.llm.corpus import DOCUMENT, MAX_BROADCAST_IDS, identified, identity
 from linkflow.llm.minhash import ShingleSets
 from linkflow.operators.components import connected_components, relabel
-from linkflow.operators.joins import lookup
+from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import best_per
-from linkflow.runtime import materialise
+from linkflow.runtime import counting, materialise
 
 
 @dataclass(frozen=True)
@@ -49,12 +49,12 @@ class Banding:
     percent: int = 75
     bands: int = 40
     rows: int = 4
-    block_members: int = 512
+    block_members: int = 256
     block_shingles: int = 1_000_000
 
 
 def _sketches(docs: DataFrame, banding: Banding) -> DataFrame:
-    """Per document: the size and the fingerprint of its set, and its buckets."""
+    """Per row: a ``node`` number, the size and the fingerprint of its set, and its buckets."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, banding.width)
@@ -74,18 +74,19 @@ def _sketches(docs: DataFrame, banding: Banding) -> DataFrame:
         " sketch struct<n_shingles: long, fingerprint: binary, buckets: array<long>>"
     )
     rows = docs.mapInArrow(sketched, schema).select("doc_id", "text_hash", "sketch.*")
-    return best_per(rows, ["doc_id"], ["text_hash"])
+    return materialise(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _stars(representatives: DataFrame) -> DataFrame:
-    """``centre`` and ``doc_id`` for the members of all stars, the centres themselves included."""
-    members = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
+    """``centre`` and ``node`` for the members of all stars, the centres themselves included."""
+    members = representatives.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     centres = (
         members.groupBy("bucket")
-        .agg(F.min("doc_id").alias("centre"), F.count("*").alias("members"))
+        .agg(F.min("node").alias("centre"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    return lookup(members, centres, ["bucket"], "inner").select("centre", "doc_id").distinct()
+    edges = lookup(members, centres, ["bucket"], "inner")
+    return edges.select("centre", "node", "n_shingles").distinct()
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, banding: Banding) -> DataFrame:
@@ -94,9 +95,9 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, banding: Banding) -> DataF
         parts = [ShingleSets.of(chunk, banding.width).to_arrow() for chunk in chunks(texts)]
         return pa.concat_arrays(parts)
 
-    wanted = broadcast_if_few(wanted.select("doc_id", "text_hash"), MAX_BROADCAST_IDS)
-    texts = docs.join(wanted, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id"])
-    return texts.select("doc_id", shingles("text").alias("shingles"))
+    texts = lookup(docs, wanted, DOCUMENT, "inner")
+    sets = materialise(texts.select("node", shingles("text").alias("shingles")))
+    return sets.dropDuplicates(["node"])
 
 
 def joining_links(groups: np.ndarray, sets: pa.ListArray, percent: int) -> list[tuple[int, int]]:
@@ -136,31 +137,28 @@ def _confirmed(cells: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame
     percent = banding.percent
 
     def confirm(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by([("settled", "ascending"), ("doc_id", "ascending")])
+        cell = cell.sort_by([("settled", "ascending"), ("node", "ascending")])
         links = joining_links(cell["group"].to_numpy(), cell["shingles"].combine_chunks(), percent)
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
-    grouped = cells.join(sets, "doc_id").groupBy("centre", "block", "other_block")
+    grouped = cells.join(sets, "node").groupBy("centre", "block", "other_block")
     return grouped.applyInArrow(confirm, "a long, b long")
 
 
-def _blocks(banding: Banding, among: Column) -> Column:
-    """An aggregate: the number of blocks that the chosen members of a star need."""
-    by_members = F.count_if(among) / banding.block_members
-    by_shingles = F.sum(F.when(among, F.col("n_shingles")).otherwise(0)) / banding.block_shingles
-    return F.ceil(F.greatest(by_members, by_shingles))
+def _blocks(members: Column, shingles: Column, banding: Banding) -> Column:
+    return F.ceil(F.greatest(members / banding.block_members, shingles / banding.block_shingles))
 
 
 def _block_of_member(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
 
 
 def _cells_within_blocks(members: DataFrame) -> DataFrame:
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.when(F.col("doc_id") == F.col("centre"), every_block)
+    own = F.when(F.col("node") == F.col("centre"), every_block)
     blocks = own.otherwise(F.array(_block_of_member("blocks")))
-    return members.select("centre", "doc_id", F.explode(blocks).alias("block")).withColumns(
-        {"other_block": F.col("block"), "group": F.col("doc_id"), "settled": F.lit(False)}
+    return members.select("centre", "node", F.explode(blocks).alias("block")).withColumns(
+        {"other_block": F.col("block"), "group": F.col("node"), "settled": F.lit(False)}
     )
 
 
@@ -169,83 +167,81 @@ def _cells_across_blocks(members: DataFrame, banding: Banding) -> DataFrame:
 
     The blocks of those members are numbered first, and a cell pairs one with any later block.
     """
-    sizes = members.groupBy("centre", "group").agg((-F.count("*")).alias("fewer"))
-    main = best_per(sizes, ["centre"], ["fewer"]).select("centre", F.col("group").alias("main"))
-    members = lookup(members, main, ["centre"]).withColumn("settled", F.expr("`group` = main"))
-    settled = F.col("settled")
-    counts = members.groupBy("centre").agg(
-        _blocks(banding, ~settled).alias("open_blocks"),
-        _blocks(banding, settled).alias("settled_blocks"),
+    sizes = members.groupBy("centre", "group")
+    sizes = sizes.agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
+    main = F.max(F.struct("members", "shingles", "group"))
+    others = F.sum("members") - main.members, F.sum("shingles") - main.shingles
+    stars = sizes.groupBy("centre").agg(
+        main.group.alias("main"),
+        _blocks(main.members, main.shingles, banding).alias("settled_blocks"),
+        _blocks(*others, banding).alias("open_blocks"),
     )
-    members = lookup(members, counts.where("open_blocks > 0"), ["centre"], "inner")
+    members = lookup(members, stars.where("open_blocks > 0"), ["centre"], "inner")
 
-    open_blocks = F.col("open_blocks")
+    settled, open_blocks = F.col("group") == F.col("main"), F.col("open_blocks")
     own = F.when(settled, open_blocks + _block_of_member("settled_blocks"))
     own = own.otherwise(_block_of_member("open_blocks"))
     partners = open_blocks + F.when(settled, 0).otherwise(F.col("settled_blocks"))
     return members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
         "centre",
-        "doc_id",
+        "node",
         "group",
-        "settled",
+        settled.alias("settled"),
         F.least(own, "partner").alias("block"),
         F.greatest(own, "partner").alias("other_block"),
     )
 
 
 def _groups(docs: DataFrame, representatives: DataFrame, banding: Banding) -> DataFrame:
-    """``node`` and ``component``, the least id of its group, for each linked representative."""
-    facts = representatives.select("doc_id", "text_hash", "n_shingles")
-    stars = materialise(_stars(representatives).join(facts, "doc_id"))
-    sets = materialise(_shingle_sets(docs, stars, banding))
-    blocks = stars.groupBy("centre").agg(_blocks(banding, F.lit(True)).alias("blocks"))
-    members = lookup(stars, blocks, ["centre"], "inner")
+    """``node`` and ``component`` for each representative that is linked to another."""
+    stars, edges = counting(materialise, _stars(representatives))
+    wanted = representatives.select("node", *DOCUMENT).join(stars, "node", "left_semi")
+    if edges <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    sets = _shingle_sets(docs, wanted, banding)
+
+    blocks = _blocks(F.count("*"), F.sum("n_shingles"), banding).alias("blocks")
+    large, splits = counting(materialise, stars.groupBy("centre").agg(blocks).where("blocks > 1"))
+    members = lookup(stars, large, ["centre"]).fillna(1, "blocks")
     groups = connected_components(_confirmed(_cells_within_blocks(members), sets, banding))
+    if not splits:
+        return groups
 
-    if not blocks.where("blocks > 1").isEmpty():
-        groups = materialise(groups)
-        split = members.where("blocks > 1").withColumn("group", F.col("doc_id"))
-        cells = _cells_across_blocks(materialise(relabel(split, "group", groups)), banding)
-        merged = connected_components(_confirmed(cells, sets, banding))
-        groups = relabel(groups, "component", merged).unionByName(merged).distinct()
-
-    groups = materialise(groups)
-    least = groups.groupBy("component").agg(F.min("node").alias("least"))
-    return lookup(groups, least, ["component"]).select("node", F.col("least").alias("component"))
+    split = relabel(members.where("blocks > 1").withColumn("group", F.col("node")), "group", groups)
+    merged = connected_components(_confirmed(_cells_across_blocks(split, banding), sets, banding))
+    return stack([relabel(groups, "component", merged), merged.join(groups, "node", "left_anti")])
 
 
 def _membership(docs: DataFrame, banding: Banding) -> DataFrame:
-    docs = identified(docs).where(F.col("doc_id").isNotNull())
-    sketches = materialise(_sketches(docs, banding))
-    representatives = materialise(
-        best_per(sketches.where("n_shingles > 0"), ["fingerprint"], ["doc_id"])
+    docs = identified(docs)
+    sketches = _sketches(docs, banding)
+    worded = sketches.where("n_shingles > 0").withColumn("unnamed", F.isnull("doc_id"))
+    order = ["unnamed", *DOCUMENT]
+    representatives = materialise(best_per(worded, ["fingerprint"], order))
+
+    grouped = relabel(representatives, "node", _groups(docs, representatives, banding))
+    leaders = grouped.groupBy("node").agg(F.min(F.struct(*order)).alias("leader"))
+    led = lookup(grouped, leaders, ["node"]).select("fingerprint", "leader")
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT)
+    return lookup(sketches, led, ["fingerprint"]).select(
+        *DOCUMENT, "n_shingles", F.coalesce("leader", own).alias("leader")
     )
-    first = representatives.select("fingerprint", F.col("doc_id").alias("component_id"))
-    first = relabel(first, "component_id", _groups(docs, representatives, banding))
-    members = lookup(sketches.drop("buckets"), first, ["fingerprint"])
-    component = F.coalesce("component_id", "doc_id")
-    return members.select(
+
+
+def duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
+    """Per row: ``n_shingles``, the least id that links reach, and whether that id is its own."""
+    component = F.col("leader.doc_id")
+    return _membership(docs, banding).select(
         "doc_id",
-        "text_hash",
         "n_shingles",
         component.alias("component_id"),
-        (F.col("doc_id") == component).alias("kept"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
-def duplicate_groups(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """Per document: ``n_shingles``, the least id reachable by links, and if that is its own."""
-    return _membership(docs, banding).drop("text_hash")
-
-
 def drop_near_duplicates(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
-    """One row, with all its columns, for the least id of each group, and the rows without an id."""
-    kept = _membership(docs, banding).where("kept").select("doc_id", "text_hash")
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text_of()).alias("text_hash"),
-        F.struct("*").alias("row"),
-    )
-    key = ["doc_id", "text_hash"]
-    named = rows.join(kept, key, "left_semi").dropDuplicates(key).select("row.*")
-    return named.union(docs.where(F.col("doc_id").isNull()))
+    """One row of each group, with all its columns: that of least id, and then of least hash."""
+    leads = "doc_id <=> leader.doc_id AND text_hash = leader.text_hash"
+    leaders = _membership(docs, banding).where(leads).select(F.struct(*DOCUMENT).alias("key"))
+    rows = docs.select(F.struct(*identity()).alias("key"), F.struct("*").alias("row"))
+    return rows.join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
