@@ -55,8 +55,9 @@ class Matching:
     """When a document counts as holding an item.
 
     A ``window`` of words matches as a template if at most ``slot_share`` of it is slots, and
-    otherwise only word for word. An alignment needs ``min_consistency``, or only its word-for-word
-    windows count. A leak covers ``min_words`` of the item, or ``min_coverage`` of a short one.
+    otherwise only word for word. Of an alignment's changed slots, the share ``min_consistency``
+    must agree with the others, or only its word-for-word windows count. A leak covers
+    ``min_words`` of the item, or ``min_coverage`` of a short one.
     """
 
     window: int = 8
@@ -231,9 +232,8 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
     names = F.filter(slots, lambda slot: slot.kind == NAME)
     split = different(slots, "was", "now") - different(slots, "was")
     merged = different(names, "was", "now") - different(names, "now")
-    consistency = 1 - (split + merged) / F.greatest(F.size(slots), split + merged, F.lit(1))
-    consistent = consistency >= matching.min_consistency
     changed = F.size(F.filter(slots, lambda slot: slot.was != slot.now))
+    consistent = changed - split - merged >= matching.min_consistency * changed
     return aligned.select(
         *DOCUMENT,
         *ITEM,
