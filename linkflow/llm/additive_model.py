@@ -6,6 +6,7 @@ own table (Lou, Caruana, Gehrke and Hooker, "Accurate Intelligible Models with P
 Interactions", 2013).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -74,20 +75,29 @@ def _blank_term(features: tuple[int, ...], cuts: list[np.ndarray]) -> Term:
     return Term(features, own, np.zeros([len(axis) + 1 for axis in own]))
 
 
+def _corner_gains(slope: np.ndarray, curvature: np.ndarray, axes: Sequence[int]) -> np.ndarray:
+    """For every way to cut each of the axes once, the gain of giving each corner its own value."""
+    others = tuple(axis + 1 for axis in range(slope.ndim) if axis not in axes)
+    corners = [np.stack([slope, curvature]).sum(others)]
+    for axis in range(1, len(axes) + 1):
+        running = [np.split(corner.cumsum(axis), [-1], axis) for corner in corners]
+        corners = [part for below, total in running for part in (below, total - below)]
+    return sum(pull**2 / (weight + LEAF_PENALTY) for pull, weight in corners)
+
+
 def _tree(slope: np.ndarray, curvature: np.ndarray, depth: int = 2) -> np.ndarray:
-    """The Newton step of the best shallow tree over a histogram, as a value for each cell."""
-    total_slope, total_curvature = slope.sum(), curvature.sum()
-    splits = []
-    for axis in range(slope.ndim if depth else 0):
-        others = tuple(other for other in range(slope.ndim) if other != axis)
-        left, weight = slope.sum(others).cumsum()[:-1], curvature.sum(others).cumsum()[:-1]
-        gain = left**2 / (weight + LEAF_PENALTY)
-        gain += (total_slope - left) ** 2 / (total_curvature - weight + LEAF_PENALTY)
-        if len(gain):
-            splits.append((gain.max(), axis, gain.argmax() + 1))
-    if not splits:
-        return np.full(slope.shape, total_slope / (total_curvature + LEAF_PENALTY))
-    _, axis, at = max(splits)
+    """The Newton step of a shallow tree over a histogram, as a value for each cell.
+
+    A pair's first cut is chosen together with its second, as neither may gain anything alone.
+    """
+    open_axes = [axis for axis, bins in enumerate(slope.shape) if bins > 1]
+    if not depth or not open_axes:
+        return np.full(slope.shape, slope.sum() / (curvature.sum() + LEAF_PENALTY))
+    cuts = []
+    for axes in combinations(open_axes, min(depth, len(open_axes))):
+        gains = _corner_gains(slope, curvature, axes)
+        cuts.append((gains.max(), axes[0], np.unravel_index(gains.argmax(), gains.shape)[0] + 1))
+    _, axis, at = max(cuts)
     sides = zip(np.split(slope, [at], axis), np.split(curvature, [at], axis))
     return np.concatenate([_tree(*side, depth - 1) for side in sides], axis)
 
