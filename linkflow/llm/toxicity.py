@@ -247,6 +247,8 @@ def learn(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityCla
         said = sentences.words(witnesses)
         is_insult = (word_weights + bias > INSULT_MARGIN) & (clean_texts == 0)
         examples = [
+            # Saying nothing is harmless, which keeps unknown words from counting as insults.
+            (np.zeros((1, projection.shape[1]), np.float32), [-float(len(witnesses))]),
             (coordinates(clean), np.full(len(clean), -training.clean_cost)),
             (coordinates(witnesses), np.full(len(witnesses), training.toxic_cost)),
             disguised(said[is_insult[said]]),
