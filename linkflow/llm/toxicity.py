@@ -14,6 +14,7 @@ equal scores, and no column but the text is read.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkflow.llm.batches import chunks, flags, ranges, run_starts, sigmoid, words_of
 from linkflow.llm.corpus import text_of
-from linkflow.llm.string_kernel import Kernel, Landmarks, fit_svm
+from linkflow.llm.string_kernel import Kernel, Landmarks, Similarities, fit_svm
 from linkflow.llm.training import labelled_sample
 from linkflow.runtime import materialise
 
@@ -47,13 +48,16 @@ MARGIN_LOG_ODDS = 4.0
 
 @dataclass(frozen=True)
 class Training:
-    """The costs of a margin violation, and the ``passes`` that each add the hardest sentences."""
+    """The costs of a margin violation, and the ``passes`` that each add the hardest sentences.
+
+    The ``disguised_cost`` is shared by all the spellings of an insult with a character inserted.
+    """
 
     kernel: Kernel = Kernel()
     landmarks: int = 512
     toxic_cost: float = 2.0
-    clean_cost: float = 0.4
-    disguised_cost: float = 0.3
+    clean_cost: float = 1.0
+    disguised_cost: float = 150.0
     passes: int = 6
 
 
@@ -152,14 +156,14 @@ def _choose_landmarks(
 
 
 def _disguises(insults: Counter) -> tuple[list[str], np.ndarray]:
-    """The commonest insults with a character inserted at each place, and their shares of uses."""
+    """The commonest insults with a character inserted at each place, and their shares of 1."""
     spellings, shares = [], []
     for word, uses in insults.most_common(DISGUISED_INSULTS):
         if uses < INSULT_USES:
             break
         places = range(1, len(word), 1 + len(word) // 16)
         spellings += [f"{word[:at]}*{word[at:]}" for at in places]
-        shares += [uses / len(places) for _ in places]
+        shares += [1 / len(places) for _ in places]
     return spellings, np.array(shares)
 
 
@@ -215,6 +219,47 @@ class ToxicityClassifier:
         return toxicity(text_of(text))
 
 
+class _Trainer:
+    """The labelled sentences, and what the passes so far have made of them."""
+
+    def __init__(self, sentences: Sentences, toxic: np.ndarray, training: Training) -> None:
+        self.sentences, self.guilty, self.training = sentences, toxic[sentences.text], training
+        self.vocabulary = sentences.vocabulary.to_pylist()
+        self.odds, self.clean_texts = _association(sentences, toxic)
+        self.word_weights, self.bias, self.clean = np.exp(self.odds), -np.inf, np.empty(0, int)
+
+    def _examples(self, landmarks: Landmarks, similarities: Similarities) -> Iterator[tuple]:
+        """Blocks of similarities to the landmarks, with costs that are negative if clean."""
+        sentences, training, size = self.sentences, self.training, len(landmarks.words)
+        worst = sentences.worst(sentences.sums(self.word_weights))
+        witnesses, hardest = worst[self.guilty[worst]], worst[run_starts(sentences.text[worst])]
+        self.clean = np.union1d(self.clean, hardest[~self.guilty[hardest]])
+        for chosen, cost in ((witnesses, training.toxic_cost), (self.clean, -training.clean_cost)):
+            rows = similarities.summed(sentences.words(chosen), sentences.length[chosen], size)
+            yield rows, np.full(len(chosen), cost)
+
+        # Saying nothing is harmless, which keeps unknown words from counting as insults.
+        yield np.zeros((1, size)), [-100.0 * len(witnesses)]
+
+        is_insult = (self.word_weights + self.bias > INSULT_MARGIN) & (self.clean_texts == 0)
+        said = sentences.words(witnesses)
+        spellings, shares = _disguises(Counter(self.vocabulary[w] for w in said[is_insult[said]]))
+        each = np.arange(len(spellings))
+        rows = landmarks.compare(spellings).summed(each, np.ones_like(each), size)
+        yield rows, shares * training.disguised_cost
+
+    def fit(self, landmarks: Landmarks) -> ToxicityClassifier:
+        """Choose the hardest sentences and fit the machine to them, again and again."""
+        similarities, projection = landmarks.compare(self.vocabulary), landmarks.projection()
+        for _ in range(self.training.passes):
+            examples = self._examples(landmarks, similarities)
+            projected = [((rows @ projection).astype(np.float32), cost) for rows, cost in examples]
+            rows, costs = map(np.concatenate, zip(*projected))
+            plane, self.bias = fit_svm(rows, np.sign(costs), np.abs(costs))
+            self.word_weights = similarities.weigh(projection @ plane)
+        return ToxicityClassifier(landmarks, projection @ plane, self.bias)
+
+
 def learn(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityClassifier:
     """Fit the machine to collected examples."""
     sentences = sentences_of(texts if len(texts) else pa.array([""]))
@@ -223,41 +268,9 @@ def learn(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityCla
         margin = 1.0 if guilty.any() else -1.0
         return ToxicityClassifier(Landmarks(["-"], training.kernel), np.zeros(1), margin)
 
-    vocabulary = sentences.vocabulary.to_pylist()
-    odds, clean_texts = _association(sentences, toxic)
-    landmarks = _choose_landmarks(vocabulary, odds, clean_texts, training)
-    similarities, projection = landmarks.compare(vocabulary), landmarks.projection()
-
-    def coordinates(chosen: np.ndarray) -> np.ndarray:
-        words, length = sentences.words(chosen), sentences.length[chosen]
-        rows = similarities.summed(words, length, len(projection)) @ projection
-        return rows.astype(np.float32)
-
-    def disguised(insults: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        spellings, shares = _disguises(Counter(vocabulary[word] for word in insults))
-        each = np.arange(len(spellings))
-        rows = landmarks.compare(spellings).summed(each, np.ones_like(each), len(projection))
-        return (rows @ projection).astype(np.float32), shares * training.disguised_cost
-
-    word_weights, bias, clean = np.exp(odds), -np.inf, np.empty(0, int)
-    for _ in range(training.passes):
-        worst = sentences.worst(sentences.sums(word_weights))
-        witnesses = worst[guilty[worst]]
-        clean = np.union1d(clean, worst[~guilty[worst] & run_starts(sentences.text[worst])])
-        said = sentences.words(witnesses)
-        is_insult = (word_weights + bias > INSULT_MARGIN) & (clean_texts == 0)
-        examples = [
-            # Saying nothing is harmless, which keeps unknown words from counting as insults.
-            (np.zeros((1, projection.shape[1]), np.float32), [-float(len(witnesses))]),
-            (coordinates(clean), np.full(len(clean), -training.clean_cost)),
-            (coordinates(witnesses), np.full(len(witnesses), training.toxic_cost)),
-            disguised(said[is_insult[said]]),
-        ]
-        rows, signed_costs = map(np.concatenate, zip(*examples))
-        plane, bias = fit_svm(rows, np.sign(signed_costs), np.abs(signed_costs))
-        weights = projection @ plane
-        word_weights = similarities.weigh(weights)
-    return ToxicityClassifier(landmarks, weights, bias)
+    trainer = _Trainer(sentences, toxic, training)
+    evidence = trainer.vocabulary, trainer.odds, trainer.clean_texts
+    return trainer.fit(_choose_landmarks(*evidence, training))
 
 
 def fit_toxicity(
