@@ -11,6 +11,8 @@ from linkflow.runtime import materialise
 from linkflow.sources.warehouse import CHECK_IN
 
 _WEEK = 7
+# Weights are whole numbers from this one down to 1, as a weighted median needs them.
+_FULL_WEIGHT = 1_000_000
 
 
 def daily_counts(attendances: DataFrame, before: date) -> DataFrame:
@@ -23,25 +25,25 @@ def daily_counts(attendances: DataFrame, before: date) -> DataFrame:
     )
 
 
-def forecast_week(attendances: DataFrame, start: date, weeks_of_history: int = 8) -> DataFrame:
+def forecast_week(attendances: DataFrame, start: date, half_life_days: float = 56) -> DataFrame:
     """For each hospital and each of seven days from ``start``: ``forecast`` and ``week_before``.
 
     One hospital's daily counts are too noisy to show its weekly rhythm. So the forecast is the
     median total of all hospitals on that weekday, which ignores freak days, times the hospital's
-    share of that total over the recent weeks.
+    share of all attendances. Every earlier day counts, with a weight that halves as it ages.
     """
     counts = materialise(daily_counts(attendances, start))
-    is_recent = F.col("day") >= start - timedelta(weeks=weeks_of_history)
-    recent = counts.where(is_recent)
-    total = recent.agg(F.sum("encounters")).first()[0] or 1
+    halvings = F.date_diff(F.lit(start), "day") / half_life_days
+    weight = F.floor(_FULL_WEIGHT * F.pow(0.5, halvings)) + 1
+    weighted = F.sum(weight * F.col("encounters").cast("double"))
 
     typical = (
-        recent.groupBy("day")
+        counts.groupBy("day")
         .agg(F.sum("encounters").alias("encounters"))
         .groupBy(F.weekday("day").alias("weekday"))
-        .agg(F.median("encounters").alias("typical"))
+        .agg(F.percentile("encounters", 0.5, weight).alias("typical"))
     )
-    share = (F.sum(F.when(is_recent, F.col("encounters"))) / total).alias("share")
+    share = (weighted / (counts.agg(weighted).first()[0] or 1)).alias("share")
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(_WEEK - 1)))
     week_before = counts.select(
         "hospital_name",

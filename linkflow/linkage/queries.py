@@ -124,10 +124,12 @@ def link_time_only_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_only.link_with_next_choices(_left_by_identifiers(spark, data_dir))
 
 
-def link_optimal_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_optimal_assignment(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store the best possible time-only links, and show what they gain over the greedy ones."""
     pool = _left_by_identifiers(spark, data_dir).of_service().stored()
-    assignment = StoredTable(spark, scratch_folder(spark, "assignment"))
+    assignment = StoredTable(spark, store or scratch_folder(spark, "assignment"))
     assignment.overwrite(time_only.link_optimally(pool))
     return time_only.gain_over_greedy(pool, assignment.read())
 

@@ -4,31 +4,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow import schema
-from linkflow.functions.times import HOUR_US, micros_between, minutes_between, week_of
-from linkflow.operators.joins import lookup
+from linkflow.functions.times import (
+    HOUR_US,
+    floor_to,
+    micros_between,
+    minutes_between,
+    to_micros,
+    week_of,
+)
+from linkflow.operators.joins import attach, lookup
 from linkflow.operators.ranking import best_per, top_per, with_position
 from linkflow.records.attendances import current_versions
-from linkflow.reports.waits import timed, wait_mins
+from linkflow.reports.waits import timed, wait_band, wait_mins
 from linkflow.runtime import materialise
 
 _ARRIVED = "date_time_at_hospital"
 _PATIENT = "local_patient_identifier"
+_CHECK_IN, _CHECK_OUT = "check_in_date_time", "check_out_date_time"
+
+
+def _stays(handovers: DataFrame, attendances: DataFrame, wanted: list[str]) -> DataFrame:
+    """The current version of just the linked attendances, in one shuffle that a join can reuse."""
+    linked = attendances.join(handovers.select("encntr_id").dropna(), "encntr_id", "left_semi")
+    return current_versions(linked, wanted)
 
 
 def journeys(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
     """Each ambulance's wait beside its patient's time in the emergency department."""
-    check_in, check_out = "check_in_date_time", "check_out_date_time"
-    stays = current_versions(attendances, [_PATIENT, check_in, check_out])
-    return lookup(handovers, stays, ["encntr_id"]).select(
+    stays = _stays(handovers, attendances, [_PATIENT, _CHECK_IN, _CHECK_OUT])
+    return attach(handovers, stays, "encntr_id").select(
         "primary_key",
         "hospital_name",
         "match_type",
         "encntr_id",
         _PATIENT,
         wait_mins().alias("wait_mins"),
-        minutes_between(_ARRIVED, check_in).alias("check_in_lag_mins"),
-        minutes_between(check_in, check_out).alias("ed_mins"),
-        minutes_between(_ARRIVED, check_out).alias("total_mins"),
+        minutes_between(_ARRIVED, _CHECK_IN).alias("check_in_lag_mins"),
+        minutes_between(_CHECK_IN, _CHECK_OUT).alias("ed_mins"),
+        minutes_between(_ARRIVED, _CHECK_OUT).alias("total_mins"),
+    )
+
+
+def _with_returns(stays: DataFrame, visits: DataFrame, within_us: int) -> DataFrame:
+    """Add whether the patient has ``returned``: checked in after the check-out, and in time.
+
+    Time is cut into periods as long as the limit. A return is then the last check-in of the
+    check-out's period or the first of the next, so two values stand for all visits of a period.
+    """
+    patient = [_PATIENT, "hospital_name"]
+    period, at = floor_to("at", within_us), F.col("at")
+    roles = F.stack(F.lit(2), period, at, F.lit(None), period - within_us, F.lit(None), at)
+    bounds = (
+        visits.select(*patient, to_micros(_CHECK_IN).alias("at"))
+        .dropna()
+        .select(*patient, roles.alias("period", "within", "after"))
+        .groupBy(*patient, "period")
+        .agg(F.max("within").alias("last_within"), F.min("after").alias("first_after"))
+    )
+    left = stays.withColumn("at", to_micros(_CHECK_OUT)).withColumn("period", period)
+    returned = (F.col("last_within") > at) | (F.col("first_after") <= at + within_us)
+    judged = lookup(left, bounds, [*patient, "period"])
+    return judged.select(*stays.columns, returned.alias("returned"))
+
+
+def outcomes_by_wait(
+    handovers: DataFrame, attendances: DataFrame, within_hours: int = 168
+) -> DataFrame:
+    """Per hospital and wait band: the patients' time in the department, and how many came back."""
+    waits = timed(handovers).select("encntr_id", "hospital_name", wait_band().alias("wait_band"))
+    facts = [_PATIENT, _CHECK_IN, _CHECK_OUT, "hospital_name"]
+    visits = materialise(current_versions(attendances, facts))
+    stays = visits.join(waits, "encntr_id", "left_semi")
+    completed = F.col(_CHECK_OUT) > F.col(_CHECK_IN)
+    return (
+        _with_returns(stays, visits, within_hours * HOUR_US)
+        .drop("hospital_name")
+        .join(waits, "encntr_id")
+        .groupBy("hospital_name", "wait_band")
+        .agg(
+            F.count("*").alias("handovers"),
+            F.count_if(completed).alias("completed"),
+            F.avg(F.when(completed, minutes_between(_CHECK_IN, _CHECK_OUT))).alias("mean_ed_mins"),
+            F.count_if(completed & F.col("returned")).alias("returned"),
+        )
+        .withColumn("return_share", F.try_divide("returned", "completed"))
     )
 
 
@@ -40,9 +99,7 @@ def longest_waits(handovers: DataFrame, attendances: DataFrame, count: int = 10)
     longest = top_per(waits, week, [F.desc("wait_mins"), "primary_key"], count)
     longest = materialise(longest.select(*week, *case, "late_turnaround_reason"))
 
-    concerned = attendances.join(longest.select("encntr_id"), "encntr_id", "left_semi")
-    patients = current_versions(concerned, [_PATIENT])
-    cases = lookup(longest, patients, ["encntr_id"])
+    cases = attach(longest, _stays(longest, attendances, [_PATIENT]), "encntr_id")
     return cases.select(*week, *case, _PATIENT, "late_turnaround_reason")
 
 
@@ -54,7 +111,7 @@ def repeat_conveyances(
     order = [_ARRIVED, "primary_key"]
     linked = handovers.dropna(subset=["encntr_id", _ARRIVED])
     earliest = best_per(linked.select("encntr_id", "hospital_name", *order), ["encntr_id"], order)
-    patients = current_versions(attendances, [_PATIENT]).dropna()
+    patients = _stays(linked, attendances, [_PATIENT]).dropna()
     conveyances = materialise(earliest.join(patients, "encntr_id").drop("encntr_id"))
     numbered = materialise(with_position(conveyances, patient, order, "conveyance_no"))
 

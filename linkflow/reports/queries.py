@@ -61,6 +61,16 @@ def patient_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.journeys(_handovers(spark, data_dir), _attendances(spark, data_dir))
 
 
+def outcomes_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hospital and wait band, how long patients stayed and how many were back in a week."""
+    return patients.outcomes_by_wait(_handovers(spark, data_dir), _attendances(spark, data_dir))
+
+
+def queue_overtaking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ambulance, how many later arrivals were handed over before it, and the reverse."""
+    return queues.overtaking(_handovers(spark, data_dir))
+
+
 def longest_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hospital's ten longest waits of every week, with the patient concerned."""
     return patients.longest_waits(_handovers(spark, data_dir), _attendances(spark, data_dir))
@@ -117,9 +127,11 @@ def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approximate_wait_percentiles(_handovers(spark, data_dir))
 
 
-def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_patients(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Estimated numbers of ambulance patients, derived from stored weekly sketches."""
-    sketches = StoredTable(spark, scratch_folder(spark, "patient-sketches"))
+    sketches = StoredTable(spark, store or scratch_folder(spark, "patient-sketches"))
     sketches.overwrite(estimates.weekly_patient_sketches(_attendances(spark, data_dir)))
     return estimates.distinct_patients(sketches.read())
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.times import HOUR_US, MINUTE_US, floor_to, from_micros, to_micros
-from linkflow.operators.joins import stack
+from linkflow.operators.inversions import count_inversions
+from linkflow.operators.joins import lookup, stack
 from linkflow.operators.running import running, totals_at
 from linkflow.operators.timeline import AT, interval_steps
 from linkflow.records.attendances import current_versions
@@ -13,6 +14,9 @@ from linkflow.runtime import materialise
 
 _HOSPITAL = ["hospital_name"]
 
+# The numbers of the call categories, from the most urgent to the least.
+CATEGORIES = (1, 2, 3, 4, 5)
+
 
 def _waiting_spells(handovers: DataFrame) -> DataFrame:
     return handovers.where("date_time_of_handover > date_time_at_hospital").select(
@@ -101,3 +105,30 @@ def department_load(handovers: DataFrame, attendances: DataFrame) -> DataFrame:
     return totals_at(arrivals, stack(changes), _HOSPITAL).select(
         "primary_key", "hospital_name", "patients_present", "checked_in_last_hour", "wait_mins"
     )
+
+
+def overtaking(handovers: DataFrame) -> DataFrame:
+    """For each ambulance, how many that came later were handed over earlier, and the reverse."""
+    place = [*_HOSPITAL, "start", "end"]
+    named = F.col("call_category_gov_standard")
+    spells = handovers.where("date_time_of_handover >= date_time_at_hospital").select(
+        "primary_key",
+        "hospital_name",
+        wait_mins().alias("wait_mins"),
+        to_micros("date_time_at_hospital").alias("start"),
+        to_micros("date_time_of_handover").alias("end"),
+        F.coalesce(*(F.when(named == f"Category {n}", n) for n in CATEGORIES)).alias("category"),
+    )
+    category = F.col("category")
+    weights = {"all": F.count("*"), **{f"below_{n}": F.count_if(category > n) for n in CATEGORIES}}
+    points = spells.groupBy(*place).agg(*(count.alias(name) for name, count in weights.items()))
+    counted = count_inversions(points, _HOSPITAL, "start", "end", list(weights))
+    less_urgent = [F.when(category == n, F.col(f"below_{n}_after")) for n in CATEGORIES]
+    return lookup(spells, counted, place).select(
+        "primary_key",
+        "hospital_name",
+        "wait_mins",
+        F.col("all_after").alias("overtaken_by"),
+        F.col("all_before").alias("overtook"),
+        F.coalesce(*less_urgent, F.lit(0)).alias("overtaken_by_less_urgent"),
+    )

@@ -10,12 +10,27 @@ from linkflow.operators.joins import lookup, stack
 TARGET_MINS = 15
 BREACH_MINS = 45
 
+# The standard bands of waiting time, each with the most minutes that it holds.
+WAIT_BANDS = {
+    "up_to_15": 15,
+    "from_15_to_30": 30,
+    "from_30_to_60": 60,
+    "from_60_to_120": 120,
+    "over_120": float("inf"),
+}
+
 
 def wait_mins() -> Column:
     """Fractional minutes from arrival to handover, by the timestamps and not by the sender."""
     return minutes_between("date_time_at_hospital", "date_time_of_handover")
 
 
+def wait_band() -> Column:
+    """The name of the band that ``wait_mins`` falls into."""
+    wait = F.col("wait_mins")
+    return F.coalesce(*(F.when(wait <= most, band) for band, most in WAIT_BANDS.items()))
+
+
 def with_wait(handovers: DataFrame) -> DataFrame:
     """The rows with their ``wait_mins``."""
     return handovers.withColumn("wait_mins", wait_mins())
@@ -55,19 +70,15 @@ def daily_summary(handovers: DataFrame) -> DataFrame:
 def band_rollup(handovers: DataFrame) -> DataFrame:
     """Handovers in the standard wait bands, at the levels ``hospital``, ``area`` and ``all``."""
     bands = {
-        "arrivals": "true",
-        "up_to_15": "wait_mins <= 15",
-        "from_15_to_30": "wait_mins > 15 AND wait_mins <= 30",
-        "from_30_to_60": "wait_mins > 30 AND wait_mins <= 60",
-        "from_60_to_120": "wait_mins > 60 AND wait_mins <= 120",
-        "over_120": "wait_mins > 120",
-        "untimed": "wait_mins IS NULL",
-        "over_45": f"wait_mins > {BREACH_MINS}",
+        "arrivals": F.lit(True),
+        **{band: wait_band() == band for band in WAIT_BANDS},
+        "untimed": F.isnull("wait_mins"),
+        "over_45": F.col("wait_mins") > BREACH_MINS,
     }
     hospitals = (
         with_wait(handovers)
         .groupBy("hospital_area", "hospital_name")
-        .agg(*(F.count_if(F.expr(test)).alias(band) for band, test in bands.items()))
+        .agg(*(F.count_if(test).alias(band) for band, test in bands.items()))
     )
     sums = [F.coalesce(F.sum(band), F.lit(0)).alias(band) for band in bands]
     areas = hospitals.groupBy("hospital_area").agg(*sums)

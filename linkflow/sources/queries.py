@@ -42,14 +42,14 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.column_drift(read_table(spark, data_dir, "extract_files"))
 
 
-def read_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_extract_files(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the drop folder into one table of text records, quarantining unusable files."""
     folder = unpack_files(spark, data_dir)
-    output = scratch_folder(spark, "extracts")
-    records = StoredTable(spark, f"{output}/records")
-    quarantine = StoredTable(spark, f"{output}/rejected_files")
+    store = store or scratch_folder(spark, "extracts")
+    records = StoredTable(spark, f"{store}/records")
+    quarantine = StoredTable(spark, f"{store}/rejected_files")
 
-    parsed = folder.read().stored()
+    parsed = folder.read()
     together(
         spark,
         lambda: records.overwrite(parsed.records()),
@@ -77,5 +77,6 @@ def attendance_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every extract day, the run that first sees it and the files that land too late for it."""
-    return schedule.late_files(read_table(spark, data_dir, "extract_files"))
+    """For every extract day, the files that landed after it was loaded and so were never read."""
+    target = read_table(spark, data_dir, "handover_imports")
+    return schedule.late_files(read_table(spark, data_dir, "extract_files"), target)

@@ -19,26 +19,22 @@ def runs_on(day: Column) -> list[Column]:
     ]
 
 
-def late_files(files: DataFrame) -> DataFrame:
-    """Per extract day, the first run to see one of its files, and the files landing after that.
+def late_files(files: DataFrame, target: DataFrame) -> DataFrame:
+    """Per extract day, when the target first held it, and the files that landed after that.
 
-    The import picks files up by day. Once that run has loaded the day the late files are never
-    read, so the days that have some are the ones to import again.
+    The import picks files up by day. Once any row of a day is in the target its later files are
+    never read, so the days that have some are the ones to import again.
     """
-    landed, landing_day = F.col("landed_at"), day_of("landed_at")
-    upcoming = [*runs_on(landing_day), *runs_on(F.date_add(landing_day, 1))]
-    next_run = F.least(*(F.when(run >= landed, run) for run in upcoming))
-    in_time = F.min_by("files", "next_run")
+    loads = target.groupBy(F.col("date_at_hospital").alias("file_date"))
     return (
-        files.groupBy(file_date().alias("file_date"), next_run.alias("next_run"))
-        .agg(F.count("*").alias("files"), F.max(landed).alias("landed_at"))
+        files.select(file_date().alias("file_date"), "landed_at")
         .dropna(subset="file_date")
-        .groupBy("file_date")
+        .join(loads.agg(F.min("import_datetime").alias("first_loaded_at")), "file_date", "left")
+        .groupBy("file_date", "first_loaded_at")
         .agg(
-            F.min("next_run").alias("first_run"),
-            F.sum("files").alias("files"),
-            (F.sum("files") - in_time).alias("late_files"),
-            F.max(landed).alias("last_landed_at"),
+            F.count("*").alias("files"),
+            F.count_if(F.col("landed_at") > F.col("first_loaded_at")).alias("late_files"),
+            F.max("landed_at").alias("last_landed_at"),
         )
     )
 

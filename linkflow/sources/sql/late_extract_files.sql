@@ -1,13 +1,11 @@
 WITH seen AS (
     SELECT file_date, landed_at,
-        CASE WHEN landed_at::TIME <= TIME '08:45:00' THEN landed_at::DATE + TIME '08:45:00'
-            WHEN landed_at::TIME <= TIME '09:45:00' THEN landed_at::DATE + TIME '09:45:00'
-            ELSE landed_at::DATE + 1 + TIME '08:45:00' END AS next_run,
-        min(next_run) OVER (PARTITION BY file_date) AS first_run
+        (SELECT min(import_datetime) FROM handover_imports WHERE date_at_hospital = file_date)
+            AS first_loaded_at
     FROM ({{dated_files}})
     WHERE file_date IS NOT NULL
 )
-SELECT file_date, first_run, count(*) AS files,
-    count(*) FILTER (landed_at > first_run) AS late_files, max(landed_at) AS last_landed_at
+SELECT file_date, first_loaded_at, count(*) AS files,
+    count(*) FILTER (landed_at > first_loaded_at) AS late_files, max(landed_at) AS last_landed_at
 FROM seen
 GROUP BY ALL

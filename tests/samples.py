@@ -4,8 +4,10 @@ import csv
 import io
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from linkflow import schema
@@ -36,6 +38,12 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], **columns: str)
     return spark.createDataFrame(table(rows, columns), schema.ddl(columns))
 
 
+def write_data_set(folder: Path, **rows: Iterable[Mapping | tuple]) -> None:
+    """A data set with the given rows in the named tables, and none in the others."""
+    for name, columns in schema.TABLES.items():
+        pq.write_table(table(rows.get(name, ()), columns), folder / f"{name}.parquet")
+
+
 def record(call: str | None, callsign: str | None, arrived: datetime | None, **other) -> dict:
     """An extract record as the sender writes it."""
     return {

@@ -47,3 +47,14 @@ def test_linking_reads_only_the_columns_that_it_compares(plan):
 
 def test_a_sample_is_cut_down_in_every_task_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 20, Partial", plan("review_sample"))
+
+
+def test_journeys_shuffle_the_attendances_once_and_no_null_id(spark, odd_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    all_queries()["patient_journeys"](session, odd_dir).explain()
+    text = capsys.readouterr().out
+    # One shuffle each for the attendances, the linked ids and the linked rows.
+    assert len(re.findall(r"Exchange hashpartitioning\(encntr_id", text)) == 3
+    assert text.count("Exchange") == 3
+    assert "IsNull(encntr_id)" in text
