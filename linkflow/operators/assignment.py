@@ -10,26 +10,23 @@ may be when an event joins it. No candidate pairs are ever formed.
 import json
 from collections import deque
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkflow.operators.joins import lookup, stack
-from linkflow.operators.pieces import LEFT, RIGHT, Pieces, as_points
+from linkflow.operators.joins import lookup
+from linkflow.operators.pieces import BACKWARD, LEFT, ONWARD, RIGHT, Pieces, as_points
 from linkflow.operators.timeline import AT, Timeline
-from linkflow.runtime import ship_with_tasks
+from linkflow.runtime import materialise, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # What pairing one more event is worth: more than any sum of gaps.
 _REWARD = 1 << 120
 
-# A piece returns its paired events, and one border row without a side.
-_PAIRED = f"side int, id bigint, {AT} bigint, pair bigint"
-_BORDER = "queues string, surplus bigint, rights bigint"
-
 
 def _choose_blocks(points: pa.Table, queues: dict[int, deque]) -> tuple[list[bool], list[list]]:
     """Scan forwards: does the best assignment up to each point end with a block closing there?
@@ -54,33 +51,52 @@ def _choose_blocks(points: pa.Table, queues: dict[int, deque]) -> tuple[list[boo
     return closes, [[value + earned[side] - best for value in queues[side]] for side in queues]
 
 
-def _assign_piece(points: pa.Table, messages: pa.Table | None) -> pa.Table:
-    """Pair the points of one piece, given the open blocks before it and the surplus after it."""
+def _received(messages: pa.Table | None, column: str, default):
+    values = messages[column].drop_null() if messages and column in messages.column_names else []
+    return values[0].as_py() if len(values) else default
+
 
-    def received(column: str, default):
-        values = messages[column].drop_null() if messages else []
-        return values[0].as_py() if len(values) else default
+def _scan_forwards(points: pa.Table, messages: pa.Table | None) -> tuple[list[bool], list[list]]:
+    lefts_open, rights_open = map(deque, json.loads(_received(messages, "queues", "[[], []]")))
+    return _choose_blocks(points, {LEFT: lefts_open, RIGHT: rights_open})
 
-    lefts_open, rights_open = map(deque, json.loads(received("queues", "[[], []]")))
-    closes, open_blocks = _choose_blocks(points, {LEFT: lefts_open, RIGHT: rights_open})
 
-    # Walk back along the chosen blocks; surplus is their left events less their right ones so far.
+def _walk_back(points: pa.Table, messages: pa.Table | None) -> tuple[list[int], list[int], int]:
+    """Follow the chosen blocks from the end: their points, each one's offset, and the surplus.
+
+    The surplus is the blocks' left events less their right ones so far.
+    """
+    closes, _ = _scan_forwards(points, messages)
     sides = points["side"].to_numpy().tolist()
-    surplus = received("surplus", 0)
+    surplus = _received(messages, "surplus", 0)
     chosen, offsets = [], []
     for index in reversed(range(len(sides))):
         if surplus or closes[index]:
             chosen.append(index)
             offsets.append(surplus if sides[index] == LEFT else 0)
             surplus -= sides[index]
+    return chosen, offsets, surplus
+
+
+def _open_blocks(points: pa.Table, messages: pa.Table | None) -> pa.Table:
+    """What the next piece has to know: the blocks still open at this one's end, if any."""
+    _, blocks = _scan_forwards(points, messages)
+    return pa.table({"queues": [json.dumps(blocks)] if any(blocks) else []})
+
+
+def _surplus(points: pa.Table, messages: pa.Table | None) -> pa.Table:
+    """What the piece before has to know: the events that still wait for its partners, if any."""
+    *_, surplus = _walk_back(points, messages)
+    return pa.table({"surplus": [surplus] if surplus else []})
 
-    # Both ends of a pair get the same number: that of its right event among the right events.
+
+def _paired(points: pa.Table, messages: pa.Table | None) -> pa.Table:
+    """The paired events. Both ends get the number of the right one among the piece's rights."""
+    chosen, offsets, _ = _walk_back(points, messages)
     chosen = np.array(chosen, dtype=np.int64)
-    rights = np.cumsum(np.equal(sides, RIGHT))
+    rights = np.cumsum(points["side"].to_numpy() == RIGHT)
     paired = points.select(["side", "id", AT]).take(chosen)
-    paired = paired.append_column("pair", pa.array(rights[chosen] + np.array(offsets, np.int64)))
-    border = {"queues": [json.dumps(open_blocks)], "surplus": [surplus], "rights": [rights[-1]]}
-    return pa.concat_tables([paired, pa.table(border)], promote_options="default")
+    return paired.append_column("pair", pa.array(rights[chosen] + np.array(offsets, np.int64)))
 
 
 def _with_reach(
@@ -101,23 +117,27 @@ def _with_reach(
     return lookup(points, ahead, [*keys, AT]).select(*points.columns, reach.alias("reach"))
 
 
+def _to_neighbour(direction: int, reports: DataFrame) -> DataFrame:
+    return reports.withColumn("piece", F.col("piece") + direction)
+
+
 def best_assignment(
     left: DataFrame, right: DataFrame, keys: Sequence[str], window_us: int, ids: tuple[str, str]
 ) -> DataFrame:
     """The pairs (keys, both ids, ``gap_us``) of one best assignment. Ids are unique bigints."""
-
-    def route(results: DataFrame) -> DataFrame:
-        borders, piece = results.where("side IS NULL"), F.col("piece")
-        onward = borders.select(*keys, (piece + 1).alias("piece"), "queues")
-        return stack([onward, borders.select(*keys, (piece - 1).alias("piece"), "surplus")])
-
-    pieces = Pieces.cut(_with_reach(left, right, keys, window_us, ids), keys)
-    results = pieces.settle(_assign_piece, f"{_PAIRED}, {_BORDER}", route)
-
-    rights_so_far = F.sum("rights").over(Window.partitionBy(*keys).orderBy("piece"))
-    offsets = results.where("side IS NULL").select(
-        *keys, "piece", (rights_so_far - F.col("rights")).alias("offset")
-    )
+    pieces, messages = Pieces.cut(_with_reach(left, right, keys, window_us, ids), keys), None
+    for report, columns, direction in (
+        (_open_blocks, "queues string", ONWARD),
+        (_surplus, "surplus bigint", BACKWARD),
+    ):
+        route = partial(_to_neighbour, direction)
+        messages = pieces.exchange(report, columns, route, direction, messages)
+    columns = f"side int, id bigint, {AT} bigint, pair bigint"
+    results = materialise(pieces.solve(_paired, columns, messages))
+
+    rights = F.count_if(F.col("side") == RIGHT)
+    rights_before = F.sum(rights).over(Window.partitionBy(*keys).orderBy("piece")) - rights
+    offsets = pieces.points.groupBy(*keys, "piece").agg(rights_before.alias("offset"))
 
     def ends(side: int, name: str) -> DataFrame:
         return lookup(results.where(F.col("side") == side), offsets, [*keys, "piece"]).select(

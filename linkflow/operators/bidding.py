@@ -5,6 +5,7 @@ matched leave. Busy timelines need many repetitions, so these run inside tasks,
 size that exchange their best bids for the right ids they share.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -12,6 +13,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from linkflow.operators.pieces import LEFT, RIGHT, Pieces, as_points
 from linkflow.operators.ranking import best_per
 from linkflow.operators.sizes import oversized
 from linkflow.operators.timeline import AT, nearest_per_instant
-from linkflow.runtime import materialise, ship_with_tasks
+from linkflow.runtime import counting, materialise, scratch_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -33,56 +35,97 @@ _RESULT = "round_no int, gap_us bigint, left_id bigint, right_id bigint, won int
 _MAX_GROWTH = 8
 
 
-def _nearest(left_at: np.ndarray, right_at: np.ndarray, right_id: np.ndarray) -> np.ndarray:
-    """The index of each left time's nearest right event; those are sorted by time, then id."""
-    following = np.searchsorted(right_at, left_at)
-    before = np.searchsorted(right_at, right_at[np.maximum(following - 1, 0)])
-    after = np.minimum(following, len(right_at) - 1)
-    lead = np.abs(right_at[after] - left_at) - np.abs(right_at[before] - left_at)
-    wins_tie = (lead == 0) & (right_id[before] < right_id[after])
-    return np.where((lead > 0) | wins_tie, before, after)
+class _Queues:
+    """The events of a piece as a linked list with one queue of ids per instant and side.
 
+    Only the head of a queue can win or be won. And only a left queue next to a right one can win,
+    because any behind it bids for the same id from further away.
+    """
 
-def _rival_bids(right_id: np.ndarray, rivals: pa.Table | None) -> np.ndarray:
-    """For each right event, the best bid that another piece makes for its id; zeros if none."""
-    bids = np.zeros((len(right_id), len(_BID)), np.int64)
-    if rivals:
-        rivals = rivals.sort_by("right_id")
-        contested = np.isin(right_id, rivals["right_id"].to_numpy())
-        index = np.searchsorted(rivals["right_id"].to_numpy(), right_id[contested])
-        bids[contested] = np.column_stack([rivals[name].to_numpy() for name in _BID])[index]
-    return bids
+    def __init__(self, points: pa.Table) -> None:
+        at, side = points[AT].to_numpy(), points["side"].to_numpy()
+        starts = np.flatnonzero(np.append(True, (np.diff(at) != 0) | (np.diff(side) != 0)))
+        self.ids = points["id"].to_numpy().tolist()
+        # Index -1 is a queue of neither side that stands beyond both ends.
+        self.at, self.side = at[starts].tolist(), [*side[starts].tolist(), 0]
+        self.head, self.end = starts.tolist(), [*starts[1:].tolist(), len(at)]
+        self.before, self.after = [*range(-1, len(starts))], [*range(1, len(starts)), -1, -1]
+        self.holders = defaultdict(list)
+        for queue in np.flatnonzero(side[starts] == RIGHT).tolist():
+            for right_id in self.ids[self.head[queue] : self.end[queue]]:
+                self.holders[right_id].append(queue)
+        self.bidders = set(np.flatnonzero(side[starts] == LEFT).tolist())
+
+    def first(self, queue: int) -> int:
+        return self.ids[self.head[queue]]
+
+    def nearest(self, queue: int) -> tuple[int, int] | None:
+        """The gap to, and the id of, the best right event next to a left queue."""
+        beside = (self.before[queue], self.after[queue])
+        offers = [
+            (abs(self.at[other] - self.at[queue]), self.first(other))
+            for other in beside
+            if self.side[other] == RIGHT
+        ]
+        return min(offers, default=None)
+
+    def _close(self, queue: int) -> None:
+        before, after = self.before[queue], self.after[queue]
+        self.after[before], self.before[after] = after, before
+        self.side[queue] = 0
+        self.bidders.discard(queue)
+        self.bidders.update(other for other in (before, after) if self.side[other] == LEFT)
+
+    def remove_left(self, queue: int) -> None:
+        self.head[queue] += 1
+        if self.head[queue] == self.end[queue]:
+            self._close(queue)
+
+    def remove_right(self, right_id: int) -> None:
+        for queue in self.holders.pop(right_id, ()):
+            while self.head[queue] < self.end[queue] and self.first(queue) not in self.holders:
+                self.head[queue] += 1
+            if self.head[queue] == self.end[queue]:
+                self._close(queue)
 
 
 def _bid_in_piece(window_us: int, points: pa.Table, rivals: pa.Table | None) -> pa.Table:
-    """The best bid that the left events of one piece make for each right id."""
-    events = np.column_stack([points[AT].to_numpy(), points["id"].to_numpy()])
-    is_left = points["side"].to_numpy() == LEFT
-    left, right = events[is_left], events[~is_left]
-    rival = _rival_bids(right[:, 1], rivals)
-
-    results = [np.empty((0, 5), np.int64)]
-    while len(left) and len(right):
-        round_no = len(results)
-        pick = _nearest(left[:, 0], right[:, 0], right[:, 1])
-        gap = np.abs(right[pick, 0] - left[:, 0])
-        active = gap <= window_us
-        # Of the left events at one instant only the first can win, so only that one bids.
-        bidders = np.flatnonzero(active & np.append(True, np.diff(left[:, 0]) != 0))
-        bidders = bidders[np.lexsort((left[bidders, 1], gap[bidders]))]
-        taken, first = np.unique(right[pick[bidders], 1], return_index=True)
-        best = bidders[first]
-
-        gap, left_id = gap[best], left[best, 1]
-        rival_no, rival_gap, rival_id = rival[pick[best]].T
-        outbids = (gap < rival_gap) | ((gap == rival_gap) & (left_id < rival_id))
-        won = (rival_no != round_no) | outbids
-        results.append(np.column_stack([np.full(len(best), round_no), gap, left_id, taken, won]))
-
-        active[best[won]] = False
-        free = ~np.isin(right[:, 1], taken) & (rival[:, 0] != round_no)
-        left, right, rival = left[active], right[free], rival[free]
-    return pa.table(list(np.concatenate(results).T), names=[*_BID, "right_id", "won"])
+    """The best bid that the left events of one piece make for each right id.
+
+    Every id that is bid for leaves, and has few bidders, so the work is linear in the events.
+    """
+    rival_bids = defaultdict(dict)
+    for rival in rivals.to_pylist() if rivals else ():
+        rival_bids[rival["round_no"]][rival["right_id"]] = (rival["gap_us"], rival["left_id"])
+
+    queues, results, round_no = _Queues(points), [], 0
+    while queues.bidders:
+        round_no += 1
+        best, elsewhere = {}, rival_bids.pop(round_no, {})
+        for queue in list(queues.bidders):
+            gap, right_id = queues.nearest(queue) or (window_us + 1, None)
+            if gap > window_us:
+                queues.bidders.discard(queue)
+            else:
+                bid = (gap, queues.first(queue), queue)
+                best[right_id] = min(bid, best.get(right_id, bid))
+        # A set that has shrunk is as slow to walk as at its largest, unless it is copied.
+        queues.bidders = set(queues.bidders)
+        for right_id, (gap, left_id, queue) in best.items():
+            won = right_id not in elsewhere or (gap, left_id) < elsewhere[right_id]
+            results.append((round_no, gap, left_id, right_id, won))
+            if won:
+                queues.remove_left(queue)
+        for right_id in (*best, *elsewhere):
+            queues.remove_right(right_id)
+    columns = np.array(results, np.int64).reshape(-1, 5).T.copy()
+    return pa.table(list(columns), names=[*_BID, "right_id", "won"])
+
+
+def _shared_bids(window_us: int, points: pa.Table, rivals: pa.Table | None) -> pa.Table:
+    """A piece's bids for the right ids that other pieces can see too."""
+    bids = _bid_in_piece(window_us, points, rivals)
+    return bids.filter(pc.is_in(bids["right_id"], points.filter(points["shared"])["id"]))
 
 
 def _with_reachable_rights(pieces: Pieces, window_us: int) -> DataFrame:
@@ -92,24 +135,28 @@ def _with_reachable_rights(pieces: Pieces, window_us: int) -> DataFrame:
     cell = floor_to(AT, step)
     nearby = F.explode(F.array(cell - step, cell, cell + step)).alias("cell")
     reach = left.select(*keys, "piece", nearby).distinct()
-    shared = lookup(right.drop("piece").withColumn("cell", cell), reach, [*keys, "cell"], "inner")
-    return left.unionByName(shared.drop("cell"))
+    seen = lookup(right.drop("piece").withColumn("cell", cell), reach, [*keys, "cell"], "inner")
+    shared = seen.groupBy(*keys, "id").agg((F.min("piece") < F.max("piece")).alias("shared"))
+    return stack([left, lookup(seen.drop("cell"), shared.where("shared"), [*keys, "id"])])
 
 
 def _bid_by_shuffles(points: DataFrame, keys: Sequence[str], window_us: int) -> DataFrame:
     """The same result with one Spark job per repetition, for crowds that fit in no task."""
-    matched = []
+    spark, free = points.sparkSession, points
+    log = scratch_folder(spark, "matches")
     for round_no in count(1):
-        left, right = (points.where(F.col("side") == side) for side in (LEFT, RIGHT))
+        left, right = (free.where(F.col("side") == side) for side in (LEFT, RIGHT))
         bids = nearest_per_instant(left, right, keys, window_us, ("id", "id"))
         bids = bids.select(*keys, "left_id", "right_id", "gap_us")
-        won = materialise(best_per(bids, [*keys, "right_id"], ["gap_us", "left_id"]))
-        matched.append(won.withColumn("round_no", F.lit(round_no)))
-        if won.isEmpty():
-            return stack(matched)
+        won = best_per(bids, [*keys, "right_id"], ["gap_us", "left_id"])
+        won = won.withColumn("round_no", F.lit(round_no))
+        _, made = counting(lambda rows: rows.write.mode("append").parquet(log), won)
+        matched = spark.read.schema(won.schema).parquet(log)
+        if not made:
+            return matched
         ends = F.stack(F.lit(2), F.lit(LEFT), "left_id", F.lit(RIGHT), "right_id")
-        gone = won.select(*keys, ends.alias("side", "id"))
-        points = materialise(lookup(points, gone, gone.columns, "left_anti"))
+        gone = matched.select(*keys, ends.alias("side", "id"))
+        free = lookup(points, gone, gone.columns, "left_anti")
 
 
 def match_by_bidding(
@@ -129,14 +176,15 @@ def match_by_bidding(
     def route(bids: DataFrame) -> DataFrame:
         lot = [*keys, "right_id"]
         best = best_per(bids.drop("won"), lot, _BID).withColumnRenamed("piece", "owner")
-        rights = visible.where(F.col("side") == RIGHT)
+        rights = visible.where("shared")
         watchers = rights.select(*keys, "piece", F.col("id").alias("right_id")).distinct()
         return lookup(watchers, best, lot, "inner").where("piece <> owner").drop("owner")
 
     if crowded:
         matched = _bid_by_shuffles(pieces.points, keys, window_us)
     else:
-        solve = partial(_bid_in_piece, window_us)
-        matched = replace(pieces, points=visible).settle(solve, _RESULT, route).where("won = 1")
+        pieces = replace(pieces, points=visible)
+        rivals = pieces.exchange(partial(_shared_bids, window_us), _RESULT, route)
+        matched = pieces.solve(partial(_bid_in_piece, window_us), _RESULT, rivals).where("won = 1")
     renamed = matched.withColumnsRenamed({"left_id": ids[0], "right_id": ids[1]})
     return renamed.select(*keys, *ids, "gap_us", "round_no")

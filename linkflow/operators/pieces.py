@@ -1,30 +1,35 @@
 """Solving a problem that runs along a whole timeline in pieces of bounded size.
 
 All pieces are solved at once, each as if it stood alone. They then tell each other what happened
-at their borders, and those that learn something new are solved again, until nothing changes. The
-result is that of one pass over the whole timeline. Influence rarely reaches across a whole piece,
-so this usually settles after a few exchanges.
+at their borders, and those that learn something new are solved again, until nothing changes. Only
+these reports are stored meanwhile, each once. A last pass with the final messages gives the
+result, which is that of one pass over the whole timeline.
+
+News ends at the first lull longer than the linking window, so a few exchanges usually do.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linkflow.operators.checks import differing_rows
 from linkflow.operators.joins import lookup, stack
 from linkflow.operators.ranking import position_by_ranges
 from linkflow.operators.sizes import oversized, task_rows
 from linkflow.operators.timeline import AT
-from linkflow.runtime import materialise
+from linkflow.runtime import materialise, scratch_folder
 
 LEFT = 1
 RIGHT = -1
 
+# The direction in which messages travel, if they all travel one way.
+ONWARD, BACKWARD, BOTH_WAYS = 1, -1, 0
+
 Solver = Callable[[pa.Table, pa.Table | None], pa.Table]
 
 
@@ -56,42 +61,81 @@ class Pieces:
         numbered = position_by_ranges(points, keys, [AT, "side", "id"], "piece")
         return cls(materialise(numbered.withColumn("piece", piece)), keys, split=True)
 
-    def settle(
-        self, solve: Solver, columns: str, route: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Apply ``solve(points, messages)`` to every piece until the messages stop changing.
+    @property
+    def address(self) -> list[str]:
+        return [*self.keys, "piece"]
 
-        ``solve`` returns the given ``columns``, to which the keys and ``piece`` are added; at first
-        it gets no messages. ``route`` turns all results into messages, addressed by keys and piece.
-        """
-        address = [*self.keys, "piece"]
+    def solve(self, solver: Solver, columns: str, messages: DataFrame | None) -> DataFrame:
+        """``solver(points, messages)`` for every piece: the keys, ``piece`` and its ``columns``."""
+        address = self.address
         schema = StructType([*self.points.select(*address).schema, *StructType.fromDDL(columns)])
         arrow_schema = to_arrow_schema(schema)
 
-        def with_messages(key, points, messages):
+        def with_messages(key, points, inbox):
             if not points.num_rows:
                 return arrow_schema.empty_table()
             ordered = points.sort_by([(name, "ascending") for name in (AT, "side", "id")])
-            result = solve(ordered, messages if messages and messages.num_rows else None)
+            result = solver(ordered, inbox if inbox and inbox.num_rows else None)
             addressed = [pa.repeat(value, result.num_rows) for value in key] + result.columns
             return pa.table(addressed, names=arrow_schema.names).cast(arrow_schema)
 
         def alone(key, points):
             return with_messages(key, points, None)
 
-        results = materialise(self.points.groupBy(*address).applyInArrow(alone, schema))
-        delivered = None
-        while self.split:
-            messages = materialise(route(results))
-            news = messages if delivered is None else differing_rows(messages, delivered)
-            stale = materialise(news.select(*address).distinct())
-            if stale.isEmpty():
-                break
-            points, inbox = (
-                lookup(rows, stale, address, "left_semi").groupBy(*address)
-                for rows in (self.points, messages)
-            )
-            revised = points.cogroup(inbox).applyInArrow(with_messages, schema)
-            results = materialise(lookup(results, stale, address, "left_anti").unionByName(revised))
-            delivered = messages
-        return results
+        grouped = self.points.groupBy(*address)
+        if messages is None:
+            return grouped.applyInArrow(alone, schema)
+        # Messages may derive from the points. Renaming tells the columns of the two sides apart.
+        inboxes = messages.toDF(*messages.columns).groupBy(*address)
+        return grouped.cogroup(inboxes).applyInArrow(with_messages, schema)
+
+    def exchange(
+        self,
+        report: Solver,
+        columns: str,
+        route: Callable[[DataFrame], DataFrame],
+        direction: int = BOTH_WAYS,
+        settled: DataFrame | None = None,
+    ) -> DataFrame | None:
+        """The messages at which the pieces' reports stop changing, with those already ``settled``.
+
+        ``report`` gives the ``columns`` that concern other pieces, and ``route`` turns all reports
+        into messages, addressed by keys and piece. Where they travel in one ``direction``, a piece
+        waits while the one before it is due too, so news that runs far costs each piece one turn.
+        """
+        if not self.split:
+            return None
+        spark, address = self.points.sparkSession, self.address
+        log = scratch_folder(spark, "borders")
+        # Per piece: the turn in which it last reported, and a digest of what it had heard by then.
+        turns = self.points.select(*address).distinct().selectExpr("*", "0 AS turn", "0L AS heard")
+        due, messages = self, settled
+        for turn in count():
+            reports = due.solve(report, columns, messages).withColumn("turn", F.lit(turn))
+            reports.write.mode("append").parquet(log)
+            logged = spark.read.schema(reports.schema).parquet(log)
+            news = route(lookup(logged, turns, [*address, "turn"], "left_semi").drop("turn"))
+            messages = news if settled is None else stack([settled, news])
+
+            turns = materialise(self._next_turns(turns, news, turn + 1, direction))
+            next_up = turns.where(F.col("turn") == turn + 1).select(*address)
+            first, last = next_up.agg(F.min("piece"), F.max("piece")).first()
+            if first is None:
+                return messages
+            # Points are stored in the order of their pieces, so this range prunes the scan.
+            nearby = self.points.where(F.col("piece").between(first, last))
+            due = Pieces(lookup(nearby, next_up, address, "left_semi"), self.keys, split=True)
+            messages = lookup(messages, next_up, address, "left_semi")
+
+    def _next_turns(self, turns: DataFrame, news: DataFrame, turn: int, step: int) -> DataFrame:
+        digest = F.bit_xor(F.xxhash64(*news.columns)).alias("hears")
+        pieces = lookup(turns, news.groupBy(*self.address).agg(digest), self.address)
+        is_due = F.col("hears") != F.col("heard")
+        if step:
+            along = Window.partitionBy(*self.keys).orderBy(F.col("piece") * step)
+            is_due = is_due & ~F.lag(is_due, 1, False).over(along)
+        return pieces.fillna(0, "hears").select(
+            *self.address,
+            F.when(is_due, turn).otherwise(F.col("turn")).alias("turn"),
+            F.when(is_due, F.col("hears")).otherwise(F.col("heard")).alias("heard"),
+        )

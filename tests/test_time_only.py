@@ -1,9 +1,11 @@
 """The two stronger time-only linkers against brute force, whole and cut into small pieces."""
 
+import pyarrow as pa
 import pytest
 
 from linkflow.functions.times import MINUTE_US
 from linkflow.linkage import queries, time_only
+from linkflow.operators.pieces import ONWARD, Pieces
 from linkflow.schema import BY_TIME
 from tests import brute_force
 from tests.brute_force import NEAR_US, Event, as_pool, random_events
@@ -30,6 +32,28 @@ def test_next_choices_in_a_crowd_too_large_for_any_piece(with_task_rows):
     assert next_choices(with_task_rows(2), arrivals, attendances) == expected
 
 
+def test_a_crowd_at_one_instant_is_linked_by_rank(spark):
+    crowd = [Event("H", number, None, None, 0) for number in range(40_000)]
+    assert next_choices(spark, crowd, crowd) == [(n, n, 0, n + 1) for n in range(40_000)]
+
+
+def test_news_that_runs_through_all_pieces_costs_each_a_single_further_turn(with_task_rows):
+    session = with_task_rows(2)
+    points = session.range(10).selectExpr("'H' AS site", "id AS at_us", "1 AS side", "id")
+    turns = session.sparkContext.accumulator(0)
+
+    def count_on(own: pa.Table, messages: pa.Table | None) -> pa.Table:
+        turns.add(1)
+        return pa.table({"seen": [len(own) + (messages["seen"][0].as_py() if messages else 0)]})
+
+    def onward(reports):
+        return reports.withColumn("piece", reports.piece + 1)
+
+    messages = Pieces.cut(points, ["site"]).exchange(count_on, "seen bigint", onward, ONWARD)
+    assert rows_of(messages, "piece", "seen") == [(n, 2 * n) for n in range(1, 6)]
+    assert turns.value == 5 + 4
+
+
 @PIECE_SIZES
 def test_assignment_is_valid_and_as_good_as_any(with_task_rows, task_rows):
     arrivals, attendances = random_events(6, [2, 6, 11, 14] * 8)
