@@ -2,21 +2,21 @@
 
 With unlimited lateness a stream-stream join would keep both feeds in executor state for ever, and
 could not split a hot key. These jobs keep the few columns that linking needs in a Parquet history
-instead, and read back only the part of it that a batch can affect.
+instead, sorted by time, and read back only the days that a batch can affect.
 """
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.keys import is_complete
 from linkflow.functions.times import from_micros
-from linkflow.linkage.cascade import cascade
+from linkflow.linkage.incremental import CHANGE, revise_cascade
 from linkflow.linkage.pool import Pool, arrival_side, attendance_side
 from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, VEHICLE_TIER
-from linkflow.operators.joins import lookup, stack
-from linkflow.operators.timeline import AT, nearest, pairs_within
+from linkflow.operators.joins import stack
+from linkflow.operators.timeline import AT, near_days_of, nearest, pairs_within
 from linkflow.records.arrivals import type_records
 from linkflow.runtime import materialise
 from linkflow.sources.stored_table import StoredTable
@@ -25,12 +25,6 @@ from linkflow.streaming.job import StreamJob
 _ARRIVAL = {"row_id": "bigint", "hospital_name": "string", "primary_key": "string"}
 
 
-def _near(batch: DataFrame, distance_us: int) -> Column:
-    """Whether an event lies near the batch's span of time; a range that Parquet can prune by."""
-    first, last = batch.agg(F.min(AT) - distance_us, F.max(AT) + distance_us).first()
-    return F.col(AT).between(F.lit(first), F.lit(last))
-
-
 class _LinkJob(StreamJob):
     """Reads both feeds as one stream of events and records each batch in the history."""
 
@@ -42,7 +36,8 @@ class _LinkJob(StreamJob):
         return stack([arrival_side(type_records(records)), attendance_side(attendances)])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.history.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.history.append(numbered.sortWithinPartitions(AT), batch_id)
         seen = self.history.read().withColumn("is_new", F.col("batch_id") == batch_id)
         self.update(seen.where("is_new"), seen.drop("batch_id"), batch_id)
 
@@ -58,7 +53,8 @@ class ExactLinks(_LinkJob):
 
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
         window_us = KEY_TIER.window_us
-        pool = Pool.from_events(seen.where(is_complete("primary_key") & _near(batch, window_us)))
+        nearby = seen.where(near_days_of(batch, window_us))
+        pool = Pool.from_events(nearby.where(is_complete("primary_key")))
         sides = [
             (pool.arrivals.where("is_new"), pool.attendances),
             (pool.arrivals.where("NOT is_new"), pool.attendances.where("is_new")),
@@ -75,7 +71,8 @@ class MissingCheckIns(_LinkJob):
 
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
         tiers = (CALL_TIER, VEHICLE_TIER)
-        nearby = Pool.from_events(seen.where(_near(batch, max(tier.window_us for tier in tiers))))
+        reach_us = max(tier.window_us for tier in tiers)
+        nearby = Pool.from_events(seen.where(near_days_of(batch, reach_us)))
         listed = nearby.arrivals.join(self.result.read().select("row_id"), "row_id", "left_semi")
         in_question = materialise(
             nearby.arrivals.where("is_new AND hospital_name IS NOT NULL").unionByName(listed)
@@ -99,16 +96,19 @@ class MissingCheckIns(_LinkJob):
 class CascadeLinks(_LinkJob):
     """Keeps every arrival's link as the one-to-one cascade over all rows so far would make it.
 
-    A late row can undo a link anywhere in its hospital, because a key is ambiguous and a call
-    number has one best pair regardless of time. So the hospitals in a batch are linked again, and
-    the links that came out differently are written.
+    The outcome of every step of every tier is kept in ``steps``, so a batch links again only the
+    rows that it can affect, and writes only the links that come out differently.
     """
 
     columns = {**_ARRIVAL, "encntr_id": "bigint", "match_type": "string", "gap_us": "bigint"}
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.steps = StoredTable(spark, f"{folder}/steps", CHANGE)
+
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
-        hospitals = materialise(batch.select("hospital_name").distinct())
-        affected = lookup(seen.drop("is_new"), hospitals, hospitals.columns, "left_semi")
-        links = cascade(Pool.from_events(affected), one_to_one=True).links()
-        revised = materialise(lookup(links, self.result.read(), links.columns, "left_anti"))
-        self.result.upsert(revised, ["row_id"], batch_id)
+        # The steps are written last: until then a repeated batch is worked out as it was at first.
+        if not self.steps.holds(batch_id):
+            links, changes = revise_cascade(batch, seen, self.steps.read())
+            self.result.upsert(materialise(links.select(*self.columns)), ["row_id"], batch_id)
+            self.steps.append(changes.hint("rebalance").sortWithinPartitions("step", AT), batch_id)

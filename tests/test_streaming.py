@@ -1,16 +1,21 @@
 """What the streaming jobs hold between batches, and how they come back from a failure."""
 
 import os
+import random
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkflow import schema
+from linkflow.operators.timeline import near_days_of
 from linkflow.sources.drop_folder import DropFolder
 from linkflow.streaming import intake, links
+from tests import brute_force
+from tests.brute_force import DAY_US, Event, as_pool, random_events
 from tests.compare import rows_of
-from tests.samples import attendance, extract_text, feed, record, records
+from tests.samples import attendance, extract_text, feed, frame, record, records
 
 NOON = datetime(2025, 10, 1, 12)
 ARRIVAL = record("1001", "A11", NOON)
@@ -111,6 +116,40 @@ def test_a_late_claim_on_a_key_undoes_its_exact_link(spark, tmp_path, feeds):
     assert rows_of(job.result.read(), "encntr_id", "match_type") == [(901, schema.BY_VEHICLE)]
 
 
+def test_links_equal_the_whole_cascade_after_every_batch(spark, tmp_path):
+    job, rng = links.CascadeLinks(spark, str(tmp_path)), random.Random(1)
+    sides = [rng.sample(side, len(side)) for side in random_events(11, [3, 8, 20] * 12)]
+    for batch_id in range(3):
+        batch = as_pool(spark, *(side[batch_id::3] for side in sides)).events()
+        job.apply(batch, batch_id)
+        seen = ([row for n, row in enumerate(side) if n % 3 <= batch_id] for side in sides)
+        found = rows_of(job.result.read(), "row_id", "encntr_id", "match_type", "gap_us")
+        assert Counter(found) == brute_force.cascade(*seen, one_to_one=True)
+
+    late = [Event("H2", 10_000, None, "Z9", -400 * DAY_US)]
+    steps = job.steps.read().count()
+    job.apply(as_pool(spark, late, late).events(), 3)
+    assert job.steps.read().count() - steps == 2
+    assert rows_of(job.result.read().where("row_id = 10000"), "encntr_id") == [(10_000,)]
+
+
+def test_a_stray_row_adds_only_its_own_day_to_what_is_read(spark):
+    batch = frame(spark, [(5,), (300 * DAY_US,), (301 * DAY_US,), (None,)], at_us="bigint")
+    noons = spark.range(-9, 400).selectExpr("id", f"id * {DAY_US} + {DAY_US // 2} AS at_us")
+    assert rows_of(noons.where(near_days_of(batch, 1)), "id") == [(0,), (300,), (301,)]
+    scattered = noons.where("id % 3 = 0")
+    assert scattered.where(~near_days_of(scattered, 0)).isEmpty()
+
+
+def test_a_batch_of_files_opens_no_other(spark, tmp_path):
+    for name in ("old [1].csv", "new.csv"):
+        (tmp_path / name).write_text(extract_text([ARRIVAL]))
+    landed = frame(spark, [(f"file:{tmp_path}/old [1].csv",)], path="string")
+    read = DropFolder(spark, str(tmp_path)).read_landed(landed).records()
+    assert len(read.inputFiles()) == 1
+    assert rows_of(read, "file_name") == [("old [1].csv",)]
+
+
 def test_each_file_is_picked_up_or_quarantined_once(spark, tmp_path, monkeypatch):
     drop = tmp_path / "drop"
     drop.mkdir()
