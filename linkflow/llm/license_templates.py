@@ -3,6 +3,8 @@
 These are the defaults. For full coverage pass the whole SPDX licence list as templates instead.
 """
 
+RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+
 
 def _gnu(identifier: str, name: str, version: str) -> list[tuple[str, str]]:
     return [
@@ -12,8 +14,10 @@ def _gnu(identifier: str, name: str, version: str) -> list[tuple[str, str]]:
             f"""This program is free software: you can redistribute it and/or modify it under the
             terms of the GNU {name} as published by the Free Software Foundation, either version
             {version} of the License, or (at your option) any later version. This program is
-            distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU
-            {name} for more details.""",
+            distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+            the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+            {name} for more details. You should have received a copy of the GNU {name} along with
+            this program.""",
         ),
     ]
 
@@ -88,5 +92,5 @@ TEMPLATES = (
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    (RIGHTS_RESERVED, "All rights reserved."),
 )

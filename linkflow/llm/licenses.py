@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkflow.llm.corpus import bound, broadcast_if_few, literal_rows, text_of
-from linkflow.llm.license_templates import TEMPLATES
+from linkflow.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from linkflow.operators.joins import lookup
 from linkflow.operators.ranking import best_per
 from linkflow.runtime import materialise
@@ -99,7 +99,8 @@ def _template_index(templates: DataFrame) -> DataFrame:
 def match_notices(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """``license`` and ``similarity`` for each ``notice`` whose ``text`` is like a template.
 
-    A term of no template weighs as little as the commonest term does.
+    A term of no template weighs as little as the commonest term does. "All rights reserved" often
+    stands beside a licence, and so counts only where none matches.
     """
     index = materialise(_template_index(templates))
     counts = _term_counts(notices, "notice")
@@ -113,7 +114,8 @@ def match_notices(notices: DataFrame, templates: DataFrame, min_similarity: floa
         .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    best = best_per(cosines.withColumn("gap", -cosines.similarity), ["notice"], ["gap", "license"])
+    order = {"reserves": cosines.license == RIGHTS_RESERVED, "gap": -cosines.similarity}
+    best = best_per(cosines.withColumns(order), ["notice"], [*order, "license"])
     return best.select("notice", "license", "similarity")
 
 

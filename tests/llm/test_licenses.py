@@ -31,6 +31,7 @@ CASES = [
     ("app/old.c", commented("GPL-2.0"), "GPL-2.0", "header", True),
     ("app/net.c", commented("BSD-3-Clause"), "BSD-3-Clause", "header", True),
     ("app/tag.py", "# SPDX-License-Identifier: MIT\n" + CODE, "MIT", "header", False),
+    ("app/both.ts", "// All rights reserved. Under the MIT License.", "MIT", "header", False),
     ("app/vendor/COPYING.txt", FULL["GPL-3.0"], "GPL-3.0", "license file", False),
     ("app/vendor/lib/x.c", "", "GPL-3.0", "inherited", False),
     ("app/closed/LICENCE.md", "Ask us before you do anything.", UNKNOWN, "license file", False),
