@@ -10,10 +10,10 @@ from linkflow.llm import decontamination as leaks
 from tests.compare import rows_of
 from tests.llm.made_up import documents, plan_of, prose, table_of, with_clashes
 
-# A made-up exam question, and the values that the benchmark fills it with.
+# A made-up exam question. No stretch between its values is long enough to be a leak by itself.
 QUESTION = (
     "{0} walks to the market and buys {3} {5} of flour. On the way home {1} asks {2} for {4} {5} of"
-    " it to bake with. How much of the flour is then left for {6} to carry home?"
+    " it. How much of the flour is then left for {6} to carry home?"
 )
 ORIGINAL = QUESTION.format("Alice", "Bob", "Alice", "12", "five", "pounds", "Alice")
 SHORT = "which planet has the most moons"
