@@ -26,14 +26,14 @@ _MAX_NAME_BYTES = 250
 def _stored_name(file_name: str) -> str:
     """Percent-encode whatever could leave the folder, hide the file or upset a file system.
 
-    Where the name then still fits, so is everything beyond ASCII, which suits every locale.
+    Where the name then still fits, so are wildcards and everything beyond ASCII.
     """
 
     def encoded(mark: re.Match) -> str:
         return "".join(f"%{byte:02X}" for byte in mark[0].encode())
 
     safe = re.sub(r"[\x00-\x1f/\\:]|%(?=[0-9A-F]{2})|^[._]|_\Z", encoded, file_name)
-    portable = re.sub(r"[^\x00-\x7f]", encoded, safe)
+    portable = re.sub(r"[^\x00-\x7f]|[*?\[\]{}]", encoded, safe)
     return portable if len(portable) <= _MAX_NAME_BYTES else safe
 
 

@@ -64,7 +64,8 @@ class DropFolder:
 
     def read_landed(self, landed: DataFrame) -> Extracts:
         """Parse the files of one batch of :meth:`watch`; no other file is listed or opened."""
-        paths = [path for (path,) in landed.collect()]
+        # Spark repeats a batch's files once for each of their names that looks like a pattern.
+        paths = [path for (path,) in landed.distinct().collect()]
         return self._parse(self._files(self.spark.read, paths)) if paths else self.read([])
 
     def _files(
