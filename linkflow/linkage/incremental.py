@@ -18,7 +18,7 @@ from linkflow.functions.keys import is_complete
 from linkflow.functions.times import floor_to
 from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE
 from linkflow.linkage.tiers import BEST, STANDARD_TIERS, ExactTier, Tier, Tiers
-from linkflow.operators.joins import exclude, restrict, stack
+from linkflow.operators.joins import lookup, restrict, stack
 from linkflow.operators.ranking import best_per
 from linkflow.operators.timeline import AT, near_days_of, nearest
 from linkflow.runtime import materialise
@@ -54,6 +54,13 @@ def _added(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sign", F.lit(1).cast("bigint"))
 
 
+def _among(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows that agree with one of ``groups``. Lists of arrivals hold no key many times."""
+    if "row_id" in groups.columns:
+        return lookup(rows, groups, groups.columns, "left_semi")
+    return restrict(rows, groups, groups.columns)
+
+
 @dataclass(frozen=True)
 class _Outcome:
     """A step's rows, as the changes of ``earlier`` batches and those that are ``new``."""
@@ -66,7 +73,7 @@ class _Outcome:
 
     def within(self, groups: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``groups``."""
-        return _net(restrict(self.log(), groups, groups.columns)).drop("sign")
+        return _net(_among(self.log(), groups)).drop("sign")
 
     def where(self, condition: Column) -> "_Outcome":
         return _Outcome(self.earlier.where(condition), self.new.where(condition))
@@ -82,7 +89,7 @@ class _Revision:
     def _decide(self, step: str, groups: DataFrame, decided: DataFrame) -> _Outcome:
         """Let ``decided`` take the place of what the step held for the ``groups``."""
         earlier = self.logs.where(F.col("step") == step).select(*decided.columns, "sign")
-        withdrawn = restrict(earlier, groups, groups.columns).withColumn("sign", -F.col("sign"))
+        withdrawn = _among(earlier, groups).withColumn("sign", -F.col("sign"))
         new = materialise(_net(withdrawn.unionByName(_added(decided))))
         self.changes.append(new.withColumn("step", F.lit(step)))
         return _Outcome(earlier, new)
@@ -128,7 +135,7 @@ class _Revision:
         """The free events that the tier's links do not use up."""
         taken = _Outcome(_parties(links.earlier), _parties(links.new))
         groups = stack([free.new, taken.new]).select(*_PARTY)
-        unused = exclude(free.within(groups), taken.within(groups), _PARTY)
+        unused = lookup(free.within(groups), taken.within(groups), _PARTY, "left_anti")
         return self._decide(f"{tier.label}: left free", groups, unused)
 
 

@@ -65,7 +65,7 @@ class StoredTable:
         if self.columns is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items()]
-        return self.spark.range(0).selectExpr(*nulls)
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def adopt(self, parquet: DataFrame) -> None:
         """Start the table from the files behind a plain Parquet read, without copying them."""
