@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.functions.times import week_of
+from linkflow.operators.joins import stack
 from linkflow.records.attendances import came_by_ambulance
 from linkflow.reports.waits import by_level, timed
 
@@ -25,11 +26,15 @@ def approximate_wait_percentiles(handovers: DataFrame, rank_error: float = 0.001
     waits = timed(handovers).withColumn("week_start", week_of("date_time_at_hospital"))
     accuracy = math.ceil(1 / rank_error)
     sketch = F.percentile_approx("wait_mins", [p / 100 for p in percents], accuracy)
-    figures = [F.count("*").alias("timed"), sketch.alias("estimates")]
-    levels = by_level(
-        week=waits.groupBy("hospital_name", "week_start").agg(*figures),
-        hospital=waits.groupBy("hospital_name").agg(*figures),
-        all=waits.agg(*figures),
+    group = ["hospital_name", "week_start"]
+    level = F.when(F.grouping(group[0]) == 1, "all").when(F.grouping(group[1]) == 1, "hospital")
+    figures = [F.count("wait_mins").alias("timed"), sketch.alias("estimates")]
+    levels = (
+        # A row without a wait makes sure of an overall row, even for an empty target.
+        stack([waits.select(*group, "wait_mins"), waits.sparkSession.range(1).select()])
+        .rollup(*group)
+        .agg(level.otherwise("week").alias("level"), *figures)
+        .where("timed > 0 OR level = 'all'")
     )
     estimates = [F.get("estimates", index).alias(f"p{p}_mins") for index, p in enumerate(percents)]
     return levels.select("level", "hospital_name", "week_start", "timed", *estimates)

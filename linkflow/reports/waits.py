@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.times import minutes_between
 from linkflow.operators.joins import lookup, stack
+from linkflow.runtime import materialise
 
 # A handover should take no longer than this; whatever exceeds it is crew time lost.
 TARGET_MINS = 15
@@ -135,7 +136,9 @@ def turnaround_reasons(handovers: DataFrame) -> DataFrame:
         F.count("*").alias("cases"), F.avg(turnaround).alias("mean_turnaround_mins")
     )
     # Free text has no bounded number of values, so the totals are joined on and not windowed.
-    share = (F.col("cases") / F.col("count")).alias("share")
-    return lookup(reasons, given.groupBy("hospital_name").count(), ["hospital_name"]).select(
+    reasons = materialise(reasons)
+    totals = reasons.groupBy("hospital_name").agg(F.sum("cases").alias("total"))
+    share = (F.col("cases") / F.col("total")).alias("share")
+    return lookup(reasons, totals, ["hospital_name"]).select(
         "hospital_name", "reason", "cases", share, "mean_turnaround_mins"
     )

@@ -338,3 +338,151 @@ def test_a_hospital_with_only_old_attendances_gets_a_forecast_from_them(answer):
     stays = [stay(n, (n % 14 - 200) * DAY) for n in range(42)]
     found = answer("forecast_ambulance_attendances", "forecast", ed_attendances=stays)
     assert found == [(3.0,)] * 7
+
+
+def test_match_rates_count_each_rule_once(answer):
+    kinds = [schema.BY_KEY, schema.BY_KEY, schema.BY_TIME, schema.UNMATCHED]
+    rows = [wait(str(n), None, match_type=kind) for n, kind in enumerate(kinds)]
+    expected = [(HOME, None, 4, 2, 0, 0, 1, 1, 0.75, 0.5)]
+    assert answer("match_rates", handover_imports=rows) == expected
+
+
+def test_the_ten_longest_waits_break_ties_by_key(answer):
+    rows = [wait(key, 0, 9) for key in "kjihgfedcba"] + [wait("z", 0, 10, encntr_id=1)]
+    tables = {"handover_imports": rows, "ed_attendances": [stay(1, 0, who="P")]}
+    found = answer("longest_waits", **tables)
+    assert found[0] == (HOME, date(2025, 9, 29), 1, "z", 10.0, 1, "P", None)
+    assert [row[2:4] for row in found[1:]] == list(enumerate("abcdefghi", 2))
+
+
+def test_vehicles_belong_to_one_call_only_on_the_same_day(answer):
+    today = {"date_of_call": NOON.date()}
+    rows = [
+        wait("1 - A", 0, encntr_id=7, match_type=schema.BY_KEY, **today),
+        wait("1 - B", 25, hospital_name="Far", **today),
+        wait("1 - NA", None, **today),
+        wait("1 - C", 0, date_of_call=date(2025, 9, 1)),
+        *(wait(f"2 - {vehicle}", 0) for vehicle in "AB"),
+    ]
+    expected = [("1", NOON.date(), 3, 2, 1, 2, 25.0)]
+    assert answer("multi_vehicle_calls", handover_imports=rows) == expected
+
+
+def test_a_supplied_measure_may_be_rounded_but_no_more(answer):
+    notified = {"date_time_hospital_notified": at(2.5), "arr_vto_ntf_ymins": 3.0}
+    supplied = {"ntf_yto_hov_rmins": 13.1, "hov_rto_cl_rmins": 9.0, "a2h_15m_30m": 1}
+    rows = [wait("a", 0, 15, a2h_0m_15m=1, **notified, **supplied)]
+    assert answer("supplied_measure_check", handover_imports=rows) == [
+        ("a", "a2h_15m_30m", HOME, 1.0, 0.0),
+        ("a", "ntf_yto_hov_rmins", HOME, 13.1, 12.5),
+    ]
+
+
+def test_reasons_are_compared_without_case_and_spacing(answer):
+    given = [(" No\r\n bed", 40), ("no BED ", None), ("No bed", 60), ("no bed.", None), (" ", 9)]
+    rows = [
+        wait(reason, 0, late_turnaround_reason=reason, date_time_vehicle_clear=at(clear))
+        for reason, clear in given
+    ]
+    assert answer("late_turnaround_reasons", handover_imports=rows) == [
+        (HOME, "no bed", 3, 0.75, 50.0),
+        (HOME, "no bed.", 1, 0.25, None),
+    ]
+
+
+def test_identifiers_are_sorted_by_what_they_name_and_ranked_where_they_repeat(answer):
+    typed = ["1002 A11", "a11 1002", "1001 A11", "1001 A11", "1001", "1001", "A11", "", " ", None]
+    rows = [attendance(n // 3, text, at(0)) for n, text in enumerate(typed)]
+    expected = [(HOME, date(2025, 9, 29), 10, 4, 2, 1, 2, 1, 0.4)]
+    assert answer("identifier_quality", ed_attendances=rows) == expected
+    assert answer("duplicate_attendance_keys", ed_attendances=rows) == [
+        (HOME, "1001 - A11", 2, 2, 1, 1),
+        (HOME, "1002 - A11", 2, 1, 2, 2),
+    ]
+
+
+def test_the_profile_tells_missing_values_from_impossible_ones(answer):
+    texts = ["29/2/2024", "29/2/2025", "2025-01-01", None]
+    arrivals = backlog(*(record("1", "A1", None, date_of_call=text) for text in texts))
+    found = answer("extract_column_profile", ambulance_arrivals=arrivals)
+    assert len(found) == 22
+    assert (HOME, "date_of_call", 1, 2, 1, "2025-01-01") in found
+
+
+def test_records_of_a_loaded_day_are_held_against_the_target(answer):
+    sent = [record(call, "A", at(came)) for call, came in (("1", 0), ("2", 1), ("3", 0))]
+    files = [(f"2025-10-0{day}.csv", NOON, extract_text(sent)) for day in (1, 2)]
+    tables = {"extract_files": files, "handover_imports": [wait("1 - A", 0), wait("2 - A", 0)]}
+    found = answer("skipped_records", "record_no", "status", **tables)
+    assert found == [(1, "same"), (2, "differs"), (3, "absent")]
+
+
+# Two arrivals of one vehicle share an attendance 5 and 25 minutes away. The third has none near.
+SHARED = {
+    "ambulance_arrivals": backlog(
+        record("1001", "A11", at(5)), record("1002", "A11", at(25)), record("1003", "A13", at(200))
+    ),
+    "ed_attendances": [attendance(1, "A11", at(0)), attendance(2, "1003", at(260)), stay(2, 900)],
+}
+
+
+def test_the_lenient_gate_lets_one_shared_attendance_through(answer):
+    assert answer("link_gates", "gate", "observed", "expected", "passed", **SHARED) == [
+        ("arrival_key_unique", 3, 3, True),
+        ("attendance_key_unique", 0, 0, True),
+        ("attendance_once", 1, 2, False),
+        ("attendance_once_lenient", 3, 3, True),
+        ("final_key_unique", 3, 3, True),
+        ("rows_conserved", 3, 3, True),
+    ]
+
+
+def test_leftover_attendances_and_clusters(answer):
+    assert answer("unlinked_attendances", **SHARED) == [(HOME, 2, at(260), True)]
+    assert answer("candidate_clusters", **SHARED) == [(1, 1, 2, 1), (2, 1, 2, 1), (3, 3, 1, 1)]
+
+
+def test_each_trial_window_includes_its_limit(answer):
+    assert answer("link_window_sensitivity", **SHARED) == [
+        (300, schema.UNMATCHED, 2, 2, 1),
+        (300, schema.BY_VEHICLE, 1, 1, 0),
+        (900, schema.UNMATCHED, 2, 2, 1),
+        (900, schema.BY_VEHICLE, 1, 1, 0),
+        (1800, schema.UNMATCHED, 1, 1, 0),
+        (1800, schema.BY_VEHICLE, 2, 2, 0),
+        (3600, schema.BY_CALL, 1, 1, 1),
+        (3600, schema.BY_VEHICLE, 2, 2, 0),
+    ]
+
+
+def test_the_last_decided_review_of_a_pair_counts(answer):
+    verdicts = [(1, 1, 2, True), (1, 1, 1, False), (1, 1, 3, None), (2, 1, 1, True)]
+    verdicts += [(2, 1, 1, False), (3, 2, 1, True)]
+    reviews = [
+        (number, row_id, encounter, date(2025, 11, day), verdict)
+        for number, (row_id, encounter, day, verdict) in enumerate(verdicts)
+    ]
+    assert answer("link_accuracy_by_tier", link_reviews=reviews, **SHARED) == [
+        (schema.UNMATCHED, 1, 0, 0, None, 1),
+        (schema.BY_VEHICLE, 2, 1, 1, 0.5, 0),
+    ]
+
+
+def test_a_mistyped_call_differs_by_exactly_one_slip(answer):
+    typed = ["12354", "1234", "123455", "92345", "21354", "52341"]
+    arrivals = backlog(*(record("12345", "A11", at(n * DAY)) for n in range(len(typed))))
+    stays = [attendance(n, call, at(n * DAY + 30)) for n, call in enumerate(typed)]
+    tables = {"ambulance_arrivals": arrivals, "ed_attendances": stays}
+    found = answer("link_mistyped_calls", "row_id", "cleaned_call_id", **tables)
+    assert found == list(enumerate(typed[:4], 1))
+
+
+def test_another_hospital_counts_if_it_alone_claims_the_key_within_a_day(answer):
+    arrivals = backlog(*(record(f"100{n}", "A11", at(0)) for n in (1, 2, 3)))
+    claims = [("1001", DAY), ("1002", DAY + TICK), ("1003", 0), ("1003", 1)]
+    stays = [
+        attendance(n, f"{call} A11", at(came), hospital_name="Far")
+        for n, (call, came) in enumerate(claims)
+    ]
+    found = answer("link_across_hospitals", ambulance_arrivals=arrivals, ed_attendances=stays)
+    assert found == [(1, HOME, "Far", 0, DAY * MINUTE_US)]
