@@ -27,6 +27,8 @@ from linkflow.runtime import materialise
 
 # A tile of scores this large stays in the processor's cache.
 TILE_SCORES = 1 << 17
+# Beyond this many pairs of a block and a shard, a task works through several in turn.
+MAX_TASKS = 100_000
 _LONG = np.iinfo(np.int64)
 
 
@@ -180,7 +182,7 @@ def top_k(
         dealt(queries, "block", blocks, "shard", shards)
         .unionByName(dealt(corpus, "shard", shards, "block", blocks))
         .withColumn("cell", F.col("block") * shards + F.col("shard"))
-        .repartitionById(blocks * shards, "cell")
+        .repartitionById(min(blocks * shards, MAX_TASKS), "cell")
         .groupBy("cell")
         .applyInArrow(search, "query_id long, id long, score long")
     )

@@ -38,8 +38,8 @@ MAX_TRAINING_BYTES = 16 << 20
 SENTENCE_WORDS = 16
 # A text is judged by its worst sentence, and by one more from each of these numbers of words.
 WORDS_FOR_ONE_MORE = (25, 200, 300)
-# A worker starts its memory of word weights afresh when it holds this many.
-REMEMBERED_WORDS = 600_000
+# A worker remembers the weights of so many words up to this length, and then starts afresh.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 40
 # An insult has this margin by itself, and so many uses. Training also shows some in disguise.
 INSULT_MARGIN, INSULT_USES, DISGUISED_INSULTS = 0.5, 6, 200
 # The log-odds that a margin of one stands for.
@@ -191,7 +191,8 @@ class ToxicityClassifier:
         unknown = np.flatnonzero(np.isnan(weights))
         new = [words[place] for place in unknown]
         weights[unknown] = self.landmarks.compare(new).weigh(self.weights)
-        memory.update(zip(new, weights[unknown].tolist()))
+        weighed = zip(new, weights[unknown].tolist())
+        memory.update((word, weight) for word, weight in weighed if len(word) <= REMEMBERED_LENGTH)
         return weights
 
     def _margins(self, texts: pa.Array, memory: dict[str, float]) -> np.ndarray:
