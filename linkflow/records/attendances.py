@@ -11,7 +11,7 @@ from linkflow.functions.times import week_of
 from linkflow.operators.checks import require_unique
 from linkflow.operators.columns import computed_once
 from linkflow.operators.ranking import with_position
-from linkflow.runtime import materialise
+from linkflow.runtime import counting, materialise
 
 AMBULANCE_MODE = "Ambulance"
 
@@ -74,19 +74,18 @@ def require_unique_keys(numbered: DataFrame, scope: Sequence[str], key: str) ->
 def keyed_attendances(attendances: DataFrame) -> DataFrame:
     """The ambulance attendances with their ``ambulance_primary_key``, checked to be unique."""
     key, scope = "ambulance_primary_key", ["hospital_name"]
-    rows = materialise(
-        ambulance_attendances(attendances).select(
-            "encntr_id",
-            "hospital_name",
-            "check_in_date_time",
-            "conveying_ambulance_trust",
-            "cleaned_call_id",
-            "cleaned_vehicle_id",
-            F.col("base_key").alias(key),
-        )
+    rows = ambulance_attendances(attendances).select(
+        "encntr_id",
+        "hospital_name",
+        "check_in_date_time",
+        "conveying_ambulance_trust",
+        "cleaned_call_id",
+        "cleaned_vehicle_id",
+        F.col("base_key").alias(key),
     )
+    rows, count = counting(materialise, rows)
     order = ["check_in_date_time", "encntr_id", "conveying_ambulance_trust"]
-    numbered = materialise(number_repeated_keys(rows, scope, key, order))
+    numbered = materialise(number_repeated_keys(rows, scope, key, order, count))
     require_unique_keys(numbered, scope, key)
     return numbered
 
