@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,23 +35,36 @@ _RESULT = "round_no int, gap_us bigint, left_id bigint, right_id bigint, won int
 _MAX_GROWTH = 8
 
 
+class _Chain:
+    """A doubly linked list of numbers, in which -1 stands beyond both ends."""
+
+    def __init__(self, members: Sequence[int]) -> None:
+        self.after = dict(pairwise([-1, *members, -1]))
+        self.before = {later: earlier for earlier, later in self.after.items()}
+
+    def unlink(self, member: int) -> tuple[int, int]:
+        before, after = self.before[member], self.after[member]
+        self.after[before], self.before[after] = after, before
+        return before, after
+
+
 class _Queues:
-    """The events of a piece as a linked list with one queue of ids per instant and side.
+    """The events of a piece, in time order, with one queue of ids per instant and side.
 
     Only the head of a queue can win or be won. And only a left queue next to a right one can win,
-    because any behind it bids for the same id from further away.
+    because any other bids for the same id as one of those, from further away.
     """
 
     def __init__(self, points: pa.Table) -> None:
         at, side = points[AT].to_numpy(), points["side"].to_numpy()
         starts = np.flatnonzero(np.append(True, (np.diff(at) != 0) | (np.diff(side) != 0)))
-        self.ids = points["id"].to_numpy().tolist()
-        # Index -1 is a queue of neither side that stands beyond both ends.
-        self.at, self.side = at[starts].tolist(), [*side[starts].tolist(), 0]
+        rights = np.flatnonzero(side[starts] == RIGHT).tolist()
+        self.ids, self.at = points["id"].to_numpy().tolist(), at[starts].tolist()
+        self.side = [*side[starts].tolist(), None]
         self.head, self.end = starts.tolist(), [*starts[1:].tolist(), len(at)]
-        self.before, self.after = [*range(-1, len(starts))], [*range(1, len(starts)), -1, -1]
+        self.all, self.rights = _Chain(range(len(starts))), _Chain(rights)
         self.holders = defaultdict(list)
-        for queue in np.flatnonzero(side[starts] == RIGHT).tolist():
+        for queue in rights:
             for right_id in self.ids[self.head[queue] : self.end[queue]]:
                 self.holders[right_id].append(queue)
         self.bidders = set(np.flatnonzero(side[starts] == LEFT).tolist())
@@ -60,21 +73,21 @@ class _Queues:
         return self.ids[self.head[queue]]
 
     def nearest(self, queue: int) -> tuple[int, int] | None:
-        """The gap to, and the id of, the best right event next to a left queue."""
-        beside = (self.before[queue], self.after[queue])
-        offers = [
-            (abs(self.at[other] - self.at[queue]), self.first(other))
-            for other in beside
-            if self.side[other] == RIGHT
-        ]
-        return min(offers, default=None)
+        """The gap to a left queue's best right event and its id, if it is next to a right queue."""
+        before, after = self.all.before[queue], self.all.after[queue]
+        if self.side[before] == RIGHT:
+            around = (before, self.rights.after[before])
+        elif self.side[after] == RIGHT:
+            around = (self.rights.before[after], after)
+        else:
+            return None
+        return min((abs(self.at[n] - self.at[queue]), self.first(n)) for n in around if n >= 0)
 
     def _close(self, queue: int) -> None:
-        before, after = self.before[queue], self.after[queue]
-        self.after[before], self.before[after] = after, before
-        self.side[queue] = 0
+        if self.side[queue] == RIGHT:
+            self.rights.unlink(queue)
         self.bidders.discard(queue)
-        self.bidders.update(other for other in (before, after) if self.side[other] == LEFT)
+        self.bidders.update(other for other in self.all.unlink(queue) if self.side[other] == LEFT)
 
     def remove_left(self, queue: int) -> None:
         self.head[queue] += 1

@@ -1,5 +1,7 @@
 """The two stronger time-only linkers against brute force, whole and cut into small pieces."""
 
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -25,6 +27,18 @@ def test_next_choices_equal_brute_force(with_task_rows, task_rows):
     assert next_choices(with_task_rows(task_rows), *events) == brute_force.next_choices(*events)
 
 
+def test_next_choices_equal_brute_force_at_many_small_hospitals(spark):
+    rng, arrivals, attendances, expected = random.Random(1), [], [], []
+    for hospital in map(str, range(400)):
+        span = rng.choice([1, 4, 15])
+        times = [10 * MINUTE_US * rng.randint(0, span) + rng.choice([0, 0, 1]) for _ in range(24)]
+        came = [Event(hospital, len(arrivals) + n, None, None, times[n]) for n in range(12)]
+        seen = [Event(hospital, rng.randrange(13), None, None, at) for at in times[12:]]
+        expected += brute_force.next_choices(came, seen)
+        arrivals, attendances = arrivals + came, attendances + seen
+    assert next_choices(spark, arrivals, attendances) == expected
+
+
 def test_next_choices_in_a_crowd_too_large_for_any_piece(with_task_rows):
     arrivals = [Event("H", row_id, None, None, 0) for row_id in range(3)]
     attendances = [Event("H", number, None, None, number // 2 * MINUTE_US) for number in range(40)]
