@@ -486,3 +486,11 @@ def test_another_hospital_counts_if_it_alone_claims_the_key_within_a_day(answer)
     ]
     found = answer("link_across_hospitals", ambulance_arrivals=arrivals, ed_attendances=stays)
     assert found == [(1, HOME, "Far", 0, DAY * MINUTE_US)]
+
+
+def test_lags_are_rounded_down_to_five_minutes_even_if_negative(answer):
+    lags = [-TICK, 0, 5 - TICK, 5]
+    arrivals = backlog(*(record(f"100{n}", "A11", at(0)) for n in range(len(lags))))
+    stays = [attendance(n, f"100{n} A11", at(lag)) for n, lag in enumerate(lags)]
+    found = answer("checkin_lag_profile", ambulance_arrivals=arrivals, ed_attendances=stays)
+    assert found == [(HOME, -5, 1, 0.25), (HOME, 0, 2, 0.75), (HOME, 5, 1, 1.0)]
