@@ -9,7 +9,8 @@
    groups leave the task.
 4. A star too large for a task is confirmed in blocks, each with a copy of the centre. If its
    members then lie in more than one group, those outside its main group meet every block, so that
-   no link is lost to the split.
+   no link is lost to the split. Where they are many, as on a site whose pages share a template,
+   shingles are counted first, and members that share too few to be linked meet nobody.
 5. The links' connected components are the groups.
 
 No link is false. A link is missed only if its documents share no bucket: see :class:`Banding`.
@@ -31,10 +32,13 @@ from linkflow.llm.batches import chunks, ranges
 from linkflow.llm.corpus import DOCUMENT, MAX_BROADCAST_IDS, identified, identity
 from linkflow.llm.minhash import ShingleSets
 from linkflow.operators.components import connected_components, relabel
-from linkflow.operators.joins import lookup, stack
+from linkflow.operators.joins import lookup, separate, stack
 from linkflow.operators.ranking import best_per
 from linkflow.runtime import counting, materialise
 
+# Sending a set to this many blocks costs about as much as counting the holders of its shingles.
+FEW_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -162,11 +166,8 @@ def _cells_within_blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _cells_across_blocks(members: DataFrame, banding: Banding) -> DataFrame:
-    """Cells in which each member outside its star's main ``group`` meets every other member.
-
-    The blocks of those members are numbered first, and a cell pairs one with any later block.
-    """
+def _divided_stars(members: DataFrame, banding: Banding) -> DataFrame:
+    """Per star of several groups: its ``main`` one, and the numbers of blocks in and outside it."""
     sizes = members.groupBy("centre", "group")
     sizes = sizes.agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
     main = F.max(F.struct("members", "shingles", "group"))
@@ -176,8 +177,44 @@ def _cells_across_blocks(members: DataFrame, banding: Banding) -> DataFrame:
         _blocks(main.members, main.shingles, banding).alias("settled_blocks"),
         _blocks(*others, banding).alias("open_blocks"),
     )
-    members = lookup(members, stars.where("open_blocks > 0"), ["centre"], "inner")
+    return stars.where("open_blocks > 0")
+
+
+def linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The members of stars that may be similar to a member of another ``group``.
+
+    Only shingles that several groups hold can be in such an intersection. The union has all of the
+    member's shingles and the partner's unshared ones, which are at least the fewest in the star.
+    """
+    nodes = members.select("node", "group").distinct()
+    postings = sets.join(nodes, "node").select("node", "group", F.explode("shingles").alias("hash"))
+    holders = postings.groupBy("hash").agg((F.min("group") < F.max("group")).alias("several"))
+    crossing = lookup(postings, holders.where("several"), ["hash"], "left_semi")
+    counts = crossing.groupBy("node").agg(F.count("*").alias("shared"))
+    counted = materialise(members.join(counts, "node"))
 
+    size, shared = F.col("n_shingles"), F.col("shared")
+    fewest = counted.groupBy("centre").agg(F.min(size - shared).alias("unshared"))
+    reaches = 100 * shared >= percent * (size + F.col("unshared"))
+    return lookup(counted, fewest, ["centre"], "inner").where(reaches).select(*members.columns)
+
+
+def _thinned(members: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
+    """The members, less those not :func:`linkable` where counting is cheaper than meeting."""
+    crowded = _divided_stars(members, banding).where(F.col("open_blocks") > FEW_BLOCKS)
+    crowded, count = counting(materialise, crowded.select("centre"))
+    if not count:
+        return members
+    crowd, others = separate(members, crowded)
+    return materialise(stack([others, linkable(crowd, sets, banding.percent)]))
+
+
+def _cells_across_blocks(members: DataFrame, banding: Banding) -> DataFrame:
+    """Cells in which each member outside its star's main ``group`` meets every other member.
+
+    The blocks of those members are numbered first, and a cell pairs one with any later block.
+    """
+    members = lookup(members, _divided_stars(members, banding), ["centre"], "inner")
     settled, open_blocks = F.col("group") == F.col("main"), F.col("open_blocks")
     own = F.when(settled, open_blocks + _block_of_member("settled_blocks"))
     own = own.otherwise(_block_of_member("open_blocks"))
@@ -208,6 +245,7 @@ def _groups(docs: DataFrame, representatives: DataFrame, banding: Banding) -> Da
         return groups
 
     split = relabel(members.where("blocks > 1").withColumn("group", F.col("node")), "group", groups)
+    split = _thinned(materialise(split), sets, banding)
     merged = connected_components(_confirmed(_cells_across_blocks(split, banding), sets, banding))
     return stack([relabel(groups, "component", merged), merged.join(groups, "node", "left_anti")])
 

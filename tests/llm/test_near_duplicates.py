@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linkflow.llm import near_duplicates
 from linkflow.llm.minhash import ShingleSets
 from linkflow.llm.near_duplicates import Banding, drop_near_duplicates, duplicate_groups
 from tests.compare import rows_of
@@ -53,6 +54,36 @@ def test_groups_equal_brute_force(spark, banding):
     assert rows_of(found) == brute_force(texts)
 
 
+def pages_of_one_template(own_words: list[int]) -> list[str]:
+    """Made-up pages: the same hundred words, and then so many that no other page has."""
+    template = words(random.Random(3), 100)
+    return [
+        " ".join(template + [f"page{page}-{n}" for n in range(count)])
+        for page, count in enumerate(own_words)
+    ]
+
+
+def test_links_among_pages_of_one_template_equal_brute_force(spark):
+    texts = pages_of_one_template([*range(50, 11, -1), 20, 21])
+    texts += [f"{text} again" for text in texts[:20:4]]
+    found = duplicate_groups(documents(spark, enumerate(texts)), Banding(block_members=2))
+    assert rows_of(found) == brute_force(texts)
+
+
+def test_pages_that_share_only_a_template_do_not_meet_across_blocks(spark, monkeypatch):
+    confirmed, sent = near_duplicates._confirmed, []
+
+    def counted(cells, *others):
+        sent.append(cells.count())
+        return confirmed(cells, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    texts = pages_of_one_template([20] * 200)
+    found = duplicate_groups(documents(spark, enumerate(texts)), Banding(block_members=4))
+    assert found.where("kept").count() == 200
+    assert sent[0] > 0 and sent[1] == 0
+
+
 @pytest.mark.parametrize("size", [4, 40, 4_000])
 def test_signatures_agree_as_often_as_the_sets_do(size):
     pairs = [
