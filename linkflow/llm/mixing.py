@@ -5,8 +5,9 @@ rakes a sampling rate for each cell: a product of one factor per source, languag
 at 1 or below. Each document is then drawn with its cell's rate, by a hash of its id and text, so
 the sample is the same in every run and after any retry. Only the cell totals are shuffled.
 
-The table is bounded by the targets, not by the corpus: values that a target does not name are
-pooled. A value asked for more tokens than it has is kept whole, and the others make up the rest.
+Every value has a factor of its own, however many there are. A table that is counted to be small is
+raked in memory and broadcast; a larger one goes through the same sweeps as aggregates and joins.
+A value asked for more tokens than it has is kept whole, and the others make up the rest.
 
 A null source, language or topic counts as the empty string. A null or empty text has no tokens and
 is drawn like the rest of its cell, unless the cell has no tokens at all. Long texts are counted
@@ -15,7 +16,6 @@ whole, repeated rows are drawn or left together, and an empty corpus gives an em
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,17 @@ from pyspark.sql import functions as F
 
 from linkflow.llm.batches import chunks, hashed, run_starts, words_of
 from linkflow.llm.corpus import DOCUMENT, identity, text_of
-from linkflow.runtime import materialise
+from linkflow.operators.joins import lookup
+from linkflow.runtime import counting, materialise
 
 TOPICS = 8
 # Shorter words are mostly function words, which tell nothing about a topic.
 TOPIC_WORD_LENGTH = 5
-MAX_CELLS = 1_000_000
+# A cell takes about 100 bytes, as its values are hashed.
+MAX_COLLECTED_CELLS = 500_000
 MAX_SWEEPS, TOLERANCE = 2_000, 1e-9
+# The log rate from which a value that is kept whole starts. From 0 it would only creep up to 1.
+HEAD_START = 10.0
 PROFILE = ("n_tokens", "topic")
 
 
@@ -41,27 +45,31 @@ class Target:
 
     ``shares`` names them, and ``rest`` is the share of all other values together. Without names,
     each value's share is its tokens raised to ``exponent``: 1 keeps the corpus's own shares and 0
-    makes them equal. Values beyond the ``max_values`` largest then pool their shares.
+    makes them equal.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     rest: float = 0.0
     exponent: float = 0.5
-    max_values: int = 300
-
-    def resolved(self, totals: DataFrame) -> tuple[list[str], np.ndarray]:
-        """The named values, and the shares of the pool of others and of each of them."""
-        if self.shares is not None:
-            return list(self.shares), np.array([self.rest, *self.shares.values()], float)
-        values = totals.groupBy(F.col(self.column).alias("value"))
-        values = values.agg(F.sum("tokens").alias("size")).where("size > 0")
-        values = values.withColumn("share", F.pow("size", float(self.exponent)))
-        largest = values.orderBy(F.desc("size"), "value").limit(self.max_values).collect()
-        shares = [row.share for row in largest]
-        pooled = len(largest) == self.max_values
-        rest = max(values.agg(F.sum("share")).first()[0] - sum(shares), 0) if pooled else 0
-        return [row.value for row in largest], np.array([round(rest, 6), *shares], float)
+
+    def value(self) -> Column:
+        """A hash of the row's value, which is the same for all that share the ``rest``."""
+        value = text_of(self.column)
+        named = F.lit(True) if self.shares is None else value.isin(list(self.shares))
+        return F.xxhash64(F.when(named, value))
+
+    def weight(self) -> Column:
+        """The share of the row's value is this weight times its tokens raised to :attr:`power`."""
+        if self.shares is None:
+            return F.lit(1.0)
+        names = F.lit(list(self.shares)).cast("array<string>")
+        weights = F.lit([float(share) for share in (self.rest, *self.shares.values())])
+        return F.get(weights, F.array_position(names, text_of(self.column)).cast("int"))
+
+    @property
+    def power(self) -> float:
+        return float(self.exponent) if self.shares is None else 0.0
 
 
 DEFAULT_TARGETS = (Target("source"), Target("lang"), Target("topic"))
@@ -118,28 +126,104 @@ def rake(
     dimensions = list(zip(places, shares))
     usable = tokens * np.prod([share[place] > 0 for place, share in dimensions], axis=0)
     total = min(budget * tokens.sum(), usable.sum())
-    goals = [
-        (place, _attainable(share, np.bincount(place, usable, len(share)), total))
-        for place, share in reversed(dimensions)
-    ]
-    log_rate = np.zeros(len(tokens))
+    goals, log_rate = [], np.zeros(len(tokens))
+    for place, share in reversed(dimensions):
+        available = np.bincount(place, usable, len(share))
+        goal = _attainable(share, available, total)
+        goals.append((place, goal))
+        log_rate[(goal >= available)[place]] = HEAD_START
     for _ in range(MAX_SWEEPS):
         error = 0.0
         for place, goal in goals:
             expected = np.bincount(place, usable * np.exp(np.minimum(log_rate, 0)), len(goal))
             ratio = np.divide(goal, expected, out=np.ones(len(goal)), where=expected > 0)
             log_rate += np.log(np.maximum(ratio, 1e-300))[place]
-            error = max(error, np.abs(ratio - 1).max())
+            error = max(error, np.abs(ratio - 1).max(initial=0))
         if error < TOLERANCE:
             break
     return np.exp(np.minimum(log_rate, 0)) * (usable > 0)
 
 
+def _raked_in_memory(cells: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:
+    table = cells.toArrow().sort_by("cell")
+    tokens = table["tokens"].to_numpy().astype(float)
+    values, weights = (
+        pc.list_flatten(table[name]).to_numpy().reshape(-1, len(targets)).T
+        for name in ("values", "weights")
+    )
+    places, shares = [], []
+    for target, value, weight in zip(targets, values, weights):
+        _, first, place = np.unique(value, return_index=True, return_inverse=True)
+        places.append(place)
+        shares.append(weight[first] * np.bincount(place, tokens) ** target.power)
+    rates = pa.array(rake(tokens, places, shares, budget), pa.float64())
+    rated = table.select(["cell", "tokens"]).append_column("probability", rates)
+    return cells.sparkSession.createDataFrame(rated)
+
+
+def _with_marginal(cells: DataFrame, axis: int, name: str, aggregate: Column) -> DataFrame:
+    """Give each cell an aggregate over all the cells that have its value in one dimension."""
+    cells = cells.drop(name).withColumn("value", F.col("values")[axis])
+    marginal = cells.groupBy("value").agg(aggregate.alias(name))
+    return lookup(cells, marginal, ["value"]).drop("value")
+
+
+def _with_goal(cells: DataFrame, axis: int, total: float) -> DataFrame:
+    """Add what :func:`_attainable` gives: the shares, scaled until the values supply the total."""
+    share, available = F.max(f"share_{axis}"), F.sum("tokens")
+    values = cells.groupBy(F.col("values")[axis])
+    values = values.agg(share.alias("share"), available.alias("available"))
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level = raised
+        full = (values.available <= level * values.share).cast("int")
+        sums = values.agg(F.sum(values.available * full), F.sum(values.share * (1 - full)))
+        supplied, open_share = sums.first()
+        raised = (total - supplied) / open_share if open_share else level
+    goal = F.struct(
+        F.least(available, level * share).alias("tokens"),
+        (level * share >= available).alias("whole"),
+    )
+    return materialise(_with_marginal(cells, axis, f"goal_{axis}", goal))
+
+
+def _raked_by_joins(cells: DataFrame, targets: Sequence[Target], budget: float) -> DataFrame:
+    """The rates of :func:`rake`. Only sums are collected, and each step writes the cells once."""
+
+    def tokens_of(cells: DataFrame) -> int:
+        return cells.agg(F.sum("tokens")).first()[0] or 0
+
+    axes, wanted = range(len(targets)), budget * tokens_of(cells)
+    for axis, target in enumerate(targets):
+        share = F.max(F.col("weights")[axis]) * F.pow(F.sum("tokens"), target.power)
+        cells = materialise(_with_marginal(cells, axis, f"share_{axis}", share))
+    cells = cells.where(F.array_min("weights") > 0)
+    total = min(wanted, tokens_of(cells))
+    for axis in axes:
+        cells = _with_goal(cells, axis, total)
+    whole = F.array_max(F.array(*(f"goal_{axis}.whole" for axis in axes)))
+    cells = cells.withColumn("log_rate", F.when(whole, HEAD_START).otherwise(0.0))
+
+    rate = F.exp(F.least("log_rate", F.lit(0.0)))
+    stepped = F.col("log_rate") + F.log(F.greatest("ratio", F.lit(1e-300)))
+    for _ in range(MAX_SWEEPS):
+        unmet = 0
+        for axis in reversed(axes):
+            ratio = F.try_divide(F.max(f"goal_{axis}.tokens"), F.sum(F.col("tokens") * rate))
+            cells = _with_marginal(cells, axis, "ratio", F.coalesce(ratio, F.lit(1.0)))
+            cells = cells.withColumn("log_rate", stepped)
+            cells, off = counting(materialise, cells, F.abs(F.col("ratio") - 1) >= TOLERANCE)
+            unmet += off
+        if not unmet:
+            break
+    return cells.select("cell", "tokens", rate.alias("probability"))
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted sampling rates. ``cells`` has each ``cell``, its ``tokens`` and ``probability``."""
 
-    values: Mapping[str, list[str]]
+    targets: Sequence[Target]
     cells: DataFrame
 
     @classmethod
@@ -148,41 +232,33 @@ class Mixture:
         rows: DataFrame,
         targets: Sequence[Target] = DEFAULT_TARGETS,
         budget: float = DEFAULT_BUDGET,
+        max_collected_cells: int = MAX_COLLECTED_CELLS,
     ) -> "Mixture":
         """Rates that keep the share ``budget`` of all ``n_tokens``, mixed as the targets ask."""
-        labels = [text_of(target.column).alias(target.column) for target in targets]
-        tokens = F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens")
-        totals = materialise(rows.groupBy(*labels).agg(tokens))
-        named, shares = zip(*(target.resolved(totals) for target in targets))
-        if prod(map(len, shares)) > MAX_CELLS:
-            raise ValueError(f"the targets span more than {MAX_CELLS} cells: name fewer values")
-
-        values = {target.column: names for target, names in zip(targets, named)}
-        table = totals.groupBy(_cell(values).alias("cell")).agg(F.sum("tokens").alias("tokens"))
-        table = table.toArrow().sort_by("cell")
-        places = np.unravel_index(table["cell"].to_numpy(), [len(share) for share in shares])
-        rates = rake(table["tokens"].to_numpy().astype(float), places, shares, budget)
-        table = table.append_column("probability", pa.array(rates, pa.float64()))
-        return cls(values, rows.sparkSession.createDataFrame(table))
+        cells = rows.groupBy(
+            _cell(targets).alias("cell"),
+            F.array(*(target.value() for target in targets)).alias("values"),
+            F.array(*(target.weight() for target in targets)).alias("weights"),
+        )
+        cells = cells.agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens"))
+        cells, count = counting(materialise, cells.where("tokens > 0"))
+        if count <= max_collected_cells:
+            return cls(targets, F.broadcast(_raked_in_memory(cells, targets, budget)))
+        return cls(targets, _raked_by_joins(cells, targets, budget))
 
     def draw(self, rows: DataFrame, keys: Sequence[str | Column], seed: int = 0) -> DataFrame:
         """Add, or replace, each row's ``probability`` and whether it is ``selected``."""
         cells = self.cells.select(F.col("cell").alias("_cell"), "probability")
         rows = rows.drop("probability", "selected")
-        rated = rows.join(F.broadcast(cells), _cell(self.values) == cells["_cell"], "left")
+        rated = rows.join(cells, _cell(self.targets) == cells["_cell"], "left")
         chance = F.coalesce(cells.probability, F.lit(0.0))
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(1 << 53)
         drawn = rated.withColumns({"probability": chance, "selected": uniform < chance})
         return drawn.drop(cells["_cell"])
 
 
-def _cell(values: Mapping[str, list[str]]) -> Column:
-    """A row's place in the flattened table. Along each axis, 0 is the pool of unnamed values."""
-    cell = F.lit(0)
-    for column, names in values.items():
-        place = F.array_position(F.lit(names).cast("array<string>"), text_of(column))
-        cell = cell * (len(names) + 1) + place
-    return cell
+def _cell(targets: Sequence[Target]) -> Column:
+    return F.xxhash64(*(target.value() for target in targets))
 
 
 def _profiled(docs: DataFrame, *carried: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from linkflow.llm.mixing import Target, mix, mixing_plan, rake
+from linkflow.llm.mixing import Mixture, Target, mix, mixing_plan, rake
 from tests.compare import rows_of
 from tests.llm.made_up import DOCUMENT, table_of, with_clashes, words
 
@@ -67,12 +67,35 @@ def test_expected_and_drawn_tokens_meet_the_targets(docs):
 
 
 def test_the_sample_is_the_planned_rows_with_all_their_columns(docs):
-    targets = [Target("source", max_values=2), Target("topic")]
+    targets = [Target("source", {"web": 2, "books": 1}, rest=2), Target("topic")]
     planned = set(rows_of(mixing_plan(docs, targets).where("selected"), "doc_id"))
     sample = rows_of(mix(docs.repartition(3), targets))
     assert sample == [row for row in rows_of(docs) if row[:1] in planned]
     assert 1_300 < len(sample) < 1_700
 
 
+def test_each_of_many_sources_meets_its_own_share(spark):
+    sizes = {f"site{n}": 1_000 + n for n in range(2_000)}
+    rows = table_of(spark, sizes.items(), "source string, n_tokens long")
+    drawn = Mixture.fit(rows, [Target("source", exponent=0)], 0.25).draw(rows, ["source"])
+    expected = [row.n_tokens * row.probability for row in drawn.collect()]
+    assert expected == pytest.approx([0.25 * sum(sizes.values()) / 2_000] * 2_000)
+
+
+def test_a_table_too_large_to_collect_gets_the_same_rates(spark):
+    sizes = {"web": (9_000, 6_000), "news": (3_000, 2_100), None: (40, 2), "spam": (500, 0)}
+    cells = [(name, *part) for name, pair in sizes.items() for part in zip(("en", None), pair)]
+    rows = with_clashes(table_of(spark, cells, "source string, lang string, n_tokens long"))
+    targets = [Target("source", {"web": 2, "news": 1, "spam": 0}, rest=1), Target("lang")]
+
+    def rates(max_collected_cells: int) -> dict:
+        drawn = Mixture.fit(rows, targets, 0.3, max_collected_cells).draw(rows, ["source"])
+        return {(row.source, row.lang): row.probability for row in drawn.collect()}
+
+    by_joins = rates(0)
+    assert by_joins == pytest.approx(rates(100))
+    assert (by_joins[None, None], by_joins["spam", "en"]) == (1, 0)
+
+
 def test_an_empty_corpus_gives_an_empty_sample(docs):
     assert mix(docs.limit(0)).isEmpty()
