@@ -6,17 +6,30 @@ from pyspark.sql import functions as F
 from linkflow.functions.keys import is_complete
 from linkflow.linkage.cascade import Linkage
 from linkflow.linkage.pool import Pool
-from linkflow.operators.joins import lookup
+from linkflow.operators.joins import lookup, stack
+from linkflow.operators.ranking import repeated
 from linkflow.operators.timeline import AT, pairs_within
 from linkflow.records.attendances import number_repeated_keys
+from linkflow.runtime import counting, materialise
 
 
-def numbered_keys(pool: Pool) -> DataFrame:
-    """The pool's complete attendance keys (``primary_key``), with repeats numbered."""
-    order = [AT, "encntr_id"]
-    claims = pool.attendances.where(is_complete("primary_key"))
-    claims = claims.select(*pool.scope, "primary_key", *order)
-    return number_repeated_keys(claims, pool.scope, "primary_key", order, pool.at_most)
+def numbered_repeats(pool: Pool) -> DataFrame:
+    """The complete attendance keys (``primary_key``) that repeat in the pool, numbered.
+
+    No other key holds such a number, so the others are unique without being sorted or compared.
+    """
+    key, order = [*pool.scope, "primary_key"], [AT, "encntr_id"]
+    claims = pool.attendances.where(is_complete("primary_key")).select(*key, *order)
+    repeats, count = counting(materialise, lookup(claims, repeated(claims, key), key, "left_semi"))
+    return number_repeated_keys(repeats, pool.scope, "primary_key", order, count)
+
+
+def _claim_counts(pool: Pool) -> DataFrame:
+    """Per site: the ``claims`` on complete keys, and the ``surplus`` that numbering left alike."""
+    claims = pool.attendances.where(is_complete("primary_key")).select(*pool.scope, "primary_key")
+    alike = repeated(numbered_repeats(pool), claims.columns).drop("primary_key")
+    counts = F.count("primary_key").alias("claims"), F.sum(F.col("n") - 1).alias("surplus")
+    return stack([claims, alike]).groupBy(*pool.scope).agg(*counts)
 
 
 def _gate(name: str, observed: str, expected: str, passes_if: str = "=") -> Column:
@@ -51,15 +64,11 @@ def gate_report(linkage: Linkage) -> DataFrame:
         .groupBy(*scope)
         .agg(F.count_distinct("encntr_id").alias("encounters"))
     )
-    claims = (
-        numbered_keys(linkage.pool())
-        .groupBy(*scope)
-        .agg(F.count("*").alias("claims"), F.count_distinct("primary_key").alias("claimed_keys"))
-    )
+    claims = _claim_counts(linkage.pool())
     ids_with_null = "encounters + least(unmatched, 1)"
     gates = F.array(
         _gate("arrival_key_unique", "arrival_keys", "arrivals"),
-        _gate("attendance_key_unique", "claimed_keys", "claims"),
+        _gate("attendance_key_unique", "claims - surplus", "claims"),
         _gate("rows_conserved", "link_rows", "arrivals"),
         _gate("attendance_once", "encounters", "link_rows - unmatched"),
         _gate("attendance_once_lenient", f"{ids_with_null} + unmatched", "link_rows", ">="),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linkflow import schema, settings
 from linkflow.functions.times import wall_clock
 from linkflow.linkage.cascade import Linkage, cascade
-from linkflow.linkage.gates import numbered_keys
+from linkflow.linkage.gates import numbered_repeats
 from linkflow.linkage.pool import Pool, arrival_side, attendance_side
 from linkflow.linkage.tiers import STANDARD_TIERS, Tiers
 from linkflow.operators.joins import lookup
@@ -117,7 +117,7 @@ class Batch:
         linkage, _ = together(
             spark,
             lambda: cascade(pool, rules.tiers, rules.one_to_one),
-            lambda: require_unique_keys(numbered_keys(pool), site, "primary_key"),
+            lambda: require_unique_keys(numbered_repeats(pool), site, "primary_key"),
         )
         return cls(extracts, records, linkage)
 
