@@ -261,8 +261,9 @@ def _cell(targets: Sequence[Target]) -> Column:
     return F.xxhash64(*(target.value() for target in targets))
 
 
-def _profiled(docs: DataFrame, *carried: Column) -> DataFrame:
-    rows = docs.select(*identity(), "source", "lang", profile(F.col("text")).alias("is"), *carried)
+def _profiled(docs: DataFrame, targets: Sequence[Target], *carried: Column) -> DataFrame:
+    given = [target.column for target in targets if target.column not in PROFILE]
+    rows = docs.select(*identity(), *given, profile(F.col("text")).alias("is"), *carried)
     return rows.select("*", "is.*").drop("is")
 
 
@@ -276,7 +277,7 @@ def mixing_plan(
 
     Tokens and topics come from :func:`profile`. For your own, use :class:`Mixture` directly.
     """
-    rows = materialise(_profiled(docs))
+    rows = materialise(_profiled(docs, targets))
     drawn = Mixture.fit(rows, targets, budget).draw(rows, DOCUMENT, seed)
     return drawn.drop("text_hash")
 
@@ -288,6 +289,6 @@ def mix(
     seed: int = 0,
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`mixing_plan` selects: two scans, no shuffle."""
-    mixture = Mixture.fit(_profiled(docs), targets, budget)
-    rows = _profiled(docs, F.struct("*").alias("row"))
+    mixture = Mixture.fit(_profiled(docs, targets), targets, budget)
+    rows = _profiled(docs, targets, F.struct("*").alias("row"))
     return mixture.draw(rows, DOCUMENT, seed).where("selected").select("row.*")

@@ -74,6 +74,13 @@ def test_the_sample_is_the_planned_rows_with_all_their_columns(docs):
     assert 1_300 < len(sample) < 1_700
 
 
+def test_any_column_can_have_a_target(spark):
+    rows = [(n, "two words", "law" if n % 4 else "art") for n in range(40)]
+    docs = table_of(spark, rows, "doc_id long, text string, subject string")
+    plan = mixing_plan(docs, [Target("subject", {"art": 1, "law": 1})], budget=0.3).collect()
+    assert {row.subject: row.probability for row in plan} == pytest.approx({"art": 0.6, "law": 0.2})
+
+
 def test_each_of_many_sources_meets_its_own_share(spark):
     sizes = {f"site{n}": 1_000 + n for n in range(2_000)}
     rows = table_of(spark, sizes.items(), "source string, n_tokens long")
