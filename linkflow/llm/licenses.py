@@ -45,6 +45,7 @@ CUES = (
     "public domain",
     "creative commons",
     "cc by",
+    "cc0",
 )
 
 

@@ -60,6 +60,12 @@ def test_every_file_gets_its_own_or_its_nearest_licence(spark):
     assert sorted(found, key=repr) == sorted(((n, *case[2:]) for n, case in numbered), key=repr)
 
 
+def test_close_relatives_are_told_apart_by_their_headers(spark):
+    files = table_of(spark, [(0, name, commented(name)) for name in FULL], FILE)
+    scanned = scan_licenses(files, default_templates(spark))
+    assert dict(rows_of(scanned, "path", "license")) == {name: name for name in FULL}
+
+
 def test_the_similarity_is_the_cosine_of_the_weighted_terms(spark):
     templates = table_of(spark, [("A", "red fox"), ("B", "red hen")], "license string, text string")
     notices = table_of(spark, [(1, "Red, red fox!")], "notice long, text string")
