@@ -6,7 +6,9 @@ its hash to the items' windows. Hits at the same offset form an alignment, which
 the slots consistently: one value of the item stays one value, and two names stay two names.
 
 The corpus is scanned once, and only windows that hit are shuffled. A benchmark too large to
-broadcast costs one more pass, in which bare window hashes pick out the documents with a hit.
+broadcast costs one more pass, in which bare window hashes pick out the documents with a hit. A
+window of nothing but slots fits every list of values, so if the benchmark has such windows, a
+further pass compares them just where another window has aligned their item.
 
 Case, punctuation and spacing play no part. A null or empty text is clean, and a long one is read
 whole. Items that are null or have fewer than :data:`MIN_ITEM_WORDS` words match nothing, as does
@@ -54,10 +56,12 @@ ITEM = ["item_id", "item_hash", "item_words"]
 class Matching:
     """When a document counts as holding an item.
 
-    A ``window`` of words matches as a template if at most ``slot_share`` of it is slots, and
-    otherwise only word for word. Of an alignment's changed slots, the share ``min_consistency``
-    must agree with the others, or only its word-for-word windows count. A leak covers
-    ``min_words`` of the item, or ``min_coverage`` of a short one.
+    Every ``window`` of words matches as a template. If more than ``slot_share`` of it is slots, it
+    says too little by itself: its alignment must then hold the fixed words that a window needs, or
+    span the whole item. An item without any fixed word may have that share of its values changed.
+    Of an alignment's changed slots, the share ``min_consistency`` must agree with the others.
+    Failing that, the windows that say enough are judged alone, and at last only the word-for-word
+    ones count. A leak covers ``min_words`` of the item, or ``min_coverage`` of a short one.
     """
 
     window: int = 8
@@ -116,11 +120,13 @@ def _with_codes(rows: DataFrame) -> DataFrame:
     return computed_once(rows, "codes", F.transform("template", code))
 
 
-def _window_key(at: Column, width: int, matching: Matching) -> Column:
+def _slot_count(at: Column, width: int) -> Column:
+    return reduce(add, (F.get("codes", at + step).bitwiseAND(1) for step in range(width)))
+
+
+def _template_key(at: Column, width: int) -> Column:
     codes = [F.get("codes", at + step) for step in range(width)]
-    slots = reduce(add, (code.bitwiseAND(1) for code in codes))
-    few_slots = slots <= int(width * matching.slot_share)
-    return F.when(few_slots, F.xxhash64(*codes)).when(slots.isNotNull(), _literal_key(at, width))
+    return F.when(codes[-1].isNotNull(), F.xxhash64(*codes))
 
 
 def _literal_key(at: Column, width: int) -> Column:
@@ -128,7 +134,11 @@ def _literal_key(at: Column, width: int) -> Column:
 
 
 def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Every window of every item under three keys: as a template, without names, and literally."""
+    """Every window of every item under three keys: as a template, without names, and literally.
+
+    A key is a ``seed`` of alignments unless it stands for slots alone. An item that has nothing
+    but slots is seeded by its first window.
+    """
     items = benchmark.select("item_id", text_of().alias("text")).distinct()
     spellings = items.select(
         "item_id",
@@ -144,12 +154,17 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     windows = spellings.where((size >= MIN_ITEM_WORDS) & (size == F.size("kinds"))).withColumn(
         "item_at", F.explode(F.sequence(F.lit(0), size - width))
     )
-    keys = F.coalesce(
-        *(
-            F.when(width == n, F.array(_window_key(at, n, matching), _literal_key(at, n)))
-            for n in range(min(MIN_ITEM_WORDS, matching.window), matching.window + 1)
+    only_slots = F.forall("template", lambda word: word.startswith("<"))
+
+    def keys_of(n: int) -> Column:
+        seed = (_slot_count(at, n) < n) | ((at == 0) & only_slots)
+        return F.array(
+            F.struct(_template_key(at, n).alias("key"), seed.alias("seed")),
+            F.struct(_literal_key(at, n).alias("key"), F.lit(True).alias("seed")),
         )
-    )
+
+    widths = range(min(MIN_ITEM_WORDS, matching.window), matching.window + 1)
+    keys = F.coalesce(*(F.when(width == n, keys_of(n)) for n in widths))
     return windows.select(
         "item_id",
         "item_hash",
@@ -157,7 +172,7 @@ def _index(benchmark: DataFrame, matching: Matching) -> DataFrame:
         "item_at",
         F.slice("lowered", at + 1, width).alias("item_window"),
         F.slice("kinds", at + 1, width).alias("kinds"),
-        F.explode(keys).alias("key"),
+        F.inline(keys),
     ).distinct()
 
 
@@ -179,7 +194,12 @@ def _windows(docs: DataFrame, widths: list[int], matching: Matching) -> DataFram
     last = F.least(F.size("codes"), F.lit(PASSAGE_WINDOWS - 1))
     rows = rows.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
     at = F.col("at")
-    keys = [_window_key(at, width, matching) for width in widths]
+    keys = [_template_key(at, width) for width in widths]
+    # Capitals turn the words of a copy into slots, and then only its literal key fits.
+    keys += [
+        F.when(_slot_count(at, width) > int(width * matching.slot_share), _literal_key(at, width))
+        for width in widths
+    ]
     return rows.select(
         *DOCUMENT,
         (F.col("start") + at).alias("doc_at"),
@@ -188,14 +208,32 @@ def _windows(docs: DataFrame, widths: list[int], matching: Matching) -> DataFram
     )
 
 
+def _offset() -> Column:
+    return (F.col("doc_at") - F.col("item_at")).alias("offset")
+
+
 def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching, max_rows: int) -> DataFrame:
     index = materialise(_index(benchmark, matching))
-    sizes = dict(index.groupBy(F.size("kinds")).count().collect())
-    widths = sorted(sizes) or [matching.window]
-    if sum(sizes.values()) <= max_rows:
-        return _windows(docs, widths, matching).join(F.broadcast(index), "key")
-    suspects = _windows(docs, widths, matching).join(index, "key", "left_semi")
-    return _windows(restrict(docs, suspects, DOCUMENT), widths, matching).join(index, "key")
+    sizes = index.groupBy(F.size("kinds"), "seed").count().collect()
+    widths = sorted({width for width, _, _ in sizes}) or [matching.window]
+    seeds, others = (index.where(index.seed == seed).drop("seed") for seed in (True, False))
+
+    def windows_of(suspects: DataFrame) -> DataFrame:
+        return _windows(restrict(docs, suspects, DOCUMENT), widths, matching)
+
+    windows = _windows(docs, widths, matching)
+    if sum(count for _, seed, count in sizes if seed) <= max_rows:
+        hits = windows.join(F.broadcast(seeds), "key")
+    else:
+        hits = windows_of(windows.join(seeds, "key", "left_semi")).join(seeds, "key")
+    if all(seed for _, seed, _ in sizes):
+        return hits
+
+    hits = materialise(hits)
+    aligned = hits.select(*DOCUMENT, "item_hash", _offset()).distinct().join(others, "item_hash")
+    expected = aligned.withColumn("doc_at", F.col("offset") + F.col("item_at")).drop("offset")
+    extensions = lookup(windows_of(expected), expected, [*DOCUMENT, "doc_at", "key"], "inner")
+    return hits.unionByName(extensions)
 
 
 def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
@@ -212,35 +250,55 @@ def _alignments(hits: DataFrame, matching: Matching) -> DataFrame:
         ),
     )
     verbatim = F.slice("doc_window", 1, size) == F.col("item_window")
+    fillings = F.filter(fillings, lambda filling: filling.kind.startswith("<"))
 
     def united(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
+    def fixed(places: Column, slots: Column) -> Column:
+        """The number of fixed words. A name that stayed is as good as one."""
+        values = F.filter(slots, lambda slot: (slot.kind != NAME) | (slot.was != slot.now))
+        return F.size(places) - F.size(values)
+
+    needed = matching.window - int(matching.window * matching.slot_share)
+    hits = hits.withColumn("telling", verbatim | (fixed(places, fillings) >= needed))
     # A group holds at most one entry for each window of its item.
-    offset = (F.col("doc_at") - F.col("item_at")).alias("offset")
-    aligned = hits.groupBy(*DOCUMENT, *ITEM, offset).agg(
+    aligned = hits.groupBy(*DOCUMENT, *ITEM, _offset()).agg(
         united(places).alias("all_places"),
+        united(fillings).alias("all_slots"),
+        united(F.when(F.col("telling"), places)).alias("telling_places"),
+        united(F.when(F.col("telling"), fillings)).alias("telling_slots"),
         united(F.when(verbatim, places)).alias("verbatim_places"),
-        united(F.filter(fillings, lambda filling: filling.kind.startswith("<"))).alias("slots"),
     )
 
     def different(slots: Column, *fields: str) -> Column:
         values = F.transform(slots, lambda slot: F.array(*(slot[field] for field in fields)))
         return F.size(F.array_distinct(values))
 
-    slots = F.col("slots")
-    names = F.filter(slots, lambda slot: slot.kind == NAME)
-    split = different(slots, "was", "now") - different(slots, "was")
-    merged = different(names, "was", "now") - different(names, "now")
-    changed = F.size(F.filter(slots, lambda slot: slot.was != slot.now))
-    consistent = changed - split - merged >= matching.min_consistency * changed
-    return aligned.select(
-        *DOCUMENT,
-        *ITEM,
-        "offset",
-        F.when(consistent, F.col("all_places")).otherwise(F.col("verbatim_places")).alias("places"),
-        F.when(consistent, changed).otherwise(0).alias("changed_slots"),
+    def changed(slots: Column) -> Column:
+        return F.size(F.filter(slots, lambda slot: slot.was != slot.now))
+
+    def consistent(slots: Column) -> Column:
+        names = F.filter(slots, lambda slot: slot.kind == NAME)
+        split = different(slots, "was", "now") - different(slots, "was")
+        merged = different(names, "was", "now") - different(names, "now")
+        return changed(slots) - split - merged >= matching.min_consistency * changed(slots)
+
+    def counting(places: Column, changed_slots: Column) -> Column:
+        return F.struct(places.alias("places"), changed_slots.alias("changed_slots"))
+
+    covered, slots, telling = aligned.all_places, aligned.all_slots, aligned.telling_slots
+    whole = (F.size(covered) == aligned.item_words) & (
+        (F.size(slots) < aligned.item_words)
+        | (changed(slots) <= matching.slot_share * aligned.item_words)
+    )
+    enough = whole | (fixed(covered, slots) >= needed)
+    counted = (
+        F.when(enough & consistent(slots), counting(covered, changed(slots)))
+        .when(consistent(telling), counting(aligned.telling_places, changed(telling)))
+        .otherwise(counting(aligned.verbatim_places, F.lit(0)))
     )
+    return aligned.select(*DOCUMENT, *ITEM, "offset", F.inline(F.array(counted)))
 
 
 def find_leaks(

@@ -63,6 +63,43 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark, benchmark, m
     ]
 
 
+@pytest.mark.parametrize("max_windows", [10_000, 0], ids=["broadcast", "shuffled"])
+def test_questions_rich_in_values_are_caught_with_other_values(spark, max_windows):
+    def numbers(first: int, count: int) -> str:
+        return " ".join(map(str, range(first, first + count)))
+
+    # These exam questions and their altered copies are made up for the test.
+    weights = "{} has {} kg, {} has {} kg and {} has {} kg. How much is that in total?".format
+    mean, tail = "Find the mean of {}".format, " Use 7 7 7 7 7 7 7 7 7."
+    items = [weights("Tom", 3, "Ann", 5, "Bob", 7), mean(numbers(1, 300)), "What is 12 times 7?"]
+    items += ["Tom 3 kg, Ann 5 kg, Bob 7 kg", ORIGINAL + tail]
+    texts = {
+        1: weights("Tom", 3, "Ann", 6, "Bob", 7),
+        2: weights("Mei", 4, "Noor", 6, "Ravi", 8),
+        3: weights("Mei", 4, "Noor", 6, "Ravi", 8).split(".")[0],
+        4: "What is 15 times 9?",
+        5: "Tom 3 kg, Ann 6 kg, Bob 7 kg",
+        6: f"{TEXTS[2]} Use 7 7 7 1 2 3 4 5 6.",
+        7: weights("Mei", 4, "Mei", 6, "Mei", 8),
+        8: f"a table of {numbers(500, 400)}",
+        9: "Mei 1 m, Noor 2 m, Ravi 4 m",
+        None: f"{FILLER} {mean(numbers(500, 300))}",
+    }
+    benchmark = table_of(spark, enumerate(items), "item_id long, text string")
+    docs = documents(spark, texts.items())
+    found = leaks.find_leaks(docs, benchmark, max_broadcast_windows=max_windows)
+    assert rows_of(found, "doc_id", "item_id", "matched_words", "changed_slots") == [
+        (1, 0, 19, 1),
+        (2, 0, 19, 6),
+        (3, 0, 13, 6),
+        (4, 2, 5, 2),
+        (5, 3, 9, 1),
+        # The inconsistent list does not hide the question, which counts up to "Use 7 7 7 1".
+        (6, 4, len(ORIGINAL.split()) + 5, 9),
+        (None, 1, 304, 300),
+    ]
+
+
 def test_every_row_is_judged_by_its_own_whole_text(spark, benchmark):
     report = leaks.contamination_report(documents(spark, ROWS), benchmark)
     found = rows_of(report, "doc_id", "contaminated", "n_items", "item_id")
