@@ -2,8 +2,9 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words, so an
 insult still counts with letters inserted, doubled or spaced out. With Nyström landmarks the
-machine's margin is a sum of one weight per word, which a worker finds once for each new word. A
-text is as toxic as its few worst sentences on average. Scoring is one scan without a shuffle.
+machine's margin is a sum of one weight per word, which a worker finds once for each new word. One
+clearly toxic sentence decides for a text of any length. Without one, a text is as toxic as its few
+worst sentences on average. Scoring is one scan without a shuffle.
 
 A labelled text may be a single sentence or many. All sentences of a clean text are clean examples,
 and a toxic text contributes those that the machine so far finds worst (Andrews, Tsochantaridis
@@ -36,7 +37,7 @@ MAX_TRAINING_BYTES = 16 << 20
 
 # A longer run of words without a full stop is read as several sentences.
 SENTENCE_WORDS = 16
-# A text is judged by its worst sentence, and by one more from each of these numbers of words.
+# A text's mean is over its worst sentence, and one more from each of these numbers of words.
 WORDS_FOR_ONE_MORE = (25, 200, 300)
 # A worker remembers the weights of so many words up to this length, and then starts afresh.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 600_000, 40
@@ -178,11 +179,15 @@ def _within_bytes(sample: DataFrame, max_bytes: int) -> pa.Table:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A sentence's margin is ``bias`` plus its weighted similarities to the landmarks."""
+    """A sentence's margin is ``bias`` plus its weighted similarities to the landmarks.
+
+    A sentence whose margin reaches ``decisive`` is clearly toxic, whatever stands around it.
+    """
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
+    decisive: float = INSULT_MARGIN
 
     def _weigh(self, words: list[str], memory: dict[str, float]) -> np.ndarray:
         if len(memory) > REMEMBERED_WORDS:
@@ -201,7 +206,10 @@ class ToxicityClassifier:
         worst = sentences.worst(sums)
         count = np.bincount(sentences.text[worst], minlength=len(texts))
         mean = np.bincount(sentences.text[worst], sums[worst], len(texts)) / np.maximum(count, 1)
-        return np.where(count > 0, mean + self.bias, -np.inf)
+        margins = np.where(count > 0, mean + self.bias, -np.inf)
+        clear = worst[sums[worst] + self.bias >= self.decisive]
+        np.maximum.at(margins, sentences.text[clear], sums[clear] + self.bias)
+        return margins
 
     def probabilities(self, texts: pa.Array, memory: dict[str, float]) -> np.ndarray:
         """Each text's score. The kernel is evaluated only for words that ``memory`` lacks."""
@@ -209,7 +217,7 @@ class ToxicityClassifier:
         return sigmoid(MARGIN_LOG_ODDS * np.concatenate([np.empty(0), *margins]))
 
     def score(self, spark: SparkSession, text: str | Column = "text") -> Column:
-        """From 0 to 1: at least 0.5 if the worst sentences are on the toxic side on average."""
+        """From 0 to 1: at least 0.5 if a sentence is clearly toxic, or the worst are on average."""
         # A worker keeps a broadcast from task to task, and with it the words it has weighed.
         memory = spark.sparkContext.broadcast({})
 
@@ -249,6 +257,11 @@ class _Trainer:
         rows = landmarks.compare(spellings).summed(each, np.ones_like(each), size)
         yield rows, shares * training.disguised_cost
 
+    def _decisive(self) -> float:
+        """The toxic margin that is above all clean sentences, or else that of an insult."""
+        clean = self.sentences.sums(self.word_weights)[~self.guilty]
+        return float(np.clip(clean.max() + self.bias, 0, INSULT_MARGIN))
+
     def fit(self, landmarks: Landmarks) -> ToxicityClassifier:
         """Choose the hardest sentences and fit the machine to them, again and again."""
         similarities, projection = landmarks.compare(self.vocabulary), landmarks.projection()
@@ -258,7 +271,7 @@ class _Trainer:
             rows, costs = map(np.concatenate, zip(*projected))
             plane, self.bias = fit_svm(rows, np.sign(costs), np.abs(costs))
             self.word_weights = similarities.weigh(projection @ plane)
-        return ToxicityClassifier(landmarks, projection @ plane, self.bias)
+        return ToxicityClassifier(landmarks, projection @ plane, self.bias, self._decisive())
 
 
 def learn(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityClassifier:

@@ -84,6 +84,17 @@ def test_gapped_and_padded_insults_are_caught(spark, classifier):
     assert rows_of(docs.where(classifier.score(spark) < TOXIC_FROM), "text") == []
 
 
+def test_one_disguised_insult_decides_at_every_length(spark, classifier):
+    rng, rows = random.Random(8), []
+    # The insults are deliberately misspelt, and the texts around them made up for the test.
+    for word in ["i d i o t", "idxiot", "stuupid", "mor0on", "worthlesss"]:
+        for sentences in (0, 2, 12, 20, 1_000):
+            before, after = prose(rng, sentences), prose(rng, sentences)
+            rows += [(1, f"{before} {said_with(rng, word)} {after}"), (0, f"{before} {after}")]
+    report = score_report(documents(spark, rows), classifier.score(spark), TOXIC_FROM)
+    assert rows_of(report, "doc_id", "predicted") == [(0, 0)] * 25 + [(1, 1)] * 25
+
+
 def test_odd_rows_are_scored_by_their_whole_text(spark, classifier):
     long = prose(random.Random(7), 40_000)
     abusive = long + " You stupid idiot. You worthless moron."
