@@ -1,10 +1,13 @@
 """Finding the licence of every file in a tree: by its own notice, or else by its directory.
 
 A licence file (``LICENSE``, ``COPYING`` and the like) is compared whole. Of any other file the
-*header* is: its sentences and lines that speak of licensing, wherever in the text they stand. Each
-distinct notice becomes a sparse TF-IDF vector of words and word pairs, is joined by term to the
-templates, and takes the licence of highest cosine. A file without one inherits from the nearest
-directory above it that has a licence file, found by joining each directory's ancestors.
+*header* is: its sentences and lines that speak of licensing, wherever in the text they stand. Some
+of those may be ordinary prose, so a header is compared whole and in *parts*: each sentence, each
+run of adjacent ones, and overlapping stretches of every scale. Each part of a distinct notice
+becomes a sparse TF-IDF vector of words and word pairs, is joined by term to the templates, and
+takes the licence of highest cosine. The file takes that of its best part. A file without one
+inherits from the nearest directory above it that has a licence file, found by joining each
+directory's ancestors.
 
 The texts are read once, and only notices and paths are shuffled.
 
@@ -15,6 +18,8 @@ read whole. A null path inherits nothing. Every row is answered, repeated or not
 are ignored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,18 +60,46 @@ def default_templates(spark: SparkSession) -> DataFrame:
 
 
 def header_of(text: Column) -> Column:
-    """The sentences and lines of the whole text that hold a cue, in lower case, or else null."""
+    """The sentences and lines of the whole text that hold a cue, in lower case, or else null.
+
+    Each is a line, and an empty line stands between those that are not adjacent in the text.
+    """
 
     def has_cue(lowered: Column) -> Column:
         return F.exists(F.lit(list(CUES)), lambda cue: F.contains(lowered, cue))
 
     def notice(lowered: Column) -> Column:
-        sentences = F.filter(F.split(lowered, r"\n|[.!?] "), has_cue)
-        return F.when(has_cue(lowered), F.array_join(sentences, "\n"))
+        sentences = F.split(lowered, r"\n|[.!?] ")
+        lines = F.transform(sentences, lambda one: F.when(has_cue(one), one).otherwise(""))
+        runs = F.regexp_replace(F.array_join(lines, "\n"), r"\n{3,}", "\n\n")
+        return F.when(has_cue(lowered), F.btrim(runs, F.lit("\n")))
 
     return bound(F.lower(text), notice)
 
 
+def _parts(notices: DataFrame) -> DataFrame:
+    """Per ``notice`` and ``part``: the ``text`` to compare. A licence file is a single part.
+
+    Beside its runs, a header yields stretches of 1, 2, 4 and more sentences, up to all of them.
+    These overlap by half, so every passage lies within a stretch of under four times its length.
+    """
+    runs, lines, size = F.col("runs"), F.col("lines"), F.col("size")
+    headers = notices.where(~F.col("is_license_file")).select(
+        "notice", F.split("text", "\n\n").alias("runs"), F.split("text", "\n+").alias("lines")
+    )
+    scales = F.sequence(F.lit(0), F.ceil(F.log2(F.size(lines))).cast("int"))
+    sizes = F.transform(scales, lambda scale: F.pow(2, scale).cast("int"))
+    step = F.ceil(size / 2).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(lines) - size + step, F.lit(1)), step)
+    stretches = F.transform(starts, lambda start: F.array_join(F.slice(lines, start, size), "\n"))
+    texts = F.when(size == 1, F.concat(lines, runs)).otherwise(stretches)
+    parts = headers.withColumn("size", F.explode(sizes)).select(
+        "notice", "size", F.posexplode(F.array_distinct(texts)).alias("place", "text")
+    )
+    whole = notices.where("is_license_file").select("notice", F.lit(0).alias("part"), "text")
+    return whole.union(parts.select("notice", F.xxhash64("size", "place"), "text"))
+
+
 def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
     """Per key and hashed ``term``: the ``tf``, which grows with the logarithm of its count."""
 
@@ -97,25 +130,39 @@ def _template_index(templates: DataFrame) -> DataFrame:
     return weighted.select("term", "idf", "license", "template", (weight / norm).alias("weight"))
 
 
-def match_notices(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+def match_notices(
+    notices: DataFrame, templates: DataFrame, min_similarity: float, parts: Sequence[str] = ()
+) -> DataFrame:
     """``license`` and ``similarity`` for each ``notice`` whose ``text`` is like a template.
 
     A term of no template weighs as little as the commonest term does. "All rights reserved" often
     stands beside a licence, and so counts only where none matches.
+
+    A notice may come as several rows, which the columns ``parts`` tell apart. The best of them has
+    the highest squared cosine times its vector's length, so that a complete notice beats a piece
+    of it that reads like a related licence.
     """
+    keys = ["notice", *parts]
     index = materialise(_template_index(templates))
-    counts = _term_counts(notices, "notice")
+    counts = _term_counts(notices, *keys)
     idf = broadcast_if_few(index.select("term", "idf").distinct(), MAX_BROADCAST_POSTINGS)
     own = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    norm = F.sqrt(F.sum(own**2).over(Window.partitionBy("notice")))
-    vectors = counts.join(idf, "term", "left").select("notice", "term", (own / norm).alias("own"))
+    norm = F.sqrt(F.sum(own**2).over(Window.partitionBy(*keys)))
+    vectors = counts.join(idf, "term", "left").select(
+        *keys, "term", (own / norm).alias("own"), norm.alias("norm")
+    )
+    cosine = F.round(F.sum(F.col("own") * F.col("weight")), 6)
     cosines = (
         vectors.join(broadcast_if_few(index.drop("idf"), MAX_BROADCAST_POSTINGS), "term")
-        .groupBy("notice", "license", "template")
-        .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"))
+        .groupBy(*keys, "license", "template")
+        .agg(cosine.alias("similarity"), F.round(F.max("norm"), 6).alias("norm"))
         .where(F.col("similarity") >= min_similarity)
     )
-    order = {"reserves": cosines.license == RIGHTS_RESERVED, "gap": -cosines.similarity}
+    order = {
+        "reserves": cosines.license == RIGHTS_RESERVED,
+        "weakness": -(cosines.similarity**2) * cosines.norm,
+        "gap": -cosines.similarity,
+    }
     best = best_per(cosines.withColumns(order), ["notice"], [*order, "license"])
     return best.select("notice", "license", "similarity")
 
@@ -165,10 +212,11 @@ def scan_licenses(
             F.when(is_license_file, text).otherwise(header_of(text)).alias("text"),
         )
     )
-    stated = stated.withColumns({"notice": F.md5("text"), "directory": _directory(F.col("path"))})
+    notice = F.md5(F.concat(F.col("is_license_file").cast("string"), "text"))
+    stated = stated.withColumns({"notice": notice, "directory": _directory(F.col("path"))})
     noticed = stated.where(F.col("text").isNotNull())
-    notices = noticed.groupBy("notice").agg(F.first("text").alias("text"))
-    matches = materialise(match_notices(notices, templates, min_similarity))
+    notices = noticed.groupBy("notice", "is_license_file").agg(F.first("text").alias("text"))
+    matches = materialise(match_notices(_parts(notices), templates, min_similarity, ["part"]))
     matched = noticed.join(matches, "notice", "left").unionByName(
         stated.where(F.col("text").isNull()), allowMissingColumns=True
     )

@@ -9,7 +9,7 @@ import pytest
 from linkflow.llm.license_templates import TEMPLATES
 from linkflow.llm.licenses import UNKNOWN, default_templates, match_notices, scan_licenses
 from tests.compare import rows_of
-from tests.llm.made_up import plan_of, prose, table_of, with_clashes
+from tests.llm.made_up import plan_of, prose, table_of, with_clashes, words
 
 FILE = "doc_id long, path string, text string"
 FULL = dict(TEMPLATES)
@@ -66,6 +66,21 @@ def test_close_relatives_are_told_apart_by_their_headers(spark):
     assert dict(rows_of(scanned, "path", "license")) == {name: name for name in FULL}
 
 
+def test_ordinary_sentences_with_a_cue_do_not_drown_a_notice(spark):
+    rng, notice = random.Random(2), "Released under the MIT License."
+    # This talk about software is made up for the test.
+    talk = [f"The software {' '.join(words(rng, 18))}." for _ in range(43)]
+    adjacent, scattered = " ".join(talk), f" {prose(rng, 1)} ".join(talk)
+    cases = [(f"{around} {notice} {around}", "MIT") for around in ("", adjacent, scattered)]
+    cases += [(f"{adjacent}\n{commented(name)}{scattered}", name) for name in FULL]
+    cases += [(adjacent, None), (scattered, None)]
+    files = table_of(spark, [(n, "a.txt", text) for n, (text, _) in enumerate(cases)], FILE)
+    scanned = scan_licenses(files, default_templates(spark))
+    _, licenses, similarities = zip(*rows_of(scanned, "doc_id", "license", "similarity"))
+    assert list(licenses) == [name for _, name in cases]
+    assert similarities[:3] == (1, 1, 1)
+
+
 def test_the_similarity_is_the_cosine_of_the_weighted_terms(spark):
     templates = table_of(spark, [("A", "red fox"), ("B", "red hen")], "license string, text string")
     notices = table_of(spark, [(1, "Red, red fox!")], "notice long, text string")
