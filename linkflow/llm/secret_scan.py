@@ -67,7 +67,7 @@ RULES = (
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
     Rule("github_token", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}+:[^\s/@]{6,128}+@"),
+    Rule("url_password", r"://[^\s:/@]++:[^\s/@]{6,}+@"),
 )
 
 LEDGER_SCHEMA = (

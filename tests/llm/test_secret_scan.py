@@ -75,5 +75,16 @@ def test_redaction_masks_the_findings_and_nothing_else(spark, tmp_path):
     assert masked(TEXTS[0]) == 'é😀 ***" and ***, ***'
 
 
+def test_url_credentials_of_any_length_are_found_and_masked(spark, tmp_path):
+    # These logins are made up for the test. The last text lacks the "@", and so holds none.
+    logins = [f"://me:{'z' * 200}@", f"://{'u' * 65}:madeup@", f"://{'u' * 10**5}:{'z' * 10**5}@"]
+    texts = [*(f"https{login}host" for login in logins), logins[2][:-1] * 5]
+    ledger, docs = SecretLedger(spark, str(tmp_path)), documents(spark, enumerate(texts))
+    spans = [[("url_password", 5, 5 + len(login))] for login in logins]
+    assert rows_of(ledger.scan(docs, ["doc_id"])) == list(enumerate([*spans, []]))
+    masked = rows_of(ledger.redact(docs, ["doc_id"], "***"), "doc_id", "text")
+    assert masked == list(enumerate([*["https***host"] * 3, texts[3]]))
+
+
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert SecretLedger(spark, f"{tmp_path}/new").scan(documents(spark, []), ["doc_id"]).isEmpty()
