@@ -1,7 +1,7 @@
 """The cascade: linking rules applied in order, each to what the earlier ones left."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
 from linkflow.linkage.spread import link_spread
 from linkflow.linkage.tiers import STANDARD_TIERS, ExactTier, Tier, Tiers
 from linkflow.operators.joins import separate, stack
-from linkflow.operators.sizes import fit_in_task, oversized
+from linkflow.operators.sizes import fit_in_task, oversized, rows_by_group_size
 from linkflow.runtime import materialise, together
 
 
@@ -81,16 +81,29 @@ def cascade(pool: Pool, tiers: Tiers = STANDARD_TIERS, one_to_one: bool = False)
     if not tiers or any(isinstance(tier, ExactTier) for tier in tiers[1:]):
         raise ValueError("a cascade needs at least one tier, and only the first may be exact")
 
-    large_sites = oversized(pool.events(), pool.scope)
-    if fit_in_task(large_sites.sparkSession, pool.at_most) or large_sites.isEmpty():
-        return Linkage(link_colocated(pool, tiers, one_to_one), pool.scope, tiers[0])
-
-    large_sites = materialise(large_sites)
+    events = by_site_size(
+        pool,
+        lambda small: link_colocated(small, tiers, one_to_one),
+        lambda large: link_spread(large, tiers, one_to_one),
+    )
+    return Linkage(events, pool.scope, tiers[0])
+
+
+def by_site_size(
+    pool: Pool, colocated: Callable[[Pool], DataFrame], spread: Callable[[Pool], DataFrame]
+) -> DataFrame:
+    """The rows of ``colocated`` for the sites that fit in a task and of ``spread`` for the rest."""
+    spark = pool.arrivals.sparkSession
+    if fit_in_task(spark, pool.at_most):
+        return colocated(pool)
+    small_rows, large_rows = rows_by_group_size(pool.events(), pool.scope)
+    if not fit_in_task(spark, small_rows + large_rows):
+        pool = pool.stored()
+    if not large_rows:
+        return colocated(replace(pool, at_most=small_rows))
+
+    large_sites = materialise(oversized(pool.events(), pool.scope))
     sides = separate(pool.arrivals, large_sites), separate(pool.attendances, large_sites)
     large, small = (Pool(*part, pool.scope) for part in zip(*sides, strict=True))
-    events = together(
-        large_sites.sparkSession,
-        lambda: link_colocated(small, tiers, one_to_one),
-        lambda: link_spread(large, tiers, one_to_one),
-    )
-    return Linkage(stack(events), pool.scope, tiers[0])
+    small = replace(small, at_most=small_rows)
+    return stack(together(spark, lambda: colocated(small), lambda: spread(large)))

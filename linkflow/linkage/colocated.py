@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkflow.functions.keys import is_complete
 from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
 from linkflow.linkage.tiers import ExactTier, Tier, Tiers
+from linkflow.operators.sizes import in_whole_groups
 from linkflow.operators.timeline import AT, sum_between
 from linkflow.runtime import materialise
 
@@ -23,7 +24,7 @@ _ON_OFFER = f"{IS_ATTENDANCE} AND match_type IS NULL AND {AT} IS NOT NULL"
 
 def link_colocated(pool: Pool, tiers: Tiers, one_to_one: bool) -> DataFrame:
     """The pool's events with the outcome of the tiers, as described at ``Linkage``."""
-    events = pool.events().repartition(*pool.scope)
+    events = in_whole_groups(pool.events(), pool.scope, pool.at_most)
     events = events.selectExpr("*", "string(NULL) match_type", "bigint(NULL) gap_us", "1L pairs")
     for tier in tiers:
         step = _exact_tier if isinstance(tier, ExactTier) else _nearest_tier

@@ -1,6 +1,7 @@
 """The size check that decides whether a group may be handled in one task."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 TASK_ROWS_SETTING = "spark.linkflow.maxGroupRowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 
+# The part of a task's rows that a range aims at, which leaves room for the group at its end.
+_RANGE_SHARE = 0.25
+
 
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given to sort or to hold."""
@@ -23,3 +27,25 @@ def oversized(rows: DataFrame, group: Sequence[str], factor: int = 1) -> DataFra
     """The groups that have to be split, having more than ``factor`` times a task's rows."""
     sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
     return sizes.where(F.col("_rows") > factor * task_rows(rows.sparkSession)).drop("_rows")
+
+
+def rows_by_group_size(rows: DataFrame, group: Sequence[str]) -> tuple[int, int]:
+    """How many rows are in groups that fit in a task, and how many in larger ones."""
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+    fits = F.col("_rows") <= task_rows(rows.sparkSession)
+    small, large = sizes.agg(*(F.sum(F.when(c, F.col("_rows"))) for c in (fits, ~fits))).first()
+    return small or 0, large or 0
+
+
+def in_whole_groups(rows: DataFrame, group: Sequence[str], at_most: int | None) -> DataFrame:
+    """Deal out groups that each fit in a task, over as many tasks as ``at_most`` rows need.
+
+    A fixed number of tasks would each grow with the table, and hashing can put many large groups
+    in one. A range exceeds its share by about one group at most. Ranging reads ``rows`` twice.
+    """
+    spark = rows.sparkSession
+    count = rows.count() if at_most is None else at_most
+    if fit_in_task(spark, count):
+        return rows.repartition(*group)
+    tasks = ceil(count / (_RANGE_SHARE * task_rows(spark)))
+    return rows.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), *group)

@@ -108,6 +108,16 @@ def test_one_to_one_equals_brute_force_with_large_and_small_sites(with_task_rows
     assert Counter(found) == brute_force.cascade(ARRIVALS, ATTENDANCES, True)
 
 
+@pytest.mark.parametrize("one_to_one", [False, True])
+def test_more_sites_make_more_tasks_and_not_larger_ones(with_task_rows, one_to_one):
+    sides = random_events(5, [10] * 30)
+    linkage = cascade(as_pool(with_task_rows(150), *sides), one_to_one=one_to_one)
+    per_task = linkage.events.groupBy("_metadata.file_name").count()
+    assert max(rows for (rows,) in rows_of(per_task, "count")) <= 150
+    found = rows_of(linkage.pairs(), "row_id", "encntr_id", "match_type", "gap_us")
+    assert Counter(found) == brute_force.cascade(*sides, one_to_one)
+
+
 def test_gates_fail_exactly_where_links_conflict(linkage):
     failed = rows_of(gates.gate_report(linkage).where("NOT passed"), "hospital_name", "gate")
     assert [row for row in failed if row[0] in CASES] == [
