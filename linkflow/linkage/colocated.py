@@ -24,12 +24,23 @@ _ON_OFFER = f"{IS_ATTENDANCE} AND match_type IS NULL AND {AT} IS NOT NULL"
 
 def link_colocated(pool: Pool, tiers: Tiers, one_to_one: bool) -> DataFrame:
     """The pool's events with the outcome of the tiers, as described at ``Linkage``."""
+    events = trace_colocated(pool, tiers, one_to_one)
+    return materialise(events.select(*pool.events().columns, "match_type", "gap_us", "pairs"))
+
+
+def trace_colocated(pool: Pool, tiers: Tiers, one_to_one: bool) -> DataFrame:
+    """The same events, not yet stored, with how they got their outcome.
+
+    ``bids_1``, ``bids_2`` and so on list an arrival's bid in each tier: as it was made, and after
+    each contest but that for the encounter. An exact tier also marks the ``ambiguous`` keys.
+    """
     events = in_whole_groups(pool.events(), pool.scope, pool.at_most)
     events = events.selectExpr("*", "string(NULL) match_type", "bigint(NULL) gap_us", "1L pairs")
-    for tier in tiers:
+    for number, tier in enumerate(tiers, 1):
         step = _exact_tier if isinstance(tier, ExactTier) else _nearest_tier
         events = step(events, pool.scope, tier, one_to_one)
-    return materialise(events)
+        events = events.withColumnRenamed("bids", f"bids_{number}")
+    return events
 
 
 def _nearest_tier(
@@ -47,6 +58,7 @@ def _nearest_tier(
         if name != "encntr_id":
             bid, best = F.col("bid"), F.min("bid").over(Window.partitionBy(name, *scope))
             events = events.withColumn("bid", F.when(bid == best, bid))
+            events = events.withColumn("bids", F.concat("bids", F.array("bid")))
     return _award(events, scope, tier.label, exclusive="encntr_id" in contests)
 
 
@@ -60,7 +72,8 @@ def _exact_tier(
     ambiguous = is_complete("primary_key") & (claims > 1)
     events = _with_bids(events, keys, _ON_OFFER, tier.window_us)
     if one_to_one:
-        events = events.withColumn("bid", F.when(~ambiguous, F.col("bid")))
+        kept = {name: F.when(~F.col("ambiguous"), F.col(name)) for name in ("bid", "bids")}
+        events = events.withColumn("ambiguous", ambiguous).withColumns(kept)
         return _award(events, scope, tier.label, exclusive=True)
 
     # All pairs stay, so an attendance with any arrival in reach is used up: it bids for itself.
@@ -96,7 +109,8 @@ def _with_bids(events: DataFrame, keys: Sequence[str], offered: str, window_us:
     backward = bid_for("~earlier.id", f"{AT} - earlier.{AT}")
     forward = bid_for("later.id", f"later.{AT} - {AT}")
     bid = F.expr(f"least({backward}, {forward})")
-    return events.withColumns(neighbours).withColumn("bid", bid).drop(*neighbours)
+    events = events.withColumns(neighbours).withColumn("bid", bid).drop(*neighbours)
+    return events.withColumn("bids", F.when(F.isnotnull("bid"), F.array("bid")))
 
 
 def _award(events: DataFrame, scope: Sequence[str], label: str, exclusive: bool) -> DataFrame:

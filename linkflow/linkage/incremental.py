@@ -5,10 +5,15 @@ arrival or encounter), each arrival's *bid* (per key and time window), and the *
 then per encounter). Every step's outcome is kept as a log of added and withdrawn rows. A step
 decides again only the groups in which its input changed, and hands on only what came out
 differently. The logs are scanned for those groups, but nothing else is shuffled or written.
+
+A batch that is a large part of all rows touches most groups, and finding them costs more than it
+saves. ``rebuild_cascade`` takes the same steps for all groups at once, and starts the logs afresh.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +21,9 @@ from pyspark.sql import functions as F
 from linkflow import schema
 from linkflow.functions.keys import is_complete
 from linkflow.functions.times import floor_to
-from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE
+from linkflow.linkage.cascade import by_site_size
+from linkflow.linkage.colocated import trace_colocated
+from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
 from linkflow.linkage.tiers import BEST, STANDARD_TIERS, ExactTier, Tier, Tiers
 from linkflow.operators.joins import lookup, restrict, stack
 from linkflow.operators.ranking import best_per
@@ -44,6 +51,12 @@ _BID = [*_ARRIVAL, "encntr_id", "gap_us"]
 # What a link uses up: an arrival, which has no encounter, or an encounter, which has no row.
 _PARTY = ["hospital_name", "row_id", "encntr_id"]
 
+# The names of the steps in the logs.
+_CLAIMS = "claims"
+_BIDS = "{0.label}: bids"
+_BEST = "{0.label}: best per {1}"
+_LEFT_FREE = "{0.label}: left free"
+
 
 def _net(changes: DataFrame) -> DataFrame:
     values = [name for name in changes.columns if name != "sign"]
@@ -54,6 +67,31 @@ def _added(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sign", F.lit(1).cast("bigint"))
 
 
+def _is_claim() -> Column:
+    return F.expr(IS_ATTENDANCE) & is_complete("primary_key")
+
+
+def _sole(claims: DataFrame) -> DataFrame:
+    claim = F.min(F.struct(*_EVENT)).alias("claim")
+    counted = claims.groupBy("primary_key", "hospital_name").agg(F.count("*").alias("n"), claim)
+    return counted.where("n = 1").select("claim.*")
+
+
+def _by_key(tier: ExactTier) -> Tier:
+    return Tier(tier.label, on=("primary_key",), window_s=tier.window_s)
+
+
+def _takes_part(tier: Tier) -> Column:
+    needed = [F.col("by_service")] * tier.service_only
+    needed += [F.isnotnull(name) for name in tier.on if not tier.null_safe]
+    return F.expr(IS_ARRIVAL) | reduce(and_, needed, F.lit(True))
+
+
+def _bidding_steps(tier: Tier) -> list[str]:
+    """The names of the steps that hold a tier's bids, from all of them to its links."""
+    return [_BIDS.format(tier), *(_BEST.format(tier, name) for name in tier.contests(True))]
+
+
 def _among(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows that agree with one of ``groups``. Lists of arrivals hold no key many times."""
     if "row_id" in groups.columns:
@@ -97,20 +135,15 @@ class _Revision:
     def unambiguous(self, events: _Outcome) -> _Outcome:
         """The events without the attendances whose complete key is claimed more than once."""
         key = ["hospital_name", "primary_key"]
-        is_claim = F.expr(IS_ATTENDANCE) & is_complete("primary_key")
-        claims, others = events.where(is_claim), events.where(~is_claim)
-        counted = restrict(claims.log(), claims.new, key).groupBy(*key)
-        counted = counted.agg(F.count("*").alias("n"), F.min(F.struct(*_EVENT)).alias("claim"))
-        sole = self._decide("claims", claims.new[key], counted.where("n = 1").select("claim.*"))
+        claims, others = events.where(_is_claim()), events.where(~_is_claim())
+        contested = restrict(claims.log(), claims.new, key)
+        sole = self._decide(_CLAIMS, claims.new[key], _sole(contested))
         return _Outcome(stack([others.earlier, sole.earlier]), stack([others.new, sole.new]))
 
     def bids(self, tier: Tier, free: _Outcome) -> _Outcome:
         """Each free arrival's nearest free attendance, sought again within reach of a change."""
         keys, width = ["hospital_name", *tier.on], max(tier.window_us, 1)
-        needed = [F.col("by_service")] * tier.service_only
-        needed += [F.isnotnull(name) for name in tier.on if not tier.null_safe]
-        for condition in needed:
-            free = free.where(F.expr(IS_ARRIVAL) | condition)
+        free = free.where(_takes_part(tier))
 
         def around_changes(rows: DataFrame, windows: int) -> DataFrame:
             own = floor_to(AT, width)
@@ -123,20 +156,20 @@ class _Revision:
         arrivals = around_changes(nearby.where(IS_ARRIVAL), 1).select(*_ARRIVAL)
         found = nearest(arrivals, nearby.where(IS_ATTENDANCE), keys, tier.window_us, "encntr_id")
         asked = stack([arrivals, free.new.where(IS_ARRIVAL)]).select("row_id")
-        return self._decide(f"{tier.label}: bids", asked, found.select(*_BID))
+        return self._decide(_BIDS.format(tier), asked, found.select(*_BID))
 
     def best(self, tier: Tier, bids: _Outcome, column: str) -> _Outcome:
         """The best bid for each value of a column, chosen again where a bid has changed."""
         groups = bids.new.select("hospital_name", column)
         winners = best_per(bids.within(groups), groups.columns, BEST)
-        return self._decide(f"{tier.label}: best per {column}", groups, winners)
+        return self._decide(_BEST.format(tier, column), groups, winners)
 
     def left_free(self, tier: Tier, free: _Outcome, links: _Outcome) -> _Outcome:
         """The free events that the tier's links do not use up."""
         taken = _Outcome(_parties(links.earlier), _parties(links.new))
         groups = stack([free.new, taken.new]).select(*_PARTY)
         unused = lookup(free.within(groups), taken.within(groups), _PARTY, "left_anti")
-        return self._decide(f"{tier.label}: left free", groups, unused)
+        return self._decide(_LEFT_FREE.format(tier), groups, unused)
 
 
 def _parties(links: DataFrame) -> DataFrame:
@@ -164,7 +197,7 @@ def revise_cascade(
     for number, tier in enumerate(tiers, 1):
         on_offer = free
         if isinstance(tier, ExactTier):
-            tier = Tier(tier.label, on=("primary_key",), window_s=tier.window_s)
+            tier = _by_key(tier)
             on_offer = revision.unambiguous(free)
         links = revision.bids(tier, on_offer)
         for column in tier.contests(one_to_one=True):
@@ -173,3 +206,75 @@ def revise_cascade(
         if number < len(tiers):
             free = revision.left_free(tier, free, links)
     return _revised_links(batch, changed_links), stack(revision.changes)
+
+
+def rebuild_cascade(seen: DataFrame, tiers: Tiers = STANDARD_TIERS) -> tuple[DataFrame, DataFrame]:
+    """The links of all arrivals, and the logs that revising them batch by batch adds up to."""
+    pool = Pool.from_events(seen.select(*_EVENT))
+    logs = by_site_size(
+        pool,
+        lambda small: _as_logs(_steps_colocated(small, tiers)),
+        lambda large: _as_logs(_steps_spread(large, tiers)),
+    )
+    tiers = [_by_key(tier) if isinstance(tier, ExactTier) else tier for tier in tiers]
+    linked = stack(
+        logs.where(F.col("step") == _bidding_steps(tier)[-1]).select(
+            "row_id", "encntr_id", F.lit(tier.label).alias("match_type"), "gap_us"
+        )
+        for tier in tiers
+    )
+    arrivals = pool.arrivals.select("row_id", "hospital_name", "primary_key")
+    links = arrivals.join(linked, "row_id", "left").distinct()
+    return links.fillna(schema.UNMATCHED, "match_type"), logs
+
+
+def _as_logs(steps: Mapping[str, DataFrame]) -> DataFrame:
+    def logged(step: str, rows: DataFrame) -> DataFrame:
+        values = {"step": F.lit(step), "sign": F.lit(1), **{c: F.col(c) for c in rows.columns}}
+        return rows.select(
+            *(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in CHANGE.items())
+        )
+
+    return stack(logged(step, rows) for step, rows in steps.items())
+
+
+def _steps_colocated(pool: Pool, tiers: Tiers) -> dict[str, DataFrame]:
+    """The rows of every step, for sites that fit in a task, from one pass through all tiers."""
+    events = free = materialise(trace_colocated(pool, tiers, one_to_one=True).distinct())
+    steps = {}
+    for number, tier in enumerate(tiers, 1):
+        if isinstance(tier, ExactTier):
+            tier = _by_key(tier)
+            steps[_CLAIMS] = events.where(_is_claim() & ~F.col("ambiguous")).select(*_EVENT)
+        *bidding, awarding = _bidding_steps(tier)
+        for place, step in enumerate(bidding):
+            bids = events.withColumn("bid", F.get(f"bids_{number}", place)).dropna(subset="bid")
+            steps[step] = bids.select(*_ARRIVAL, "bid.encntr_id", "bid.gap_us")
+        used = F.col("match_type").eqNullSafe(tier.label)
+        steps[awarding] = events.where(used).where(IS_ARRIVAL).select(*_BID)
+        if number < len(tiers):
+            free = free.where(~used)
+            own_id = F.when(F.expr(IS_ATTENDANCE), F.col("encntr_id"))
+            steps[_LEFT_FREE.format(tier)] = free.withColumn("encntr_id", own_id).select(*_EVENT)
+    return steps
+
+
+def _steps_spread(pool: Pool, tiers: Tiers) -> dict[str, DataFrame]:
+    """The rows of every step, for sites of any size."""
+    free, steps = materialise(pool.events().distinct()), {}
+    for number, tier in enumerate(tiers, 1):
+        offered = free.where(IS_ATTENDANCE)
+        if isinstance(tier, ExactTier):
+            tier = _by_key(tier)
+            steps[_CLAIMS] = materialise(_sole(pool.events().where(_is_claim())))
+            offered = stack([offered.where(~_is_claim()), steps[_CLAIMS]])
+        sides = free.where(IS_ARRIVAL).select(*_ARRIVAL), offered.where(_takes_part(tier))
+        bids = nearest(*sides, ["hospital_name", *tier.on], tier.window_us, "encntr_id")
+        links = steps[_BIDS.format(tier)] = materialise(bids.select(*_BID))
+        for column in tier.contests(one_to_one=True):
+            winners = best_per(links, [column, "hospital_name"], BEST)
+            links = steps[_BEST.format(tier, column)] = materialise(winners)
+        if number < len(tiers):
+            unused = lookup(free, _parties(_added(links)), _PARTY[::-1], "left_anti")
+            free = steps[_LEFT_FREE.format(tier)] = materialise(unused)
+    return steps

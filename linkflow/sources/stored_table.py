@@ -75,9 +75,11 @@ class StoredTable:
             self._require_columns(parquet, self.columns)
         self._publish(_Version(), parquet, [unquote(uri) for uri in parquet.inputFiles()], None)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows."""
-        self._publish(self._current(), rows, self._write(rows), None)
+        current = self._current()
+        if not current.holds(batch_id):
+            self._publish(current, rows, self._write(rows), batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""

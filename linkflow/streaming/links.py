@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.keys import is_complete
 from linkflow.functions.times import from_micros
-from linkflow.linkage.incremental import CHANGE, revise_cascade
+from linkflow.linkage.incremental import CHANGE, rebuild_cascade, revise_cascade
 from linkflow.linkage.pool import Pool, arrival_side, attendance_side
 from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, VEHICLE_TIER
 from linkflow.operators.joins import stack
@@ -98,17 +98,28 @@ class CascadeLinks(_LinkJob):
 
     The outcome of every step of every tier is kept in ``steps``, so a batch links again only the
     rows that it can affect, and writes only the links that come out differently.
+
+    A batch that brings at least ``rebuild_share`` of all rows so far, such as a backlog, has links
+    and steps worked out afresh. That too is work in proportion to the batch, and far less of it.
     """
 
     columns = {**_ARRIVAL, "encntr_id": "bigint", "match_type": "string", "gap_us": "bigint"}
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rebuild_share: float = 0.2) -> None:
         super().__init__(spark, folder)
+        self.rebuild_share = rebuild_share
         self.steps = StoredTable(spark, f"{folder}/steps", CHANGE)
 
     def update(self, batch: DataFrame, seen: DataFrame, batch_id: int) -> None:
         # The steps are written last: until then a repeated batch is worked out as it was at first.
-        if not self.steps.holds(batch_id):
+        if self.steps.holds(batch_id):
+            return
+        new_rows, all_rows = seen.agg(F.count_if("is_new"), F.count("*")).first()
+        if new_rows >= self.rebuild_share * all_rows:
+            links, logs = rebuild_cascade(seen)
+            self.result.overwrite(links.select(*self.columns), batch_id)
+            self.steps.overwrite(logs.sortWithinPartitions(AT), batch_id)
+        else:
             links, changes = revise_cascade(batch, seen, self.steps.read())
             self.result.upsert(materialise(links.select(*self.columns)), ["row_id"], batch_id)
             self.steps.append(changes.hint("rebalance").sortWithinPartitions("step", AT), batch_id)

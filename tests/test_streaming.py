@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkflow import schema
+from linkflow.linkage.incremental import CHANGE
 from linkflow.operators.timeline import near_days_of
 from linkflow.sources.drop_folder import DropFolder
 from linkflow.streaming import intake, links
@@ -133,6 +134,45 @@ def test_links_equal_the_whole_cascade_after_every_batch(spark, tmp_path):
     assert rows_of(job.result.read().where("row_id = 10000"), "encntr_id") == [(10_000,)]
 
 
+def current_steps(job) -> Counter:
+    values = [name for name in CHANGE if name != "sign"]
+    net = job.steps.read().groupBy(*values).sum("sign").where("`sum(sign)` <> 0")
+    return Counter(net.collect())
+
+
+def test_a_backlog_leaves_the_same_steps_as_small_batches(with_task_rows, tmp_path):
+    spark, rng = with_task_rows(60), random.Random(2)
+    sides = [rng.sample(side, len(side)) for side in random_events(11, [3, 8, 20, 40] * 6)]
+    revised = links.CascadeLinks(spark, f"{tmp_path}/revised", rebuild_share=1)
+    for batch_id in range(3):
+        revised.apply(as_pool(spark, *(side[batch_id::3] for side in sides)).events(), batch_id)
+        seen = ([row for n, row in enumerate(side) if n % 3 <= batch_id] for side in sides)
+        found = rows_of(revised.result.read(), "row_id", "encntr_id", "match_type", "gap_us")
+        assert Counter(found) == brute_force.cascade(*seen, one_to_one=True)
+
+    rebuilt = links.CascadeLinks(spark, f"{tmp_path}/rebuilt")
+    rebuilt.apply(as_pool(spark, sides[0] + sides[0][::5], sides[1]).events(), 0)
+    assert rows_of(rebuilt.result.read()) == rows_of(revised.result.read())
+    assert current_steps(rebuilt) == current_steps(revised)
+
+
+def test_a_backlog_starts_the_steps_afresh_also_after_a_stop(spark, tmp_path, monkeypatch):
+    def die(*_):
+        raise RuntimeError("power cut")
+
+    job = links.CascadeLinks(spark, str(tmp_path))
+    first = [Event("H1", 1, "1", "A1", 0)]
+    job.apply(as_pool(spark, first, first).events(), 0)
+    second_claim = as_pool(spark, [], [Event("H1", 2, "1", "A1", 9 * DAY_US)]).events()
+    with monkeypatch.context() as patch:
+        patch.setattr(job.steps, "overwrite", die)
+        with pytest.raises(RuntimeError, match="power cut"):
+            job.apply(second_claim, 1)
+    job.apply(second_claim, 1)
+    assert rows_of(job.result.read(), "encntr_id", "match_type") == [(1, schema.BY_VEHICLE)]
+    assert job.steps.read().where("sign < 0").isEmpty()
+
+
 def test_a_stray_row_adds_only_its_own_day_to_what_is_read(spark):
     batch = frame(spark, [(5,), (300 * DAY_US,), (301 * DAY_US,), (None,)], at_us="bigint")
     noons = spark.range(-9, 400).selectExpr("id", f"id * {DAY_US} + {DAY_US // 2} AS at_us")
