@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from linkflow.sources.filesystem import SharedPath
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -53,6 +55,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         release()
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, look up files in one task per core, unless the session sets a number.
+
+    Spark would start one task per file, whose report to the driver outweighs the file's entry.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS_SETTING)
+
+
 def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a table on shared storage.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from linkflow.operators.joins import stack
 from linkflow.sources.extracts import NO_DATE, STANDARD_LAYOUT, Extracts, Layout, file_date
 from linkflow.sources.filesystem import SharedPath, literally
 
@@ -17,6 +18,7 @@ PENDING = "pending"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _TASK_BYTES = 32 * 1024 * 1024
+_SCAN_TASKS_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ class DropFolder:
 
     def empty_files(self) -> DataFrame:
         """``file_name`` of the files of no length, which Spark's readers pass over in silence."""
-        listed = self.listing()
-        return listed.join(self._files(self.spark.read), "file_name", "left_anti")
+        readable = self._in_few_tasks(self._files(self.spark.read))
+        return self.listing().join(readable, "file_name", "left_anti")
 
     def read(self, days: Collection[date] | None = None) -> Extracts:
         """Parse the files of the given days, or all files; the others are not opened."""
@@ -56,18 +58,28 @@ class DropFolder:
         return self._parse(self._files(reader).where(F.lit(days is None or len(days) > 0)))
 
     def watch(self, max_files_per_batch: int = 100_000) -> DataFrame:
-        """A stream that names each file once, as it lands. Its batches go to ``read_landed``."""
+        """A stream that has each file once, as it lands. Its batches go to ``read_landed``.
+
+        Files that fit in a row come with their ``content``, so they need not be looked up again.
+        """
         # A file copied in with an old modification time must not be taken for one seen before.
         options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-        files = self._files(self.spark.readStream.options(**options))
-        return files.select("path")
+        files = self._in_few_tasks(self._files(self.spark.readStream.options(**options)))
+        is_small = F.col("length") <= self.whole_file_bytes
+        return stack([files.where(is_small), files.where(~is_small).drop("content")])
 
     def read_landed(self, landed: DataFrame) -> Extracts:
-        """Parse the files of one batch of :meth:`watch`; no other file is listed or opened."""
-        # Spark repeats a batch's files once for each of their names that looks like a pattern.
+        """Parse a batch of :meth:`watch`, or files named by ``path`` alone; no other is opened."""
+        if "content" in landed.columns:
+            # Spark repeats a batch's files once for each of their names that looks like a pattern.
+            return self._parse(landed.dropDuplicates(["path", "length"]))
         paths = [path for (path,) in landed.distinct().collect()]
         return self._parse(self._files(self.spark.read, paths)) if paths else self.read([])
 
+    def _in_few_tasks(self, files: DataFrame) -> DataFrame:
+        """Spark would give every few files a task, each of which reports to the driver."""
+        return files.coalesce(_SCAN_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+
     def _files(
         self, reader: DataFrameReader | DataStreamReader, paths: list[str] | None = None
     ) -> DataFrame:

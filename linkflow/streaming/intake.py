@@ -8,7 +8,7 @@ from linkflow.functions.times import MINUTE_US, at_clock, day_of, micros_between
 from linkflow.operators.joins import exclude, lookup, stack
 from linkflow.operators.ranking import top_per
 from linkflow.records.arrivals import type_records
-from linkflow.runtime import together
+from linkflow.runtime import few_listing_tasks, together
 from linkflow.sources.drop_folder import DropFolder
 from linkflow.sources.extracts import NO_DATE, NO_HEADER, OK, file_date
 from linkflow.sources.schedule import runs_on
@@ -35,6 +35,10 @@ class ExtractPickup(StreamJob):
     def plan(self) -> DataFrame:
         return self.drop_folder.watch()
 
+    def drain(self) -> None:
+        with few_listing_tasks(self.drop_folder.spark):
+            super().drain()
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         extracts = self.drop_folder.read_landed(batch).stored()
         dated = extracts.records().withColumn("file_date", file_date()).dropna(subset="file_date")
