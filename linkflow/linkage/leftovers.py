@@ -11,11 +11,15 @@ from linkflow.linkage.cascade import Linkage
 from linkflow.linkage.exact import sole_claims
 from linkflow.linkage.pool import Pool
 from linkflow.linkage.tiers import CALL_TIER, KEY_TIER, TIME_TIER
-from linkflow.operators.joins import lookup, stack
+from linkflow.operators.joins import lookup, restrict, stack
 from linkflow.operators.ranking import best_per
 from linkflow.operators.running import running
+from linkflow.operators.sizes import in_enough_tasks
 from linkflow.operators.timeline import AT, nearest, pairs_within
-from linkflow.runtime import materialise
+from linkflow.runtime import counting, materialise
+
+# The longest number compared has one digit too many. Its variants are its deletions and itself.
+_MAX_VARIANTS = MAX_CALL_DIGITS + 2
 
 
 def unlinked_attendances(linkage: Linkage, start: date, end: date) -> DataFrame:
@@ -95,19 +99,29 @@ def mistyped_calls(pool: Pool, window_us: int = CALL_TIER.window_us) -> DataFram
 
     Distinct numbers, not rows, are compared, and only those that are in use at about the same time
     and share a one-character deletion. Among digit strings a number has a bounded set of such
-    neighbours, however large the tables are.
+    neighbours, however large the tables are. Spark sizes tasks before a number is multiplied into
+    its variants, so the numbers are counted and dealt over as many tasks as their variants need.
     """
-    scope = list(pool.scope)
+    scope, step = list(pool.scope), max(window_us, 1)
     arrivals = pool.arrivals.where(F.length("call").between(1, MAX_CALL_DIGITS + 1))
     attendances = pool.attendances.withColumnRenamed("call", "typed").dropna(subset="typed")
 
-    def variants(rows: DataFrame, number: str) -> DataFrame:
-        uses = rows.select(*scope, number, floor_to(AT, max(window_us, 1)).alias(AT)).distinct()
-        return uses.withColumn("variant", F.explode(slip_keys(F.col(number))))
+    # An attendance within the window of an arrival lies in its cell of time or in one next to it.
+    cell = floor_to(AT, step)
+    reach = arrivals.withColumn("cell", F.explode(F.array(cell - step, cell, cell + step)))
+    reached = restrict(attendances.withColumn("cell", cell), reach, ["cell", *scope])
+    attendances = materialise(reached.select(*scope, "typed", AT, "encntr_id"))
+
+    def variants(rows: DataFrame, number: str) -> tuple[DataFrame, int]:
+        uses, count = counting(materialise, rows.select(*scope, number, cell.alias(AT)).distinct())
+        at_most = count * _MAX_VARIANTS
+        uses = in_enough_tasks(uses, uses.columns, at_most)
+        return uses.withColumn("variant", F.explode(slip_keys(F.col(number)))), at_most
 
-    sent, typed = variants(arrivals, "call"), variants(attendances, "typed")
+    sent, sent_rows = variants(arrivals, "call")
+    typed, typed_rows = variants(attendances, "typed")
     slips = (
-        pairs_within(sent, typed, ["variant", *scope], window_us, "typed")
+        pairs_within(sent, typed, ["variant", *scope], window_us, "typed", sent_rows + typed_rows)
         .where(one_slip_apart(F.col("call"), F.col("typed")))
         .select(*scope, "call", "typed")
         .distinct()

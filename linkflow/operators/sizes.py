@@ -11,6 +11,8 @@ DEFAULT_TASK_ROWS = 250_000
 
 # The part of a task's rows that a range aims at, which leaves room for the group at its end.
 _RANGE_SHARE = 0.25
+# The same for hashing, which gives some tasks more than the average.
+_HASH_SHARE = 0.5
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -37,6 +39,15 @@ def rows_by_group_size(rows: DataFrame, group: Sequence[str]) -> tuple[int, int]
     return small or 0, large or 0
 
 
+def in_enough_tasks(rows: DataFrame, keys: Sequence[str], at_most: int | None) -> DataFrame:
+    """Hash many small groups over as many tasks as ``at_most`` rows need, if that is known."""
+    spark = rows.sparkSession
+    if at_most is None or fit_in_task(spark, at_most):
+        return rows
+    tasks = ceil(at_most / (_HASH_SHARE * task_rows(spark)))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def in_whole_groups(rows: DataFrame, group: Sequence[str], at_most: int | None) -> DataFrame:
     """Deal out groups that each fit in a task, over as many tasks as ``at_most`` rows need.
 

@@ -5,30 +5,38 @@ rows on each side of one key make millions of pairs.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.operators.joins import lookup, stack
-from linkflow.operators.sizes import task_rows
+from linkflow.operators.sizes import in_enough_tasks, task_rows
 from linkflow.runtime import materialise
 
 # Beyond this many tiles, several share a task.
 _MAX_TASKS = 20_000
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
     """The inner join on the keys. A key with too many pairs for one task is joined in many.
 
     Both sides are counted per key. The rows of a busy key are salted into strips on either side,
     and each strip of the left meets each strip of the right in a tile of its own.
+
+    ``at_most`` bounds the rows of both sides together, and makes the tasks that count and join
+    them follow that number. It suits inputs whose keys have few rows each, since rows are then
+    counted after their shuffle and not before.
     """
     keys, limit = list(keys), task_rows(left.sparkSession)
+    dealt = partial(in_enough_tasks, keys=keys, at_most=at_most)
     sides = stack([left.select(*keys, F.lit(1).alias("_left")), right.select(*keys)])
     lefts, rights = F.count("_left"), F.count("*") - F.count("_left")
     busy = (
-        sides.dropna(subset=keys)
+        dealt(sides.dropna(subset=keys))
         .groupBy(*keys)
         .agg(
             F.ceil(lefts / isqrt(limit)).alias("_rows"),
@@ -38,7 +46,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         .where(F.col("_pairs") > limit)
     )
     if busy.isEmpty():
-        return left.join(right, keys)
+        return dealt(left).join(dealt(right), keys)
 
     busy = materialise(busy)
     tasks = min(busy.agg(F.sum(F.col("_rows") * F.col("_columns"))).first()[0], _MAX_TASKS)
@@ -50,7 +58,7 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
         salted = lookup(rows, busy, keys, "inner").select(*rows.columns, strip, crossing)
         return salted.repartition(tasks, *tile)
 
-    calm_left, calm_right = (lookup(rows, busy, keys, "left_anti") for rows in (left, right))
+    calm_left, calm_right = (dealt(lookup(rows, busy, keys, "left_anti")) for rows in (left, right))
     busy_left, busy_right = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
     spread = busy_left.join(busy_right.hint("merge"), tile)
     return calm_left.join(calm_right, keys).unionByName(spread.drop("_row", "_column"))

@@ -179,19 +179,24 @@ def nearest(
 
 
 def pairs_within(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], window_us: int, right_id: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    window_us: int,
+    right_id: str,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Every pair with equal non-null keys within the window, for results that list the pairs.
 
     Adds ``right_id``, ``lag_us`` (right minus left) and ``gap_us`` to the left columns. The time
     slice is part of the join key, so distant rows never meet, and a busy slice is cut into tiles.
-    Both sides are read more than once.
+    Both sides are read more than once. ``at_most`` is as for ``join_in_tiles``.
     """
     width = _slice_width(window_us)
     partners = _sliced(right, width, 0).select(*keys, "slice", right_id, F.col(AT).alias("_other"))
     lag = F.col("_other") - F.col(AT)
     return (
-        join_in_tiles(_sliced(left, width, window_us), partners, [*keys, "slice"])
+        join_in_tiles(_sliced(left, width, window_us), partners, [*keys, "slice"], at_most)
         .select(*left.columns, right_id, lag.alias("lag_us"), F.abs(lag).alias("gap_us"))
         .where(F.col("gap_us") <= window_us)
     )
