stream_link_cascade: stop rereading stored events in a rebuild

Symptom: Every large batch read the events seen so far about twenty times.
Evidence: On the tenfold tables the query read 58,248,684 rows in 86 scans. Each rebuild scanned the cascade's trace 13 times for the step logs and 4 times for the links, and first copied a history that was already stored.
Fix: Link the history where it is stored, take all nine bid steps from one scan and the links from another. The four large steps keep a scan each, so that no task has to sort them together.
Effect: at 1 GB of input CPU 3048 -> 2600 s, shuffle 2.12 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 14.02 -> 8.67 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 9788 -> 10320 s, shuffle 12.61 -> 12.69 GB, spill 0.00 -> 0.00 GB, read 83.68 -> 51.10 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 3044 -> 2922 s, shuffle 2.51 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 14.08 -> 8.96 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 755 -> 755 MB.

@@ -23,7 +23,7 @@ from linkflow.functions.keys import is_complete
 from linkflow.functions.times import floor_to
 from linkflow.linkage.cascade import by_site_size
 from linkflow.linkage.colocated import trace_colocated
-from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool
+from linkflow.linkage.pool import IS_ARRIVAL, IS_ATTENDANCE, Pool, StoredPool
 from linkflow.linkage.tiers import BEST, STANDARD_TIERS, ExactTier, Tier, Tiers
 from linkflow.operators.joins import lookup, restrict, stack
 from linkflow.operators.ranking import best_per
@@ -48,6 +48,7 @@ CHANGE = {
 _ARRIVAL = ["hospital_name", "row_id", "primary_key", "call", "vehicle", AT]
 _EVENT = [*_ARRIVAL, "encntr_id", "by_service"]
 _BID = [*_ARRIVAL, "encntr_id", "gap_us"]
+_LINK = ["row_id", "encntr_id", "match_type", "gap_us"]
 # What a link uses up: an arrival, which has no encounter, or an encounter, which has no row.
 _PARTY = ["hospital_name", "row_id", "encntr_id"]
 
@@ -208,60 +209,79 @@ def revise_cascade(
     return _revised_links(batch, changed_links), stack(revision.changes)
 
 
-def rebuild_cascade(seen: DataFrame, tiers: Tiers = STANDARD_TIERS) -> tuple[DataFrame, DataFrame]:
-    """The links of all arrivals, and the logs that revising them batch by batch adds up to."""
-    pool = Pool.from_events(seen.select(*_EVENT))
-    logs = by_site_size(
+def rebuild_cascade(
+    seen: DataFrame, tiers: Tiers = STANDARD_TIERS, at_most: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The links of all arrivals, and the logs that revising them batch by batch adds up to.
+
+    ``seen`` is a stored table of events, and ``at_most`` bounds their number where it is known.
+    """
+
+    def united(steps: Mapping[str, DataFrame], linked: DataFrame) -> DataFrame:
+        return stack([_as_logs(steps), linked.select(*_LINK)])
+
+    pool = StoredPool.over(seen.select(*_EVENT), at_most)
+    rows = by_site_size(
         pool,
-        lambda small: _as_logs(_steps_colocated(small, tiers)),
-        lambda large: _as_logs(_steps_spread(large, tiers)),
-    )
-    tiers = [_by_key(tier) if isinstance(tier, ExactTier) else tier for tier in tiers]
-    linked = stack(
-        logs.where(F.col("step") == _bidding_steps(tier)[-1]).select(
-            "row_id", "encntr_id", F.lit(tier.label).alias("match_type"), "gap_us"
-        )
-        for tier in tiers
+        lambda small: united(*_steps_colocated(small, tiers)),
+        lambda large: united(*_steps_spread(large, tiers)),
     )
+    # Only the logs have a sign. It is a constant, so neither part runs the scans of the other.
+    logs = rows.where("sign IS NOT NULL").select(*CHANGE)
+    linked = rows.where("sign IS NULL").select(*_LINK)
     arrivals = pool.arrivals.select("row_id", "hospital_name", "primary_key")
     links = arrivals.join(linked, "row_id", "left").distinct()
     return links.fillna(schema.UNMATCHED, "match_type"), logs
 
 
 def _as_logs(steps: Mapping[str, DataFrame]) -> DataFrame:
+    """The steps as one table, in an order that lets scans skip other steps and days.
+
+    A frame that holds several steps names them in its own ``step`` column.
+    """
+
     def logged(step: str, rows: DataFrame) -> DataFrame:
         values = {"step": F.lit(step), "sign": F.lit(1), **{c: F.col(c) for c in rows.columns}}
         return rows.select(
             *(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in CHANGE.items())
-        )
+        ).sortWithinPartitions("step", AT)
 
     return stack(logged(step, rows) for step, rows in steps.items())
 
 
-def _steps_colocated(pool: Pool, tiers: Tiers) -> dict[str, DataFrame]:
-    """The rows of every step, for sites that fit in a task, from one pass through all tiers."""
+def _steps_colocated(pool: Pool, tiers: Tiers) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every step's rows and the links, for sites that fit in a task, from one pass of all tiers.
+
+    The many small steps that hold bids share one scan. Claims and free rows can each be most of
+    the events, so they have a scan each, and no task has to sort them all together.
+    """
     events = free = materialise(trace_colocated(pool, tiers, one_to_one=True).distinct())
-    steps = {}
+    steps, bids = {}, []
     for number, tier in enumerate(tiers, 1):
         if isinstance(tier, ExactTier):
             tier = _by_key(tier)
             steps[_CLAIMS] = events.where(_is_claim() & ~F.col("ambiguous")).select(*_EVENT)
         *bidding, awarding = _bidding_steps(tier)
-        for place, step in enumerate(bidding):
-            bids = events.withColumn("bid", F.get(f"bids_{number}", place)).dropna(subset="bid")
-            steps[step] = bids.select(*_ARRIVAL, "bid.encntr_id", "bid.gap_us")
+        bids += [F.get(f"bids_{number}", place).alias(step) for place, step in enumerate(bidding)]
         used = F.col("match_type").eqNullSafe(tier.label)
-        steps[awarding] = events.where(used).where(IS_ARRIVAL).select(*_BID)
+        bids.append(F.when(used, F.struct(*BEST)).alias(awarding))
         if number < len(tiers):
             free = free.where(~used)
             own_id = F.when(F.expr(IS_ATTENDANCE), F.col("encntr_id"))
             steps[_LEFT_FREE.format(tier)] = free.withColumn("encntr_id", own_id).select(*_EVENT)
-    return steps
+    steps["bids"] = (
+        events.where(IS_ARRIVAL)
+        .select(*_ARRIVAL, *bids)
+        .unpivot(_ARRIVAL, None, "step", "bid")
+        .where(F.isnotnull("bid"))
+        .select("step", *_ARRIVAL, "bid.encntr_id", "bid.gap_us")
+    )
+    return steps, events.where(f"{IS_ARRIVAL} AND match_type IS NOT NULL")
 
 
-def _steps_spread(pool: Pool, tiers: Tiers) -> dict[str, DataFrame]:
-    """The rows of every step, for sites of any size."""
-    free, steps = materialise(pool.events().distinct()), {}
+def _steps_spread(pool: Pool, tiers: Tiers) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every step's rows and the links, for sites of any size."""
+    free, steps, linked = materialise(pool.events().distinct()), {}, []
     for number, tier in enumerate(tiers, 1):
         offered = free.where(IS_ATTENDANCE)
         if isinstance(tier, ExactTier):
@@ -274,7 +294,8 @@ def _steps_spread(pool: Pool, tiers: Tiers) -> dict[str, DataFrame]:
         for column in tier.contests(one_to_one=True):
             winners = best_per(links, [column, "hospital_name"], BEST)
             links = steps[_BEST.format(tier, column)] = materialise(winners)
+        linked.append(links.withColumn("match_type", F.lit(tier.label)))
         if number < len(tiers):
             unused = lookup(free, _parties(_added(links)), _PARTY[::-1], "left_anti")
             free = steps[_LEFT_FREE.format(tier)] = materialise(unused)
-    return steps
+    return steps, stack(linked)

@@ -1,7 +1,7 @@
 """The two sides of a linkage, cut down to the few columns that the rules compare."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,3 +112,25 @@ class Pool:
         """The rows of both sides whose key lacks the call number or the callsign."""
         incomplete = ~is_complete("primary_key")
         return Pool(self.arrivals.where(incomplete), self.attendances.where(incomplete), self.scope)
+
+
+@dataclass(frozen=True)
+class StoredPool(Pool):
+    """A pool whose events are a stored ``table``, which is read in one scan and never copied."""
+
+    table: DataFrame = field(kw_only=True)
+
+    @classmethod
+    def over(cls, table: DataFrame, at_most: int | None = None) -> "StoredPool":
+        """The pool of a table with the columns of :meth:`Pool.events`."""
+        sides = Pool.from_events(table)
+        return cls(sides.arrivals, sides.attendances, sides.scope, at_most, table=table)
+
+    def stored(self) -> Pool:
+        return self
+
+    def events(self) -> DataFrame:
+        return self.table
+
+    def of_service(self) -> Pool:
+        return Pool(self.arrivals, self.attendances, self.scope, self.at_most).of_service()

@@ -116,9 +116,9 @@ class CascadeLinks(_LinkJob):
             return
         new_rows, all_rows = seen.agg(F.count_if("is_new"), F.count("*")).first()
         if new_rows >= self.rebuild_share * all_rows:
-            links, logs = rebuild_cascade(seen)
+            links, logs = rebuild_cascade(seen, at_most=all_rows)
             self.result.overwrite(links.select(*self.columns), batch_id)
-            self.steps.overwrite(logs.sortWithinPartitions(AT), batch_id)
+            self.steps.overwrite(logs, batch_id)
         else:
             links, changes = revise_cascade(batch, seen, self.steps.read())
             self.result.upsert(materialise(links.select(*self.columns)), ["row_id"], batch_id)

@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkflow import schema
-from linkflow.linkage.incremental import CHANGE
+from linkflow.linkage import pool
+from linkflow.linkage.incremental import CHANGE, rebuild_cascade
 from linkflow.operators.timeline import near_days_of
+from linkflow.runtime import materialise
 from linkflow.sources.drop_folder import DropFolder
 from linkflow.streaming import intake, links
 from tests import brute_force
@@ -173,6 +175,40 @@ def test_a_backlog_starts_the_steps_afresh_also_after_a_stop(spark, tmp_path, mo
     assert job.steps.read().where("sign < 0").isEmpty()
 
 
+def test_a_rebuild_copies_no_history_and_reads_all_bids_in_one_scan(
+    with_task_rows, monkeypatch, capsys
+):
+    def scans(rows) -> int:
+        rows.explain()
+        return capsys.readouterr().out.count("FileScan")
+
+    seen = materialise(as_pool(with_task_rows(60), *random_events(5, [10] * 8)).events())
+    monkeypatch.setattr(pool, "materialise", lambda _: pytest.fail("the history was copied"))
+    linked, logs = rebuild_cascade(seen)
+    # The arrivals and the bids; the claims, the bids and what each of three tiers leaves free.
+    assert (scans(linked), scans(logs)) == (2, 5)
+
+
+def test_a_rebuild_takes_empty_batches_nulls_and_repeated_ids(spark, tmp_path):
+    job = links.CascadeLinks(spark, str(tmp_path))
+    job.apply(as_pool(spark, [], []).events(), 0)
+    assert job.result.read().isEmpty()
+
+    sent_twice, claimed_twice = Event("H1", 1, "1", "A1", 0), Event("H1", 901, "1", "A1", 5)
+    same_id = [Event("H1", 2, "2", "A2", DAY_US), Event("H2", 2, "2", "A2", DAY_US)]
+    lacking = [Event(None, 3, "3", "A3", 0), Event("H1", 4, None, None, None)]
+    attendances = [claimed_twice, claimed_twice, Event("H1", 902, "2", "A2", DAY_US)]
+    job.apply(as_pool(spark, [sent_twice, sent_twice, *same_id, *lacking], attendances).events(), 1)
+    assert rows_of(job.result.read(), "row_id", "hospital_name", "encntr_id", "match_type") == [
+        (1, "H1", 901, schema.BY_VEHICLE),
+        (2, "H1", 902, schema.BY_KEY),
+        (2, "H2", 902, schema.BY_KEY),
+        (3, None, None, schema.UNMATCHED),
+        (4, "H1", None, schema.UNMATCHED),
+    ]
+    assert job.steps.read().count() == len(current_steps(job))
+
+
 def test_a_stray_row_adds_only_its_own_day_to_what_is_read(spark):
     batch = frame(spark, [(5,), (300 * DAY_US,), (301 * DAY_US,), (None,)], at_us="bigint")
     noons = spark.range(-9, 400).selectExpr("id", f"id * {DAY_US} + {DAY_US // 2} AS at_us")
