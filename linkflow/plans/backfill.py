@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.linkage.cascade import cascade
-from linkflow.linkage.pool import Pool
+from linkflow.linkage.pool import Pool, StoredPool
 from linkflow.operators.checks import require_equal_counts, require_unique
 from linkflow.operators.joins import lookup
 from linkflow.plans.batch import DEFAULT_RULES, LOADED, NO_HOSPITAL, ImportRules, handover_rows
 from linkflow.plans.store import REJECTED_BACKLOG, ImportStore, MergeCounts
 from linkflow.records.arrivals import primary_key, type_records
-from linkflow.runtime import materialise, scratch_scope, together
+from linkflow.runtime import counting, materialise, scratch_scope, together
 from linkflow.sources import run_log
 
 JOB = "backfill"
@@ -51,13 +51,17 @@ def link_backlog(
     run_time: datetime,
     rules: ImportRules = DEFAULT_RULES,
 ) -> tuple[DataFrame, DataFrame]:
-    """The loadable text records as linked rows of the target, and the others with a ``reason``."""
-    rejects = materialise(triage(records).select("row_id", "reason"))
+    """The loadable text records as linked rows of the target, and the others with a ``reason``.
+
+    The pool and the links are each read several times, so they are stored, and counted on the way.
+    """
+    rejects, reject_count = counting(materialise, triage(records).select("row_id", "reason"))
     typed = type_records(records)
     kept = typed.join(rejects, "row_id", "left_anti")
-    pool = Pool.of(kept, attendances, service=rules.service)
-    links = cascade(pool, rules.tiers, one_to_one=True).links()
-    _check(records, rejects, links)
+    events = Pool.of(kept, attendances, service=rules.service).events()
+    pool = StoredPool.over(*counting(materialise, events))
+    links, link_count = counting(materialise, cascade(pool, rules.tiers, one_to_one=True).links())
+    _check(records, links, link_count + reject_count)
     return handover_rows(typed, links, run_time), records.join(rejects, "row_id")
 
 
@@ -78,14 +82,12 @@ def backfill(
     return merged
 
 
-def _check(records: DataFrame, rejects: DataFrame, links: DataFrame) -> None:
+def _check(records: DataFrame, links: DataFrame, accounted_for: int) -> None:
     linked = links.dropna(subset="encntr_id")
-    given, set_aside, kept, *_ = together(
+    given, *_ = together(
         records.sparkSession,
         records.count,
-        rejects.count,
-        links.count,
         lambda: require_unique(links, ["primary_key"], "backlog keys"),
         lambda: require_unique(linked, ["hospital_name", "encntr_id"], "linked attendances"),
     )
-    require_equal_counts(kept + set_aside, given, "kept and set-aside records")
+    require_equal_counts(accounted_for, given, "kept and set-aside records")

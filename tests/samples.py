@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from linkflow import schema
@@ -106,3 +107,15 @@ def extract_text(
     writer.writerow(name.upper() for name in columns)
     writer.writerows([row.get(name) for name in columns] for row in rows)
     return text.getvalue()
+
+
+def tallied(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a tally that grows by one whenever one of them is read."""
+    spark = rows.sparkSession
+    tally = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        tally.add(1)
+        return row
+
+    return spark.createDataFrame(rows.rdd.map(count), rows.schema), tally
