@@ -47,13 +47,27 @@ class HandoverHistory:
         """
         if self.table.holds(load):
             return
-        require_unique(rows, ["primary_key"], "the keys of a load")
+        if self.table.exists():
+            self._revise(load, rows)
+        else:
+            self._start(load, rows)
+
+    def _start(self, load: int, rows: DataFrame) -> None:
+        """Write the first load, which has nothing to be compared with, straight to the table."""
+        _require_unique_keys(rows)
+        opening = {"version": F.lit(1), "from_load": F.lit(load)}
+        opened = rows.select(*schema.HANDOVER).withColumns(opening)
+        self.table.overwrite(self.read().unionByName(opened, allowMissingColumns=True), load)
+
+    def _revise(self, load: int, rows: DataFrame) -> None:
+        """Compare a later load with the current versions. The load is computed only once."""
         current = self.read().where(F.isnull("to_load"))
         pairs = rows.select("primary_key", F.struct(*schema.HANDOVER).alias("new")).join(
             current.select("primary_key", F.struct("*").alias("old")), "primary_key", "left"
         )
         old, new = F.col("old"), F.col("new")
         was, now = (F.struct(*(row[name].alias(name) for name in _COMPARED)) for row in (old, new))
+        changed = old.isNull() | ~was.eqNullSafe(now)
         moved = old.hospital_name != new.hospital_name
         reused = moved | (old.date_at_hospital != new.date_at_hospital)
         cause = F.when(reused, KEY_REUSE).otherwise(CORRECTION)
@@ -61,8 +75,20 @@ class HandoverHistory:
         opening = {"version": F.coalesce(old.version, F.lit(0)) + 1, "from_load": F.lit(load)}
 
         with scratch_scope(rows.sparkSession):
-            changes = materialise(pairs.where(old.isNull() | ~was.eqNullSafe(now)))
-            ended = changes.where(old.isNotNull()).select(closed.alias("old")).select("old.*")
+            # Of an unchanged row only the key is stored, for the check.
+            compared = materialise(
+                pairs.withColumns({"old": F.when(changed, old), "new": F.when(changed, new)})
+            )
+            _require_unique_keys(compared)
+            changes = compared.where(new.isNotNull())
+            # Replacing reads the ended versions three times, and plans its joins by their size.
+            ended = materialise(
+                compared.where(old.isNotNull()).select(closed.alias("old")).select("old.*")
+            )
             opened = changes.select("new.*", *(v.alias(name) for name, v in opening.items()))
             versions = ended.unionByName(opened, allowMissingColumns=True)
             self.table.replace(ended.select("primary_key", "version"), versions, load)
+
+
+def _require_unique_keys(rows: DataFrame) -> None:
+    require_unique(rows, ["primary_key"], "the keys of a load")
